@@ -33,6 +33,10 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def expected_rows(name: str, data_dir: str) -> pa.Table:
+    return run_sql(sql_for(name), data_dir)
+
+
 def _comparable(table: pa.Table) -> pa.Table:
     plain = [
         pa.field(field.name, pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type)
@@ -60,4 +64,8 @@ def assert_same_rows(result: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 
 
 def assert_matches_sql(spark: SparkSession, name: str, data_dir: str) -> None:
-    assert_same_rows(PLANS[name](spark, data_dir), run_sql(sql_for(name), data_dir))
+    try:
+        assert_same_rows(PLANS[name](spark, data_dir), expected_rows(name, data_dir))
+    except Exception as error:
+        error.add_note(f"on the tables in {data_dir}")
+        raise

@@ -16,6 +16,8 @@ from wordprior.functions.arrays import array_sum, let
 
 DECIMALS = 6
 
+_CLOSE = 2 * 10.0**-DECIMALS
+
 
 def rounded(value: Column) -> Column:
     """A value at the precision at which scores are compared."""
@@ -24,7 +26,7 @@ def rounded(value: Column) -> Column:
 
 def _ties(left: Column, right: Column) -> Column:
     # Rounding a double is slow, so it is tried only on values that are close.
-    close = F.abs(left - right) < 2 * 10.0**-DECIMALS
+    close = F.abs(left - right) < _CLOSE
     return (left == right) | (close & (rounded(left) == rounded(right)))
 
 
@@ -32,10 +34,13 @@ def best_slot(scores: Column) -> Column:
     """The slot of the winning class. Null scores cannot win; null if all are null."""
 
     def first_tying(top: Column) -> Column:
-        position = F.array_position(F.transform(scores, lambda score: _ties(score, top)), True)
-        return F.when(top.isNotNull(), position.cast("int") - 1)
+        return F.array_position(F.transform(scores, lambda score: _ties(score, top)), True)
 
-    return let(F.array_max(scores), first_tying)
+    # Lambdas are interpreted, so one runs only if an earlier class comes close to the highest.
+    top = F.array_max(scores)
+    highest = F.array_position(scores, top).cast("int")
+    contested = top - F.array_max(F.slice(scores, 1, highest - 1)) < _CLOSE
+    return F.when(contested, let(top, first_tying).cast("int")).otherwise(highest) - 1
 
 
 def restricted(scores: Column, allowed: Callable[[Column], Column]) -> Column:
@@ -45,7 +50,7 @@ def restricted(scores: Column, allowed: Callable[[Column], Column]) -> Column:
 
 def rank_of(scores: Column, slot: Column) -> Column:
     """The place, from 1, that the class in ``slot`` takes among all classes."""
-    own = scores[slot]
+    own = F.get(scores, slot)
     ahead = F.filter(
         scores, lambda score, other: F.when(_ties(score, own), other < slot).otherwise(score > own)
     )
@@ -106,17 +111,25 @@ def normalized(weights: Column) -> Column:
 
 def probabilities(scores: Column, temperature: float = 1.0) -> Column:
     """Each class's posterior probability, however negative the scores are."""
-    return normalized(F.transform(below_top(scores), lambda gap: F.exp(gap / temperature)))
+
+    def odds(top: Column) -> Column:
+        return F.transform(scores, lambda score: F.exp((score - top) / temperature))
+
+    return normalized(let(F.array_max(scores), odds))
 
 
 def log_normalizer(scores: Column) -> Column:
     """The logarithm of the sum of ``exp(score)``; a score minus this is a log probability."""
-    return F.array_max(scores) + F.log(array_sum(F.transform(below_top(scores), F.exp)))
+
+    def above(top: Column) -> Column:
+        return top + F.log(F.aggregate(scores, F.lit(0.0), lambda total, s: total + F.exp(s - top)))
+
+    return let(F.array_max(scores), above)
 
 
 def class_at(slot: Column) -> Column:
-    """The struct that describes the class in ``slot`` of a scored row."""
-    return F.col("classes")[slot]
+    """The struct that describes the class in ``slot`` of a scored row; null for a null slot."""
+    return F.get("classes", slot)
 
 
 def slot_of(label: Column) -> Column:

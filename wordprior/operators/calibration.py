@@ -21,7 +21,7 @@ from wordprior.workspace import materialize
 MIN_TEMPERATURE = 0.1
 MAX_TEMPERATURE = 1000.0
 
-_FIRST_TEMPERATURES = (MAX_TEMPERATURE, 100.0, 30.0, 10.0, 3.0, 1.0, MIN_TEMPERATURE)
+_FIRST_TEMPERATURES = (MAX_TEMPERATURE, 10.0, 1.0, MIN_TEMPERATURE)
 _RELATIVE_TOLERANCE = 1e-9
 # Scores this close differ only by the order in which their terms were added.
 _NOISE = 1e-9

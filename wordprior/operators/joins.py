@@ -23,26 +23,25 @@ def broadcast_budget(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
-def _value_bytes(value: Column, kind: DataType) -> Column | int:
+def _size_of(value: str, kind: DataType) -> str:
+    """SQL for the bytes that a value takes up in a row."""
     if isinstance(kind, (StringType, BinaryType)):
-        content = F.octet_length(value)
+        content = f"octet_length({value})"
     elif isinstance(kind, StructType):
-        content = F.lit(sum(_value_bytes(value[field.name], field.dataType) for field in kind))
+        content = " + ".join(_size_of(f"{value}.`{field.name}`", field.dataType) for field in kind)
     elif isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
-        content = F.array_size(value) * _FIELD_BYTES
+        content = f"array_size({value}) * {_FIELD_BYTES}"
     elif isinstance(kind, ArrayType):
-        content = F.aggregate(
-            value, F.lit(0), lambda total, item: total + _value_bytes(item, kind.elementType)
-        )
+        content = f"aggregate({value}, 0L, (n, item) -> n + {_size_of('item', kind.elementType)})"
     else:
-        return _FIELD_BYTES
-    return F.coalesce(content, F.lit(0)) + _HEADER_BYTES
+        return str(_FIELD_BYTES)
+    return f"coalesce({content}, 0) + {_HEADER_BYTES}"
 
 
 def total_bytes(rows: DataFrame) -> Column:
     """An aggregate for the uncompressed size of ``rows`` in memory."""
-    fields = (_value_bytes(F.col(field.name), field.dataType) for field in rows.schema)
-    return F.coalesce(F.sum(sum(fields, F.lit(_HEADER_BYTES))), F.lit(0))
+    fields = " + ".join(_size_of(f"`{field.name}`", field.dataType) for field in rows.schema)
+    return F.expr(f"coalesce(sum({_HEADER_BYTES}L + {fields}), 0)")
 
 
 def broadcast_within_budget(rows: DataFrame, n_bytes: int) -> DataFrame:

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,25 +24,32 @@ from pyspark.sql.types import StringType
 
 from wordprior.functions.scores import best_slot, class_at, preference
 from wordprior.functions.text import Tokenizer, scoring_tokens
-from wordprior.operators.groups import MAX_COLUMN_WIDTH, combine_arrays, in_slot_order
+from wordprior.operators.groups import MAX_COLUMN_WIDTH, combine_arrays, in_slot_order, sums
 from wordprior.operators.joins import SkewedLookup, broadcast_within_budget, total_bytes
 from wordprior.workspace import materialize
 
 _MOST_FREQUENT = 2**62
 
 
-def _anchor(rows: DataFrame) -> Column:
-    """A feature that no tokeniser yields, of the type of the ``word`` column.
+class _Markers(NamedTuple):
+    """Two features that no tokeniser yields and that every document has once.
 
-    Each document has it once and each class weighs it 0. It keeps documents without known tokens
-    in the join, and counts how many identical documents were summed together.
+    Their weights are the classes' ``bias`` and ``per_token``. Through them a document meets all
+    classes in the same join as its words, even if none of its words is known.
     """
-    return F.lit(" " if isinstance(rows.schema["word"].dataType, StringType) else -1)
+
+    document: str | int
+    length: str | int
+
+    @classmethod
+    def like(cls, rows: DataFrame) -> _Markers:
+        is_text = isinstance(rows.schema["word"].dataType, StringType)
+        return cls(" document", " length") if is_text else cls(-1, -2)
 
 
 @dataclass(frozen=True)
 class _FewClasses:
-    """Packing where a word's ``slots`` are a bit mask and each class has an aggregate column."""
+    """A word's ``slots`` are a bit mask, and each class is summed in a column of its own."""
 
     width: int
 
@@ -52,20 +60,18 @@ class _FewClasses:
         bit = f"shiftleft(1L, {slot})"
         return f"if((slots & {bit}) != 0, weights[bit_count(slots & ({bit} - 1))], 0D)"
 
-    def sum_weights(
-        self, matches: DataFrame, keys: Sequence[str], tallies: dict[str, Column]
-    ) -> DataFrame:
-        slots = range(max(self.width, 1))
-        per_class = ", ".join(f"sum(value * {self.weight_at(slot)})" for slot in slots)
-        return matches.groupBy(*keys).agg(
-            F.expr(f"array({per_class})").alias("sums"),
-            *(F.sum(amount).alias(name) for name, amount in tallies.items()),
+    def add_up(self, matches: DataFrame, keys: Sequence[str], tallies: Sequence[str]) -> DataFrame:
+        per_class = ", ".join(
+            f"sum(value * {self.weight_at(slot)}) / sum(n_copies)"
+            for slot in range(max(self.width, 1))
         )
+        scores = F.expr(f"array({per_class})")
+        return matches.groupBy(*keys).agg(scores.alias("scores"), *sums(*tallies))
 
 
 @dataclass(frozen=True)
 class _ManyClasses:
-    """Packing where a word's ``slots`` are listed and each class has an aggregate row."""
+    """A word's ``slots`` are a list, and each class is summed in a row of its own."""
 
     width: int
 
@@ -75,19 +81,15 @@ class _ManyClasses:
     def weight_at(self, slot: str | int) -> str:
         return f"coalesce(get(weights, int(array_position(slots, {slot})) - 1), 0D)"
 
-    def sum_weights(
-        self, matches: DataFrame, keys: Sequence[str], tallies: dict[str, Column]
-    ) -> DataFrame:
-        once_per_match = F.col("entry") == 0
+    def add_up(self, matches: DataFrame, keys: Sequence[str], tallies: Sequence[str]) -> DataFrame:
+        once_per_match = [F.expr(f"sum(if(entry = 0, {name}, 0))").alias(name) for name in tallies]
+        score = F.expr("sum(value * weights[entry]) / sum(n_copies)")
         return (
             matches.select("*", F.posexplode("slots").alias("entry", "slot"))
             .groupBy(*keys, "slot")
-            .agg(
-                F.expr("sum(value * weights[entry])").alias("total"),
-                *(F.sum(F.when(once_per_match, tallies[name])).alias(name) for name in tallies),
-            )
+            .agg(score.alias("score"), *once_per_match)
             .groupBy(*keys)
-            .agg(in_slot_order("total").alias("sums"), *(F.sum(n).alias(n) for n in tallies))
+            .agg(in_slot_order("score").alias("scores"), *sums(*tallies))
         )
 
 
@@ -97,6 +99,7 @@ class Scorer:
 
     Documents have a ``text`` column that is never null. For a family they also have the ``by``
     columns, which choose each document's classifier; a document without one gives no row.
+    ``rosters`` has one row per classifier, with its ``classes`` in label order.
     """
 
     rosters: DataFrame
@@ -115,29 +118,31 @@ class Scorer:
     ) -> Scorer:
         """Pack a classifier's terms.
 
-        ``classes`` has ``label`` and any of ``bias``, ``per_token`` and ``per_known``; its other
+        ``classes`` has ``label`` and any of ``bias``, ``per_token`` and ``per_known``; all its
         columns are passed on in the ``classes`` array of scored rows. ``weights`` has ``label``,
         ``word``, ``weight``, the pair's training count ``freq`` and optionally ``shared``.
         """
         details = [name for name in classes.columns if name not in (*by, "label")]
-        roster = F.sort_array(F.collect_list(F.struct("label", *details)))
+        zeros = [F.lit(0.0).alias(name) for name in ("bias", "per_token") if name not in details]
+        roster = F.sort_array(F.collect_list(F.struct("label", *details, *zeros)))
         rosters = materialize(classes.groupBy(*by).agg(roster.alias("classes")))
         width, n_bytes = rosters.agg(F.max(F.size("classes")), total_bytes(rosters)).first()
         width = width or 0
         packing = _FewClasses(width) if width <= MAX_COLUMN_WIDTH else _ManyClasses(width)
 
-        slots = rosters.select(*by, F.posexplode("classes.label").alias("slot", "label"))
-        entries = weights.join(broadcast_within_budget(slots, n_bytes), [*by, "label"])
-        anchor = _anchor(weights)
-        anchors = slots.withColumns({"word": anchor, "weight": F.lit(0.0)})
-        frequency = F.when(F.col("word") == anchor, _MOST_FREQUENT).otherwise(F.sum("freq"))
+        slots = rosters.select(*by, F.posexplode("classes").alias("slot", "class"))
+        labels = broadcast_within_budget(slots.select(*by, "slot", "class.label"), n_bytes)
+        document, length = map(F.lit, _Markers.like(weights))
+        marker_weights = F.stack(F.lit(2), document, "class.bias", length, "class.per_token")
+        markers = slots.select(*by, "slot", marker_weights.alias("word", "weight"))
         packed = (
-            entries.unionByName(anchors, allowMissingColumns=True)
+            weights.join(labels, [*by, "label"])
+            .unionByName(markers, allowMissingColumns=True)
             .groupBy(*by, "word")
             .agg(
                 packing.pack_slots().alias("slots"),
                 in_slot_order("weight").alias("weights"),
-                frequency.alias("frequency"),
+                F.coalesce(F.sum("freq"), F.lit(_MOST_FREQUENT)).alias("frequency"),
                 *([F.max("shared").alias("shared")] if "shared" in weights.columns else []),
             )
         )
@@ -162,42 +167,31 @@ class Scorer:
         numbers, so a retried task gives the same result.
         """
         carried = [name for name in docs.columns if name != "text"]
+        keys = [*carried, "text_hash_a", "text_hash_b", "n_tokens"]
         tokenized = docs.select(
             *carried,
             F.xxhash64("text").alias("text_hash_a"),
             F.xxhash64(F.lit(1), "text").alias("text_hash_b"),
             self.tokenizer(F.col("text")).alias("tokens"),
         ).withColumn("n_tokens", F.size("tokens").cast("long"))
-        keys = [*carried, "text_hash_a", "text_hash_b", "n_tokens"]
-        anchor = _anchor(self.lookup.head)
+
+        markers, word = _Markers.like(self.lookup.head), F.col("word")
         features = tokenized.select(
-            *keys,
-            F.explode(F.concat(F.array(anchor), "tokens")).alias("word"),
-            F.lit(1.0).alias("value"),
+            *keys, F.explode(F.concat(F.lit(list(markers)), "tokens")).alias("word")
+        ).withColumns(
+            {
+                "value": F.when(word == markers.length, F.col("n_tokens")).otherwise(1.0),
+                "n_copies": (word == markers.document).cast("int"),
+                "n_matches": F.lit(1),
+            }
         )
-
-        is_anchor = (F.col("word") == anchor).cast("int")
-        tallies = {"n_copies": is_anchor, "n_known": 1 - is_anchor}
-        if "shared" in self.lookup.head.columns:
-            tallies["shared"] = F.coalesce("shared", F.lit(0.0))
-        summed = self.packing.sum_weights(self.lookup.join(features), keys, tallies)
-        per_copy = summed.withColumn("n_known", F.expr("n_known div n_copies"))
-        return self.with_classes(per_copy).select(
-            *carried, "n_copies", "n_tokens", "n_known", "classes", self._scores().alias("scores")
+        shared = ["shared"] if "shared" in self.lookup.head.columns else []
+        return (
+            self._add_up(features, keys, ["n_copies", "n_matches", *shared])
+            .withColumn("n_known", F.expr(f"n_matches div n_copies - {len(markers)}"))
+            .select(*carried, "n_copies", "n_tokens", "n_known", "classes", self._full_scores())
         )
 
-    def _scores(self) -> Column:
-        class_terms = {
-            "bias": "c.bias",
-            "per_token": "c.per_token * n_tokens",
-            "per_known": "c.per_known * n_known",
-        }
-        given = self.rosters.schema["classes"].dataType.elementType.names
-        terms = [term for name, term in class_terms.items() if name in given]
-        word_terms = "sums[slot] + shared" if "shared" in self.lookup.head.columns else "sums[slot]"
-        terms.append(f"({word_terms}) / n_copies")
-        return F.expr(f"transform(classes, (c, slot) -> {' + '.join(terms)})")
-
     def classify_rows(self, docs: DataFrame) -> DataFrame:
         """As :meth:`score_rows`, with ``predicted`` and its ``score`` in place of the arrays."""
         return with_prediction(self.score_rows(docs)).drop("classes", "scores")
@@ -207,7 +201,7 @@ class Scorer:
 
         If ``docs`` has a ``label`` column, the smallest label of the id is kept.
         """
-        keys, stated = [*self.by, "doc_id"], _label_if_any(docs)
+        keys, stated = [*self.by, "doc_id"], label_if_any(docs)
         scored = self.score_rows(docs.select(*keys, *stated, "text"))
         return self.with_classes(
             combine_arrays(scored, keys, "scores", "max", self.n_classes, smallest=stated)
@@ -218,28 +212,30 @@ class Scorer:
 
         If ``docs`` has a ``label`` column, the smallest label of the id is kept.
         """
-        keys, stated = [*self.by, "doc_id"], _label_if_any(docs)
-        return best_prediction(self.classify_rows(docs.select(*keys, *stated, "text")), keys, stated)
+        keys, stated = [*self.by, "doc_id"], label_if_any(docs)
+        classified = self.classify_rows(docs.select(*keys, *stated, "text"))
+        return best_prediction(classified, keys, stated)
 
     def multiply(self, features: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The product of a sparse matrix (``keys``, ``word``, ``value``) and the weights.
 
-        One row per key, with ``classes`` and the sum of value times weight per class in ``sums``.
+        One row per key, with ``classes`` and, in ``scores``, each class's bias plus its sum of
+        value times weight. A row with a null word makes its key appear without adding to it.
         """
-        anchors = features.select(*keys).distinct()
-        anchors = anchors.withColumns({"word": _anchor(features), "value": F.lit(0)})
-        matches = self.lookup.join(features.select(*anchors.columns).unionByName(anchors))
-        return self.with_classes(self.packing.sum_weights(matches, keys, {}))
+        marker = {"word": _Markers.like(features).document, "value": 1.0, "n_copies": 1}
+        once_per_key = features.select(*keys).distinct()
+        marked = once_per_key.withColumns({name: F.lit(marker[name]) for name in marker}).union(
+            features.select(*keys, "word", "value", F.lit(0))
+        )
+        return self._add_up(marked, keys, [])
 
     def with_weights(self, rows: DataFrame, **slot_columns: str) -> DataFrame:
         """For each keyword, add the weight of the row's ``word`` in the slot that a column names.
 
         The weight is 0 where the class has not seen the word.
         """
-        return self.lookup.join(rows, "left").select(
-            *rows.columns,
-            *(F.expr(self.packing.weight_at(slot_columns[n])).alias(n) for n in slot_columns),
-        )
+        weights = {name: F.expr(self.packing.weight_at(at)) for name, at in slot_columns.items()}
+        return self.lookup.join(rows, "left").withColumns(weights).select(*rows.columns, *weights)
 
     def with_classes(self, rows: DataFrame) -> DataFrame:
         """Add the ``classes`` array of each row's classifier."""
@@ -247,8 +243,27 @@ class Scorer:
             return rows.join(self.rosters, list(self.by))
         return rows.withColumn("classes", self.rosters.scalar())
 
+    def _add_up(
+        self, features: DataFrame, keys: Sequence[str], tallies: Sequence[str]
+    ) -> DataFrame:
+        summed = self.with_classes(self.packing.add_up(self.lookup.join(features), keys, tallies))
+        if self.by:
+            return summed.withColumn("scores", F.slice("scores", 1, F.size("classes")))
+        return summed
+
+    def _full_scores(self) -> Column:
+        """``scores`` with the terms that are known only once a document's tokens are summed."""
+        terms = []
+        if "per_known" in self.rosters.schema["classes"].dataType.elementType.names:
+            terms.append("class.per_known * n_known")
+        if "shared" in self.lookup.head.columns:
+            terms.append("coalesce(shared, 0D) / n_copies")
+        completed = f"zip_with(scores, classes, (score, class) -> {' + '.join(['score', *terms])})"
+        return F.expr(completed if terms else "scores").alias("scores")
+
 
-def _label_if_any(docs: DataFrame) -> list[str]:
+def label_if_any(docs: DataFrame) -> list[str]:
+    """``["label"]`` for labelled documents, and no columns for others."""
     return ["label"] if "label" in docs.columns else []
 
 
@@ -257,7 +272,7 @@ def with_prediction(scored: DataFrame) -> DataFrame:
     slot = F.col("best_slot")
     return (
         scored.withColumn("best_slot", best_slot(F.col("scores")))
-        .withColumns({"predicted": class_at(slot)["label"], "score": F.col("scores")[slot]})
+        .withColumns({"predicted": class_at(slot)["label"], "score": F.get("scores", slot)})
         .drop("best_slot")
     )
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordprior.functions.scores import probabilities
+from wordprior.functions.scores import class_at, probabilities
 from wordprior.operators.groups import combine_arrays
 from wordprior.operators.model import CountModel, count_words, counted_features
 from wordprior.operators.ranking import with_margin
@@ -61,5 +61,5 @@ def expected_counts(scorer: Scorer, texts: DataFrame) -> DataFrame:
     return (
         scorer.with_classes(summed.select("word", F.posexplode("shares").alias("slot", "freq")))
         .where(F.col("freq") > 0)
-        .select(F.col("classes")[F.col("slot")]["label"].alias("label"), "word", "freq")
+        .select(class_at(F.col("slot"))["label"].alias("label"), "word", "freq")
     )

@@ -55,7 +55,8 @@ def leave_one_out(docs: DataFrame) -> DataFrame:
     twice = docs.select("line_id", "label", "text", each_of([False, True]).alias("own_class"))
 
     def applies(slot: Column) -> Column:
-        return (class_at(slot)["label"] == F.col("label")) == own
+        details = class_at(slot)
+        return ((details["label"] == F.col("label")) == own) & details["prior"].isNotNull()
 
     scored = scorer.score_rows(twice).withColumn("scores", restricted(F.col("scores"), applies))
     return best_prediction(with_prediction(scored), ["line_id", "label"])

@@ -122,15 +122,15 @@ def class_similarity(model: CountModel) -> DataFrame:
     counts. The scorer does that at one lookup per entry, without pairing the classes of a word.
     """
     matrices = {
-        "presence": model.words.withColumn("weight", F.lit(1.0)),
-        "counts": model.words.withColumn("weight", F.col("freq").cast("double")),
+        "presence": model.counts.withColumn("weight", F.lit(1.0)),
+        "counts": model.counts.withColumn("weight", F.col("freq").cast("double")),
     }
-    entries = stack(matrices, "matrix")
-    classes = stack(dict.fromkeys(matrices, model.classes.select("label")), "matrix")
+    entries, is_word = stack(matrices, "matrix"), F.col("word").isNotNull()
+    classes = entries.where(~is_word).select("matrix", "label")
     products = materialize(
-        Scorer.build(classes, entries, ["matrix"])
+        Scorer.build(classes, entries.where(is_word), ["matrix"])
         .multiply(entries.withColumnRenamed("weight", "value"), ["matrix", "label"])
-        .select("*", F.posexplode("sums").alias("slot", "product"))
+        .select("*", F.posexplode("scores").alias("slot", "product"))
         .groupBy(F.col("label").alias("label_a"), class_at(F.col("slot"))["label"].alias("label_b"))
         .pivot("matrix", list(matrices))
         .sum("product")

@@ -12,8 +12,9 @@ from wordprior.workspace import spread
 
 Paths = str | Sequence[str]
 
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 _ROWS_PER_TASK = 2**33
+_ALL_TASKS = 2**31 - 1
 
 
 def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
@@ -34,10 +35,11 @@ def write_lines(
 ) -> None:
     """Write the ``value`` column to a new folder so that :func:`read_lines` gives it back exactly."""
     # Readers drop a byte order mark at the start of a file, so a first line that begins with
-    # that character needs a real mark in front of it. Each task writes one file.
+    # that character needs a real mark in front of it. Each task writes one file. The coalesce
+    # merges nothing; it makes Spark number even in-memory rows inside the tasks.
     value = F.col("value")
     opens_file = F.monotonically_increasing_id() % _ROWS_PER_TASK == 0
     marked = F.concat(F.lit(_BYTE_ORDER_MARK), value)
     safe = F.when(opens_file & value.startswith(_BYTE_ORDER_MARK), marked).otherwise(value)
-    writer = lines.select(safe.alias("value")).write.option("maxRecordsPerFile", 0)
-    writer.text(folder, compression=compression, lineSep=line_end)
+    writer = lines.coalesce(_ALL_TASKS).select(safe.alias("value")).write
+    writer.option("maxRecordsPerFile", 0).text(folder, compression=compression, lineSep=line_end)
