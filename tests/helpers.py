@@ -36,7 +36,7 @@ def rows_of(table: DataFrame, *columns: str) -> list[tuple]:
     return sorted((tuple(row) for row in table.select(*columns or "*").collect()), key=repr)
 
 
-def plan_of(table: DataFrame) -> str:
+def plan_of(table: DataFrame, mode: str = "simple") -> str:
     with contextlib.redirect_stdout(io.StringIO()) as text:
-        table.explain()
+        table.explain(mode)
     return text.getvalue()

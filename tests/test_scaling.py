@@ -1,5 +1,6 @@
 """The plans that large or skewed data gets, and that they give the same results."""
 
+from datetime import date
 from itertools import accumulate
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_same_rows
 from tests.helpers import frame, plan_of, rows_of
 from wordprior import CountModel
+from wordprior.functions.times import WEEK, outside_periods, utc_week
 from wordprior.operators.groups import MAX_COLUMN_WIDTH, combine_arrays, running_sums, top_per_group
 from wordprior.operators.joins import SkewedLookup, broadcast_if_small, total_bytes
 from wordprior.plans.warehouse import Warehouse
@@ -83,6 +85,14 @@ def test_a_scan_with_enough_partitions_is_not_shuffled(spark):
     assert "Exchange" in plan_of(spread(spark.range(0, 100, 1, 1)))
 
 
+def test_finished_weeks_are_skipped_in_the_scan(tables):
+    finished = [date(2025, 1, 6), date(2025, 1, 13), date(2025, 2, 3)]
+    docs, loaded_at = tables.train_docs, F.col("loaded_at")
+    pending = docs.where(outside_periods(loaded_at, finished, WEEK))
+    assert plan_of(pending, "formatted").count("Or(LessThan(loaded_at") == 2
+    assert_same_rows(pending, docs.where(~utc_week(loaded_at).isin(finished)))
+
+
 def test_top_rows_are_chosen_before_the_shuffle(spark):
     table = spark.range(100).withColumn("group", F.col("id") % 2)
     top = top_per_group(table, ["group"], [F.desc("id")], 2)

@@ -7,6 +7,8 @@ from __future__ import annotations
 
 import string
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,9 +17,10 @@ from wordprior.functions.arrays import let
 
 Tokenizer = Callable[[Column], Column]
 
-# A word is a run of anything but space, tab, LF, CR and form feed. Vertical tabs and Unicode
-# spaces are part of the word, so "\S" would be wrong.
-WORD_PATTERN = "[^ \t\n\r\f]+"
+# The characters between words: space, tab, LF, CR and form feed. Vertical tabs and Unicode spaces
+# are part of a word.
+SEPARATORS = " \t\n\r\f"
+WORD_PATTERN = f"[^{SEPARATORS}]+"
 
 
 def one_line(text: Column) -> Column:
@@ -39,7 +42,10 @@ def has_words(text: Column) -> Column:
 
 def words(text: Column) -> Column:
     """The words in order, repeats included."""
-    return F.regexp_extract_all(text, F.lit(WORD_PATTERN), 0)
+    # Most texts have no separator but the space, and splitting at one character needs no regex.
+    needs_regex = reduce(or_, (text.contains(other) for other in SEPARATORS.lstrip(" ")))
+    by_regex = F.regexp_extract_all(text, F.lit(WORD_PATTERN), 0)
+    return F.when(needs_regex, by_regex).otherwise(F.array_remove(F.split(text, " "), ""))
 
 
 def distinct_words(text: Column) -> Column:

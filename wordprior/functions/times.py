@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from collections.abc import Collection
+from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+DAY = timedelta(days=1)
+WEEK = timedelta(weeks=1)
+
 
 def micros(span: timedelta) -> int:
     """A duration in the unit of ``unix_micros``."""
@@ -21,8 +25,7 @@ def period_start(instant: Column, span: timedelta) -> Column:
 
 def utc_day(instant: Column) -> Column:
     """The UTC date of an instant."""
-    day = timedelta(days=1)
-    days_since_epoch = F.unix_seconds(period_start(instant, day)) / day.total_seconds()
+    days_since_epoch = F.unix_seconds(period_start(instant, DAY)) / DAY.total_seconds()
     return F.date_from_unix_date(days_since_epoch.cast("int"))
 
 
@@ -30,3 +33,16 @@ def utc_week(instant: Column) -> Column:
     """The Monday that starts the instant's UTC week."""
     day = utc_day(instant)
     return F.date_sub(day, F.weekday(day))
+
+
+def outside_periods(instant: Column, starts: Collection[date], span: timedelta) -> Column:
+    """Whether an instant is in none of the periods that start on these UTC dates.
+
+    Each unbroken run of periods becomes one range, which a Parquet scan can skip unread.
+    """
+    midnights = {datetime.combine(start, time(), UTC) for start in starts}
+    ends = {midnight + span for midnight in midnights}
+    outside = F.lit(True)
+    for since, until in zip(sorted(midnights - ends), sorted(ends - midnights)):
+        outside &= (instant < since) | (instant >= until)
+    return outside

@@ -6,7 +6,6 @@ point and rerun with the same input. A backlog of batches is computed in one pas
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wordprior.functions.scores import preference
 from wordprior.functions.text import one_line
-from wordprior.functions.times import utc_day, utc_week
+from wordprior.functions.times import DAY, WEEK, outside_periods, utc_day, utc_week
 from wordprior.operators.model import count_words
 from wordprior.sources.models import COUNTS, load_model
 from wordprior.sources.versions import Table, Version
@@ -43,16 +42,9 @@ def finished_batches(version: Version) -> set[date]:
     return {date.fromisoformat(batch) for batch in version.notes.get("batches", [])}
 
 
-def _merge_batches(
-    version: Version,
-    table: Table,
-    rows: DataFrame,
-    summarize: Callable[[DataFrame], DataFrame],
-    skip: Collection[date],
-) -> Version:
-    """Summarise the rows of each ``batch`` not in ``skip`` and commit the batches in date order."""
-    pending = rows.where(~F.col("batch").isin(list(skip)))
-    for batch, part in version.stage_by_date(summarize(pending), "batch").items():
+def _commit_batches(version: Version, table: Table, rows: DataFrame) -> Version:
+    """Append the rows of each ``batch`` in a commit of its own, earliest first."""
+    for batch, part in version.stage_by_date(rows, "batch").items():
         held = sorted(day.isoformat() for day in {*finished_batches(version), batch})
         version = version.commit(append={table: part}, batches=held)
     return version
@@ -61,16 +53,13 @@ def _merge_batches(
 def add_weeks(docs: DataFrame, model_folder: str) -> Version:
     """Merge whole weeks of training documents, by ``loaded_at``, into a stored model.
 
-    Earlier lines are not read again, and a week that the model already holds is left out. Each
-    count keeps the ``last_week`` that added to it.
+    Weeks that the model already holds are neither read nor counted again. Each count keeps the
+    ``last_week`` that added to it.
     """
-
-    def weekly_counts(pending: DataFrame) -> DataFrame:
-        return count_words(pending, ["batch"]).withColumn("last_week", F.col("batch"))
-
-    version = Version.open(docs.sparkSession, model_folder)
-    weeks = docs.withColumn("batch", utc_week(F.col("loaded_at")))
-    return _merge_batches(version, COUNTS, weeks, weekly_counts, finished_batches(version))
+    version, loaded_at = Version.open(docs.sparkSession, model_folder), F.col("loaded_at")
+    pending = docs.where(outside_periods(loaded_at, finished_batches(version), WEEK))
+    counts = count_words(pending.withColumn("batch", utc_week(loaded_at)), ["batch"])
+    return _commit_batches(version, COUNTS, counts.withColumn("last_week", F.col("batch")))
 
 
 def upsert_predictions(
@@ -81,22 +70,14 @@ def upsert_predictions(
     A document's latest delivery decides, in whatever order days are merged. Finished days are
     left out, unless ``replay`` is set to take up rows that were missing from them.
     """
-    spark = deliveries.sparkSession
-    scorer = load_model(spark, model_folder).scorer()
-
-    def daily_predictions(pending: DataFrame) -> DataFrame:
-        classified = scorer.classify_rows(pending).withColumn("first_day", F.col("batch"))
-        return _keep_latest(classified, "batch")
-
+    spark, received_at = deliveries.sparkSession, F.col("received_at")
     version = Version.open(spark, folder)
-    days = deliveries.select(
-        utc_day(F.col("received_at")).alias("batch"),
-        "doc_id",
-        "received_at",
-        one_line(F.col("text")).alias("text"),
-    )
-    skip = () if replay else finished_batches(version)
-    return _merge_batches(version, LATEST_PREDICTIONS, days, daily_predictions, skip)
+    finished = () if replay else finished_batches(version)
+    pending = deliveries.where(outside_periods(received_at, finished, DAY))
+    docs = pending.select("doc_id", received_at, one_line(F.col("text")).alias("text"))
+    classified = load_model(spark, model_folder).scorer().classify_rows(docs)
+    dated = classified.withColumns(dict.fromkeys(["batch", "first_day"], utc_day(received_at)))
+    return _commit_batches(version, LATEST_PREDICTIONS, _keep_latest(dated, "batch"))
 
 
 def latest_predictions(version: Version) -> DataFrame:

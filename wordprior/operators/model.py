@@ -36,8 +36,9 @@ def count_words(
     return (
         docs.where(F.col("label").isNotNull())
         .select(*by, "label", counted_features(tokenizer))
-        .groupBy(*by, "label", "word")
+        .groupBy("word", "label", *by)
         .agg(F.count("*").alias("freq"))
+        .select(*by, "label", "word", "freq")
     )
 
 
@@ -97,7 +98,7 @@ class CountModel:
         side_by_side = materialize(
             flagged.where(F.col("label").isNotNull())
             .select("label", *members, counted_features())
-            .groupBy("label", "word")
+            .groupBy("word", "label")
             .agg(F.array(*per_subset).alias("subsets"))
         )
         counts = side_by_side.select("label", "word", F.inline("subsets"))

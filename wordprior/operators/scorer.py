@@ -167,7 +167,7 @@ class Scorer:
         numbers, so a retried task gives the same result.
         """
         carried = [name for name in docs.columns if name != "text"]
-        keys = [*carried, "text_hash_a", "text_hash_b", "n_tokens"]
+        keys = ["text_hash_a", "text_hash_b", "n_tokens", *carried]
         tokenized = docs.select(
             *carried,
             F.xxhash64("text").alias("text_hash_a"),

@@ -53,13 +53,14 @@ def expected_counts(scorer: Scorer, texts: DataFrame) -> DataFrame:
     """Counts in which each document is shared among the classes by its probabilities.
 
     A document's probabilities travel as one array per word and are summed on the map side, so
-    rows per class appear only once the words are reduced to the vocabulary.
+    rows per class appear only once the words are reduced to the vocabulary. A count so small that
+    it vanishes next to the 1 of smoothing needs no row.
     """
     shares = scorer.score_rows(texts).select("doc_id", probabilities(F.col("scores")).alias("shares"))
     per_word = texts.join(shares, "doc_id").select(counted_features(), "shares")
     summed = combine_arrays(per_word, ["word"], "shares", "sum", scorer.n_classes)
     return (
         scorer.with_classes(summed.select("word", F.posexplode("shares").alias("slot", "freq")))
-        .where(F.col("freq") > 0)
+        .where(F.col("freq") + 1 > 1)
         .select(class_at(F.col("slot"))["label"].alias("label"), "word", "freq")
     )

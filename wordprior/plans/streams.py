@@ -20,8 +20,8 @@ from wordprior.workspace import scratch_folder
 _N_BATCHES = 3
 
 
-def _replay(tables: Warehouse, name: str) -> DataFrame:
-    return replay_table(tables.table(name), _N_BATCHES)
+def _deliveries(tables: Warehouse) -> DataFrame:
+    return replay_table(tables.table("incoming_docs"), "received_at", _N_BATCHES)
 
 
 def _run_to_end(job: Callable[..., StreamingQuery], stream: DataFrame, *inputs) -> Version:
@@ -32,46 +32,42 @@ def _run_to_end(job: Callable[..., StreamingQuery], stream: DataFrame, *inputs)
 
 def stream_train_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model that results from training on corpus files as they land."""
-    lines = replay_lines(Warehouse(spark, data_dir).table("train_lines"), _N_BATCHES)
+    lines = replay_lines(Warehouse(spark, data_dir).table("train_lines"), "loaded_at", _N_BATCHES)
     return CountModel(_run_to_end(train_stream, lines).read(COUNTS)).probabilities().drop("prior")
 
 
 def stream_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """A prediction for each distinct delivery, made on arrival with the stored model."""
-    tables = Warehouse(spark, data_dir)
-    deliveries = _replay(tables, "incoming_docs")
-    version = _run_to_end(classification.classify_stream, deliveries, tables.stored_model())
+    tables, job = Warehouse(spark, data_dir), classification.classify_stream
+    version = _run_to_end(job, _deliveries(tables), tables.stored_model())
     return version.read(classification.PREDICTIONS).drop("fingerprint", "day")
 
 
 def stream_class_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Timely and late deliveries per predicted class and six hours of creation time."""
-    tables = Warehouse(spark, data_dir)
-    deliveries = _replay(tables, "incoming_docs")
-    version = _run_to_end(classification.count_class_volumes, deliveries, tables.stored_model())
+    tables, job = Warehouse(spark, data_dir), classification.count_class_volumes
+    version = _run_to_end(job, _deliveries(tables), tables.stored_model())
     return version.read(classification.CLASS_VOLUMES)
 
 
 def stream_label_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily accuracy of live predictions, by the labels that follow within a week."""
-    tables = Warehouse(spark, data_dir)
-    streams = _replay(tables, "incoming_docs"), _replay(tables, "true_labels")
-    version = _run_to_end(accuracy.track_accuracy, *streams, tables.stored_model())
+    tables, job = Warehouse(spark, data_dir), accuracy.track_accuracy
+    annotations = replay_table(tables.annotations, "labeled_at", _N_BATCHES)
+    version = _run_to_end(job, _deliveries(tables), annotations, tables.stored_model())
     return accuracy.daily_accuracy(version)
 
 
 def stream_unknown_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that the model lacks and three incoming documents have: a sign to retrain."""
-    tables = Warehouse(spark, data_dir)
-    deliveries = _replay(tables, "incoming_docs")
-    version = _run_to_end(unknown_words.flag_unknown_words, deliveries, tables.stored_model())
+    tables, job = Warehouse(spark, data_dir), unknown_words.flag_unknown_words
+    version = _run_to_end(job, _deliveries(tables), tables.stored_model())
     return version.read(unknown_words.FLAGGED_WORDS)
 
 
 def stream_classify_refreshed_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test line's prediction by the weekly model that was in service when it was loaded."""
-    tables, models = Warehouse(spark, data_dir), scratch_folder(spark, "weekly-models")
-    publish_weekly_models(tables.train_docs, models)
-    lines = _replay(tables, "test_lines")
-    version = _run_to_end(classification.classify_with_weekly_models, lines, models)
-    return version.read(classification.LINE_PREDICTIONS)
+    tables, job = Warehouse(spark, data_dir), classification.classify_with_weekly_models
+    models = publish_weekly_models(tables.train_docs, scratch_folder(spark, "weekly-models"))
+    lines = replay_table(tables.table("test_lines"), "loaded_at", _N_BATCHES)
+    return _run_to_end(job, lines, models.folder).read(classification.LINE_PREDICTIONS)

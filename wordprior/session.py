@@ -10,6 +10,7 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     # Iterative and streaming jobs run the same plans again, so generated code is worth keeping.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # Recording a Python call site for each column expression is slow for plans of this size.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Lets Spark drop the checkpoints that no DataFrame refers to any more.

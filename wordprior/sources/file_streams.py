@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wordprior.sources.text_files import write_lines
 from wordprior.workspace import scratch_folder, spread
@@ -10,36 +13,53 @@ from wordprior.workspace import scratch_folder, spread
 
 def text_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """One ``value`` row per line of each text file that lands in the folder."""
-    return spark.readStream.options(**_rate(files_per_batch)).text(folder)
+    return spark.readStream.options(**_options(files_per_batch)).text(folder)
 
 
 def parquet_stream(
     spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The rows of each Parquet file that lands in the folder."""
-    return spark.readStream.schema(schema).options(**_rate(files_per_batch)).parquet(folder)
+    return spark.readStream.schema(schema).options(**_options(files_per_batch)).parquet(folder)
+
 
+def replay_table(table: DataFrame, arrival: str, n_batches: int) -> DataFrame:
+    """All rows of a stored table as a stream, to backfill a streaming job.
 
-def replay_table(table: DataFrame, n_batches: int) -> DataFrame:
-    """A stored table as a stream of about ``n_batches`` batches, to backfill a streaming job."""
+    They come in about ``n_batches`` batches, by the non-null timestamp column ``arrival``.
+    """
     spark = table.sparkSession
     folder, schema = scratch_folder(spark, "replay"), table.schema.toDDL()
-    spread(table, n_batches).write.parquet(folder)
-    written = spark.read.schema(schema).parquet(folder)
-    return parquet_stream(spark, folder, schema, _files_per_batch(written, n_batches))
+    for number, period in enumerate(_periods(table, arrival, n_batches)):
+        period.write.parquet(f"{folder}/{number}")
+    return parquet_stream(spark, folder, schema, _files_per_batch(spark, folder, n_batches))
 
 
-def replay_lines(lines: DataFrame, n_batches: int) -> DataFrame:
-    """The ``value`` column of a stored table as a stream of text files."""
+def replay_lines(lines: DataFrame, arrival: str, n_batches: int) -> DataFrame:
+    """As :func:`replay_table`, but the ``value`` column alone and as text files."""
     spark = lines.sparkSession
     folder = scratch_folder(spark, "replay")
-    write_lines(spread(lines, n_batches), folder)
-    return text_stream(spark, folder, _files_per_batch(spark.read.text(folder), n_batches))
+    for number, period in enumerate(_periods(lines, arrival, n_batches)):
+        write_lines(period, f"{folder}/{number}")
+    return text_stream(spark, folder, _files_per_batch(spark, folder, n_batches))
+
+
+def _periods(table: DataFrame, arrival: str, n_periods: int) -> list[DataFrame]:
+    """The table cut into equally long periods, earliest first."""
+    instant = F.unix_micros(arrival)
+    start, end = table.agg(F.min(instant), F.max(instant) + 1).fillna(0).first()
+    bounds = (start + (end - start) * number // n_periods for number in range(n_periods + 1))
+    return [
+        spread(table.where((F.col(arrival) >= since) & (F.col(arrival) < until)))
+        for since, until in pairwise(F.timestamp_micros(F.lit(bound)) for bound in bounds)
+    ]
 
 
-def _files_per_batch(files: DataFrame, n_batches: int) -> int:
-    return max(1, -(-len(files.inputFiles()) // n_batches))
+def _files_per_batch(spark: SparkSession, folder: str, n_batches: int) -> int:
+    n_files = len(spark.read.options(**_options(None)).text(folder).inputFiles())
+    return max(1, -(-n_files // n_batches))
 
 
-def _rate(files_per_batch: int | None) -> dict[str, int]:
-    return {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+def _options(files_per_batch: int | None) -> dict[str, object]:
+    rate = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return {"recursiveFileLookup": True, **rate}

@@ -47,10 +47,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def spread(scan: DataFrame, tasks_per_core: int = 1) -> DataFrame:
+def spread(scan: DataFrame) -> DataFrame:
     """Deal a scan with too few splits over all cores. A large scan is left as it is."""
-    wanted = scan.sparkSession.sparkContext.defaultParallelism * tasks_per_core
-    return scan.repartition(wanted) if scan.rdd.getNumPartitions() < wanted else scan
+    n_cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(n_cores) if scan.rdd.getNumPartitions() < n_cores else scan
 
 
 @contextmanager
@@ -58,12 +58,11 @@ def pinned(rows: DataFrame, key: str) -> Iterator[DataFrame]:
     """Cache ``rows``, partitioned by their unique ``key``, for the length of an iterative job.
 
     Joins and aggregations on the key then leave the rows where they are. A lost partition is
-    recomputed, so whatever outlives the block must be materialised inside it.
+    rebuilt from a checkpoint. The cache is released when the block ends.
     """
-    spark = rows.sparkSession
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    n_partitions = max(shuffle_partitions, spark.sparkContext.defaultParallelism)
-    cached = rows.repartition(n_partitions, key).persist()
+    stored = materialize(rows)
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    cached = stored.repartition(max(stored.rdd.getNumPartitions(), n_cores), key).persist()
     try:
         yield cached
     finally:
