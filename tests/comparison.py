@@ -38,12 +38,12 @@ def expected_rows(name: str, data_dir: str) -> pa.Table:
 
 
 def _comparable(table: pa.Table) -> pa.Table:
-    plain = [
-        pa.field(field.name, pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type)
+    plain = pa.schema(
+        (field.name, pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type)
         for field in table.schema
-    ]
+    )
     floats_last = sorted(plain, key=lambda field: pa.types.is_floating(field.type))
-    return table.cast(pa.schema(plain)).sort_by([(field.name, "ascending") for field in floats_last])
+    return table.cast(plain).sort_by([(field.name, "ascending") for field in floats_last])
 
 
 def assert_same_rows(result: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:

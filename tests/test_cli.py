@@ -34,7 +34,8 @@ def test_predict_writes_priors_and_predictions(spark, tmp_path, corpora, caplog)
     with caplog.at_level(logging.INFO, "wordprior"):
         main(["predict", *corpora, f"{tmp_path}/out", "--skip-malformed"])
     assert "prior of 'sport': 0.750000" in caplog.text
-    priors, predictions = (spark.read.parquet(f"{tmp_path}/out/{t}") for t in ("priors", "predictions"))
+    priors = spark.read.parquet(f"{tmp_path}/out/priors")
+    predictions = spark.read.parquet(f"{tmp_path}/out/predictions")
     assert rows_of(priors) == [("sport", 3, 0.75), ("tech", 1, 0.25)]
     assert rows_of(predictions, "doc_id", "predicted") == [("10", "sport"), ("11", "tech")]
 
@@ -58,7 +59,8 @@ def test_train_classify_and_check(spark, tmp_path, awkward, capsys):
     model, output, tables = f"{tmp_path}/model", f"{tmp_path}/out", awkward.folder
     main(["train", awkward.corpus_files("train")["train"], model, "--skip-malformed"])
     main(["classify", model, f"{tables}/incoming_docs.parquet", output])
-    assert_same_rows(spark.read.parquet(output), expected_rows("classify_with_stored_model", tables))
+    expected = expected_rows("classify_with_stored_model", tables)
+    assert_same_rows(spark.read.parquet(output), expected)
 
     main(["check", output, f"{tables}/true_labels.parquet", "--allow-unlabeled"])
     assert "n_unlabeled" in capsys.readouterr().out
@@ -98,7 +100,8 @@ def test_ingest_and_export(spark, tmp_path, corpora, awkward):
 
 
 def test_holdout_takes_column_names(spark, tmp_path, awkward):
-    main(["holdout", f"{awkward.folder}/documents.parquet", f"{tmp_path}/out", "--label-column=lang"])
+    documents = f"{awkward.folder}/documents.parquet"
+    main(["holdout", documents, f"{tmp_path}/out", "--label-column", "lang"])
     expected = expected_rows("classify_document_table", awkward.folder)
     assert_same_rows(spark.read.parquet(f"{tmp_path}/out"), expected)
 

@@ -34,7 +34,8 @@ def predictions_of(name, spark, data_dir):
 
 
 def test_vocabulary_sizes_are_within_five_percent(spark, data_dir):
-    sql = f"WITH {MODEL} SELECT label, count(DISTINCT word) AS n FROM base_pairs GROUP BY ROLLUP (1)"
+    sql = f"""WITH {MODEL}
+              SELECT label, count(DISTINCT word) AS n FROM base_pairs GROUP BY ROLLUP (label)"""
     exact = {row["label"]: row["n"] for row in run_sql(sql, data_dir).to_pylist()}
     result = PLANS["approx_vocabulary_sizes"](spark, data_dir).collect()
     assert {row.label: row.n_distinct for row in result} == pytest.approx(exact, rel=0.05)
@@ -93,14 +94,14 @@ def test_the_linear_model_approaches_the_least_loss(spark):
         weights += 0.1 * (features.T @ (truth - chances) - 0.5 * weights)
     least = (-np.log(chances[truth]).sum() + 0.25 * (weights**2).sum()) / len(examples)
 
-    assert losses == sorted(losses, reverse=True)
-    assert losses[0] == pytest.approx(np.log(2))
+    assert np.all(np.diff([np.log(2), *losses]) < 0)
     assert losses[-1] == pytest.approx(least, abs=1e-3)
 
 
 def test_bootstrap_intervals_match_resampling_the_documents(spark, data_dir, count_model):
     trained = expected_rows("class_priors", data_dir)["label"].to_pylist()
-    truth, predicted = (count_model[c].to_numpy()[:, None] == trained for c in ("label", "predicted"))
+    truth = count_model.label.to_numpy()[:, None] == trained
+    predicted = count_model.predicted.to_numpy()[:, None] == trained
 
     def metrics(rows):
         right = (truth[rows] & predicted[rows]).sum(axis=0)

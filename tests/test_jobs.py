@@ -30,9 +30,10 @@ def test_ingest_accounts_for_every_line_once(spark, tmp_path):
 
 
 def test_export_lists_the_labels_that_a_line_cannot_carry(spark, tmp_path):
-    deliveries = frame(spark, [(i, None, None, at(), "x,\ny") for i in range(4)], schemas.DELIVERIES)
+    texts = [(doc_id, None, None, at(), "x,\ny") for doc_id in range(4)]
     labels = [(0, "a:b", at()), (1, "a,b", at()), (2, "a\rb", at())]
-    files = corpus_files.export(deliveries, frame(spark, labels, schemas.ANNOTATIONS), str(tmp_path))
+    tables = frame(spark, texts, schemas.DELIVERIES), frame(spark, labels, schemas.ANNOTATIONS)
+    files = corpus_files.export(*tables, str(tmp_path))
     assert rows_of(read_corpus(spark, files)) == [("0", "a:b", "x, y")]
     assert rows_of(spark.read.parquet(f"{tmp_path}/rejected")) == [(1, "a,b"), (2, "a\rb")]
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
-from tests.helpers import frame, plan_of, rows_of
+from tests.helpers import corpus, frame, plan_of, rows_of
 from wordprior import CountModel
 from wordprior.functions.times import WEEK, outside_periods, utc_week
 from wordprior.operators.groups import MAX_COLUMN_WIDTH, combine_arrays, running_sums, top_per_group
@@ -65,7 +65,7 @@ def test_a_word_that_is_hot_only_when_scoring_is_split_over_tasks(spark, setting
     settings("spark.sql.shuffle.partitions", 16)
     settings("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     settings("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
-    model = CountModel.fit(frame(spark, [("a", "rare"), ("b", "other")], "label string, text string"))
+    model = CountModel.fit(corpus(spark, ["1:a,rare", "2:b,other"]))
     docs = spark.range(0, 2000, 1, 8).selectExpr("id AS doc_id", "repeat('rare ', 100) AS text")
     predictions = model.predict(docs)
     assert {row.predicted for row in predictions.collect()} == {"a"}

@@ -64,7 +64,8 @@ def test_training(spark, tmp_path, awkward, run_with_stops):
     table = load_model(spark, version.folder).probabilities().drop("prior")
     assert_same_rows(table, expected_rows("stream_train_counts", awkward.folder))
     assert 0 < load_model(spark, version.folder, version=1).counts.count() < table.count()
-    assert sorted(row.value for row in version.read(training.QUARANTINE).collect()) == sorted(MALFORMED)
+    quarantine = version.read(training.QUARANTINE).collect()
+    assert sorted(row.value for row in quarantine) == sorted(MALFORMED)
 
 
 def test_classification(awkward, model_folder, stream_of, run_with_stops):
@@ -130,8 +131,8 @@ def test_a_running_stream_takes_up_a_new_weekly_model(spark, tmp_path):
     query = classification.classify_with_weekly_models(lines, models, folder, every="0 seconds")
     try:
         for week, training_line in enumerate(["1:old,x", "2:new,y"]):
-            training_lines = frame(spark, [(week, None, at(7 * week), training_line)], schemas.LINES)
-            publish_weekly_models(parse_lines(training_lines), models)
+            loaded = frame(spark, [(week, None, at(7 * week), training_line)], schemas.LINES)
+            publish_weekly_models(parse_lines(loaded), models)
             write_table(tmp_path / "next", "test_lines", [(week, None, at(7 * week + 7), "3:,y")])
             (tmp_path / "next").rename(inbox / f"{week}.parquet")
             query.processAllAvailable()

@@ -81,7 +81,8 @@ def awkward(seed: int = 0, labels: list[str] = LABELS, n: int = 60) -> dict[str,
         if rng.random() < 0.3:
             return pick(BODIES)
         topic = labels.index(label) if label in labels else "new"
-        pool = ["ball", "goal", "chip", *(f"w{topic}_{i}" for i in range(4)), f"r{rng.random():.2f}"]
+        rare = f"r{rng.random():.2f}"
+        pool = ["ball", "goal", "chip", *(f"w{topic}_{i}" for i in range(4)), rare]
         return " ".join(rng.choices(pool, k=rng.randint(1, 14)))
 
     def moment(days: list[int]) -> datetime:

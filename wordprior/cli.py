@@ -22,7 +22,7 @@ from wordprior.sources import schemas
 from wordprior.sources.file_streams import parquet_stream, text_stream
 from wordprior.streaming.classification import classify_stream
 from wordprior.streaming.training import train_stream
-from wordprior.workspace import spread
+from wordprior.workspace import spread, store
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
@@ -116,7 +116,7 @@ def holdout(spark: SparkSession, args: Namespace) -> DataFrame:
     """Train on four fifths of a labelled table and classify the other fifth."""
     columns = args.id_column, args.label_column, args.text_column
     predictions = classify_held_out(_read(spark, args.documents), *columns)
-    return classification.store(predictions, args.output)
+    return store(predictions, args.output)
 
 
 @_command("training", "test", "output", "--skip-malformed")
@@ -172,7 +172,7 @@ def stream_classify(spark: SparkSession, args: Namespace) -> None:
 def run(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a ready-made analysis on a folder of warehouse tables."""
     result = all_plans()[args.plan](spark, args.data_dir)
-    return classification.store(result, args.output) if args.output else result
+    return store(result, args.output) if args.output else result
 
 
 def _read(spark: SparkSession, path: str) -> DataFrame:

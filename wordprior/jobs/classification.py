@@ -16,19 +16,13 @@ from wordprior.operators.evaluation import accuracy, accuracy_and_coverage, matc
 from wordprior.operators.model import CountModel, count_words
 from wordprior.sources.models import load_model, model_in, save_counts
 from wordprior.sources.text_files import Paths, read_corpus
-from wordprior.workspace import materialize, run_together
+from wordprior.workspace import materialize, run_together, store
 
 log = logging.getLogger(__name__)
 
 _LOGGED_CLASSES = 100
 
 
-def store(rows: DataFrame, folder: str) -> DataFrame:
-    """Write rows to a new Parquet folder and return them as read back."""
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
-
-
 def train(spark: SparkSession, corpus: Paths, model_folder: str, strict: bool = True) -> CountModel:
     """Train on corpus files, store the model in place of any earlier one, and load it."""
     return model_in(save_counts(count_words(read_corpus(spark, corpus, strict)), model_folder))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wordprior.operators.joins import broadcast_if_small
 from wordprior.operators.model import add_counts, counted_features
 from wordprior.sources import schemas
-from wordprior.sources.models import COUNTS, model_in
+from wordprior.sources.models import COUNTS
 from wordprior.sources.versions import Table, Version
 from wordprior.workspace import materialize
 
@@ -35,44 +35,48 @@ def apply_corrections(changes: DataFrame, train_docs: DataFrame, model_folder: s
     split into words: their counts leave the label that they had and join the new one. Changes that
     cannot be applied go to ``INVALID_CHANGES`` with a reason.
     """
-    version = Version.open(changes.sparkSession, model_folder)
-    model_in(version)
+    version = Version.open(changes.sparkSession, model_folder).requiring(COUNTS)
     named = broadcast_if_small(changes.select("line_id").distinct())
     lines = materialize(train_docs.join(named, "line_id").select("line_id", "label", "text"))
+    checked, valid = _with_reason(changes.distinct(), lines), F.col("reason").isNull()
+    newer = materialize(_superseding(checked.where(valid), version.read(APPLIED_CHANGES)))
+    return version.commit(
+        append={
+            COUNTS: _count_differences(lines.join(newer, "line_id")),
+            APPLIED_CHANGES: newer.drop("before"),
+            INVALID_CHANGES: checked.where(~valid),
+        }
+    )
 
+
+def _with_reason(changes: DataFrame, lines: DataFrame) -> DataFrame:
     kind = F.col("kind")
     reason = (
         F.when(~kind.isin("relabel", "withdraw"), "unknown_kind")
         .when((kind == "relabel") & F.col("new_label").isNull(), "no_new_label")
         .when(F.col("label").isNull(), "no_such_line")
     )
-    checked = (
-        changes.distinct()
-        .join(lines.drop("text"), "line_id", "left")
-        .select(*changes.columns, reason.alias("reason"))
-    )
-    label = F.when(kind == "relabel", F.col("new_label"))
-    offered = checked.where(F.col("reason").isNull()).select(
-        "line_id", F.struct("changed_at", "change_id", label.alias("label")).alias("change")
-    )
+    return changes.join(lines, "line_id", "left").select(*changes.columns, reason.alias("reason"))
+
 
-    before = F.col("before")
-    newer = materialize(
-        _latest_per_line(offered)
-        .join(version.read(APPLIED_CHANGES).withColumnRenamed("change", "before"), "line_id", "left")
+def _superseding(valid: DataFrame, applied: DataFrame) -> DataFrame:
+    """Each line's latest ``change``, if it is newer than the one applied ``before``.
+
+    A withdrawal is a change to a null label.
+    """
+    label = F.when(F.col("kind") == "relabel", F.col("new_label"))
+    change, before = F.struct("changed_at", "change_id", label.alias("label")), F.col("before")
+    return (
+        _latest_per_line(valid.withColumn("change", change))
+        .join(applied.withColumnRenamed("change", "before"), "line_id", "left")
         .where(before.isNull() | (F.col("change") > before))
     )
+
+
+def _count_differences(changed: DataFrame) -> DataFrame:
     out_and_in = F.expr("stack(2, if(before IS NULL, label, before.label), -1L, change.label, 1L)")
-    differences = (
-        lines.join(newer, "line_id")
-        .select(out_and_in.alias("label", "freq"), "text")
+    return add_counts(
+        changed.select(out_and_in.alias("label", "freq"), "text")
         .where(F.col("label").isNotNull())
         .select("label", counted_features(), "freq")
     )
-    return version.commit(
-        append={
-            COUNTS: add_counts(differences),
-            APPLIED_CHANGES: newer.drop("before"),
-            INVALID_CHANGES: checked.where(F.col("reason").isNotNull()),
-        }
-    )

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wordprior.functions.arrays import each_of
 from wordprior.operators.corpus import stack
 from wordprior.operators.evaluation import is_correct, with_baseline
 from wordprior.operators.groups import with_all_values
 from wordprior.operators.joins import broadcast_if_small
 from wordprior.operators.model import CountModel, count_words
 from wordprior.sources.models import ModelRegistry
-from wordprior.workspace import materialize, run_together
+from wordprior.workspace import materialize
 
 
 def retrain(
@@ -26,19 +27,19 @@ def retrain(
     known = broadcast_if_small(current.classes.select("label"))
     candidate = current.plus(count_words(feedback).join(known, "label", "left_semi"))
     models = {"current": current, "candidate": candidate}
-    versions = run_together(registry.spark, lambda name: registry.register(name, models[name]), models)
+    versions = {name: registry.register(name, model).number for name, model in models.items()}
 
     counts = {name: model.counts.select("label", "word", "freq") for name, model in models.items()}
     comparison = materialize(_compare(CountModel(stack(counts, "model"), ("model",)), test_docs))
     n_correct = dict(comparison.select("model", "n_correct").collect())
     winner = "candidate" if n_correct["candidate"] > n_correct["current"] else "current"
-    registry.activate(winner, dict(zip(models, versions))[winner].number)
+    registry.activate(winner, versions[winner])
     return comparison.withColumn("active", F.col("model") == winner)
 
 
 def _compare(both: CountModel, test_docs: DataFrame) -> DataFrame:
     names = ["current", "candidate"]
-    outcomes = both.predict(test_docs.withColumn("model", F.explode(F.lit(names))))
+    outcomes = both.predict(test_docs.withColumn("model", each_of(names)))
     tallies = (
         with_baseline(outcomes, "model", "current")
         .groupBy("model")

@@ -67,9 +67,12 @@ def _resampler(n_resamples: int, seed: int) -> Callable[[pa.Table], pa.Table]:
             for side in ("truth", "predicted")
         )
 
+        def per_trained_class(side: np.ndarray, counts: np.ndarray) -> np.ndarray:
+            return np.bincount(side, counts, len(numbers))[1:]
+
         def metrics(counts: np.ndarray) -> dict[str, float]:
-            right = np.bincount(truth, counts * (truth == predicted), len(numbers))[1:]
-            involved = sum(np.bincount(side, counts, len(numbers)) for side in (truth, predicted))[1:]
+            right = per_trained_class(truth, counts * (truth == predicted))
+            involved = per_trained_class(truth, counts) + per_trained_class(predicted, counts)
             f1 = 2 * right[involved > 0] / involved[involved > 0]
             return {"accuracy": right.sum() / counts.sum(), "macro_f1": f1.mean()}
 

@@ -20,13 +20,13 @@ from wordprior.workspace import materialize, pinned
 
 @dataclass(frozen=True)
 class Clusters:
-    """``centres`` has the cluster's number as ``label``, then ``word``, ``freq`` and ``strength``."""
+    """``centres`` has each word's ``strength`` in each cluster, whose number is its ``label``."""
 
     centres: DataFrame
 
     @classmethod
     def fit(cls, docs: DataFrame, n_clusters: int = 20, n_iterations: int = 5) -> Clusters:
-        """Learn at most ``n_clusters`` from ``text``. Copies count once, so they claim no cluster."""
+        """Learn up to ``n_clusters`` from ``text``. Copies count once and so claim no cluster."""
         text = F.col("text")
         unique = docs.where(has_words(text)).select("text").distinct()
         with pinned(unique.withColumn("digest", F.unhex(F.sha2(text, 256))), "digest") as texts:
@@ -34,42 +34,45 @@ class Clusters:
             dealt = texts.withColumn("cluster", F.pmod(F.hash(text), F.lit(n_clusters)))
             clusters = cls._around(dealt, n_texts)
             for _ in range(n_iterations - 1):
-                clusters = cls._around(texts.join(clusters.assign(texts), "digest"), n_texts)
+                clusters = cls._around(texts.join(clusters._nearest(texts), "digest"), n_texts)
         return clusters
 
+    def assign(self, docs: DataFrame) -> DataFrame:
+        """Replace ``text`` by the ``cluster`` at the smallest angle; null if it has no words."""
+        wordy = has_words(F.col("text"))
+        wordless = docs.where(~wordy).drop("text")
+        return self._nearest(docs.where(wordy)).unionByName(wordless, allowMissingColumns=True)
+
+    def typical_words(self, n: int = 20) -> DataFrame:
+        """Each cluster's ``n`` strongest words, from which a person can name it."""
+        strongest = top_per_group(self.centres, ["label"], [F.desc("strength"), F.col("word")], n)
+        return strongest.select(F.col("label").alias("cluster"), "place", "word", "strength")
+
     @classmethod
     def _around(cls, assigned: DataFrame, n_texts: int) -> Clusters:
         """A centre is the sum of its texts' unit word sets, with rare words weighted up."""
         sums = (
-            assigned.select(F.col("cluster").alias("label"), distinct_words(F.col("text")).alias("words"))
+            assigned.withColumn("words", distinct_words(F.col("text")))
             .withColumn("scale", 1 / F.sqrt(F.size("words")))
-            .select("label", "scale", F.explode_outer("words").alias("word"))
-            .groupBy("label", "word")
+            .select("cluster", "scale", F.explode_outer("words").alias("word"))
+            .groupBy("word", F.col("cluster").alias("label"))
             .agg(F.count("*").alias("freq"), F.sum("scale").alias("mass"))
         )
         centres = (
             with_totals(sums, ["word"], word_docs=F.sum("freq"))
             .withColumn("rarity", F.log((n_texts + 1) / F.col("word_docs")))
-            .selectExpr("label", "word", "freq", "rarity", "mass * rarity AS strength")
+            .withColumn("strength", F.col("mass") * F.col("rarity"))
         )
         return cls(materialize(centres))
 
-    def assign(self, docs: DataFrame) -> DataFrame:
-        """Replace ``text`` by the ``cluster`` at the smallest angle; null for a text without words."""
-        strength = F.col("strength")
+    def _nearest(self, docs: DataFrame) -> DataFrame:
+        """A word of a single text would only hold that text in its cluster, so it gets no say."""
+        strength, linking = F.col("strength"), self.centres.where(F.col("word_docs") > 1)
         scorer = Scorer.build(
             self.centres.groupBy("label").agg(F.sqrt(F.sum(strength * strength)).alias("length")),
-            self.centres.withColumn("weight", strength * F.col("rarity")),
+            linking.withColumn("weight", strength * F.col("rarity")),
             tokenizer=distinct_words,
         )
-        wordy = has_words(F.col("text"))
         cosines = F.expr("zip_with(scores, classes, (product, centre) -> product / centre.length)")
-        nearest = with_prediction(scorer.score_rows(docs.where(wordy)).withColumn("scores", cosines))
-        wordless = docs.where(~wordy).drop("text")
-        clustered = nearest.select(*wordless.columns, F.col("predicted").alias("cluster"))
-        return clustered.unionByName(wordless, allowMissingColumns=True)
-
-    def typical_words(self, n: int = 20) -> DataFrame:
-        """Each cluster's ``n`` strongest words, from which a person can name it."""
-        strongest = top_per_group(self.centres, ["label"], [F.desc("strength"), F.col("word")], n)
-        return strongest.select(F.col("label").alias("cluster"), "place", "word", "strength")
+        nearest = with_prediction(scorer.score_rows(docs).withColumn("scores", cosines))
+        return nearest.select(*docs.drop("text").columns, F.col("predicted").alias("cluster"))

@@ -82,5 +82,6 @@ def margin_quantiles(
         .groupBy("predicted")
         .agg(F.count("*").alias("n_docs"), sketch.alias("margins"))
         .select("predicted", "n_docs", F.posexplode("margins").alias("position", "margin"))
-        .select("predicted", F.lit(list(percents))[F.col("position")].alias("pct"), "n_docs", "margin")
+        .withColumn("pct", F.lit(list(percents))[F.col("position")])
+        .select("predicted", "pct", "n_docs", "margin")
     )

@@ -57,11 +57,10 @@ def estimate_class_mix(model: CountModel, docs: DataFrame, n_iterations: int = 1
 
     mix = scorer.rosters.withColumn("shares", priors)
     for _ in range(n_iterations):
-        reweighed = posteriors.withColumn("lift", mix.select(lift).scalar())
-        means = combine_arrays(reweighed.select(weights.alias("w")), [], "w", "avg", scorer.n_classes)
-        mix = materialize(
-            scorer.with_classes(means).select("classes", F.coalesce("w", priors).alias("shares"))
-        )
+        lifted = posteriors.withColumn("lift", mix.select(lift).scalar())
+        reweighed = lifted.select(weights.alias("shares"))
+        mean = scorer.with_classes(combine_arrays(reweighed, [], "shares", "avg", scorer.n_classes))
+        mix = materialize(mean.withColumn("shares", F.coalesce("shares", priors)))
     details = class_at(F.col("slot"))
     return mix.select("classes", F.posexplode("shares").alias("slot", "share")).select(
         details["label"].alias("label"),

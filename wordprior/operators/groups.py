@@ -59,23 +59,14 @@ def running_sums(
     """
     stretch = [*by, "stretch"]
     cut = materialize(rows.withColumn("stretch", F.floor(position / stride)))
-    earlier = Window.partitionBy(*by).orderBy("stretch")
-    offsets = (
-        cut.groupBy(*stretch)
-        .agg(*sums(*amounts))
-        .select(
-            *stretch,
-            *((F.sum(name).over(earlier) - F.col(name)).alias(f"{name}_so_far") for name in amounts),
-        )
-    )
+    across = Window.partitionBy(*by).orderBy("stretch")
     within = Window.partitionBy(*stretch).orderBy(position)
-    return (
-        cut.join(offsets, stretch)
-        .withColumns(
-            {f"{name}_so_far": F.col(f"{name}_so_far") + F.sum(name).over(within) for name in amounts}
-        )
-        .drop("stretch")
-    )
+    results = {f"{amount}_so_far": F.col(amount) for amount in amounts}
+
+    before_stretch = {name: F.sum(amount).over(across) - amount for name, amount in results.items()}
+    offsets = cut.groupBy(*stretch).agg(*sums(*amounts)).withColumns(before_stretch).drop(*amounts)
+    so_far = {name: F.col(name) + F.sum(amount).over(within) for name, amount in results.items()}
+    return cut.join(offsets, stretch).withColumns(so_far).drop("stretch")
 
 
 def combine_arrays(

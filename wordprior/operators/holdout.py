@@ -11,7 +11,8 @@ from pyspark.sql.types import IntegralType
 from wordprior.operators.corpus import as_documents
 from wordprior.operators.evaluation import count_correct, with_accuracy
 from wordprior.operators.groups import with_all_values
-from wordprior.operators.model import CountModel
+from wordprior.operators.model import CountModel, add_counts, count_words
+from wordprior.workspace import materialize
 
 
 def split_by_id(docs: DataFrame, one_in: int = 5) -> tuple[DataFrame, DataFrame]:
@@ -33,14 +34,20 @@ def classify_held_out(
 def evaluate_targets(docs: DataFrame, labels: DataFrame, targets: Sequence[str]) -> DataFrame:
     """Held-out accuracy of one classifier per ``target`` column of a separate label table.
 
-    A document takes no part in a target for which it has no value.
+    A document takes no part in a target for which it has no value. Words are counted once, by the
+    combination of all targets' values, and each target's model is summed from those counts.
     """
+
+    def per_target(rows: DataFrame, *columns: str) -> DataFrame:
+        return rows.unpivot(list(columns), list(targets), "target", "label").dropna(subset="label")
+
     as_strings = labels.select("doc_id", *(F.col(name).cast("string") for name in targets))
-    per_target = as_strings.unpivot("doc_id", list(targets), "target", "label").dropna()
-    training, held_out = split_by_id(docs.select("doc_id", "text").join(per_target, "doc_id"))
+    training, held_out = split_by_id(docs.select("doc_id", "text").join(as_strings, "doc_id"))
+    joint = count_words(training.withColumn("label", F.struct(*targets)))
+    separate = per_target(joint.select("word", "freq", "label.*"), "word", "freq")
+    models = CountModel(materialize(add_counts(separate, ["target"])), ("target",))
 
-    models = CountModel.fit(training, ["target"])
     sizes = models.classes.groupBy("target").agg(F.sum("n_docs").alias("n_train"))
-    correct = count_correct(models.predict(held_out), ["target"])
+    correct = count_correct(models.predict(per_target(held_out, "doc_id", "text")), ["target"])
     counts = sizes.unionByName(correct, allowMissingColumns=True)
     return with_accuracy(with_all_values(counts, "target", targets))

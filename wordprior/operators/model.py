@@ -118,7 +118,8 @@ class CountModel:
     @property
     def words(self) -> DataFrame:
         """``label``, ``word`` and ``freq`` for each class and word seen together."""
-        return self.counts.where(F.col("word").isNotNull()).select(*self.by, "label", "word", "freq")
+        pairs = self.counts.where(F.col("word").isNotNull())
+        return pairs.select(*self.by, "label", "word", "freq")
 
     def plus(self, counts: DataFrame) -> CountModel:
         """This model with further counts added."""

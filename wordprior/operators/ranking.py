@@ -49,7 +49,9 @@ def one_vs_rest_auc(scored: DataFrame, scorer: Scorer) -> DataFrame:
         .groupBy("slot", rounded(F.col("lead")).alias("lead"))
         .agg(F.count_if(positive).alias("n_pos"), F.count_if(~positive).alias("n_neg"))
     )
-    best_first = running_sums(by_lead, ["slot"], -F.col("lead"), _NATS_PER_STRETCH, ["n_pos", "n_neg"])
+    best_first = running_sums(
+        by_lead, ["slot"], -F.col("lead"), _NATS_PER_STRETCH, ["n_pos", "n_neg"]
+    )
 
     n_pos, n_neg, pos_so_far = F.col("n_pos"), F.col("n_neg"), F.col("n_pos_so_far")
     per_class = best_first.groupBy("slot").agg(

@@ -54,8 +54,8 @@ def classify_two_level(model: CountModel, catalog: DataFrame, docs: DataFrame) -
     grouped = model.counts.join(
         broadcast_if_small(catalog.select("label", "topic_group")), "label", "left"
     )
-    both_levels = grouped.select(F.explode(F.array(as_group, as_class)).alias("node"), "word", "freq")
-    tree = CountModel(materialize(add_counts(both_levels.withColumnRenamed("node", "label"))))
+    both_levels = grouped.withColumn("label", F.explode(F.array(as_group, as_class)))
+    tree = CountModel(materialize(add_counts(both_levels)))
     nodes = with_priors(tree.classes.select("label", "label.*", "n_docs"), ["parent"])
 
     def best_child(parent: Column) -> Column:

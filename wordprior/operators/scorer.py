@@ -122,10 +122,8 @@ class Scorer:
         columns are passed on in the ``classes`` array of scored rows. ``weights`` has ``label``,
         ``word``, ``weight``, the pair's training count ``freq`` and optionally ``shared``.
         """
-        details = [name for name in classes.columns if name not in (*by, "label")]
-        zeros = [F.lit(0.0).alias(name) for name in ("bias", "per_token") if name not in details]
-        roster = F.sort_array(F.collect_list(F.struct("label", *details, *zeros)))
-        rosters = materialize(classes.groupBy(*by).agg(roster.alias("classes")))
+        zeros = {name: F.lit(0.0) for name in ("bias", "per_token") if name not in classes.columns}
+        rosters = materialize(gather_classes(classes.withColumns(zeros), by))
         width, n_bytes = rosters.agg(F.max(F.size("classes")), total_bytes(rosters)).first()
         width = width or 0
         packing = _FewClasses(width) if width <= MAX_COLUMN_WIDTH else _ManyClasses(width)
@@ -262,6 +260,13 @@ class Scorer:
         return F.expr(completed if terms else "scores").alias("scores")
 
 
+def gather_classes(classes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One row per classifier, with its class rows as the array ``classes`` in label order."""
+    details = [name for name in classes.columns if name not in (*by, "label")]
+    in_label_order = F.sort_array(F.collect_list(F.struct("label", *details)))
+    return classes.groupBy(*by).agg(in_label_order.alias("classes"))
+
+
 def label_if_any(docs: DataFrame) -> list[str]:
     """``["label"]`` for labelled documents, and no columns for others."""
     return ["label"] if "label" in docs.columns else []

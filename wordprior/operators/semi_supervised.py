@@ -56,7 +56,8 @@ def expected_counts(scorer: Scorer, texts: DataFrame) -> DataFrame:
     rows per class appear only once the words are reduced to the vocabulary. A count so small that
     it vanishes next to the 1 of smoothing needs no row.
     """
-    shares = scorer.score_rows(texts).select("doc_id", probabilities(F.col("scores")).alias("shares"))
+    scored = scorer.score_rows(texts)
+    shares = scored.select("doc_id", probabilities(F.col("scores")).alias("shares"))
     per_word = texts.join(shares, "doc_id").select(counted_features(), "shares")
     summed = combine_arrays(per_word, ["word"], "shares", "sum", scorer.n_classes)
     return (

@@ -15,7 +15,7 @@ from wordprior.functions.arrays import each_of
 from wordprior.functions.text import distinct_words, lower_ascii, words
 from wordprior.operators.corpus import stack
 from wordprior.operators.evaluation import count_correct, is_correct, with_accuracy, with_baseline
-from wordprior.operators.groups import with_all_values, with_totals
+from wordprior.operators.groups import with_all_values
 from wordprior.operators.joins import broadcast_if_small
 from wordprior.operators.model import CountModel, word_probability
 from wordprior.operators.scorer import Scorer
@@ -70,7 +70,8 @@ def selection_sweep(
         model.words.join(selected, "word").withColumn("weight", F.log1p("freq")),
         ["k"],
     )
-    return _sweep(scorer, sizes, test_docs, selected.groupBy("k").agg(F.count("*").alias("n_words")))
+    n_words = selected.groupBy("k").agg(F.count("*").alias("n_words"))
+    return _sweep(scorer, sizes, test_docs, n_words)
 
 
 def learning_curve(

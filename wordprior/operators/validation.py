@@ -64,7 +64,8 @@ def leave_one_out(docs: DataFrame) -> DataFrame:
 
 def weekly_backtest(docs: DataFrame, window_weeks: int = 4) -> DataFrame:
     """Accuracy on each week of ``loaded_at`` of a model of only the weeks just before it."""
-    dated = docs.select(utc_week(F.col("loaded_at")).alias("week_start"), "line_id", "label", "text")
+    week = utc_week(F.col("loaded_at"))
+    dated = docs.select(week.alias("week_start"), "line_id", "label", "text")
     weekly = CountModel.fit(dated, ["week_start"])
     weeks = broadcast_if_small(weekly.classes.select("week_start").distinct())
     for_later_weeks = (

@@ -70,8 +70,8 @@ def indicative_words(model: CountModel, n: int = 20) -> DataFrame:
         F.col(name).cast("decimal(18, 0)") for name in ("freq", "n_docs", "word_docs", "total_docs")
     )
     excess = (freq * total - n_docs * word_docs).cast("double")
-    spreads = F.expr("double(n_docs) * (total_docs - n_docs) * word_docs * (total_docs - word_docs)")
-    chi_square = F.try_divide(F.col("total_docs") * F.pow("excess", 2), spreads)
+    margins = "double(n_docs) * (total_docs - n_docs) * word_docs * (total_docs - word_docs)"
+    chi_square = F.try_divide(F.col("total_docs") * F.pow("excess", 2), F.expr(margins))
     candidates = (
         _contingency(model)
         .withColumn("excess", excess)

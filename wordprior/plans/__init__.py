@@ -25,14 +25,24 @@ from wordprior.plans import (
 
 Plan = Callable[[SparkSession, str], DataFrame]
 
-MODULES = (corpus, training, prediction, evaluation, tuning, insight, challengers, maintenance, streams)
+_MODULES = (
+    corpus,
+    training,
+    prediction,
+    evaluation,
+    tuning,
+    insight,
+    challengers,
+    maintenance,
+    streams,
+)
 
 
 def all_plans() -> dict[str, Plan]:
     """Every plan by its name."""
     return {
         name: member
-        for module in MODULES
+        for module in _MODULES
         for name, member in vars(module).items()
         if inspect.isfunction(member)
         and member.__module__ == module.__name__

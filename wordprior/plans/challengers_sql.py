@@ -52,7 +52,8 @@ BERNOULLI_PREDICTIONS = _predictions(
     "dense",
     tokens=f"list_distinct({WORDS})",
     per_token="ln(freq) - ln(1 - freq)",
-    start="ln(prior) + (SELECT coalesce(fsum(ln(1 - freq)), 0) FROM dense_pairs WHERE label = c.label)",
+    start="""ln(prior) + (SELECT coalesce(fsum(ln(1 - freq)), 0)
+                          FROM dense_pairs WHERE label = c.label)""",
 )
 
 _MEAN_SIZE = "(SELECT avg(n_docs) FROM base_classes)"

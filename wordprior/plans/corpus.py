@@ -30,7 +30,7 @@ def scan_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         write_lines(lines, f"{folder}/{corpus}/{style}", *_FILE_STYLES[style])
 
     run_together(spark, write_share, product(corpora, range(len(_FILE_STYLES))))
-    return stack({corpus: read_lines(spark, f"{folder}/{corpus}/*") for corpus in corpora}, "corpus")
+    return stack({name: read_lines(spark, f"{folder}/{name}/*") for name in corpora}, "corpus")
 
 
 def parse_labeled_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from wordprior.operators.corpus import as_documents, latest_labels
 from wordprior.operators.holdout import evaluate_targets
 from wordprior.plans.warehouse import Warehouse
 from wordprior.sources.models import load_model, save_temperature
-from wordprior.workspace import scratch_folder
+from wordprior.workspace import scratch_folder, store
 
 
 def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,9 +34,9 @@ def correct_doc_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def evaluate_stored_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store predictions for the incoming documents, then judge them by the labels given since."""
+    """Store predictions for the incoming documents, then check them against later labels."""
     tables, folder = Warehouse(spark, data_dir), scratch_folder(spark, "predictions")
-    classification.store(tables.scorer.predict(tables.incoming_docs), folder)
+    store(tables.scorer.predict(tables.incoming_docs), folder)
     return classification.evaluate_predictions(folder, tables.annotations, strict=False)
 
 

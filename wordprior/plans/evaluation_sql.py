@@ -13,7 +13,8 @@ from wordprior.plans.common_sql import (
 
 ACCURACY = f"""
 WITH {TEST_SCORES}
-SELECT n_correct, n_total, {common_sql.ACCURACY} FROM (SELECT {N_TOTAL_AND_CORRECT} FROM tested_ids)"""
+SELECT n_correct, n_total, {common_sql.ACCURACY}
+FROM (SELECT {N_TOTAL_AND_CORRECT} FROM tested_ids)"""
 
 TRAIN_AND_EVALUATE = ACCURACY
 

@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wordprior.jobs.classification import store
 from wordprior.operators import drift, sketches, vocabulary
 from wordprior.operators.clustering import Clusters
 from wordprior.operators.corpus import latest_labels, latest_texts
 from wordprior.operators.decisions import margin_quantiles
 from wordprior.plans.warehouse import Warehouse
-from wordprior.workspace import materialize, scratch_folder, spread
+from wordprior.workspace import materialize, scratch_folder, spread, store
 
 
 def class_corpus_profile(spark: SparkSession, data_dir: str) -> DataFrame:

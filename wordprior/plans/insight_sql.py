@@ -23,10 +23,9 @@ candidates AS (
            total_docs * excess * excess
            / (n_docs * (total_docs - n_docs) * word_docs * (total_docs - word_docs)) AS chi_square
     FROM pairs WHERE excess > 0)
-SELECT label,
-       (row_number() OVER (PARTITION BY label ORDER BY round(chi_square, 6) DESC, word))::INT AS place,
-       word, doc_freq, chi_square
-FROM candidates QUALIFY place <= 20"""
+SELECT label, (row_number() OVER strongest)::INT AS place, word, doc_freq, chi_square
+FROM candidates WINDOW strongest AS (PARTITION BY label ORDER BY round(chi_square, 6) DESC, word)
+QUALIFY place <= 20"""
 
 CLASS_SIMILARITY = f"""
 WITH {MODEL},
@@ -34,7 +33,8 @@ profiles AS (
     SELECT label, count(word) AS size, sqrt(sum(freq * freq)) AS norm
     FROM base_classes LEFT JOIN base_pairs USING (label) GROUP BY label),
 common AS (
-    SELECT a.label AS first_label, b.label AS second_label, count(*) AS n, sum(a.freq * b.freq) AS dot
+    SELECT a.label AS first_label, b.label AS second_label, count(*) AS n,
+           sum(a.freq * b.freq) AS dot
     FROM base_pairs AS a JOIN base_pairs AS b USING (word) GROUP BY ALL)
 SELECT a.label AS label_a, b.label AS label_b, coalesce(n, 0) AS n_shared,
        n_shared / nullif(a.size + b.size - n_shared, 0) AS jaccard,

@@ -30,7 +30,7 @@ def apply_line_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retrain_with_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Try a model that also learns from the labelled deliveries, and activate it if it is better."""
+    """Try a model that also learns from the labelled deliveries; activate it if it is better."""
     tables = Warehouse(spark, data_dir)
     feedback = annotated_documents(tables.deliveries, tables.annotations)
     registry = ModelRegistry(spark, scratch_folder(spark, "registry"))

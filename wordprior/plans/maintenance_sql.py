@@ -20,7 +20,8 @@ latest AS (
     FROM (SELECT label, week, unnest(list_append({WORDS}, NULL)) AS word FROM train_docs)
     GROUP BY ALL)
 SELECT m.label, m.word, n_docs, doc_freq, prob, last_week
-FROM model_table AS m JOIN latest ON m.label = latest.label AND m.word IS NOT DISTINCT FROM latest.word"""
+FROM model_table AS m
+JOIN latest ON m.label = latest.label AND m.word IS NOT DISTINCT FROM latest.word"""
 
 APPLY_LINE_CORRECTIONS = f"""
 WITH {TRAIN_DOCS},
@@ -48,7 +49,8 @@ results AS (
     FROM names LEFT JOIN tried_ids ON tried_ids.model = name
     LEFT JOIN (SELECT doc_id, predicted AS earlier FROM tested_ids) USING (doc_id)
     GROUP BY name)
-SELECT *, row_number() OVER (ORDER BY n_correct DESC, model = 'candidate') = 1 AS active FROM results"""
+SELECT *, row_number() OVER (ORDER BY n_correct DESC, model = 'candidate') = 1 AS active
+FROM results"""
 
 UPSERT_LATEST_PREDICTIONS = f"""
 WITH {INCOMING_SCORES}

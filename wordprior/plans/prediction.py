@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wordprior.jobs import classification
 from wordprior.operators import decisions, explanation, routing
@@ -15,9 +14,9 @@ from wordprior.workspace import scratch_folder
 
 def train_and_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job: from training and test files to one stored prediction per test id."""
-    files = Warehouse(spark, data_dir).corpus_files("train", "test")
+    training, test = Warehouse(spark, data_dir).corpus_files("train", "test").values()
     output = scratch_folder(spark, "run")
-    return classification.train_and_predict(spark, files["train"], files["test"], output, strict=False)
+    return classification.train_and_predict(spark, training, test, output, strict=False)
 
 
 def predict_class(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,10 +41,8 @@ def classify_document_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def doc_class_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The classes that each test line can get, with the log prior that its score starts from."""
     tables = Warehouse(spark, data_dir)
-    candidate = F.struct("label", F.log("prior").alias("log_prior"))
-    candidates = with_priors(class_sizes(tables.train_docs)).agg(F.collect_list(candidate))
-    lines = tables.test_docs.select("line_id", "doc_id", candidates.scalar().alias("candidates"))
-    return lines.select("line_id", "doc_id", F.inline("candidates"))
+    classes = with_priors(class_sizes(tables.train_docs))
+    return explanation.class_candidates(classes, tables.test_docs.select("line_id", "doc_id"))
 
 
 def token_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +54,8 @@ def token_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
 def doc_class_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full log score of each test line for each class."""
     tables = Warehouse(spark, data_dir)
-    return explanation.class_scores(tables.scorer, tables.test_docs.select("line_id", "doc_id", "text"))
+    lines = tables.test_docs.select("line_id", "doc_id", "text")
+    return explanation.class_scores(tables.scorer, lines)
 
 
 def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +72,8 @@ def top_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def cost_sensitive_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify the incoming documents with a lean towards classes that are costly to miss."""
     tables = Warehouse(spark, data_dir)
-    return decisions.cheapest_classes(tables.model, tables.table("class_catalog"), tables.incoming_docs)
+    catalog = tables.table("class_catalog")
+    return decisions.cheapest_classes(tables.model, catalog, tables.incoming_docs)
 
 
 def least_confident_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

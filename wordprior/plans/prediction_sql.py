@@ -62,7 +62,8 @@ weighed AS (
     JOIN base_classes AS r ON r.label = runner_up
     LEFT JOIN base_pairs AS wp ON wp.label = predicted AND wp.word = token
     LEFT JOIN base_pairs AS wr ON wr.label = runner_up AND wr.word = token)
-SELECT line_id, (row_number() OVER (PARTITION BY line_id ORDER BY weight DESC, token))::INT AS place,
+SELECT line_id,
+       (row_number() OVER (PARTITION BY line_id ORDER BY weight DESC, token))::INT AS place,
        predicted, runner_up, token, weight
 FROM weighed WHERE weight > 0 QUALIFY place <= 3"""
 
@@ -88,7 +89,8 @@ WITH {INCOMING_SCORES},
 unlabelled AS (
     SELECT predicted, doc_id, margin FROM delivered_ids
     WHERE doc_id NOT IN (SELECT doc_id FROM true_labels WHERE label IS NOT NULL))
-SELECT predicted, (row_number() OVER (PARTITION BY predicted ORDER BY margin, doc_id))::INT AS place,
+SELECT predicted,
+       (row_number() OVER (PARTITION BY predicted ORDER BY margin, doc_id))::INT AS place,
        doc_id, margin
 FROM unlabelled QUALIFY place <= 50"""
 

@@ -13,10 +13,12 @@ from wordprior.plans.common_sql import (
     utc,
 )
 
-STREAM_TRAIN_COUNTS = f"WITH {TRAIN_DOCS}, {model_table()} SELECT * EXCLUDE (prior) FROM model_table"
+STREAM_TRAIN_COUNTS = f"""
+WITH {TRAIN_DOCS}, {model_table()} SELECT * EXCLUDE (prior) FROM model_table"""
 
 _CLASSIFIED = f"""{INCOMING_SCORES},
-classified AS (SELECT d.*, predicted, score FROM deliveries AS d JOIN delivered_lines USING (line_id))"""
+classified AS (
+    SELECT d.*, predicted, score FROM deliveries AS d JOIN delivered_lines USING (line_id))"""
 
 STREAM_CLASSIFY = f"WITH {_CLASSIFIED} SELECT doc_id, received_at, predicted, score FROM classified"
 

@@ -21,7 +21,8 @@ from wordprior.workspace import scratch_folder
 def train_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the corpus files, store the model, and list its counts and probabilities."""
     files = Warehouse(spark, data_dir).corpus_files("train")
-    return train(spark, files["train"], scratch_folder(spark, "model"), strict=False).probabilities()
+    model = train(spark, files["train"], scratch_folder(spark, "model"), strict=False)
+    return model.probabilities()
 
 
 def materialize_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,8 @@ FROM ({CLASS_DOC_COUNTS})"""
 CLASS_WORD_DOC_COUNTS = f"""
 {_WITH_MODEL} SELECT label, word, doc_freq FROM model_table WHERE word IS NOT NULL"""
 
-WORD_CONDITIONALS = f"{_WITH_MODEL} SELECT label, word, prob FROM model_table WHERE word IS NOT NULL"
+WORD_CONDITIONALS = f"""
+{_WITH_MODEL} SELECT label, word, prob FROM model_table WHERE word IS NOT NULL"""
 
 UNSEEN_WORD_PROBS = f"{_WITH_MODEL} SELECT label, prob FROM model_table WHERE word IS NULL"
 

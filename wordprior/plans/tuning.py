@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wordprior.jobs.classification import store
 from wordprior.operators import tuning, validation
 from wordprior.operators.vocabulary import informative_words
 from wordprior.plans.warehouse import Warehouse
-from wordprior.workspace import scratch_folder
+from wordprior.workspace import scratch_folder, store
 
 _VOCABULARY_SIZES = (100, 1000, 10000)
 

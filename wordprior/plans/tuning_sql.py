@@ -85,7 +85,8 @@ cells AS (
     FROM (SELECT model, word, sum(freq) AS word_docs FROM base_pairs GROUP BY ALL)
     JOIN base_classes USING (model) LEFT JOIN base_pairs USING (label, word)),
 gains AS MATERIALIZED (
-    SELECT word AS chosen, sum(joint / total_docs * ln(joint * total_docs / (n_docs * side))) AS gain,
+    SELECT word AS chosen,
+           sum(joint / total_docs * ln(joint * total_docs / (n_docs * side))) AS gain,
            row_number() OVER (ORDER BY round(gain, 9) DESC, word) AS place
     FROM cells WHERE joint > 0 GROUP BY word),
 {_sweep("[100, 1000, 10000]", per_token=_IF_SELECTED)}
@@ -97,10 +98,8 @@ _SHARES = "train_docs JOIN settings ON (line_id % 100 + 100) % 100 < setting"
 
 LEARNING_CURVE = f"""
 WITH {TRAIN_DOCS}, {_sweep("[5, 10, 25, 50, 100]", _SHARES)}
-SELECT setting AS pct,
-       (SELECT coalesce(sum(n_docs), 0)::BIGINT FROM family_classes WHERE model = setting) AS n_train,
-       n_total, n_correct, accuracy
-FROM results"""
+SELECT setting AS pct, coalesce(total_docs, 0)::BIGINT AS n_train, n_total, n_correct, accuracy
+FROM results LEFT JOIN (SELECT DISTINCT model, total_docs FROM family_classes) ON model = setting"""
 
 _LOWERED = f"translate(text, '{string.ascii_uppercase}', '{string.ascii_lowercase}') AS text"
 

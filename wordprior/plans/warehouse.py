@@ -44,7 +44,7 @@ class Warehouse:
         return spread(self.table(name))
 
     def corpus_files(self, *corpora: str) -> dict[str, str]:
-        """Write the ``train`` or ``test`` lines out unchanged, for the jobs that read text files."""
+        """Write the ``train`` or ``test`` lines out unchanged, for jobs that read text files."""
 
         def write(corpus: str) -> tuple[str, str]:
             folder = scratch_folder(self.spark, f"{corpus}-corpus")

@@ -40,15 +40,9 @@ def save_model(model: CountModel, folder: str, **notes) -> Version:
     return save_counts(model.counts, folder, **notes)
 
 
-def _required(version: Version, table: Table) -> DataFrame:
-    if not version.has(table):
-        raise FileNotFoundError(f"{version.folder} holds no completely written model")
-    return version.read(table)
-
-
 def model_in(version: Version) -> CountModel:
     """The model that a version of a model folder holds."""
-    return CountModel(_required(version, COUNTS))
+    return CountModel(version.requiring(COUNTS).read(COUNTS))
 
 
 def load_model(spark: SparkSession, folder: str, version: int | None = None) -> CountModel:
@@ -74,8 +68,8 @@ def save_hashed_model(bucket_counts: DataFrame, n_buckets: int, folder: str) ->
 
 def load_hashed_scorer(spark: SparkSession, folder: str) -> Scorer:
     """The scorer of a stored hashed model."""
-    version = Version.open(spark, folder)
-    return bucket_scorer(_required(version, BUCKET_COUNTS), version.notes["n_buckets"])
+    version = Version.open(spark, folder).requiring(BUCKET_COUNTS)
+    return bucket_scorer(version.read(BUCKET_COUNTS), version.notes["n_buckets"])
 
 
 def save_softmax_model(model: SoftmaxModel, folder: str) -> Version:
@@ -87,8 +81,8 @@ def save_softmax_model(model: SoftmaxModel, folder: str) -> Version:
 
 def load_softmax_model(spark: SparkSession, folder: str) -> SoftmaxModel:
     """A stored linear model."""
-    version = Version.open(spark, folder)
-    return SoftmaxModel(_required(version, INTERCEPTS), version.read(WEIGHTS), version.notes["losses"])
+    version = Version.open(spark, folder).requiring(WEIGHTS)
+    return SoftmaxModel(version.read(INTERCEPTS), version.read(WEIGHTS), version.notes["losses"])
 
 
 @dataclass(frozen=True)

@@ -4,13 +4,17 @@
 LINES = "line_id bigint, source string, loaded_at timestamp, value string"
 
 # Unlabelled documents, one row per delivery. Edits and redeliveries repeat the ``doc_id``.
-DELIVERIES = "doc_id bigint, source string, created_at timestamp, received_at timestamp, text string"
+DELIVERIES = (
+    "doc_id bigint, source string, created_at timestamp, received_at timestamp, text string"
+)
 
 # The labels that people give to delivered documents; null where one was skipped.
 ANNOTATIONS = "doc_id bigint, label string, labeled_at timestamp"
 
 # Editors' changes to training lines; ``kind`` is ``relabel`` or ``withdraw``.
-CORRECTIONS = "change_id bigint, line_id bigint, kind string, new_label string, changed_at timestamp"
+CORRECTIONS = (
+    "change_id bigint, line_id bigint, kind string, new_label string, changed_at timestamp"
+)
 
 # The official classes, their parents and the cost of filing one of their documents elsewhere.
 CATALOG = "label string, topic_group string, miss_cost int"

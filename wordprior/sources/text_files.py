@@ -33,7 +33,7 @@ def read_corpus(spark: SparkSession, paths: Paths, strict: bool = True) -> DataF
 def write_lines(
     lines: DataFrame, folder: str, line_end: str = "\n", compression: str = "none"
 ) -> None:
-    """Write the ``value`` column to a new folder so that :func:`read_lines` gives it back exactly."""
+    """Write ``value`` to a new folder, so that :func:`read_lines` gives it back exactly."""
     # Readers drop a byte order mark at the start of a file, so a first line that begins with
     # that character needs a real mark in front of it. Each task writes one file. The coalesce
     # merges nothing; it makes Spark number even in-memory rows inside the tasks.

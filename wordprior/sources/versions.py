@@ -72,13 +72,15 @@ class Version:
             raise FileNotFoundError(f"{folder} has no version {number}")
         return cls(spark, folder, number, **json.loads(log.read(_file_name(number))))
 
-    def has(self, table: Table) -> bool:
-        """Whether the table was ever committed, even if without rows."""
-        return table.name in self.tables
+    def requiring(self, table: Table) -> Version:
+        """This version, after checking that the table was committed, even if without rows."""
+        if table.name not in self.tables:
+            raise FileNotFoundError(f"{self.folder} holds no completely written {table.name}")
+        return self
 
     def read(self, table: Table) -> DataFrame:
-        """The table's rows in this version."""
-        if not self.has(table):
+        """The table's rows in this version; none if it was never committed."""
+        if table.name not in self.tables:
             nothing = F.lit(None).cast(StructType.fromDDL(table.columns))
             return self.spark.range(1).select(nothing.alias("row")).select("row.*").limit(0)
         entry = self.tables[table.name]

@@ -7,7 +7,6 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import TimestampType
 
 from wordprior.functions.text import one_line
 from wordprior.functions.times import micros, period_start, utc_day, utc_week
@@ -38,8 +37,8 @@ LINE_PREDICTIONS = Table(
 def _fingerprint(rows: DataFrame) -> Column:
     """A digest of all columns that tells null from empty and keeps instants to the microsecond."""
     exact = [
-        F.unix_micros(field.name).alias(field.name) if field.dataType == TimestampType() else field.name
-        for field in rows.schema
+        F.unix_micros(name).alias(name) if kind == "timestamp" else name
+        for name, kind in rows.dtypes
     ]
     return F.unhex(F.sha2(F.to_json(F.struct(*exact)), 256))
 

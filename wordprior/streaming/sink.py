@@ -7,7 +7,7 @@ they must remember in tables next to their results instead, and commit both at o
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +18,9 @@ from wordprior.sources.versions import Changes, Version
 Step = Callable[[DataFrame, Version], Changes]
 
 
-def start_appending(stream: DataFrame, folder: str, step: Step, every: str | None) -> StreamingQuery:
+def start_appending(
+    stream: DataFrame, folder: str, step: Step, every: str | None
+) -> StreamingQuery:
     """Append to a versioned folder what ``step`` makes of each batch and the folder's state.
 
     The stream triggers at the interval ``every``, such as ``"1 minute"``; with None it takes what
@@ -42,6 +44,6 @@ def near_days(batch: DataFrame, day: Column, reach: timedelta = timedelta()) ->
     Its bounds are literals, so Parquet skips the rest of the history unread.
     """
     first, last = batch.agg(F.min(day), F.max(day)).first()
-    if not isinstance(first, date):
+    if first is None:
         return F.lit(False)
     return F.col("day").between(first - reach, last + reach)
