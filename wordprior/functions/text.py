@@ -13,8 +13,6 @@ from operator import or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wordprior.functions.arrays import let
-
 Tokenizer = Callable[[Column], Column]
 
 # The characters between words: space, tab, LF, CR and form feed. Vertical tabs and Unicode spaces
@@ -22,6 +20,9 @@ Tokenizer = Callable[[Column], Column]
 SEPARATORS = " \t\n\r\f"
 WORD_PATTERN = f"[^{SEPARATORS}]+"
 
+# Takes one word of a single-spaced text, and captures it with the next by looking ahead.
+_PAIR_PATTERN = "(?<![^ ])(?=([^ ]++ [^ ]++))[^ ]++ "
+
 
 def one_line(text: Column) -> Column:
     """Free text as a corpus line can hold it: null is empty and each CR or LF is a space."""
@@ -66,17 +67,8 @@ def scoring_tokens(text: Column) -> Column:
 
 def words_and_pairs(text: Column) -> Column:
     """The words, then each two neighbours joined by a space, which no word can equal."""
-
-    def with_pairs(sequence: Column) -> Column:
-        n_pairs = F.greatest(F.size(sequence) - 1, F.lit(0))
-        pairs = F.zip_with(
-            F.slice(sequence, 1, n_pairs),
-            F.slice(sequence, 2, n_pairs),
-            lambda left, right: F.concat_ws(" ", left, right),
-        )
-        return F.concat(sequence, pairs)
-
-    return let(words(text), with_pairs)
+    pairs = F.regexp_extract_all(F.array_join(words(text), " "), F.lit(_PAIR_PATTERN), 1)
+    return F.concat(words(text), pairs)
 
 
 def hash_buckets(tokens: Column, n_buckets: int) -> Column:

@@ -126,6 +126,16 @@ class CountModel:
         both = self.counts.select(*counts.columns).unionByName(counts)
         return CountModel(materialize(add_counts(both, self.by)), self.by)
 
+    def limited_to(self, docs: DataFrame, tokenizer: Tokenizer = scoring_tokens) -> CountModel:
+        """This model without the words that ``docs`` lack, which leaves their scores unchanged.
+
+        It costs a pass over the documents, and pays where the model is by far the larger.
+        """
+        used = docs.select(F.explode(tokenizer(F.col("text"))).alias("word")).distinct()
+        class_rows = self.counts.where(F.col("word").isNull())
+        kept = class_rows.unionByName(self.counts.join(used, "word", "left_semi"))
+        return CountModel(kept, self.by)
+
     def probabilities(self) -> DataFrame:
         """The whole model spelt out, with ``n_docs``, ``prior``, ``doc_freq`` and ``prob``.
 

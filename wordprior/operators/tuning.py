@@ -39,7 +39,8 @@ def smoothing_search(
     alphas: Sequence[float] = (0.01, 0.1, 0.5, 1.0, 2.0, 10.0),
 ) -> DataFrame:
     """Accuracy per smoothing strength ``alpha``; the weakest of the most accurate is ``best``."""
-    family = CountModel(model.counts.withColumn("alpha", each_of(alphas)), ("alpha",))
+    counts = model.limited_to(test_docs).counts
+    family = CountModel(counts.withColumn("alpha", each_of(alphas)), ("alpha",))
     results = materialize(_sweep(family.scorer(F.col("alpha")), alphas, test_docs))
     winner = F.min_by("alpha", F.struct(-F.col("n_correct"), "alpha"))
     return results.withColumn("best", F.col("alpha") == results.agg(winner).scalar())
@@ -81,7 +82,7 @@ def learning_curve(
     percentile = F.pmod("line_id", F.lit(100))
     family = CountModel.fit_subsets(train_docs, "pct", {pct: percentile < pct for pct in percents})
     sizes = family.classes.groupBy("pct").agg(F.sum("n_docs").alias("n_train"))
-    return _sweep(family.scorer(), percents, test_docs, sizes)
+    return _sweep(family.limited_to(test_docs).scorer(), percents, test_docs, sizes)
 
 
 def compare_tokenizers(train_docs: DataFrame, test_docs: DataFrame) -> DataFrame:
