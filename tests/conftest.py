@@ -18,6 +18,7 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            "spark.buffer.pageSize": "1m",
             "spark.default.parallelism": "2",
             "spark.sql.shuffle.partitions": "3",
             "spark.ui.showConsoleProgress": "false",

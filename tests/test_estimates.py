@@ -12,7 +12,7 @@ from tests.helpers import corpus, frame, rows_of
 from wordprior.operators.bootstrap import metric_intervals
 from wordprior.operators.calibration import MAX_TEMPERATURE, MIN_TEMPERATURE, fit_temperature
 from wordprior.operators.clustering import Clusters
-from wordprior.operators.sketches import frequent_words
+from wordprior.operators.sketches import frequent_words, vocabulary_sizes
 from wordprior.operators.softmax import fit_softmax
 from wordprior.operators.variants import count_buckets
 from wordprior.plans.common_sql import INCOMING_SCORES, MODEL, TEST_SCORES
@@ -43,6 +43,11 @@ def test_vocabulary_sizes_are_within_five_percent(spark, data_dir):
     assert 2 * lines[None] == sum(lines.values())
 
 
+def test_a_class_without_words_has_no_vocabulary(spark):
+    sizes = vocabulary_sizes(corpus(spark, ["1:, ", "2:a,x y x", "3:b,y"]))
+    assert set(rows_of(sizes)) == {("", 1, 0), ("a", 1, 2), ("b", 1, 1), (None, 3, 2)}
+
+
 def test_frequent_words_are_exact_however_few_the_counters(awkward):
     expected = expected_rows("approx_frequent_words", awkward.folder)
     assert_same_rows(frequent_words(awkward.train_docs, n_buckets=2), expected)

@@ -57,12 +57,13 @@ def test_the_most_frequent_keys_form_the_head(spark, broadcast_limit):
     assert rows_of(lookup.head) == [(6,), (7,), (8,), (9,)]
     assert lookup.join(spark.range(12)).count() == 10
     assert lookup.join(spark.range(12), "left").count() == 12
-    assert rows_of(lookup.unmatched(spark.range(12))) == [(10,), (11,)]
+    assert rows_of(lookup.not_in_tail(lookup.not_in_head(spark.range(12)))) == [(10,), (11,)]
 
 
 def test_a_word_that_is_hot_only_when_scoring_is_split_over_tasks(spark, settings, broadcast_limit):
     broadcast_limit(0)
     settings("spark.sql.shuffle.partitions", 16)
+    settings("spark.sql.adaptive.forceOptimizeSkewedJoin", False)
     settings("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     settings("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
     model = CountModel.fit(corpus(spark, ["1:a,rare", "2:b,other"]))

@@ -123,6 +123,7 @@ def awkward(seed: int = 0, labels: list[str] = LABELS, n: int = 60) -> dict[str,
                 )
                 for _ in range(n)
             ]
+            + [(1, "wire", None, at(1), alike) for alike in (None, "", "a b", "a\nb")]
         ),
         "true_labels": with_copies(
             [(rng.randint(-5, n // 3), pick(given), moment([0, 1, 7, 8])) for _ in range(n)]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordprior.operators.joins import broadcast_if_small
@@ -38,25 +38,32 @@ def apply_corrections(changes: DataFrame, train_docs: DataFrame, model_folder: s
     version = Version.open(changes.sparkSession, model_folder).requiring(COUNTS)
     named = broadcast_if_small(changes.select("line_id").distinct())
     lines = materialize(train_docs.join(named, "line_id").select("line_id", "label", "text"))
-    checked, valid = _with_reason(changes.distinct(), lines), F.col("reason").isNull()
-    newer = materialize(_superseding(checked.where(valid), version.read(APPLIED_CHANGES)))
+    checked, reason = changes.withColumn("reason", _fault()), F.col("reason")
+    latest = _superseding(checked.where(reason.isNull()), version.read(APPLIED_CHANGES))
+    changed = materialize(latest.join(lines, "line_id"))
+
+    no_line = F.when(F.col("label").isNull(), "no_such_line")
+    invalid = (
+        checked.distinct()
+        .join(lines, "line_id", "left")
+        .select(*changes.columns, F.coalesce(reason, no_line).alias("reason"))
+        .where(reason.isNotNull())
+    )
     return version.commit(
         append={
-            COUNTS: _count_differences(lines.join(newer, "line_id")),
-            APPLIED_CHANGES: newer.drop("before"),
-            INVALID_CHANGES: checked.where(~valid),
+            COUNTS: _count_differences(changed),
+            APPLIED_CHANGES: changed.select("line_id", "change"),
+            INVALID_CHANGES: invalid,
         }
     )
 
 
-def _with_reason(changes: DataFrame, lines: DataFrame) -> DataFrame:
+def _fault() -> Column:
+    """What is wrong with a change in itself; null if nothing is."""
     kind = F.col("kind")
-    reason = (
-        F.when(~kind.isin("relabel", "withdraw"), "unknown_kind")
-        .when((kind == "relabel") & F.col("new_label").isNull(), "no_new_label")
-        .when(F.col("label").isNull(), "no_such_line")
-    )
-    return changes.join(lines, "line_id", "left").select(*changes.columns, reason.alias("reason"))
+    unknown = ~kind.isin("relabel", "withdraw")
+    aimless = (kind == "relabel") & F.col("new_label").isNull()
+    return F.when(unknown, "unknown_kind").when(aimless, "no_new_label")
 
 
 def _superseding(valid: DataFrame, applied: DataFrame) -> DataFrame:

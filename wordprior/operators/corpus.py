@@ -18,6 +18,15 @@ def stack(tables: Mapping[object, DataFrame], column: str) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower), tagged)
 
 
+def fingerprint(rows: DataFrame) -> Column:
+    """A digest of all columns that tells null from empty and keeps instants to the microsecond."""
+    exact = [
+        F.unix_micros(name).alias(name) if kind == "timestamp" else name
+        for name, kind in rows.dtypes
+    ]
+    return F.unhex(F.sha2(F.to_json(F.struct(*exact)), 256))
+
+
 def parse_lines(lines: DataFrame, strict: bool = True) -> DataFrame:
     """Replace the ``value`` column by ``doc_id``, ``label`` and ``text``.
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wordprior.functions.scores import best_slot, class_at, normalized, probabilities, rounded
 from wordprior.functions.text import one_line
 from wordprior.functions.times import utc_day
+from wordprior.operators.corpus import fingerprint
 from wordprior.operators.groups import combine_arrays, sums, with_totals
 from wordprior.operators.model import CountModel
 from wordprior.workspace import materialize
@@ -20,10 +21,16 @@ def daily_drift(model: CountModel, deliveries: DataFrame) -> DataFrame:
     Both add up to 1, so it is the sum of the excess shares, and classes that were not predicted
     need no rows. Deliveries that are equal in all columns count once.
     """
-    scored = model.scorer().score_rows(deliveries.withColumn("text", one_line(F.col("text"))))
+    docs = deliveries.select(
+        fingerprint(deliveries).alias("fingerprint"),
+        utc_day(F.col("received_at")).alias("day"),
+        one_line(F.col("text")).alias("text"),
+    )
     per_class = (
-        scored.withColumn("predicted", class_at(best_slot(F.col("scores"))))
-        .groupBy(utc_day(F.col("received_at")).alias("day"), "predicted.label", "predicted.prior")
+        model.scorer()
+        .score_rows(docs)
+        .withColumn("predicted", class_at(best_slot(F.col("scores"))))
+        .groupBy("day", "predicted.label", "predicted.prior")
         .agg(F.count("*").alias("n_rows"), *sums("n_tokens", "n_known"))
     )
     excess = F.col("n_rows") / F.col("day_rows") - F.col("prior")

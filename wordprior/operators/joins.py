@@ -92,11 +92,13 @@ class SkewedLookup:
         keys, head = list(self.keys), F.broadcast(self.head)
         if self.tail is None:
             return rows.join(head, keys, how)
-        misses = rows.join(head, keys, "left_anti")
-        return rows.join(head, keys).unionByName(misses.join(self.tail, keys, how))
-
-    def unmatched(self, rows: DataFrame) -> DataFrame:
-        """The rows whose key the table lacks."""
-        keys = list(self.keys)
-        misses = rows.join(F.broadcast(self.head), keys, "left_anti")
-        return misses if self.tail is None else misses.join(self.tail, keys, "left_anti")
+        in_tail = self.not_in_head(rows).join(self.tail, keys, how)
+        return rows.join(head, keys).unionByName(in_tail)
+
+    def not_in_head(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is not among the most frequent. This shuffles nothing."""
+        return rows.join(F.broadcast(self.head), list(self.keys), "left_anti")
+
+    def not_in_tail(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is not among the others."""
+        return rows if self.tail is None else rows.join(self.tail, list(self.keys), "left_anti")

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wordprior.functions.text import one_line
 from wordprior.functions.times import micros, period_start, utc_day, utc_week
 from wordprior.jobs.weekly_models import model_mondays, weekly_model
-from wordprior.operators.corpus import parse_lines, stack
+from wordprior.operators.corpus import fingerprint, parse_lines, stack
 from wordprior.operators.groups import sums
 from wordprior.operators.model import CountModel
 from wordprior.operators.scorer import Scorer
@@ -34,19 +34,10 @@ LINE_PREDICTIONS = Table(
 )
 
 
-def _fingerprint(rows: DataFrame) -> Column:
-    """A digest of all columns that tells null from empty and keeps instants to the microsecond."""
-    exact = [
-        F.unix_micros(name).alias(name) if kind == "timestamp" else name
-        for name, kind in rows.dtypes
-    ]
-    return F.unhex(F.sha2(F.to_json(F.struct(*exact)), 256))
-
-
 def new_predictions(scorer: Scorer, deliveries: DataFrame, stored: DataFrame) -> DataFrame:
     """``PREDICTIONS`` rows for the distinct deliveries that ``stored`` does not have yet."""
     docs = deliveries.select(
-        _fingerprint(deliveries).alias("fingerprint"),
+        fingerprint(deliveries).alias("fingerprint"),
         utc_day(F.col("received_at")).alias("day"),
         "doc_id",
         "received_at",

@@ -65,30 +65,36 @@ def flag_unknown_words(
     def step(batch: DataFrame, version: Version) -> Changes:
         touched = broadcast_if_small(batch.select("doc_id").distinct())
         before = version.read(SIGHTINGS).join(touched, "doc_id").withColumn("known", F.lit(True))
-        sightings = materialize(
-            vocabulary.unmatched(batch.withColumn("word", F.explode(distinct_words(F.col("text")))))
-            .groupBy("word", "doc_id")
-            .agg(F.min("received_at").alias("seen_at"))
-            .join(before, ["word", "doc_id"], "left")
-        )
+        found = _sightings(batch, vocabulary)
+        sightings = materialize(found.join(before, ["word", "doc_id"], "left"))
         tallies = materialize(_tally(sightings))
-        so_far = version.read(TALLIES).join(tallies, "word", "left_semi").unionByName(tallies)
-        times = F.col("earliest.seen_at")
-        flagged = _merge_tallies(so_far).where(F.col("n_docs") >= DOCS_TO_FLAG)
+        earlier_tallies = version.read(TALLIES).join(tallies, "word", "left_semi")
         return {
             SIGHTINGS: sightings.where(F.col("known").isNull()).select("word", "doc_id"),
             TALLIES: tallies,
-            FLAGGED_WORDS: flagged.select(
-                "word",
-                "n_docs",
-                F.array_min(times).alias("first_seen"),
-                F.array_max(times).alias("flagged_at"),
-            ),
+            FLAGGED_WORDS: _flags(_merge_tallies(earlier_tallies.unionByName(tallies))),
         }
 
     return start_appending(deliveries, folder, step, every)
 
 
+def _sightings(deliveries: DataFrame, vocabulary: SkewedLookup) -> DataFrame:
+    """When each document first came with each unknown word."""
+    occurrences = deliveries.withColumn("word", F.explode(distinct_words(F.col("text"))))
+    uncommon = vocabulary.not_in_head(occurrences).groupBy("word", "doc_id")
+    return vocabulary.not_in_tail(uncommon.agg(F.min("received_at").alias("seen_at")))
+
+
+def _flags(tallies: DataFrame) -> DataFrame:
+    times = F.col("earliest.seen_at")
+    return tallies.where(F.col("n_docs") >= DOCS_TO_FLAG).select(
+        "word",
+        "n_docs",
+        F.array_min(times).alias("first_seen"),
+        F.array_max(times).alias("flagged_at"),
+    )
+
+
 def _tally(sightings: DataFrame) -> DataFrame:
     new_docs = sightings.groupBy("word").agg(F.count_if(F.col("known").isNull()).alias("n_docs"))
     first = top_per_group(sightings, ["word"], [F.col("seen_at"), F.col("doc_id")], DOCS_TO_FLAG)
