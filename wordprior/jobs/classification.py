@@ -35,10 +35,11 @@ def train_and_predict(
 
     All class priors go to ``<output>/priors``, and the largest to the log as well.
     """
-    scorer = CountModel.fit(read_corpus(spark, training, strict)).scorer()
+    train_docs, test_docs = (read_corpus(spark, paths, strict) for paths in (training, test))
+    scorer = CountModel.fit(train_docs).scorer()
     tables = {
         "priors": scorer.rosters.select(F.inline("classes")).select("label", "n_docs", "prior"),
-        "predictions": scorer.predict(read_corpus(spark, test, strict)),
+        "predictions": scorer.predict(test_docs),
     }
     priors, predictions = run_together(
         spark, lambda name: store(tables[name], f"{output}/{name}"), tables
@@ -53,8 +54,8 @@ def train_and_evaluate(
     spark: SparkSession, training: Paths, test: Paths, strict: bool = True
 ) -> DataFrame:
     """Train on one corpus, and log and return the accuracy on another."""
-    model = CountModel.fit(read_corpus(spark, training, strict))
-    result = materialize(accuracy(model.predict(read_corpus(spark, test, strict))))
+    train_docs, test_docs = (read_corpus(spark, paths, strict) for paths in (training, test))
+    result = materialize(accuracy(CountModel.fit(train_docs).predict(test_docs)))
     log.info("%d of %d documents correct, accuracy %s", *result.first())
     return result
 

@@ -49,5 +49,5 @@ def _compare(both: CountModel, test_docs: DataFrame) -> DataFrame:
             F.count_if(F.col("predicted") != F.col("baseline")).alias("n_changed"),
         )
     )
-    sizes = both.classes.groupBy("model").agg(F.sum("n_docs").alias("n_train"))
-    return with_all_values(sizes.unionByName(tallies, allowMissingColumns=True), "model", names)
+    counts = both.sizes.unionByName(tallies, allowMissingColumns=True)
+    return with_all_values(counts, "model", names)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from wordprior.functions.lines import defect, fields, is_well_formed
 from wordprior.functions.text import Tokenizer, has_words, one_line
+from wordprior.workspace import materialize
 
 
 def stack(tables: Mapping[object, DataFrame], column: str) -> DataFrame:
@@ -104,7 +105,7 @@ def line_status_report(train_lines: DataFrame, test_lines: DataFrame) -> DataFra
         groups = lines.groupBy("source", status.alias("status"), label.alias("label"))
         return groups.agg(F.count("*").alias("n_lines"), F.min("line_id").alias("first_line_id"))
 
-    train = by_label(train_lines)
+    train = materialize(by_label(train_lines))
     trained = train.select("label", F.lit(True).alias("trained")).distinct()
     untrained = F.col("trained").isNull() & F.col("status").isin("no_words", "ok")
     test = (

@@ -47,7 +47,6 @@ def evaluate_targets(docs: DataFrame, labels: DataFrame, targets: Sequence[str])
     separate = per_target(joint.select("word", "freq", "label.*"), "word", "freq")
     models = CountModel(materialize(add_counts(separate, ["target"])), ("target",))
 
-    sizes = models.classes.groupBy("target").agg(F.sum("n_docs").alias("n_train"))
     correct = count_correct(models.predict(per_target(held_out, "doc_id", "text")), ["target"])
-    counts = sizes.unionByName(correct, allowMissingColumns=True)
+    counts = models.sizes.unionByName(correct, allowMissingColumns=True)
     return with_accuracy(with_all_values(counts, "target", targets))

@@ -110,10 +110,16 @@ class CountModel:
         sizes = self.counts.where(F.col("word").isNull())
         return with_priors(sizes.select(*self.by, "label", F.col("freq").alias("n_docs")), self.by)
 
+    @property
+    def sizes(self) -> DataFrame:
+        """``n_train``, the number of training documents, per model of the family."""
+        n_train = F.coalesce(F.sum("n_docs"), F.lit(0))
+        return self.classes.groupBy(*self.by).agg(n_train.alias("n_train"))
+
     @property
     def total_docs(self) -> Column:
-        """The number of training documents, as a scalar subquery."""
-        return self.classes.agg(F.coalesce(F.sum("n_docs"), F.lit(0))).scalar()
+        """A single model's number of training documents, as a scalar subquery."""
+        return self.sizes.scalar()
 
     @property
     def words(self) -> DataFrame:

@@ -81,8 +81,7 @@ def learning_curve(
     """Accuracy after training on nested shares, ``pct`` percent by ``line_id``, of the corpus."""
     percentile = F.pmod("line_id", F.lit(100))
     family = CountModel.fit_subsets(train_docs, "pct", {pct: percentile < pct for pct in percents})
-    sizes = family.classes.groupBy("pct").agg(F.sum("n_docs").alias("n_train"))
-    return _sweep(family.limited_to(test_docs).scorer(), percents, test_docs, sizes)
+    return _sweep(family.limited_to(test_docs).scorer(), percents, test_docs, family.sizes)
 
 
 def compare_tokenizers(train_docs: DataFrame, test_docs: DataFrame) -> DataFrame:

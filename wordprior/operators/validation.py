@@ -14,7 +14,7 @@ from wordprior.functions.arrays import each_of
 from wordprior.functions.scores import class_at, restricted
 from wordprior.functions.times import utc_week
 from wordprior.operators.evaluation import count_correct, with_accuracy
-from wordprior.operators.groups import with_totals
+from wordprior.operators.groups import with_all_values
 from wordprior.operators.joins import broadcast_if_small
 from wordprior.operators.model import CountModel, add_counts
 from wordprior.operators.scorer import best_prediction, with_prediction
@@ -27,15 +27,14 @@ def cross_validate(docs: DataFrame, n_folds: int = 5) -> DataFrame:
     models = CountModel.fit_subsets(docs, "fold", {n: fold != n for n in range(n_folds)})
     folded = docs.select(fold.alias("fold"), "line_id", "label", "text")
     correct = count_correct(models.scorer().classify_rows(folded), ["fold"]).drop("n_total")
+    counts = models.sizes.unionByName(correct, allowMissingColumns=True)
+    per_fold = with_all_values(counts, "fold", range(n_folds))
 
-    sizes = folded.groupBy("fold").agg(F.count("*").alias("n_total"))
-    n_train = F.col("n_lines") - F.col("n_total")
-    return with_accuracy(
-        with_totals(sizes, [], n_lines=F.sum("n_total"))
-        .select("fold", n_train.alias("n_train"), "n_total")
-        .join(correct, "fold", "left")
-        .fillna(0, ["n_correct"])
-    )
+    # Each line is in all models but one, so their sizes give the size of the corpus.
+    n_lines = models.sizes.selectExpr(f"sum(n_train) div {n_folds - 1}").scalar()
+    n_total = (n_lines - F.col("n_train")).alias("n_total")
+    sized = per_fold.select("fold", "n_train", n_total, "n_correct")
+    return with_accuracy(sized.where(F.col("n_total") > 0))
 
 
 def leave_one_out(docs: DataFrame) -> DataFrame:
