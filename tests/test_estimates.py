@@ -19,9 +19,11 @@ from wordprior.plans.common_sql import INCOMING_SCORES, MODEL, TEST_SCORES
 from wordprior.workspace import run_together
 
 
-@pytest.fixture(scope="module")
-def data_dir(data_root):
-    return str(data_root / "sf0.01")
+@pytest.fixture(scope="module", params=["regular", "awkward"])
+def data_dir(request, data_root, tmp_path_factory):
+    if request.param == "regular":
+        return str(data_root / "sf0.01")
+    return warehouses.write_warehouse(tmp_path_factory.mktemp("awkward"), warehouses.awkward(n=600))
 
 
 @pytest.fixture(scope="module")
@@ -163,13 +165,13 @@ def test_the_temperature_stays_within_its_range(spark, scores, temperature):
     assert np.isfinite(fitted.loss_before) and fitted.loss_after <= fitted.loss_before
 
 
-def test_clusters_follow_the_true_labels(spark, data_dir):
-    judged = PLANS["discover_classes"](spark, data_dir).dropna().collect()
+def test_clusters_follow_the_true_labels(spark, data_root):
+    labelled = PLANS["discover_classes"](spark, str(data_root / "sf0.01")).dropna().collect()
     by_cluster = defaultdict(Counter)
-    for row in judged:
+    for row in labelled:
         by_cluster[row.cluster][row.label] += 1
     assert set(by_cluster) <= set(range(20))
-    assert sum(max(labels.values()) for labels in by_cluster.values()) / len(judged) > 0.5
+    assert sum(max(labels.values()) for labels in by_cluster.values()) / len(labelled) > 0.5
 
 
 def test_clusters_depend_only_on_the_distinct_texts(spark):

@@ -125,3 +125,9 @@ def test_any_number_of_classes_is_told_apart(spark, n_classes):
     )
     outcomes = CountModel.fit(docs).predict(docs.union(docs))
     assert outcomes.where("label = predicted").count() == n_classes
+
+
+def test_too_many_classes_are_refused(spark, monkeypatch):
+    monkeypatch.setattr("wordprior.operators.scorer.MAX_CLASSES", 1)
+    with pytest.raises(ValueError, match="2 classes"):
+        CountModel.fit(corpus(spark, ["1:a,x", "2:b,x"])).scorer()

@@ -9,12 +9,12 @@ from wordprior.functions.scores import best_slot, class_at, restricted, rounded
 from wordprior.functions.text import scoring_tokens
 from wordprior.operators.groups import top_per_group
 from wordprior.operators.model import CountModel, word_probability
-from wordprior.operators.scorer import Scorer, gather_classes
+from wordprior.operators.scorer import Rosters, Scorer
 
 
 def class_candidates(classes: DataFrame, docs: DataFrame) -> DataFrame:
     """Each row of ``docs`` once per class, with the class's ``label`` and ``log_prior``."""
-    roster = gather_classes(classes.select("label", F.log("prior").alias("log_prior")))
+    roster = Rosters.gather(classes.select("label", F.log("prior").alias("log_prior"))).rows
     return docs.withColumn("classes", roster.scalar()).select(*docs.columns, F.inline("classes"))
 
 

@@ -28,9 +28,31 @@ from wordprior.operators.groups import MAX_COLUMN_WIDTH, combine_arrays, in_slot
 from wordprior.operators.joins import SkewedLookup, broadcast_within_budget, total_bytes
 from wordprior.workspace import materialize
 
+# Every scored row holds a score for each class, and every task holds the list of classes.
+MAX_CLASSES = 100_000
+
 _MOST_FREQUENT = 2**62
 
 
+class Rosters(NamedTuple):
+    """One of the ``rows`` per classifier, with its ``classes`` as an array in label order."""
+
+    rows: DataFrame
+    width: int
+    n_bytes: int
+
+    @classmethod
+    def gather(cls, classes: DataFrame, by: Sequence[str] = ()) -> Rosters:
+        """Gather and measure a table with one row per ``by`` group and ``label``."""
+        details = [name for name in classes.columns if name not in (*by, "label")]
+        in_label_order = F.sort_array(F.collect_list(F.struct("label", *details)))
+        rows = materialize(classes.groupBy(*by).agg(in_label_order.alias("classes")))
+        width, n_bytes = rows.agg(F.max(F.size("classes")), total_bytes(rows)).first()
+        if width and width > MAX_CLASSES:
+            raise ValueError(f"a classifier has {width} classes; the limit is {MAX_CLASSES}")
+        return cls(rows, width or 0, n_bytes)
+
+
 class _Markers(NamedTuple):
     """Two features that no tokeniser yields and that every document has once.
 
@@ -99,7 +121,7 @@ class Scorer:
 
     Documents have a ``text`` column that is never null. For a family they also have the ``by``
     columns, which choose each document's classifier; a document without one gives no row.
-    ``rosters`` has one row per classifier, with its ``classes`` in label order.
+    ``rosters`` holds the rows of :class:`Rosters`.
     """
 
     rosters: DataFrame
@@ -123,9 +145,7 @@ class Scorer:
         ``word``, ``weight``, the pair's training count ``freq`` and optionally ``shared``.
         """
         zeros = {name: F.lit(0.0) for name in ("bias", "per_token") if name not in classes.columns}
-        rosters = materialize(gather_classes(classes.withColumns(zeros), by))
-        width, n_bytes = rosters.agg(F.max(F.size("classes")), total_bytes(rosters)).first()
-        width = width or 0
+        rosters, width, n_bytes = Rosters.gather(classes.withColumns(zeros), by)
         packing = _FewClasses(width) if width <= MAX_COLUMN_WIDTH else _ManyClasses(width)
 
         slots = rosters.select(*by, F.posexplode("classes").alias("slot", "class"))
@@ -260,13 +280,6 @@ class Scorer:
         return F.expr(completed if terms else "scores").alias("scores")
 
 
-def gather_classes(classes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """One row per classifier, with its class rows as the array ``classes`` in label order."""
-    details = [name for name in classes.columns if name not in (*by, "label")]
-    in_label_order = F.sort_array(F.collect_list(F.struct("label", *details)))
-    return classes.groupBy(*by).agg(in_label_order.alias("classes"))
-
-
 def label_if_any(docs: DataFrame) -> list[str]:
     """``["label"]`` for labelled documents, and no columns for others."""
     return ["label"] if "label" in docs.columns else []

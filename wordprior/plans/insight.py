@@ -57,11 +57,11 @@ def class_mix_estimation(spark: SparkSession, data_dir: str) -> DataFrame:
 def discover_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the incoming documents into up to twenty clusters, and store their typical words.
 
-    Labels play no part in the clustering; they are shown so that it can be judged.
+    Labels play no part in the clustering; they are shown so that it can be checked.
     """
     tables = Warehouse(spark, data_dir)
     texts = spread(materialize(latest_texts(tables.deliveries)))
     clusters = Clusters.fit(texts)
     store(clusters.typical_words(), scratch_folder(spark, "cluster-words"))
-    judged = clusters.assign(texts).join(latest_labels(tables.annotations), "doc_id", "left")
-    return judged.select("doc_id", "label", "cluster")
+    compared = clusters.assign(texts).join(latest_labels(tables.annotations), "doc_id", "left")
+    return compared.select("doc_id", "label", "cluster")
