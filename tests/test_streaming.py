@@ -124,6 +124,14 @@ def test_pairs_of_one_busy_document_are_counted_exactly(spark):
     assert rows_of(counted) == [(at().date(), len(hits), sum(hits))]
 
 
+def test_weekly_models(tmp_path, awkward, stream_of, run_with_stops):
+    models = publish_weekly_models(awkward.train_docs, f"{tmp_path}/models").folder
+    lines = stream_of("test_lines", schemas.LINES)
+    version = run_with_stops(classification.classify_with_weekly_models, lines, models)
+    stored = version.read(classification.LINE_PREDICTIONS)
+    assert_same_rows(stored, expected_rows("stream_classify_refreshed_model", awkward.folder))
+
+
 def test_a_running_stream_takes_up_a_new_weekly_model(spark, tmp_path):
     inbox, models, folder = tmp_path / "in", f"{tmp_path}/models", f"{tmp_path}/out"
     inbox.mkdir()
