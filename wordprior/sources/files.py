@@ -8,13 +8,18 @@ from pyspark.sql import SparkSession
 
 
 class MetadataFolder:
-    """A folder of small text files that are written once and never changed."""
+    """A folder of small files that are written once and never changed."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._folder = self._path(path)
         self._fs = self._folder.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The folder's full name, which means the same on every machine."""
+        return self._fs.makeQualified(self._folder).toString()
+
     def names(self) -> list[str]:
         """The names of the folder's entries, sorted."""
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._folder))
@@ -31,13 +36,13 @@ class MetadataFolder:
         finally:
             stream.close()
 
-    def create(self, name: str, content: str) -> None:
+    def create(self, name: str, content: str | bytes) -> None:
         """Make a file appear whole or not at all. Fails if the name is taken."""
         target = self._path(self._folder, name)
         draft = self._path(self._folder, f".{name}.{uuid.uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(content.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         if self._fs.exists(target) or not self._fs.rename(draft, target):
