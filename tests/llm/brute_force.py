@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter, defaultdict
+from hashlib import md5
 
 from xxhash import xxh64_intdigest
 
@@ -90,7 +91,7 @@ def dedup_passages(texts: dict, window: int = 50) -> dict:
 
 def dedup_bytes(texts: dict, length: int = 400) -> dict:
     def strings(data):
-        return (data[at : at + length] for at in range(len(data) - length + 1))
+        return (md5(data[at : at + length]).digest() for at in range(len(data) - length + 1))
 
     counts = Counter(string for text in texts.values() for string in strings(text.encode()))
     result = {}

@@ -105,5 +105,4 @@ def count_features(n_bits: int, *kinds: Ragged) -> tuple[Ragged, np.ndarray]:
     """Per row, its distinct hashes cut to ``n_bits``, ascending; and how often each occurs."""
     cells = [kind.rows << n_bits | (kind.values >> 64 - n_bits).view(np.int64) for kind in kinds]
     cells, counts = np.unique(np.concatenate(cells), return_counts=True)
-    features = (cells & (1 << n_bits) - 1).astype(np.int32)
-    return Ragged.of_rows(features, cells >> n_bits, len(kinds[0])), counts
+    return Ragged.of_rows(cells & (1 << n_bits) - 1, cells >> n_bits, len(kinds[0])), counts

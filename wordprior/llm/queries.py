@@ -8,20 +8,28 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordprior.llm.decontamination import find_contamination
+from wordprior.llm.documents import WHITE_SPACE
 from wordprior.llm.line_dedup import dedup_lines
+from wordprior.llm.neighbours import nearest_neighbours
 from wordprior.llm.packing import pack_by_retrieval
+from wordprior.llm.passage_dedup import dedup_passages
+from wordprior.llm.quality import QualityModel, grade_quality
 from wordprior.llm.simhash import near_duplicate_groups
+from wordprior.llm.suffix_dedup import dedup_bytes
 from wordprior.llm.token_files import read_token_files, write_token_files
 from wordprior.llm.tokenizer import Vocabulary
+from wordprior.llm.toxicity import ToxicityModel, score_toxicity
 from wordprior.plans.warehouse import Warehouse
 from wordprior.workspace import scratch_folder
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
+QUERY_EVERY = 20
+JUNK, OFFENSIVE, CLEAN = range(3)
 
 
 def production_vocabulary(spark: SparkSession, folder: str | None = None) -> Vocabulary:
@@ -30,6 +38,16 @@ def production_vocabulary(spark: SparkSession, folder: str | None = None) -> Voc
     return Vocabulary.load(spark, path, END_ID)
 
 
+def is_held_out() -> Column:
+    """Marks the third of all ``doc_id`` whose labels are kept for judging the learned models."""
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that models may learn from."""
+    return Warehouse(spark, data_dir).table("labels").where(~is_held_out())
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse(spark, data_dir).table("documents")
 
@@ -69,3 +87,49 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedup_lines(_documents(spark, data_dir)).select(
         "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256")
     )
+
+
+def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to earlier ones, and a digest of the words left."""
+    odd_gap = r"[\t-\r][ \t-\r]*| [ \t-\r]+"
+    words = F.regexp_replace(F.btrim("text", F.lit(WHITE_SPACE)), odd_gap, " ")
+    return dedup_passages(_documents(spark, data_dir)).select(
+        "doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256")
+    )
+
+
+def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many repeated bytes each document loses, and a digest of the bytes left."""
+    n_spans = F.size("spans").cast("long").alias("n_spans")
+    return dedup_bytes(_documents(spark, data_dir)).select(
+        "doc_id", "n_bytes", "n_removed", n_spans, F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that has not seen the labels of held-out documents."""
+    docs = _documents(spark, data_dir)
+    model = ToxicityModel.fit(docs, training_labels(spark, data_dir))
+    return score_toxicity(docs, model).select(
+        "doc_id", is_held_out().alias("held_out"), "score", "predicted"
+    )
+
+
+def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's expected grade, and whether it is likely to be better than junk.
+
+    The two flags of a label make a grade: 0 for junk, 1 for prose that is toxic, 2 for clean prose.
+    """
+    docs = _documents(spark, data_dir)
+    grade = F.when(F.col("quality") == 0, JUNK).when(
+        F.col("quality") == 1, F.when(F.col("toxic") == 1, OFFENSIVE).otherwise(CLEAN)
+    )
+    ratings = training_labels(spark, data_dir).select("doc_id", grade.alias("grade"))
+    grades = grade_quality(docs, QualityModel.fit(docs, ratings), min_grade=JUNK + 1)
+    return grades.withColumn("held_out", is_held_out())
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of each one whose id is divisible by 20."""
+    embeddings = Warehouse(spark, data_dir).table("embeddings")
+    return nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % QUERY_EVERY == 0))
