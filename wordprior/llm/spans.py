@@ -16,10 +16,14 @@ Span = tuple[int, int]
 SPANS = "array<struct<start int, end int>>"
 
 
+def gather_spans(spans: DataFrame, key: str) -> DataFrame:
+    """One row per text's ``key`` with the array of its ``spans``, from their ``start`` and ``end``."""
+    return spans.groupBy(key).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+
+
 def with_spans(texts: DataFrame, spans: DataFrame) -> DataFrame:
     """Every text with the array of its ``spans``, from rows of ``doc_id``, ``start``, ``end``."""
-    per_text = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    return attach(texts, per_text, "left").withColumn(
+    return attach(texts, gather_spans(spans, "doc_id"), "left").withColumn(
         "spans", F.coalesce("spans", F.array().cast(SPANS))
     )
 

@@ -25,7 +25,7 @@ from wordprior.llm.anchors import with_shared_runs
 from wordprior.llm.documents import texts_of
 from wordprior.llm.prefix_free import Parsing
 from wordprior.llm.ragged import Ragged
-from wordprior.llm.spans import SPANS, cut_out, merge_spans, tuples, with_spans
+from wordprior.llm.spans import SPANS, cut_out, gather_spans, merge_spans, tuples, with_spans
 from wordprior.llm.tasks import Columns, join_salted, map_groups, map_texts, scratch_table
 from wordprior.operators.joins import broadcast_within_budget, total_bytes
 from wordprior.workspace import materialize
@@ -88,7 +88,8 @@ def _repeats(texts: DataFrame, key: str, length: int, reach: int, shard_bytes: i
     if crowded_bytes:
         crowd = scratch_table(distinct_excerpts("left_semi").drop("anchor"), "crowd")
         finer = _repeats(crowd, "excerpt", length, max(reach // _REFINEMENT, 1), shard_bytes)
-        spans = finer.groupBy("excerpt").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+        copied = crowd.where(F.col("n_rows") > 1).select("excerpt", F.lit(0), F.length("text"))
+        spans = gather_spans(finer.union(copied), "excerpt")
         found = found.unionByName(crowd.drop("text").join(spans, "excerpt"))
 
     places = copies.select("source", "origin", "excerpt")
