@@ -36,7 +36,7 @@ def odd_rows() -> list[tuple]:
         (6, None),
         (6, f"the greatest text\n  {line.upper()}\r"),
         (7, f"{prose(7, 40)}\n{line}\n{passage.replace(' ', '  ')}\n{line}"),
-        (8, "É́ İstanbul ΟΔΟΣ 中文 😀 a\x00b \x1c\x85 it's <|endoftext|> 'S 12"),
+        (8, "É\u0301 İstanbul ΟΔΟΣ 中文\u00a0😀\u2028a\x00b \x1c\x85 it's <|endoftext|> 'S 12"),
         (9, prose("long", 60_000) + " " + passage),
         (10, "x" * 30_000),
         (11, "la " * 700),

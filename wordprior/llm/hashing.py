@@ -78,7 +78,8 @@ class Words:
     def of_text(self, row: int) -> list[bytes]:
         """The words of one text."""
         data, own = self.texts.values.data, slice(self.offsets[row], self.offsets[row + 1])
-        return [bytes(data[a:b]) for a, b in zip(self.starts[own].tolist(), self.ends[own].tolist())]
+        bounds = zip(self.starts[own].tolist(), self.ends[own].tolist())
+        return [bytes(data[start:end]) for start, end in bounds]
 
     def hashes(self) -> Ragged:
         """Per text, a hash of each word, read eight bytes at a time."""

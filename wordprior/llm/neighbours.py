@@ -15,13 +15,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordprior.llm.documents import one_row_per_id
 from wordprior.llm.partitioning import Router
 from wordprior.llm.ragged import Ragged, offsets_of, ranges
 from wordprior.llm.tasks import Columns, arrow_schema, as_batch, map_partitions, scratch_table
+from wordprior.operators.groups import top_per_group
 from wordprior.operators.joins import broadcast_if_small
 from wordprior.workspace import materialize
 
@@ -106,7 +107,8 @@ class VectorIndex:
                 parts = Ragged(ranked[probed], offsets_of(probed.sum(axis=1)))
                 yield *batch.columns, parts.to_lists()
 
-        return materialize(map_partitions(queries, route, f"{_schema_of(queries)}, parts array<int>"))
+        schema = f"{_schema_of(queries)}, parts array<int>"
+        return materialize(map_partitions(queries, route, schema))
 
     def _rerank(self, routed: DataFrame, k: int) -> DataFrame:
         """Meet each block of a part's queries with each block of its vectors, and keep the best."""
@@ -139,10 +141,8 @@ class VectorIndex:
             .cogroup(cells(self.vectors, "vector_block", "query_block"))
             .applyInArrow(meet, _FOUND)
         )
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        return found.select("query_id", rank.alias("rank"), "vec_id", "score", "part").where(
-            F.col("rank") <= k
-        )
+        best = top_per_group(found, ["query_id"], [F.desc("score"), F.col("vec_id")], k)
+        return best.select("query_id", F.col("place").alias("rank"), "vec_id", "score", "part")
 
 
 def nearest_neighbours(

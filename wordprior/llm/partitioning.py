@@ -29,7 +29,7 @@ class Router:
 
     @classmethod
     def fit(cls, sample: np.ndarray, n_parts: int) -> Router:
-        """Partition the sample's graph, and learn the share of each part among a row's neighbours."""
+        """Partition the sample's graph, and learn each part's share of a row's neighbours."""
         if n_parts == 1:
             return cls(np.zeros((sample.shape[1] + 1, 1)))
         inputs = _inputs(sample)
@@ -69,8 +69,8 @@ class Router:
 def neighbour_graph(points: np.ndarray, degree: int) -> np.ndarray:
     """Per point, the other points with which it has the largest inner products."""
     degree = min(degree, len(points) - 1)
-    blocks = []
-    for rows in np.array_split(np.arange(len(points)), len(points) ** 2 // _SIMILARITIES_AT_ONCE + 1):
+    blocks, n_blocks = [], len(points) ** 2 // _SIMILARITIES_AT_ONCE + 1
+    for rows in np.array_split(np.arange(len(points)), n_blocks):
         similarities = points[rows] @ points.T
         similarities[np.arange(len(rows)), rows] = -np.inf
         blocks.append(np.argpartition(similarities, -degree, axis=1)[:, -degree:].copy())

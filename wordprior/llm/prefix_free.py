@@ -22,14 +22,16 @@ MODULUS = 32
 
 @dataclass(frozen=True)
 class Parsing:
-    """Texts as a ``parse`` of entries of a ``dictionary``; ``starts`` says where each one begins."""
+    """Texts as a ``parse`` of entries of a ``dictionary``; ``starts`` says where each begins."""
 
     dictionary: Ragged
     parse: Ragged
     starts: np.ndarray
 
     @classmethod
-    def of(cls, texts: Ragged, trigger_bytes: int = TRIGGER_BYTES, modulus: int = MODULUS) -> Parsing:
+    def of(
+        cls, texts: Ragged, trigger_bytes: int = TRIGGER_BYTES, modulus: int = MODULUS
+    ) -> Parsing:
         """Cut each text into phrases. Its first starts with it and its last ends with it."""
         hashes = (rolling_hashes(texts.values, trigger_bytes) >> 32).astype(np.uint32)
         triggers = np.flatnonzero(hashes % modulus == 0)

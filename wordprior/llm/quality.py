@@ -61,7 +61,8 @@ class QualityModel:
 
         sample = labelled_sample(texts_of(docs), ratings, "grade", max_examples)
         schema = "doc_id long, grade int, columns array<int>, values array<float>"
-        examples = _within(scratch_table(map_texts(sample, describe, schema), "examples"), max_cells)
+        described = scratch_table(map_texts(sample, describe, schema), "examples")
+        examples = _within(described, max_cells)
         grades, levels = np.unique(examples["grade"].to_numpy(), return_inverse=True)
         if len(grades) < 2:
             return cls(np.append(grades, 0)[:1], np.empty(0), np.zeros(1 << feature_bits))

@@ -17,7 +17,7 @@ SPANS = "array<struct<start int, end int>>"
 
 
 def gather_spans(spans: DataFrame, key: str) -> DataFrame:
-    """One row per text's ``key`` with the array of its ``spans``, from their ``start`` and ``end``."""
+    """Per ``key``, the array of its ``spans``, from rows with a ``start`` and an ``end``."""
     return spans.groupBy(key).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
 
