@@ -1,10 +1,10 @@
 from collections import Counter
 
-import pyarrow.parquet as pq
 import pytest
 
+from tests.comparison import assert_same_rows, run_sql
 from tests.llm import brute_force, corpora
-from wordprior.llm import queries
+from wordprior.llm import queries, queries_sql
 from wordprior.llm.decontamination import find_contamination
 
 
@@ -56,9 +56,7 @@ def test_empty_tables(spark):
     assert not search(spark, [(1, text)], [])
 
 
-def test_report_matches_brute_force(spark, warehouse, warehouse_texts):
-    items = pq.read_table(f"{warehouse}/benchmark.parquet").to_pydict()
-    expected = brute_force.contamination(warehouse_texts, [*zip(items["item_id"], items["text"])])
-    found = queries.benchmark_contamination(spark, warehouse).collect()
-    assert expected and Counter(tuple(row)[:4] for row in found) == expected
-    assert all(row.containment == row.n_shared / row.n_shingles for row in found)
+def test_report_matches_sql(spark, warehouse):
+    expected = run_sql(queries_sql.BENCHMARK_CONTAMINATION, warehouse)
+    assert expected.num_rows > 0
+    assert_same_rows(queries.benchmark_contamination(spark, warehouse), expected)

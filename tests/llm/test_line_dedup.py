@@ -1,7 +1,9 @@
 from hashlib import sha256
 
+from tests.comparison import assert_same_rows, run_sql
+from tests.helpers import plan_of
 from tests.llm import brute_force, corpora
-from wordprior.llm import queries
+from wordprior.llm import queries, queries_sql
 from wordprior.llm.line_dedup import dedup_lines
 
 
@@ -43,5 +45,5 @@ def test_report_matches_brute_force_without_python_tasks(spark, warehouse, wareh
         (doc_id, n_lines, n_dropped, sha256(text.encode()).hexdigest())
         for doc_id, (n_lines, n_dropped, text) in brute_force.dedup_lines(warehouse_texts).items()
     ]
-    plan = report._jdf.queryExecution().executedPlan().toString()
-    assert not any(word in plan for word in ("Python", "Arrow", "Pandas"))
+    assert_same_rows(report, run_sql(queries_sql.LINE_DEDUP, warehouse))
+    assert not any(word in plan_of(report) for word in ("Python", "Arrow", "Pandas"))

@@ -2,8 +2,9 @@ from hashlib import sha256
 
 import pytest
 
+from tests.comparison import assert_same_rows, run_sql
 from tests.llm import brute_force, corpora
-from wordprior.llm import queries
+from wordprior.llm import queries, queries_sql
 from wordprior.llm.passage_dedup import dedup_passages
 
 
@@ -44,7 +45,9 @@ def test_empty_table(spark):
 
 
 def test_report_matches_brute_force(spark, warehouse, warehouse_texts):
-    assert sorted(map(tuple, queries.passage_dedup(spark, warehouse).collect())) == [
+    report = queries.passage_dedup(spark, warehouse)
+    assert_same_rows(report, run_sql(queries_sql.PASSAGE_DEDUP, warehouse))
+    assert sorted(map(tuple, report.collect())) == [
         (doc_id, *counts, sha256(text.encode()).hexdigest())
         for doc_id, (*counts, text) in brute_force.dedup_passages(warehouse_texts).items()
     ]
