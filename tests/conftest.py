@@ -18,6 +18,10 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            # The tests' many small jobs end before an optimising compiler would pay.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+            ),
             "spark.buffer.pageSize": "1m",
             "spark.default.parallelism": "2",
             "spark.sql.shuffle.partitions": "3",

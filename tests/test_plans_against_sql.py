@@ -38,8 +38,10 @@ def test_plan_matches_sql(spark, data_dirs, name):
         "class_mix_estimation",
         "class_similarity",
         "complement_predictions",
+        "cross_validation",
         "daily_drift_report",
         "explain_predictions",
+        "learning_curve",
         "leave_one_out_predictions",
         "per_source_predictions",
         "stream_unknown_words",

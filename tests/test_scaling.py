@@ -12,6 +12,7 @@ from wordprior import CountModel
 from wordprior.functions.times import WEEK, outside_periods, utc_week
 from wordprior.operators.groups import MAX_COLUMN_WIDTH, combine_arrays, running_sums, top_per_group
 from wordprior.operators.joins import SkewedLookup, broadcast_if_small, total_bytes
+from wordprior.operators.model import fit_subsets
 from wordprior.plans.warehouse import Warehouse
 from wordprior.workspace import spread
 
@@ -66,8 +67,9 @@ def test_a_word_that_is_hot_only_when_scoring_is_split_over_tasks(spark, setting
     settings("spark.sql.adaptive.forceOptimizeSkewedJoin", False)
     settings("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     settings("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    settings("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
     model = CountModel.fit(corpus(spark, ["1:a,rare", "2:b,other"]))
-    docs = spark.range(0, 2000, 1, 8).selectExpr("id AS doc_id", "repeat('rare ', 100) AS text")
+    docs = spark.range(0, 20000, 1, 8).selectExpr("id AS doc_id", "repeat('rare ', 10) AS text")
     predictions = model.predict(docs)
     assert {row.predicted for row in predictions.collect()} == {"a"}
     assert "skew=true" in plan_of(predictions)
@@ -127,7 +129,37 @@ def test_any_number_of_classes_is_told_apart(spark, n_classes):
     assert outcomes.where("label = predicted").count() == n_classes
 
 
-def test_too_many_classes_are_refused(spark, monkeypatch):
-    monkeypatch.setattr("wordprior.operators.scorer.MAX_CLASSES", 1)
-    with pytest.raises(ValueError, match="2 classes"):
-        CountModel.fit(corpus(spark, ["1:a,x", "2:b,x"])).scorer()
+def test_classes_beyond_the_broadcast_budget_still_score(spark, broadcast_limit):
+    broadcast_limit(1000)
+    docs = spark.range(300).selectExpr("id AS doc_id", "string(id) AS label", "string(id) AS text")
+    outcomes = CountModel.fit(docs).predict(docs)
+    assert "Subquery" not in plan_of(outcomes)
+    assert outcomes.where("label = predicted").count() == 300
+
+
+def test_only_counts_of_missed_tokens_are_shuffled_by_word(spark, broadcast_limit, monkeypatch):
+    broadcast_limit(0)
+    scorer, probes = CountModel.fit(corpus(spark, ["1:a,rare", "2:b,other"])).scorer(), []
+    frame_type = type(scorer.lookup.tail)
+    join = frame_type.join
+
+    def join_and_note(rows, other, *arguments):
+        probes.extend([rows] if other is scorer.lookup.tail else [])
+        return join(rows, other, *arguments)
+
+    monkeypatch.setattr(frame_type, "join", join_and_note)
+    docs = spark.range(1).selectExpr("id AS doc_id", "repeat('rare  new ', 50 + int(id)) AS text")
+    plan = plan_of(scorer.predict(docs))
+    assert plan.count("split(") == 1 and "hashpartitioning(word" in plan
+    [shuffled] = probes
+    tokens = shuffled.where("word NOT LIKE ' %'")
+    assert rows_of(tokens, "word", "value") == [("new", 50), ("rare", 50)]
+
+
+def test_settings_share_one_split_and_one_lookup(tables):
+    folds = {fold: F.col("line_id") % 5 != fold for fold in range(5)}
+    scorer, _ = fit_subsets(tables.train_docs, "fold", folds)
+    heads = tables.scorer.lookup.head, scorer.lookup.head
+    one, five = (head.agg(total_bytes(head)).first()[0] for head in heads)
+    assert five < 2 * one
+    assert plan_of(scorer.predict(tables.test_docs)).count("split(") == 1

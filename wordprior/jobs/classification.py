@@ -37,8 +37,9 @@ def train_and_predict(
     """
     train_docs, test_docs = (read_corpus(spark, paths, strict) for paths in (training, test))
     scorer = CountModel.fit(train_docs).scorer()
+    classes = scorer.rosters.rows.select(F.inline("classes"))
     tables = {
-        "priors": scorer.rosters.select(F.inline("classes")).select("label", "n_docs", "prior"),
+        "priors": classes.select("label", "n_docs", "prior"),
         "predictions": scorer.predict(test_docs),
     }
     priors, predictions = run_together(

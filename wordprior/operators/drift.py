@@ -62,7 +62,7 @@ def estimate_class_mix(model: CountModel, docs: DataFrame, n_iterations: int = 1
     lift = F.zip_with("shares", priors, lambda share, prior: share / prior)
     weights = normalized(F.zip_with("posterior", "lift", lambda chance, factor: chance * factor))
 
-    mix = scorer.rosters.withColumn("shares", priors)
+    mix = scorer.rosters.rows.withColumn("shares", priors)
     for _ in range(n_iterations):
         lifted = posteriors.withColumn("lift", mix.select(lift).scalar())
         reweighed = lifted.select(weights.alias("shares"))

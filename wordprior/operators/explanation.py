@@ -14,8 +14,8 @@ from wordprior.operators.scorer import Rosters, Scorer
 
 def class_candidates(classes: DataFrame, docs: DataFrame) -> DataFrame:
     """Each row of ``docs`` once per class, with the class's ``label`` and ``log_prior``."""
-    roster = Rosters.gather(classes.select("label", F.log("prior").alias("log_prior"))).rows
-    return docs.withColumn("classes", roster.scalar()).select(*docs.columns, F.inline("classes"))
+    roster = Rosters.gather(classes.select("label", F.log("prior").alias("log_prior")))
+    return roster.attach(docs).select(*docs.columns, F.inline("classes"))
 
 
 def class_scores(scorer: Scorer, docs: DataFrame) -> DataFrame:

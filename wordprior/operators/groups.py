@@ -76,21 +76,25 @@ def combine_arrays(
     aggregate: str,
     width: int,
     smallest: Sequence[str] = (),
+    factor: str = "",
 ) -> DataFrame:
     """Reduce each group's arrays element by element with a SQL ``aggregate`` such as ``max``.
 
     Arrays have at most ``width`` elements, and equally many within a group. Of the columns named
-    in ``smallest``, the group's minimum is kept. Both plans combine on the map side.
+    in ``smallest``, the group's minimum is kept. Each element is first multiplied by the SQL
+    ``factor``, if there is one, in which ``{0}`` is its slot. Both plans combine on the map side.
     """
+    times = f"{factor} * " if factor else ""
     minima = [F.min(name).alias(name) for name in smallest]
     if width <= MAX_COLUMN_WIDTH:
-        elements = ", ".join(f"{aggregate}(get({column}, {slot}))" for slot in range(max(width, 1)))
+        element = f"{aggregate}({times}get({column}, {{0}}))"
+        elements = ", ".join(map(element.format, range(max(width, 1))))
         combined = F.expr(f"slice(array({elements}), 1, max(size({column})))")
         return rows.groupBy(*by).agg(*minima, combined.alias(column))
     return (
-        rows.select(*by, *smallest, F.posexplode(column).alias("slot", "element"))
+        rows.select("*", F.posexplode(column).alias("slot", "element"))
         .groupBy(*by, "slot")
-        .agg(*minima, F.expr(f"{aggregate}(element)").alias("element"))
+        .agg(*minima, F.expr(f"{aggregate}({times}element)".format("slot")).alias("element"))
         .groupBy(*by)
         .agg(*minima, in_slot_order("element").alias(column))
     )

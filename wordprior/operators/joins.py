@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
-from wordprior.workspace import materialize
+from wordprior.workspace import measured
 
 BROADCAST_SETTING = "spark.wordprior.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -51,8 +51,8 @@ def broadcast_within_budget(rows: DataFrame, n_bytes: int) -> DataFrame:
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Compute and measure ``rows``, then apply :func:`broadcast_within_budget`."""
-    stored = materialize(rows)
-    return broadcast_within_budget(stored, stored.agg(total_bytes(stored)).first()[0])
+    stored, [n_bytes] = measured(rows, total_bytes(rows))
+    return broadcast_within_budget(stored, n_bytes)
 
 
 @dataclass(frozen=True)
@@ -74,18 +74,16 @@ class SkewedLookup:
         """Split a table with unique ``keys`` and a ``frequency`` column into head and tail."""
         # Four bands per doubling: at most 253 of them for 64-bit frequencies.
         band = F.floor(4 * F.log2(F.greatest("frequency", F.lit(1))))
-        stored = materialize(table.withColumn("band", band).drop("frequency"))
-        entries = stored.drop("band")
-        band_sizes = stored.groupBy("band").agg(total_bytes(entries)).collect()
-
-        room = broadcast_budget(table.sparkSession)
+        size, room = total_bytes(table.drop("frequency")), broadcast_budget(table.sparkSession)
+        stored, [whole] = measured(table.withColumn("band", band).drop("frequency"), size)
+        band_sizes = stored.groupBy("band").agg(size).collect() if whole > room else []
         for number, n_bytes in sorted(band_sizes, reverse=True):
             room -= n_bytes
             if room < 0:
                 frequent = F.col("band") > number
                 head, tail = (stored.where(side).drop("band") for side in (frequent, ~frequent))
                 return cls(tuple(keys), head, tail)
-        return cls(tuple(keys), entries, None)
+        return cls(tuple(keys), stored.drop("band"), None)
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """The same rows as ``rows.join(table, keys, how)``, for an inner or left join."""

@@ -13,15 +13,17 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wordprior.functions.arrays import each_of
 from wordprior.functions.text import Tokenizer, distinct_words, scoring_tokens
 from wordprior.operators.groups import sums, with_totals
 from wordprior.operators.joins import broadcast_if_small
-from wordprior.operators.scorer import Scorer
-from wordprior.workspace import materialize
+from wordprior.operators.scorer import Scorer, Settings
+from wordprior.workspace import materialize, measured
 
 
 def counted_features(tokenizer: Tokenizer = distinct_words) -> Column:
@@ -55,7 +57,7 @@ def class_sizes(docs: DataFrame) -> DataFrame:
 def with_priors(sizes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add ``total_docs`` and the unsmoothed ``prior`` to a table of ``n_docs`` per class."""
     totalled = with_totals(sizes, by, total_docs=F.sum("n_docs"))
-    return totalled.withColumn("prior", F.col("n_docs") / F.col("total_docs"))
+    return totalled.withColumn("prior", F.try_divide("n_docs", "total_docs"))
 
 
 def word_probability(doc_freq: Column, n_docs: Column, alpha: Column | float = 1.0) -> Column:
@@ -63,6 +65,12 @@ def word_probability(doc_freq: Column, n_docs: Column, alpha: Column | float = 1
     return (doc_freq + alpha) / (n_docs + 2 * alpha)
 
 
+def _with_class_terms(classes: DataFrame, alpha: Column | float = 1.0) -> DataFrame:
+    """Add what a class scores before any token, and for each token that it has not seen."""
+    unseen = word_probability(F.lit(0), F.col("n_docs"), alpha)
+    return classes.withColumns({"bias": F.log("prior"), "per_token": F.log(unseen)})
+
+
 @dataclass(frozen=True)
 class CountModel:
     """A trained model, kept as a distributed table of counts.
@@ -83,32 +91,16 @@ class CountModel:
         """Train on ``label`` and ``text``. Repeated rows count; rows without a label do not."""
         return cls(materialize(count_words(docs, by, tokenizer)), tuple(by))
 
-    @classmethod
-    def fit_subsets(cls, docs: DataFrame, key: str, subsets: Mapping[object, Column]) -> CountModel:
-        """Train one model per subset of the documents, splitting each text only once.
-
-        ``subsets`` maps each value of the new ``key`` column to the condition for its documents.
-        """
-        members = {f"in_subset_{number}": value for number, value in enumerate(subsets)}
-        flagged = docs.withColumns({flag: subsets[value] for flag, value in members.items()})
-        per_subset = [
-            F.struct(F.lit(value).alias(key), F.count_if(flag).alias("freq"))
-            for flag, value in members.items()
-        ]
-        side_by_side = materialize(
-            flagged.where(F.col("label").isNotNull())
-            .select("label", *members, counted_features())
-            .groupBy("word", "label")
-            .agg(F.array(*per_subset).alias("subsets"))
-        )
-        counts = side_by_side.select("label", "word", F.inline("subsets"))
-        return cls(counts.where(F.col("freq") > 0), (key,))
-
-    @property
+    @cached_property
     def classes(self) -> DataFrame:
-        """``label``, ``n_docs``, ``total_docs`` and ``prior`` per class."""
-        sizes = self.counts.where(F.col("word").isNull())
-        return with_priors(sizes.select(*self.by, "label", F.col("freq").alias("n_docs")), self.by)
+        """``label``, ``n_docs``, ``total_docs`` and ``prior`` per class, as a table of its own."""
+        n_docs = F.col("freq").alias("n_docs")
+        sizes = self.counts.where(F.col("word").isNull()).select(*self.by, "label", n_docs)
+        if self.by:
+            return materialize(with_priors(sizes, self.by))
+        sizes, [total] = measured(sizes, F.sum("n_docs"))
+        total = F.lit(total).cast(sizes.schema["n_docs"].dataType)
+        return sizes.withColumns({"total_docs": total, "prior": F.col("n_docs") / total})
 
     @property
     def sizes(self) -> DataFrame:
@@ -132,16 +124,6 @@ class CountModel:
         both = self.counts.select(*counts.columns).unionByName(counts)
         return CountModel(materialize(add_counts(both, self.by)), self.by)
 
-    def limited_to(self, docs: DataFrame, tokenizer: Tokenizer = scoring_tokens) -> CountModel:
-        """This model without the words that ``docs`` lack, which leaves their scores unchanged.
-
-        It costs a pass over the documents, and pays where the model is by far the larger.
-        """
-        used = docs.select(F.explode(tokenizer(F.col("text"))).alias("word")).distinct()
-        class_rows = self.counts.where(F.col("word").isNull())
-        kept = class_rows.unionByName(self.counts.join(used, "word", "left_semi"))
-        return CountModel(kept, self.by)
-
     def probabilities(self) -> DataFrame:
         """The whole model spelt out, with ``n_docs``, ``prior``, ``doc_freq`` and ``prob``.
 
@@ -166,15 +148,62 @@ class CountModel:
         Every token is charged the probability of an unseen word, and a seen word's weight is what
         it gains over that. ``classes`` replaces :attr:`classes`, to add columns or change priors.
         """
-        unseen = word_probability(F.lit(0), F.col("n_docs"), alpha)
-        class_terms = {"bias": F.log("prior"), "per_token": F.log(unseen)}
         return Scorer.build(
-            (self.classes if classes is None else classes).withColumns(class_terms),
+            _with_class_terms(self.classes if classes is None else classes, alpha),
             self.words.withColumn("weight", F.log1p(F.col("freq") / alpha)),
             self.by,
             tokenizer,
         )
 
+    def classes_for(self, settings: Settings) -> DataFrame:
+        """:attr:`classes` once for each of the settings."""
+        return self.classes.withColumn(settings.key, each_of(settings.values))
+
+    def scorer_for(
+        self, settings: Settings, alpha: Column | float = 1.0, classes: DataFrame | None = None
+    ) -> Scorer:
+        """As :meth:`scorer`, but with raw counts, of which the settings make the weights."""
+        classes = self.classes_for(settings) if classes is None else classes
+        counts = self.words.withColumn("weight", F.col("freq").cast("double"))
+        return Scorer.build(_with_class_terms(classes, alpha), counts, settings=settings)
+
     def predict(self, docs: DataFrame) -> DataFrame:
         """The best class per ``doc_id``. Keep the :meth:`scorer` to classify more than once."""
         return self.scorer().predict(docs)
+
+
+def fit_subsets(
+    docs: DataFrame, key: str, subsets: Mapping[object, Column]
+) -> tuple[Scorer, DataFrame]:
+    """One scorer for the models of several subsets of the documents, and each one's ``n_train``.
+
+    ``subsets`` maps each value of the new ``key`` column to the condition for its documents. Each
+    text is split once, and a word's counts in all subsets share one row of the lookup.
+    """
+    members = {f"in_subset_{number}": member for number, member in enumerate(subsets.values())}
+    counts = materialize(
+        docs.where(F.col("label").isNotNull())
+        .withColumns(members)
+        .select("label", *members, counted_features())
+        .groupBy("word", "label")
+        .agg(F.array(*map(F.count_if, members)).alias("freqs"))
+    )
+    scorer = side_by_side_scorer(counts, key, list(subsets))
+    return scorer, scorer.rosters.rows.select(key, F.col("classes.total_docs")[0].alias("n_train"))
+
+
+def side_by_side_scorer(counts: DataFrame, key: str, values: Sequence) -> Scorer:
+    """The scorer of one model per value of ``key``, from their counts in the array ``freqs``.
+
+    A model without documents gives null scores.
+    """
+    settings, is_class = Settings(key, values, "log1p({0})"), F.col("word").isNull()
+    sizes = (
+        counts.where(is_class)
+        .select("label", F.posexplode("freqs").alias("layer", "n_docs"))
+        .select(settings.value_at(F.col("layer")).alias(key), "label", "n_docs")
+    )
+    weights = counts.where(~is_class).withColumns(
+        {"freq": F.array_max("freqs"), "weight": F.col("freqs").cast("array<double>")}
+    )
+    return Scorer.build(_with_class_terms(with_priors(sizes, [key])), weights, settings=settings)

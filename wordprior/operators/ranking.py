@@ -59,7 +59,7 @@ def one_vs_rest_auc(scored: DataFrame, scorer: Scorer) -> DataFrame:
         F.sum(n_neg * (pos_so_far - n_pos / 2)).alias("pairs_won"),
         F.sum(n_pos * (pos_so_far / (pos_so_far + F.col("n_neg_so_far")))).alias("precisions"),
     )
-    labels = scorer.rosters.select(F.posexplode("classes.label").alias("slot", "label"))
+    labels = scorer.rosters.rows.select(F.posexplode("classes.label").alias("slot", "label"))
     every_class = labels.join(per_class, "slot", "left").fillna(0, ["n_pos", "n_neg"])
     return every_class.select(
         "label",

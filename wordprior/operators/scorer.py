@@ -9,7 +9,8 @@ Every classifier in this package is linear in a document's tokens::
 The first three terms account for the classes that have not seen a word, so weights exist only for
 the word-class pairs seen in training. All weights of a word are packed into one row. A token thus
 costs one lookup whatever the number of classes, and a document is reduced to one row of sums in
-the task that read it, before any shuffle.
+the task that read it, before any shuffle. If the model exceeds the broadcast budget, that task
+also counts the document's tokens that the broadcast lacks, and only these counts go to the rest.
 """
 
 from __future__ import annotations
@@ -20,24 +21,28 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, StringType
 
+from wordprior.functions.arrays import each_of
 from wordprior.functions.scores import best_slot, class_at, preference
 from wordprior.functions.text import Tokenizer, scoring_tokens
 from wordprior.operators.groups import MAX_COLUMN_WIDTH, combine_arrays, in_slot_order, sums
-from wordprior.operators.joins import SkewedLookup, broadcast_within_budget, total_bytes
-from wordprior.workspace import materialize
-
-# Every scored row holds a score for each class, and every task holds the list of classes.
-MAX_CLASSES = 100_000
+from wordprior.operators.joins import (
+    SkewedLookup,
+    broadcast_budget,
+    broadcast_within_budget,
+    total_bytes,
+)
+from wordprior.workspace import measured
 
 _MOST_FREQUENT = 2**62
 
 
 class Rosters(NamedTuple):
-    """One of the ``rows`` per classifier, with its ``classes`` as an array in label order."""
+    """One of the ``rows`` per ``by`` group, with its ``classes`` as an array in label order."""
 
     rows: DataFrame
+    by: tuple[str, ...]
     width: int
     n_bytes: int
 
@@ -46,11 +51,44 @@ class Rosters(NamedTuple):
         """Gather and measure a table with one row per ``by`` group and ``label``."""
         details = [name for name in classes.columns if name not in (*by, "label")]
         in_label_order = F.sort_array(F.collect_list(F.struct("label", *details)))
-        rows = materialize(classes.groupBy(*by).agg(in_label_order.alias("classes")))
-        width, n_bytes = rows.agg(F.max(F.size("classes")), total_bytes(rows)).first()
-        if width and width > MAX_CLASSES:
-            raise ValueError(f"a classifier has {width} classes; the limit is {MAX_CLASSES}")
-        return cls(rows, width or 0, n_bytes)
+        gathered = classes.groupBy(*by).agg(in_label_order.alias("classes"))
+        rows, [width, n_bytes] = measured(gathered, F.max(F.size("classes")), total_bytes(gathered))
+        return cls(rows, tuple(by), width or 0, n_bytes)
+
+    def attach(self, rows: DataFrame) -> DataFrame:
+        """Add each row's ``classes``. Rosters beyond the broadcast budget reach them by shuffle."""
+        spark = rows.sparkSession
+        if self.n_bytes > broadcast_budget(spark):
+            n_lanes = spark.sparkContext.defaultParallelism
+            dealt = rows.withColumn("lane", F.pmod(F.hash(*rows.columns), F.lit(n_lanes)))
+            copies = self.rows.withColumn("lane", each_of(range(n_lanes)))
+            return dealt.join(copies, [*self.by, "lane"]).select(*rows.columns, "classes")
+        if self.by:
+            return rows.join(F.broadcast(self.rows), list(self.by))
+        return rows.withColumn("classes", self.rows.scalar())
+
+
+@dataclass(frozen=True)
+class Settings:
+    """Classifiers, one for each of the ``values`` of a column ``key``, that share one lookup.
+
+    The lookup holds a number for each word and class, such as a count, or an array of one number
+    per value. ``weight`` is SQL that makes a weight of that number, ``{0}``, and of ``key``; it
+    must be 0 where the number is. A token is thus split and looked up once for all classifiers.
+    """
+
+    key: str
+    values: Sequence
+    weight: str
+
+    def value_at(self, layer: Column) -> Column:
+        """The value at a position, from 0."""
+        return F.get(F.lit(list(self.values)), layer)
+
+    @property
+    def layer(self) -> Column:
+        """The position, from 0, of a row's ``key`` among the values."""
+        return F.array_position(F.lit(list(self.values)), F.col(self.key)).cast("int") - 1
 
 
 class _Markers(NamedTuple):
@@ -68,26 +106,39 @@ class _Markers(NamedTuple):
         is_text = isinstance(rows.schema["word"].dataType, StringType)
         return cls(" document", " length") if is_text else cls(-1, -2)
 
+    def stand_in(self, keys: Sequence[str]) -> Column:
+        """A further feature that no model has, which differs from key to key."""
+        number = F.pmod(F.hash(*keys), F.lit(2**30))
+        return F.concat(F.lit(" "), number) if isinstance(self.length, str) else -3 - number
+
 
 @dataclass(frozen=True)
 class _FewClasses:
-    """A word's ``slots`` are a bit mask, and each class is summed in a column of its own."""
+    """A word's ``slots`` are a bit mask, and each class is summed in a column of its own.
+
+    ``entry`` is SQL for the weight of a word's ``{0}``-th class.
+    """
 
     width: int
+    entry: str
 
     def pack_slots(self) -> Column:
         return F.expr("bit_or(shiftleft(1L, slot))")
 
     def weight_at(self, slot: str | int) -> str:
         bit = f"shiftleft(1L, {slot})"
-        return f"if((slots & {bit}) != 0, weights[bit_count(slots & ({bit} - 1))], 0D)"
+        weight = self.entry.format(f"bit_count(slots & ({bit} - 1))")
+        return f"if((slots & {bit}) != 0, {weight}, 0D)"
 
-    def add_up(self, matches: DataFrame, keys: Sequence[str], tallies: Sequence[str]) -> DataFrame:
-        per_class = ", ".join(
-            f"sum(value * {self.weight_at(slot)}) / sum(n_copies)"
-            for slot in range(max(self.width, 1))
-        )
-        scores = F.expr(f"array({per_class})")
+    def add_up(
+        self, matches: DataFrame, keys: Sequence[str], tallies: Sequence[str], divisor: str
+    ) -> DataFrame:
+        def term(slot: int) -> str:
+            own = f"value * {self.weight_at(slot)}"
+            return f"coalesce(subtotals[{slot}], {own})" if "subtotals" in matches.columns else own
+
+        per_class = (f"sum({term(slot)}) / {divisor}" for slot in range(max(self.width, 1)))
+        scores = F.expr(f"array({', '.join(per_class)})")
         return matches.groupBy(*keys).agg(scores.alias("scores"), *sums(*tallies))
 
 
@@ -96,20 +147,27 @@ class _ManyClasses:
     """A word's ``slots`` are a list, and each class is summed in a row of its own."""
 
     width: int
+    entry: str
 
     def pack_slots(self) -> Column:
         return F.sort_array(F.collect_list("slot"))
 
     def weight_at(self, slot: str | int) -> str:
-        return f"coalesce(get(weights, int(array_position(slots, {slot})) - 1), 0D)"
+        position = f"int(array_position(slots, {slot}))"
+        return f"if({position} > 0, {self.entry.format(f'({position} - 1)')}, 0D)"
 
-    def add_up(self, matches: DataFrame, keys: Sequence[str], tallies: Sequence[str]) -> DataFrame:
-        once_per_match = [F.expr(f"sum(if(entry = 0, {name}, 0))").alias(name) for name in tallies]
-        score = F.expr("sum(value * weights[entry]) / sum(n_copies)")
+    def add_up(
+        self, matches: DataFrame, keys: Sequence[str], tallies: Sequence[str], divisor: str
+    ) -> DataFrame:
+        slots, term = "slots", f"value * {self.entry.format('entry')}"
+        if "subtotals" in matches.columns:
+            slots = "coalesce(slots, transform(subtotals, (subtotal, slot) -> slot))"
+            term = f"coalesce(subtotals[entry], {term})"
+        once_per_match = [F.expr(f"sum(if(entry > 0, 0, {name}))").alias(name) for name in tallies]
         return (
-            matches.select("*", F.posexplode("slots").alias("entry", "slot"))
+            matches.select("*", F.posexplode_outer(F.expr(slots)).alias("entry", "slot"))
             .groupBy(*keys, "slot")
-            .agg(score.alias("score"), *once_per_match)
+            .agg(F.expr(f"sum({term}) / {divisor}").alias("score"), *once_per_match)
             .groupBy(*keys)
             .agg(in_slot_order("score").alias("scores"), *sums(*tallies))
         )
@@ -120,14 +178,15 @@ class Scorer:
     """One classifier, or a family of them told apart by the ``by`` columns, ready for scoring.
 
     Documents have a ``text`` column that is never null. For a family they also have the ``by``
-    columns, which choose each document's classifier; a document without one gives no row.
-    ``rosters`` holds the rows of :class:`Rosters`.
+    columns, which choose each document's classifier; a document without one gives no row. With
+    ``settings``, a document is scored under the one that it names, or under all if it has no such
+    column.
     """
 
-    rosters: DataFrame
+    rosters: Rosters
     lookup: SkewedLookup
     packing: _FewClasses | _ManyClasses
-    by: tuple[str, ...]
+    settings: Settings | None
     tokenizer: Tokenizer
 
     @classmethod
@@ -137,21 +196,34 @@ class Scorer:
         weights: DataFrame,
         by: Sequence[str] = (),
         tokenizer: Tokenizer = scoring_tokens,
+        settings: Settings | None = None,
     ) -> Scorer:
         """Pack a classifier's terms.
 
         ``classes`` has ``label`` and any of ``bias``, ``per_token`` and ``per_known``; all its
         columns are passed on in the ``classes`` array of scored rows. ``weights`` has ``label``,
-        ``word``, ``weight``, the pair's training count ``freq`` and optionally ``shared``.
+        ``word``, ``weight``, the pair's training count ``freq`` and optionally ``shared``. With
+        ``settings``, ``classes`` has every label once per setting, and a null ``bias`` where the
+        setting cannot predict it.
         """
         zeros = {name: F.lit(0.0) for name in ("bias", "per_token") if name not in classes.columns}
-        rosters, width, n_bytes = Rosters.gather(classes.withColumns(zeros), by)
-        packing = _FewClasses(width) if width <= MAX_COLUMN_WIDTH else _ManyClasses(width)
-
-        slots = rosters.select(*by, F.posexplode("classes").alias("slot", "class"))
-        labels = broadcast_within_budget(slots.select(*by, "slot", "class.label"), n_bytes)
+        named_by = [*by, settings.key] if settings else by
+        rosters = Rosters.gather(classes.withColumns(zeros), named_by)
+        listed, entry, pack = rosters.rows, "weights[{0}]", in_slot_order("weight")
+        bias, per_token = F.col("class.bias"), F.col("class.per_token")
+        if settings:
+            listed, bias = listed.where(settings.layer == 0), F.lit(0.0)
+            if isinstance(weights.schema["weight"].dataType, ArrayType):
+                entry, pack = f"weights[{{0}} * {len(settings.values)} + layer]", F.flatten(pack)
+                bias = F.array_repeat(bias, len(settings.values))
+            entry, per_token = f"({settings.weight.format(entry)})", bias
+        layout = _FewClasses if rosters.width <= MAX_COLUMN_WIDTH else _ManyClasses
+        packing = layout(rosters.width, entry)
+
+        slots = listed.select(*by, F.posexplode("classes").alias("slot", "class"))
+        labels = broadcast_within_budget(slots.select(*by, "slot", "class.label"), rosters.n_bytes)
         document, length = map(F.lit, _Markers.like(weights))
-        marker_weights = F.stack(F.lit(2), document, "class.bias", length, "class.per_token")
+        marker_weights = F.stack(F.lit(2), document, bias, length, per_token)
         markers = slots.select(*by, "slot", marker_weights.alias("word", "weight"))
         packed = (
             weights.join(labels, [*by, "label"])
@@ -159,13 +231,17 @@ class Scorer:
             .groupBy(*by, "word")
             .agg(
                 packing.pack_slots().alias("slots"),
-                in_slot_order("weight").alias("weights"),
+                pack.alias("weights"),
                 F.coalesce(F.sum("freq"), F.lit(_MOST_FREQUENT)).alias("frequency"),
                 *([F.max("shared").alias("shared")] if "shared" in weights.columns else []),
             )
         )
-        lookup = SkewedLookup.build(packed, [*by, "word"])
-        return cls(broadcast_within_budget(rosters, n_bytes), lookup, packing, tuple(by), tokenizer)
+        return cls(rosters, SkewedLookup.build(packed, [*by, "word"]), packing, settings, tokenizer)
+
+    @property
+    def by(self) -> tuple[str, ...]:
+        """The columns that name a scored row's classifier."""
+        return self.rosters.by
 
     @property
     def n_classes(self) -> int:
@@ -203,9 +279,9 @@ class Scorer:
                 "n_matches": F.lit(1),
             }
         )
-        shared = ["shared"] if "shared" in self.lookup.head.columns else []
+        carried += [name for name in self.by if name not in carried]
         return (
-            self._add_up(features, keys, ["n_copies", "n_matches", *shared])
+            self._add_up(features, keys, ["n_copies", "n_matches"])
             .withColumn("n_known", F.expr(f"n_matches div n_copies - {len(markers)}"))
             .select(*carried, "n_copies", "n_tokens", "n_known", "classes", self._full_scores())
         )
@@ -220,7 +296,7 @@ class Scorer:
         If ``docs`` has a ``label`` column, the smallest label of the id is kept.
         """
         keys, stated = [*self.by, "doc_id"], label_if_any(docs)
-        scored = self.score_rows(docs.select(*keys, *stated, "text"))
+        scored = self.score_rows(_only(docs, *keys, "label", "text"))
         return self.with_classes(
             combine_arrays(scored, keys, "scores", "max", self.n_classes, smallest=stated)
         )
@@ -231,7 +307,7 @@ class Scorer:
         If ``docs`` has a ``label`` column, the smallest label of the id is kept.
         """
         keys, stated = [*self.by, "doc_id"], label_if_any(docs)
-        classified = self.classify_rows(docs.select(*keys, *stated, "text"))
+        classified = self.classify_rows(_only(docs, *keys, "label", "text"))
         return best_prediction(classified, keys, stated)
 
     def multiply(self, features: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -245,7 +321,7 @@ class Scorer:
         marked = once_per_key.withColumns({name: F.lit(marker[name]) for name in marker}).union(
             features.select(*keys, "word", "value", F.lit(0))
         )
-        return self._add_up(marked, keys, [])
+        return self._add_up(marked, keys, ["n_copies"]).drop("n_copies")
 
     def with_weights(self, rows: DataFrame, **slot_columns: str) -> DataFrame:
         """For each keyword, add the weight of the row's ``word`` in the slot that a column names.
@@ -257,22 +333,73 @@ class Scorer:
 
     def with_classes(self, rows: DataFrame) -> DataFrame:
         """Add the ``classes`` array of each row's classifier."""
-        if self.by:
-            return rows.join(self.rosters, list(self.by))
-        return rows.withColumn("classes", self.rosters.scalar())
+        return self.rosters.attach(rows)
 
     def _add_up(
         self, features: DataFrame, keys: Sequence[str], tallies: Sequence[str]
     ) -> DataFrame:
-        summed = self.with_classes(self.packing.add_up(self.lookup.join(features), keys, tallies))
+        """Per key and classifier: ``classes``, the features' ``scores`` and their tallies."""
+        shared = ["shared"] if "shared" in self.lookup.head.columns else []
+        if self.lookup.tail is None:
+            matches = self._per_setting(self.lookup.join(features), keys)
+        else:
+            matches = self._matches_with_tail(features, keys, tallies, shared)
+        keys = list(dict.fromkeys([*keys, *self.by]))
+        summed = self.packing.add_up(matches, keys, [*tallies, *shared], "sum(n_copies)")
+        summed = self.with_classes(summed)
         if self.by:
             return summed.withColumn("scores", F.slice("scores", 1, F.size("classes")))
         return summed
 
+    def _matches_with_tail(
+        self, features: DataFrame, keys: Sequence[str], tallies: Sequence[str], shared: list[str]
+    ) -> DataFrame:
+        """A row of ``subtotals`` for what a key finds in the head, and its matches in the tail.
+
+        One aggregation sums the hits and counts the misses, so texts are split once. The subtotals
+        pass through the join with the tail under a feature that spreads them over all tasks. The
+        empty token, which is frequent and in no model, is left out.
+        """
+        markers, word, on = _Markers.like(features), F.col("word"), list(self.lookup.keys)
+        if isinstance(markers.length, str):
+            features = features.where(word != "")
+        met = self._per_setting(features.join(F.broadcast(self.lookup.head), on, "left"), keys)
+        reduced = self.packing.add_up(
+            met.where(word.isNotNull()).withColumn("word", F.when(F.col("slots").isNull(), word)),
+            list(dict.fromkeys([*keys, *self.by, "word"])),
+            [*tallies, *shared, "value"],
+            divisor="1",
+        )
+        spread = reduced.withColumns(
+            {
+                "scores": F.when(word.isNull(), F.col("scores")),
+                "word": F.coalesce(word, markers.stand_in(keys)),
+            }
+        ).withColumnsRenamed({"scores": "subtotals", "shared": "shared_subtotal"})
+        matches = spread.join(self.lookup.tail, on, "left").where(
+            F.col("subtotals").isNotNull() | F.col("slots").isNotNull()
+        )
+        if shared:
+            matches = matches.withColumn("shared", F.expr("nvl(shared_subtotal, shared * value)"))
+        return self._per_setting(matches, keys)
+
+    def _per_setting(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Give the rows that have just met a word's weights their setting, or each one in turn."""
+        settings = self.settings
+        if settings is None:
+            return rows
+        if settings.key in keys:
+            return rows.withColumn("layer", settings.layer)
+        layers = F.when(F.col("slots").isNotNull(), F.lit(list(range(len(settings.values)))))
+        earlier = [settings.key] if settings.key in rows.columns else []
+        return rows.withColumn("layer", F.explode_outer(layers)).withColumn(
+            settings.key, F.coalesce(settings.value_at(F.col("layer")), *earlier)
+        )
+
     def _full_scores(self) -> Column:
         """``scores`` with the terms that are known only once a document's tokens are summed."""
-        terms = []
-        if "per_known" in self.rosters.schema["classes"].dataType.elementType.names:
+        terms = ["class.bias + class.per_token * n_tokens"] if self.settings else []
+        if "per_known" in self.rosters.rows.schema["classes"].dataType.elementType.names:
             terms.append("class.per_known * n_known")
         if "shared" in self.lookup.head.columns:
             terms.append("coalesce(shared, 0D) / n_copies")
@@ -280,6 +407,10 @@ class Scorer:
         return F.expr(completed if terms else "scores").alias("scores")
 
 
+def _only(rows: DataFrame, *names: str) -> DataFrame:
+    return rows.select(*(name for name in names if name in rows.columns))
+
+
 def label_if_any(docs: DataFrame) -> list[str]:
     """``["label"]`` for labelled documents, and no columns for others."""
     return ["label"] if "label" in docs.columns else []

@@ -1,7 +1,7 @@
 """Sweeps over the classifier's settings, each judged by its accuracy on a test corpus.
 
-A sweep reads the training texts once, derives one model per setting from the counts, and scores
-the test corpus against the whole family in one job.
+A sweep reads the training texts once, and looks up each test token once. What the token weighs
+under each setting is worked out from its counts while the scores are summed.
 """
 
 from __future__ import annotations
@@ -17,20 +17,18 @@ from wordprior.operators.corpus import stack
 from wordprior.operators.evaluation import count_correct, is_correct, with_accuracy, with_baseline
 from wordprior.operators.groups import with_all_values
 from wordprior.operators.joins import broadcast_if_small
-from wordprior.operators.model import CountModel, word_probability
-from wordprior.operators.scorer import Scorer
+from wordprior.operators.model import CountModel, fit_subsets, word_probability
+from wordprior.operators.scorer import Rosters, Scorer, Settings
 from wordprior.workspace import materialize
 
 
-def _sweep(
-    scorer: Scorer, settings: Sequence, test_docs: DataFrame, facts: DataFrame | None = None
-) -> DataFrame:
+def _sweep(scorer: Scorer, test_docs: DataFrame, facts: DataFrame | None = None) -> DataFrame:
     """One row per setting: the counts in ``facts``, ``n_total``, ``n_correct`` and ``accuracy``."""
-    [key] = scorer.by
-    counts = count_correct(scorer.predict(test_docs.withColumn(key, each_of(settings))), [key])
+    key = scorer.settings.key
+    counts = count_correct(scorer.predict(test_docs).dropna(subset="predicted"), [key])
     if facts is not None:
         counts = facts.unionByName(counts, allowMissingColumns=True)
-    return with_accuracy(with_all_values(counts, key, settings))
+    return with_accuracy(with_all_values(counts, key, scorer.settings.values))
 
 
 def smoothing_search(
@@ -39,9 +37,8 @@ def smoothing_search(
     alphas: Sequence[float] = (0.01, 0.1, 0.5, 1.0, 2.0, 10.0),
 ) -> DataFrame:
     """Accuracy per smoothing strength ``alpha``; the weakest of the most accurate is ``best``."""
-    counts = model.limited_to(test_docs).counts
-    family = CountModel(counts.withColumn("alpha", each_of(alphas)), ("alpha",))
-    results = materialize(_sweep(family.scorer(F.col("alpha")), alphas, test_docs))
+    scorer = model.scorer_for(Settings("alpha", alphas, "log1p({0} / alpha)"), F.col("alpha"))
+    results = materialize(_sweep(scorer, test_docs))
     winner = F.min_by("alpha", F.struct(-F.col("n_correct"), "alpha"))
     return results.withColumn("best", F.col("alpha") == results.agg(winner).scalar())
 
@@ -51,28 +48,40 @@ def pruning_sweep(
 ) -> DataFrame:
     """Model size and accuracy when pairs in fewer than ``min_doc_freq`` documents are dropped."""
     key = "min_doc_freq"
-    kept = F.col("word").isNull() | (F.col("freq") >= F.col(key))
-    family = CountModel(model.counts.withColumn(key, each_of(thresholds)).where(kept), (key,))
-    sizes = family.words.groupBy(key).agg(F.count("*").alias("n_pairs"))
-    return _sweep(family.scorer(), thresholds, test_docs, sizes)
+    sizes = (
+        model.words.withColumn(key, each_of(thresholds))
+        .groupBy(key)
+        .agg(F.count_if(F.col("freq") >= F.col(key)).alias("n_pairs"))
+    )
+    pruned = Settings(key, thresholds, "if({0} >= min_doc_freq, log1p({0}), 0D)")
+    return _sweep(model.scorer_for(pruned), test_docs, sizes)
 
 
 def selection_sweep(
     model: CountModel, ranked_words: DataFrame, test_docs: DataFrame, sizes: Sequence[int]
 ) -> DataFrame:
     """Accuracy when only the ``k`` words of lowest ``rank`` count and other tokens are ignored."""
-    selected = ranked_words.withColumn("k", each_of(sizes)).where(F.col("rank") <= F.col("k"))
-    selected = broadcast_if_small(selected.select("k", "word"))
-    unseen = word_probability(F.lit(0), F.col("n_docs"))
-    scorer = Scorer.build(
-        model.classes.withColumn("k", each_of(sizes)).select(
-            "k", "label", F.log("prior").alias("bias"), F.log(unseen).alias("per_known")
-        ),
-        model.words.join(selected, "word").withColumn("weight", F.log1p("freq")),
-        ["k"],
+    rank, settings = F.col("rank"), Settings("k", sizes, "{0}")
+    # A selected word counts against the classes that lack it too, so it gets a weight in each.
+    cells = (
+        Rosters.gather(model.classes.select("label", "n_docs"))
+        .attach(ranked_words.select("rank", "word"))
+        .select("rank", "word", F.inline("classes"))
+    )
+    seen = model.words.join(broadcast_if_small(ranked_words.select("word")), "word")
+    weight = F.log(word_probability(F.col("freq"), F.col("n_docs")))
+    weights = (
+        cells.join(seen, ["word", "label"], "left")
+        .fillna(0, "freq")
+        .withColumn("weight", F.array(*(F.when(rank <= k, weight).otherwise(0.0) for k in sizes)))
+    )
+    classes = model.classes_for(settings).select("k", "label", F.log("prior").alias("bias"))
+    n_words = (
+        ranked_words.withColumn("k", each_of(sizes))
+        .groupBy("k")
+        .agg(F.count_if(rank <= F.col("k")).alias("n_words"))
     )
-    n_words = selected.groupBy("k").agg(F.count("*").alias("n_words"))
-    return _sweep(scorer, sizes, test_docs, n_words)
+    return _sweep(Scorer.build(classes, weights, settings=settings), test_docs, n_words)
 
 
 def learning_curve(
@@ -80,8 +89,8 @@ def learning_curve(
 ) -> DataFrame:
     """Accuracy after training on nested shares, ``pct`` percent by ``line_id``, of the corpus."""
     percentile = F.pmod("line_id", F.lit(100))
-    family = CountModel.fit_subsets(train_docs, "pct", {pct: percentile < pct for pct in percents})
-    return _sweep(family.limited_to(test_docs).scorer(), percents, test_docs, family.sizes)
+    scorer, sizes = fit_subsets(train_docs, "pct", {pct: percentile < pct for pct in percents})
+    return _sweep(scorer, test_docs, sizes)
 
 
 def compare_tokenizers(train_docs: DataFrame, test_docs: DataFrame) -> DataFrame:

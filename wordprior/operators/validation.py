@@ -11,54 +11,71 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordprior.functions.arrays import each_of
-from wordprior.functions.scores import class_at, restricted
+from wordprior.functions.scores import class_at, restricted, rounded
 from wordprior.functions.times import utc_week
 from wordprior.operators.evaluation import count_correct, with_accuracy
 from wordprior.operators.groups import with_all_values
 from wordprior.operators.joins import broadcast_if_small
-from wordprior.operators.model import CountModel, add_counts
-from wordprior.operators.scorer import best_prediction, with_prediction
+from wordprior.operators.model import CountModel, add_counts, fit_subsets
+from wordprior.operators.scorer import Settings, best_prediction, with_prediction
 from wordprior.workspace import materialize
 
 
 def cross_validate(docs: DataFrame, n_folds: int = 5) -> DataFrame:
     """Accuracy on each fold of a model of the other folds. Lines are dealt out by ``line_id``."""
     fold = F.pmod("line_id", F.lit(n_folds)).cast("int")
-    models = CountModel.fit_subsets(docs, "fold", {n: fold != n for n in range(n_folds)})
+    scorer, sizes = fit_subsets(docs, "fold", {n: fold != n for n in range(n_folds)})
     folded = docs.select(fold.alias("fold"), "line_id", "label", "text")
-    correct = count_correct(models.scorer().classify_rows(folded), ["fold"]).drop("n_total")
-    counts = models.sizes.unionByName(correct, allowMissingColumns=True)
+    correct = count_correct(scorer.classify_rows(folded), ["fold"]).drop("n_total")
+    counts = sizes.unionByName(correct, allowMissingColumns=True)
     per_fold = with_all_values(counts, "fold", range(n_folds))
 
     # Each line is in all models but one, so their sizes give the size of the corpus.
-    n_lines = models.sizes.selectExpr(f"sum(n_train) div {n_folds - 1}").scalar()
+    n_lines = sizes.selectExpr(f"sum(n_train) div {n_folds - 1}").scalar()
     n_total = (n_lines - F.col("n_train")).alias("n_total")
     sized = per_fold.select("fold", "n_train", n_total, "n_correct")
     return with_accuracy(sized.where(F.col("n_total") > 0))
 
 
 def leave_one_out(docs: DataFrame) -> DataFrame:
-    """Each line's ``predicted`` class and ``score`` under the model of all other lines.
+    """Each line's ``predicted`` class and ``score`` under the model of all other lines."""
+    return best_prediction(_left_out(docs.select("line_id", "label", "text")), ["line_id", "label"])
 
-    Leaving a line out lowers only its own class's counts, each by one. Two models therefore serve
-    all lines: the full one for the other classes, and one with every count lowered for its own.
+
+def suspected_mislabels(docs: DataFrame, min_margin: float = 10.0) -> DataFrame:
+    """The lines whose :func:`leave_one_out` class beats their label by at least ``min_margin``.
+
+    The only line of a label has no score for it, and is listed with a null ``margin``.
     """
-    own = F.col("own_class")
-    full = CountModel.fit(docs)
-    lowered = full.counts.withColumn("own_class", each_of([False, True]))
-    lowered = lowered.withColumn("freq", F.col("freq") - own.cast("int")).where(F.col("freq") > 0)
-    both = CountModel(lowered, ("own_class",))
+    line, margin = ["line_id", "doc_id", "label"], F.col("margin")
+    both = _left_out(docs.select(*line, "text"))
+    stated = both.withColumn("stated", F.when(F.col("own_class"), F.col("score")))
+    return (
+        best_prediction(stated, line, smallest=["stated"])
+        .select(*line, "predicted", rounded(F.col("score") - F.col("stated")).alias("margin"))
+        .where((F.col("predicted") != F.col("label")) & (margin.isNull() | (margin >= min_margin)))
+    )
+
 
-    prior = F.try_divide("n_docs", full.total_docs - 1)
-    scorer = both.scorer(classes=both.classes.withColumn("prior", prior))
-    twice = docs.select("line_id", "label", "text", each_of([False, True]).alias("own_class"))
+def _left_out(docs: DataFrame) -> DataFrame:
+    """Two predictions per line: among its ``own_class`` alone, and among all the others.
+
+    Leaving a line out lowers only its own class's counts, each by one. Two settings therefore serve
+    all lines: the full counts for the other classes, and every count lowered for its own.
+    """
+    own, model = F.col("own_class"), CountModel.fit(docs)
+    settings = Settings("own_class", [False, True], "log1p(greatest({0} - int(own_class), 0))")
+    n_docs = F.col("n_docs") - own.cast("int")
+    classes = model.classes_for(settings).withColumns(
+        {"n_docs": n_docs, "prior": F.try_divide(n_docs, F.col("total_docs") - 1)}
+    )
 
     def applies(slot: Column) -> Column:
         details = class_at(slot)
         return ((details["label"] == F.col("label")) == own) & details["prior"].isNotNull()
 
-    scored = scorer.score_rows(twice).withColumn("scores", restricted(F.col("scores"), applies))
-    return best_prediction(with_prediction(scored), ["line_id", "label"])
+    scored = model.scorer_for(settings, classes=classes).score_rows(docs)
+    return with_prediction(scored.withColumn("scores", restricted(F.col("scores"), applies)))
 
 
 def weekly_backtest(docs: DataFrame, window_weeks: int = 4) -> DataFrame:

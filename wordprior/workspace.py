@@ -11,7 +11,7 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -47,12 +47,31 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def measured(
+    rows: DataFrame, *aggregates: Column, keep: Callable[[DataFrame], Result] = materialize
+) -> tuple[Result, list]:
+    """Compute and ``keep`` the rows, and take some aggregates of them in the same pass."""
+    observation, names = Observation(), [f"measure_{n}" for n in range(len(aggregates))]
+    named = (aggregate.alias(name) for aggregate, name in zip(aggregates, names))
+    stored = keep(rows.observe(observation, *named))
+    values = observation.get
+    return stored, [values[name] for name in names]
+
+
 def store(rows: DataFrame, folder: str) -> DataFrame:
     """Write rows to a new Parquet folder and return them as read back."""
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def restated(rows: DataFrame) -> DataFrame:
+    """The state of an iterative job, written to a scratch table and read back.
+
+    A checkpoint would keep Spark's size estimate, which the joins of each iteration multiply.
+    """
+    return store(rows, scratch_folder(rows.sparkSession, "state"))
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a scan with too few splits over all cores. A large scan is left as it is."""
     n_cores = scan.sparkSession.sparkContext.defaultParallelism
