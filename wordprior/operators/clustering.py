@@ -9,13 +9,17 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordprior.functions.text import distinct_words, has_words
+from wordprior.functions.scores import rounded, slot_of
+from wordprior.functions.text import already_split, distinct_words, has_words
 from wordprior.operators.groups import top_per_group, with_totals
 from wordprior.operators.scorer import Scorer, with_prediction
-from wordprior.workspace import materialize, pinned
+from wordprior.workspace import materialize, measured, pinned, restated
+
+# What rounding can leave of a sum from which all its terms were taken away, relative to the sum.
+_NOISE = 1e-9
 
 
 @dataclass(frozen=True)
@@ -25,23 +29,44 @@ class Clusters:
     centres: DataFrame
 
     @classmethod
-    def fit(cls, docs: DataFrame, n_clusters: int = 20, n_iterations: int = 5) -> Clusters:
-        """Learn up to ``n_clusters`` from ``text``. Copies count once and so claim no cluster."""
+    def fit(cls, docs: DataFrame, n_clusters: int = 20, tolerance: float = 0.01) -> Clusters:
+        """Learn up to ``n_clusters`` from ``text``. Copies count once and so claim no cluster.
+
+        Texts are reassigned until at most the share ``tolerance`` of them moves, or until an
+        assignment comes round again, as when two texts keep trading places.
+        """
         text = F.col("text")
         unique = docs.where(has_words(text)).select("text").distinct()
-        with pinned(unique.withColumn("digest", F.unhex(F.sha2(text, 256))), "digest") as texts:
-            n_texts = texts.count()
-            dealt = texts.withColumn("cluster", F.pmod(F.hash(text), F.lit(n_clusters)))
+        split = unique.select(
+            F.unhex(F.sha2(text, 256)).alias("digest"),
+            F.pmod(F.hash(text), F.lit(n_clusters)).alias("cluster"),
+            distinct_words(text).alias("text"),
+        )
+        with pinned(split, "digest") as dealt:
+            n_texts, seen = dealt.count(), set()
             clusters = cls._around(dealt, n_texts)
-            for _ in range(n_iterations - 1):
-                clusters = cls._around(texts.join(clusters._nearest(texts), "digest"), n_texts)
-        return clusters
+            assigned = dealt.join(clusters._own_products(dealt), "digest")
+            while True:
+                moves, [n_moved, signature] = measured(
+                    clusters._reassign(assigned),
+                    F.count_if("moved"),
+                    F.bit_xor(F.xxhash64("digest", "cluster")),
+                )
+                assigned = dealt.drop("cluster").join(restated(moves.drop("moved")), "digest")
+                clusters = cls._around(assigned, n_texts)
+                if n_moved <= tolerance * n_texts or signature in seen:
+                    return clusters
+                seen.add(signature)
 
     def assign(self, docs: DataFrame) -> DataFrame:
         """Replace ``text`` by the ``cluster`` at the smallest angle; null if it has no words."""
-        wordy = has_words(F.col("text"))
-        wordless = docs.where(~wordy).drop("text")
-        return self._nearest(docs.where(wordy)).unionByName(wordless, allowMissingColumns=True)
+        wordy, carried = has_words(F.col("text")), docs.drop("text").columns
+        products = self._scorer().with_tokenizer(distinct_words).score_rows(docs.where(wordy))
+        cosines = F.expr("zip_with(scores, classes, (product, c) -> product / sqrt(c.square))")
+        nearest = with_prediction(products.withColumn("scores", cosines))
+        return nearest.select(*carried, F.col("predicted").alias("cluster")).unionByName(
+            docs.where(~wordy).drop("text"), allowMissingColumns=True
+        )
 
     def typical_words(self, n: int = 20) -> DataFrame:
         """Each cluster's ``n`` strongest words, from which a person can name it."""
@@ -52,9 +77,8 @@ class Clusters:
     def _around(cls, assigned: DataFrame, n_texts: int) -> Clusters:
         """A centre is the sum of its texts' unit word sets, with rare words weighted up."""
         sums = (
-            assigned.withColumn("words", distinct_words(F.col("text")))
-            .withColumn("scale", 1 / F.sqrt(F.size("words")))
-            .select("cluster", "scale", F.explode_outer("words").alias("word"))
+            assigned.withColumn("scale", 1 / F.sqrt(F.size("text")))
+            .select("cluster", "scale", F.explode_outer("text").alias("word"))
             .groupBy("word", F.col("cluster").alias("label"))
             .agg(F.count("*").alias("freq"), F.sum("scale").alias("mass"))
         )
@@ -65,14 +89,42 @@ class Clusters:
         )
         return cls(materialize(centres))
 
-    def _nearest(self, docs: DataFrame) -> DataFrame:
-        """A word of a single text would only hold that text in its cluster, so it gets no say."""
-        strength, linking = F.col("strength"), self.centres.where(F.col("word_docs") > 1)
-        scorer = Scorer.build(
-            self.centres.groupBy("label").agg(F.sqrt(F.sum(strength * strength)).alias("length")),
-            linking.withColumn("weight", strength * F.col("rarity")),
-            tokenizer=distinct_words,
+    def _scorer(self) -> Scorer:
+        """Gives a word set's product with each centre, and the centre's ``square`` length."""
+        strength = F.col("strength")
+        return Scorer.build(
+            self.centres.groupBy("label").agg(F.sum(strength * strength).alias("square")),
+            self.centres.withColumn("weight", strength * F.col("rarity")),
+            tokenizer=already_split,
+        )
+
+    def _own_products(self, texts: DataFrame) -> DataFrame:
+        """Per ``digest``, the squared length of what the text adds to a centre, as ``own``."""
+        squares = self.centres.groupBy(F.lit(0).alias("label"), "word").agg(
+            F.sum("freq").alias("freq"), F.pow(F.max("rarity"), 2).alias("weight")
         )
-        cosines = F.expr("zip_with(scores, classes, (product, centre) -> product / centre.length)")
-        nearest = with_prediction(scorer.score_rows(docs).withColumn("scores", cosines))
-        return nearest.select(*docs.drop("text").columns, F.col("predicted").alias("cluster"))
+        scorer = Scorer.build(squares.select("label").distinct(), squares, tokenizer=already_split)
+        own = (F.col("scores")[0] / F.col("n_tokens")).alias("own")
+        return materialize(scorer.score_rows(texts.select("digest", "text")).select("digest", own))
+
+    def _reassign(self, assigned: DataFrame) -> DataFrame:
+        """Each text's next ``cluster``, and whether it has ``moved``.
+
+        A text is first taken out of its own centre, or its rare words would hold it there. It stays
+        if no centre is strictly nearer.
+        """
+        own, stays = F.col("own"), F.col("cluster")
+
+        def cosine(raw: Column, centre: Column) -> Column:
+            product = raw / F.sqrt("n_tokens")
+            rest = F.greatest(centre["square"] - 2 * product + own, _NOISE * centre["square"])
+            return F.when(centre["label"] == stays, (product - own) / F.sqrt(rest)).otherwise(
+                product / F.sqrt(centre["square"])
+            )
+
+        scored = self._scorer().score_rows(assigned)
+        cosines = F.zip_with("scores", "classes", cosine)
+        nearest = with_prediction(scored.withColumn("scores", cosines))
+        moved = rounded(F.col("score") - F.col("scores")[slot_of(stays)]) > 0
+        cluster = F.when(moved, F.col("predicted")).otherwise(stays)
+        return nearest.select("digest", "own", moved.alias("moved"), cluster.alias("cluster"))

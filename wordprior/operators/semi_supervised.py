@@ -1,7 +1,8 @@
 """Learning from unlabelled documents, which have one row per ``doc_id``.
 
 The labelled corpus is counted once. Each iteration adds fresh counts of the unlabelled documents
-to those counts and checkpoints the sum, so no plan grows with the number of iterations.
+to those counts and checkpoints the sum, so no plan grows with the number of iterations. The
+documents are split once, before the first iteration.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordprior.functions.scores import class_at, probabilities
+from wordprior.functions.text import already_split, distinct_words, scoring_tokens
 from wordprior.operators.groups import combine_arrays
 from wordprior.operators.model import CountModel, count_words, counted_features
 from wordprior.operators.ranking import with_margin
@@ -27,11 +29,11 @@ def self_train(
     """
     scorer = start.scorer()
     history = [(start, scorer)]
-    with pinned(unlabelled.select("doc_id", "text"), "doc_id") as texts:
+    with pinned(_split(unlabelled), "doc_id") as texts:
         for _ in range(n_iterations):
-            sure = with_margin(scorer.score_rows(texts)).where(F.col("margin") >= min_margin)
+            sure = with_margin(_scores(scorer, texts)).where(F.col("margin") >= min_margin)
             labels = sure.select("doc_id", F.col("predicted").alias("label"))
-            model = start.plus(count_words(texts.join(labels, "doc_id")))
+            model = start.plus(count_words(texts.join(labels, "doc_id"), tokenizer=already_split))
             scorer = model.scorer()
             history.append((model, scorer))
     return history
@@ -43,25 +45,36 @@ def soft_train(start: CountModel, unlabelled: DataFrame, n_iterations: int = 5)
     The result's counts are fractional (Nigam et al., 2000).
     """
     model = start
-    with pinned(unlabelled.select("doc_id", "text"), "doc_id") as texts:
+    with pinned(_split(unlabelled), "doc_id") as texts:
         for _ in range(n_iterations):
-            model = start.plus(expected_counts(model.scorer(), texts))
+            model = start.plus(_expected_counts(model.scorer(), texts))
     return model
 
 
-def expected_counts(scorer: Scorer, texts: DataFrame) -> DataFrame:
+def _split(docs: DataFrame) -> DataFrame:
+    """Each document's distinct words in place of its ``text``, and the ``tokens`` to score."""
+    text = F.col("text")
+    tokens = scoring_tokens(text).alias("tokens")
+    return docs.select("doc_id", tokens, distinct_words(text).alias("text"))
+
+
+def _scores(scorer: Scorer, texts: DataFrame) -> DataFrame:
+    tokens = texts.select("doc_id", F.col("tokens").alias("text"))
+    return scorer.with_tokenizer(already_split).score_rows(tokens)
+
+
+def _expected_counts(scorer: Scorer, texts: DataFrame) -> DataFrame:
     """Counts in which each document is shared among the classes by its probabilities.
 
     A document's probabilities travel as one array per word and are summed on the map side, so
-    rows per class appear only once the words are reduced to the vocabulary. A count so small that
-    it vanishes next to the 1 of smoothing needs no row.
+    rows per class appear only once the words are reduced to the vocabulary.
     """
-    scored = scorer.score_rows(texts)
+    scored = _scores(scorer, texts)
     shares = scored.select("doc_id", probabilities(F.col("scores")).alias("shares"))
-    per_word = texts.join(shares, "doc_id").select(counted_features(), "shares")
+    per_word = texts.join(shares, "doc_id").select(counted_features(already_split), "shares")
     summed = combine_arrays(per_word, ["word"], "shares", "sum", scorer.n_classes)
     return (
         scorer.with_classes(summed.select("word", F.posexplode("shares").alias("slot", "freq")))
-        .where(F.col("freq") + 1 > 1)
+        .where(F.col("freq") > 0)
         .select(class_at(F.col("slot"))["label"].alias("label"), "word", "freq")
     )
