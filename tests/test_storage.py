@@ -1,6 +1,7 @@
 """Text files, versioned folders, stored models and the shared scratch space."""
 
 import gzip
+from datetime import date
 from types import SimpleNamespace
 
 import pytest
@@ -10,7 +11,7 @@ from tests.helpers import SPORT_AND_TECH, corpus, frame, rows_of
 from wordprior import CountModel, Version, load_model, read_lines, save_model, write_lines
 from wordprior.operators.groups import sums
 from wordprior.sources import versions
-from wordprior.sources.models import ModelRegistry, load_temperature, save_temperature
+from wordprior.sources.models import COUNTS, ModelRegistry, temperature_in, with_temperature
 from wordprior.sources.versions import Table
 from wordprior.workspace import checkpoint_root
 
@@ -51,6 +52,16 @@ def test_appended_parts_are_merged_and_compacted(spark, tmp_path, monkeypatch):
     assert rows_of(Version.open(spark, str(tmp_path), 3).read(TOTALS)) == [(0, 6)]
 
 
+def test_a_table_by_day_stays_so_when_compacted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versions, "PARTS_PER_COMPACTION", 2)
+    table, version = Table("log", "day date", by_day="day"), Version.open(spark, str(tmp_path))
+    for days in ([1, 2], [], [2, 3]):
+        rows = frame(spark, [(date(2025, 1, day),) for day in days], table.columns)
+        version = version.commit(append={table: rows})
+    second = version.read(table, {date(2025, 1, 2)})
+    assert (second.count(), len(second.inputFiles()), version.read(table).count()) == (2, 2, 4)
+
+
 def test_a_commit_on_an_outdated_version_fails(spark, tmp_path):
     outdated = Version.open(spark, str(tmp_path))
     outdated.commit(by="first")
@@ -86,12 +97,12 @@ def test_a_half_written_model_is_never_loaded(spark, tmp_path, model, stop_at_co
 
 
 def test_a_temperature_lapses_with_its_model(spark, tmp_path, model):
-    save_model(model, str(tmp_path))
-    save_temperature(spark, str(tmp_path), 4.5)
-    assert load_temperature(spark, str(tmp_path)) == 4.5
+    with_temperature(save_model(model, str(tmp_path)), 4.5)
+    version = Version.open(spark, str(tmp_path))
+    assert temperature_in(version) == 4.5
     assert_same_rows(load_model(spark, str(tmp_path)).counts, model.counts)
-    save_model(model, str(tmp_path))
-    assert load_temperature(spark, str(tmp_path)) == 1.0
+    assert temperature_in(version.commit(append={COUNTS: model.counts})) == 1.0
+    assert temperature_in(save_model(model, str(tmp_path))) == 1.0
 
 
 def test_only_a_completely_written_model_can_be_activated(spark, tmp_path, model, stop_at_commit):

@@ -1,7 +1,7 @@
 """Streams that are cut into batches, stopped twice and restarted give the batch result."""
 
 import random
-from datetime import timedelta
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -53,6 +53,20 @@ def run_with_stops(spark, tmp_path, stop_at_commit):
     return run
 
 
+@pytest.fixture
+def files_read(monkeypatch):
+    """The files behind every stored table that is read from now on."""
+    paths, read = [], Version.read
+
+    def read_and_note(*arguments):
+        rows = read(*arguments)
+        paths.extend(rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(Version, "read", read_and_note)
+    return paths
+
+
 def test_training(spark, tmp_path, awkward, run_with_stops):
     values = [row[-1] for row in warehouses.awkward()["train_lines"]]
     (tmp_path / "in").mkdir()
@@ -82,12 +96,13 @@ def test_class_volumes(awkward, model_folder, stream_of, run_with_stops):
     assert_same_rows(stored, expected_rows("stream_class_volumes", awkward.folder))
 
 
-def test_unknown_words(awkward, model_folder, stream_of, run_with_stops):
+def test_unknown_words(awkward, model_folder, stream_of, run_with_stops, files_read):
     deliveries = stream_of("incoming_docs", schemas.DELIVERIES)
     version = run_with_stops(unknown_words.flag_unknown_words, deliveries, model_folder)
+    assert not any(version.folder in path for path in files_read)
     expected = expected_rows("stream_unknown_words", awkward.folder)
     assert expected.num_rows > 0
-    assert_same_rows(version.read(unknown_words.FLAGGED_WORDS), expected)
+    assert_same_rows(unknown_words.flagged_words(version), expected)
 
 
 def test_accuracy(awkward, model_folder, stream_of, run_with_stops):
@@ -125,7 +140,7 @@ def test_pairs_of_one_busy_document_are_counted_exactly(spark):
 
 
 def test_weekly_models(tmp_path, awkward, stream_of, run_with_stops):
-    models = publish_weekly_models(awkward.train_docs, f"{tmp_path}/models").folder
+    models = publish_weekly_models(awkward.train_docs, f"{tmp_path}/models", date.max).folder
     lines = stream_of("test_lines", schemas.LINES)
     version = run_with_stops(classification.classify_with_weekly_models, lines, models)
     stored = version.read(classification.LINE_PREDICTIONS)
@@ -140,7 +155,7 @@ def test_a_running_stream_takes_up_a_new_weekly_model(spark, tmp_path):
     try:
         for week, training_line in enumerate(["1:old,x", "2:new,y"]):
             loaded = frame(spark, [(week, None, at(7 * week), training_line)], schemas.LINES)
-            publish_weekly_models(parse_lines(loaded), models)
+            publish_weekly_models(parse_lines(loaded), models, at(7 * week + 7).date())
             write_table(tmp_path / "next", "test_lines", [(week, None, at(7 * week + 7), "3:,y")])
             (tmp_path / "next").rename(inbox / f"{week}.parquet")
             query.processAllAvailable()
@@ -148,3 +163,33 @@ def test_a_running_stream_takes_up_a_new_weekly_model(spark, tmp_path):
         query.stop()
     stored = Version.open(spark, folder).read(classification.LINE_PREDICTIONS)
     assert rows_of(stored, "line_id", "predicted") == [(0, "old"), (1, "new")]
+
+
+def test_a_line_waits_for_its_model_across_a_restart(spark, tmp_path):
+    models, folder = f"{tmp_path}/models", f"{tmp_path}/out"
+    trained = [(1, None, at(0), "1:old,x"), (2, None, at(8), "2:new,y")]
+    docs = parse_lines(frame(spark, trained, schemas.LINES))
+    rows = [(days, None, at(days), "3:,y") for days in (7, 14, 21, 28)]
+    write_table(tmp_path / "in" / "lines.parquet", "test_lines", rows)
+
+    def publish_and_run(days: int) -> list[tuple]:
+        publish_weekly_models(docs, models, at(days).date())
+        lines = parquet_stream(spark, f"{tmp_path}/in", schemas.LINES)
+        classification.classify_with_weekly_models(lines, models, folder).awaitTermination()
+        stored = Version.open(spark, folder).read(classification.LINE_PREDICTIONS)
+        return sorted(rows_of(stored, "line_id", "predicted"))
+
+    assert publish_and_run(7) == [(7, "old")]
+    assert publish_and_run(21) == [(7, "old"), (14, "new"), (21, "new")]
+
+
+def test_a_late_row_does_not_pull_in_the_days_between(spark, tmp_path, model_folder, files_read):
+    folder = f"{tmp_path}/out"
+    for name, days in (("first", [0, 10, 20, 30]), ("second", [0, 30, 31])):
+        rows = [(day, None, None, at(day), "ball") for day in days]
+        write_table(tmp_path / "in" / f"{name}.parquet", "incoming_docs", rows)
+        deliveries = parquet_stream(spark, f"{tmp_path}/in", schemas.DELIVERIES)
+        classification.classify_stream(deliveries, model_folder, folder).awaitTermination()
+    read = sorted(path.split("=")[-1][:10] for path in files_read if folder in path)
+    assert read == [str(at(0).date()), str(at(30).date())]
+    assert Version.open(spark, folder).read(classification.PREDICTIONS).count() == 5

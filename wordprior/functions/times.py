@@ -17,6 +17,11 @@ def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
+def midnight(day: date) -> datetime:
+    """The instant at which a UTC date begins."""
+    return datetime.combine(day, time(), UTC)
+
+
 def period_start(instant: Column, span: timedelta) -> Column:
     """The start of the fixed-length period, counted from the epoch, that holds the instant."""
     since_epoch = F.unix_micros(instant)
@@ -40,8 +45,8 @@ def outside_periods(instant: Column, starts: Collection[date], span: timedelta)
 
     Each unbroken run of periods becomes one range, which a Parquet scan can skip unread.
     """
-    midnights = {datetime.combine(start, time(), UTC) for start in starts}
-    ends = {midnight + span for midnight in midnights}
+    midnights = set(map(midnight, starts))
+    ends = {start + span for start in midnights}
     outside = F.lit(True)
     for since, until in zip(sorted(midnights - ends), sorted(ends - midnights)):
         outside &= (instant < since) | (instant >= until)

@@ -22,6 +22,7 @@ APPLIED_CHANGES = Table(
     "line_id bigint, change struct<changed_at: timestamp, change_id: bigint, label: string>",
     _latest_per_line,
 )
+MERGED_LINES = Table("merged_lines", "line_id bigint, week date")
 INVALID_CHANGES = Table(
     "invalid_changes", f"{schemas.CORRECTIONS}, reason string", lambda parts: parts.distinct()
 )
@@ -33,13 +34,19 @@ def apply_corrections(changes: DataFrame, train_docs: DataFrame, model_folder: s
     Of a line's valid changes only the latest applies. The model remembers it in
     ``APPLIED_CHANGES``, so changes may come again, late or in any order. Only changed lines are
     split into words: their counts leave the label that they had and join the new one. Changes that
-    cannot be applied go to ``INVALID_CHANGES`` with a reason.
+    cannot be applied go to ``INVALID_CHANGES`` with a reason. In a model that is built week by
+    week, a change to a line that is not merged yet waits for that line.
     """
     version = Version.open(changes.sparkSession, model_folder).requiring(COUNTS)
     named = broadcast_if_small(changes.select("line_id").distinct())
     lines = materialize(train_docs.join(named, "line_id").select("line_id", "label", "text"))
     checked, reason = changes.withColumn("reason", _fault()), F.col("reason")
-    latest = _superseding(checked.where(reason.isNull()), version.read(APPLIED_CHANGES))
+    latest = _superseding(valid_changes(changes), version.read(APPLIED_CHANGES))
+    waiting = latest.limit(0)
+    if "batches" in version.notes:
+        merged = materialize(version.read(MERGED_LINES).join(named, "line_id"))
+        waiting = latest.join(merged, "line_id", "left_anti")
+        latest = latest.join(merged, "line_id", "left_semi")
     changed = materialize(latest.join(lines, "line_id"))
 
     no_line = F.when(F.col("label").isNull(), "no_such_line")
@@ -52,12 +59,21 @@ def apply_corrections(changes: DataFrame, train_docs: DataFrame, model_folder: s
     return version.commit(
         append={
             COUNTS: _count_differences(changed),
-            APPLIED_CHANGES: changed.select("line_id", "change"),
+            APPLIED_CHANGES: changed.select(*waiting.columns).union(waiting).drop("before"),
             INVALID_CHANGES: invalid,
         }
     )
 
 
+def as_corrected(docs: DataFrame, version: Version) -> DataFrame:
+    """Lines under the labels that the model's changes give them; a withdrawn line has none."""
+    if APPLIED_CHANGES.name not in version.tables:
+        return docs
+    changes, change = broadcast_if_small(version.read(APPLIED_CHANGES)), F.col("change")
+    label = F.when(change.isNull(), F.col("label")).otherwise(change["label"])
+    return docs.join(changes, "line_id", "left").withColumn("label", label).drop("change")
+
+
 def _fault() -> Column:
     """What is wrong with a change in itself; null if nothing is."""
     kind = F.col("kind")
@@ -66,15 +82,18 @@ def _fault() -> Column:
     return F.when(unknown, "unknown_kind").when(aimless, "no_new_label")
 
 
-def _superseding(valid: DataFrame, applied: DataFrame) -> DataFrame:
-    """Each line's latest ``change``, if it is newer than the one applied ``before``.
-
-    A withdrawal is a change to a null label.
-    """
+def valid_changes(changes: DataFrame) -> DataFrame:
+    """Each sound ``change`` with its ``line_id``. A withdrawal is a change to a null label."""
     label = F.when(F.col("kind") == "relabel", F.col("new_label"))
-    change, before = F.struct("changed_at", "change_id", label.alias("label")), F.col("before")
+    change = F.struct("changed_at", "change_id", label.alias("label"))
+    return changes.where(_fault().isNull()).select("line_id", change.alias("change"))
+
+
+def _superseding(valid: DataFrame, applied: DataFrame) -> DataFrame:
+    """Each line's latest ``change``, if it is newer than the one applied ``before``."""
+    before = F.col("before")
     return (
-        _latest_per_line(valid.withColumn("change", change))
+        _latest_per_line(valid)
         .join(applied.withColumnRenamed("change", "before"), "line_id", "left")
         .where(before.isNull() | (F.col("change") > before))
     )

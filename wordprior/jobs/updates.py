@@ -1,22 +1,26 @@
 """Keeping a stored model and a stored prediction table current, batch by batch.
 
-Each batch is committed together with the record that it is done, so a job can be stopped at any
-point and rerun with the same input. A backlog of batches is computed in one pass.
+Each batch is committed together with a digest of its rows, so a job can be stopped at any point and
+rerun. A batch is skipped only if it is offered with the very rows that were merged last, so a week
+or day may come in parts, late or twice. A backlog of batches is computed in one pass.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordprior.functions.scores import preference
 from wordprior.functions.text import one_line
 from wordprior.functions.times import DAY, WEEK, outside_periods, utc_day, utc_week
+from wordprior.jobs.corrections import MERGED_LINES, as_corrected
+from wordprior.operators.corpus import parse_lines
 from wordprior.operators.model import count_words
 from wordprior.sources.models import COUNTS, load_model
 from wordprior.sources.versions import Table, Version
+from wordprior.workspace import run_together
 
 
 def _keep_latest(predictions: DataFrame, *within: str) -> DataFrame:
@@ -42,42 +46,74 @@ def finished_batches(version: Version) -> set[date]:
     return {date.fromisoformat(batch) for batch in version.notes.get("batches", [])}
 
 
-def _commit_batches(version: Version, table: Table, rows: DataFrame) -> Version:
+def _changed_batches(version: Version, rows: DataFrame, batch: Column) -> dict[date, str]:
+    """The digest of each batch of ``rows`` that is not what the folder merged last for it."""
+    row_hash = F.xxhash64(*rows.columns).cast("decimal(19, 0)")
+    digests = rows.groupBy(batch).agg(F.concat_ws(":", F.count("*"), F.sum(row_hash))).collect()
+    held = version.notes.get("batches", {})
+    return {day: digest for day, digest in sorted(digests) if held.get(day.isoformat()) != digest}
+
+
+def _commit_batches(
+    version: Version, digests: dict[date, str], tables: dict[Table, DataFrame]
+) -> Version:
     """Append the rows of each ``batch`` in a commit of its own, earliest first."""
-    for batch, part in version.stage_by_date(rows, "batch").items():
-        held = sorted(day.isoformat() for day in {*finished_batches(version), batch})
-        version = version.commit(append={table: part}, batches=held)
+
+    def stage(table: Table) -> tuple[Table, dict]:
+        return table, version.stage_by_date(tables[table], "batch")
+
+    staged = run_together(version.spark, stage, tables if digests else [])
+    for batch, digest in digests.items():
+        parts = {table: parts[batch] for table, parts in staged if batch in parts}
+        held = {**version.notes.get("batches", {}), batch.isoformat(): digest}
+        version = version.commit(append=parts, batches=held)
     return version
 
 
-def add_weeks(docs: DataFrame, model_folder: str) -> Version:
-    """Merge whole weeks of training documents, by ``loaded_at``, into a stored model.
+def add_weeks(lines: DataFrame, model_folder: str, strict: bool = False) -> Version:
+    """Merge training lines, raw or parsed, into a stored model, week by week of ``loaded_at``.
 
-    Weeks that the model already holds are neither read nor counted again. Each count keeps the
-    ``last_week`` that added to it.
+    The model lists the ``line_id`` of all that it holds, so no line counts twice, and a model
+    without that list is refused. Of unchanged weeks, raw lines are read only for their ids and
+    times. Corrections that came before their line apply now. Each count keeps the ``last_week``
+    that added to it.
     """
-    version, loaded_at = Version.open(docs.sparkSession, model_folder), F.col("loaded_at")
-    pending = docs.where(outside_periods(loaded_at, finished_batches(version), WEEK))
-    counts = count_words(pending.withColumn("batch", utc_week(loaded_at)), ["batch"])
-    return _commit_batches(version, COUNTS, counts.withColumn("last_week", F.col("batch")))
+    version, loaded_at = Version.open(lines.sparkSession, model_folder), F.col("loaded_at")
+    if version.tables and "batches" not in version.notes:
+        raise ValueError(f"the model in {model_folder} does not say which lines it holds")
+    changed = _changed_batches(version, lines.select("line_id", loaded_at), utc_week(loaded_at))
+    held = finished_batches(version)
+    pending = lines.where(outside_periods(loaded_at, held - changed.keys(), WEEK))
+    if reopened := held & changed.keys():
+        merged = version.read(MERGED_LINES).where(F.col("week").isin(reopened))
+        pending = pending.join(merged, "line_id", "left_anti")
+
+    docs = parse_lines(pending, strict) if "value" in lines.columns else pending
+    docs, batch = docs.withColumn("batch", utc_week(loaded_at)), F.col("batch")
+    tables = {
+        COUNTS: count_words(as_corrected(docs, version), ["batch"]).withColumn("last_week", batch),
+        MERGED_LINES: docs.select("line_id", batch.alias("week"), batch),
+    }
+    return _commit_batches(version, changed, tables)
 
 
 def upsert_predictions(
     deliveries: DataFrame, model_folder: str, folder: str, replay: bool = False
 ) -> Version:
-    """Merge whole days of deliveries, by ``received_at``, into a table of latest predictions.
+    """Merge deliveries, day by day of ``received_at``, into a table of latest predictions.
 
-    A document's latest delivery decides, in whatever order days are merged. Finished days are
-    left out, unless ``replay`` is set to take up rows that were missing from them.
+    A document's latest delivery decides, in whatever order or parts days are merged. Days that
+    have not changed are not scored again, unless ``replay`` is set.
     """
     spark, received_at = deliveries.sparkSession, F.col("received_at")
     version = Version.open(spark, folder)
-    finished = () if replay else finished_batches(version)
-    pending = deliveries.where(outside_periods(received_at, finished, DAY))
-    docs = pending.select("doc_id", received_at, one_line(F.col("text")).alias("text"))
-    classified = load_model(spark, model_folder).scorer().classify_rows(docs)
+    docs = deliveries.select("doc_id", received_at, one_line(F.col("text")).alias("text"))
+    compared = Version(spark, folder) if replay else version
+    changed = _changed_batches(compared, docs, utc_day(received_at))
+    pending = docs.where(outside_periods(received_at, finished_batches(version) - {*changed}, DAY))
+    classified = load_model(spark, model_folder).scorer().classify_rows(pending)
     dated = classified.withColumns(dict.fromkeys(["batch", "first_day"], utc_day(received_at)))
-    return _commit_batches(version, LATEST_PREDICTIONS, _keep_latest(dated, "batch"))
+    return _commit_batches(version, changed, {LATEST_PREDICTIONS: _keep_latest(dated, "batch")})
 
 
 def latest_predictions(version: Version) -> DataFrame:

@@ -1,4 +1,8 @@
-"""A folder with one model per Monday, each trained on everything loaded before that day."""
+"""A model folder with a version for each Monday, trained on everything loaded before that day.
+
+A version adds one week's counts to the version before it. The folder also says up to which Monday
+it is complete, which tells a week without lines from a week that is not published yet.
+"""
 
 from __future__ import annotations
 
@@ -7,44 +11,56 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordprior.functions.arrays import each_of
-from wordprior.functions.times import utc_week
-from wordprior.operators.model import CountModel, add_counts, count_words
-from wordprior.sources.versions import Table, Version
-from wordprior.workspace import materialize
+from wordprior.functions.times import DAY, WEEK, midnight, utc_week
+from wordprior.operators.model import CountModel, count_words
+from wordprior.sources.models import COUNTS, load_model
+from wordprior.sources.versions import Version
 
 
-def _table(monday: date) -> Table:
-    return Table(monday.isoformat(), "label string, word string, freq bigint")
+def published_through(version: Version) -> date:
+    """The last Monday whose model is final."""
+    return date.fromisoformat(version.notes.get("published_through", date.min.isoformat()))
 
 
 def model_mondays(version: Version) -> list[date]:
     """The days on which a new model takes effect, in order."""
-    return sorted(date.fromisoformat(name) for name in version.tables)
+    return sorted(map(date.fromisoformat, version.notes.get("mondays", {})))
 
 
 def weekly_model(version: Version, monday: date) -> CountModel:
     """The model that takes effect on one of the :func:`model_mondays`."""
-    return CountModel(version.read(_table(monday)))
+    number = version.notes["mondays"][monday.isoformat()]["version"]
+    return load_model(version.spark, version.folder, number)
 
 
-def publish_weekly_models(docs: DataFrame, folder: str) -> Version:
-    """Store a model for the Monday after each whole week of ``docs``, by ``loaded_at``.
+def publish_weekly_models(
+    docs: DataFrame, folder: str, complete_until: date | None = None
+) -> Version:
+    """Store a model for the Monday after each closed week of ``docs``, by ``loaded_at``.
 
-    Published models never change. New ones are the latest published model plus the weeks since,
-    so documents of earlier weeks are ignored and need not be offered.
+    A week is closed if it ends by the day ``complete_until``, before which no line is missing. By
+    default that is the day of the newest line, whose own week thus stays open for a later run.
+    Published models never change, so a closed week need not be offered again, and fails the job if
+    it is offered with other lines than it had.
     """
-    version = Version.open(docs.sparkSession, folder)
-    latest = max(model_mondays(version), default=None)
-    since = F.col("since")
-    dated = docs.withColumn("since", F.date_add(utc_week(F.col("loaded_at")), 7))
-    weekly = materialize(count_words(dated.where(since > latest) if latest else dated, ["since"]))
-    mondays = [row.since for row in weekly.select(since).distinct().collect()]
-    if not mondays:
-        return version
+    version, loaded_at = Version.open(docs.sparkSession, folder), F.col("loaded_at")
+    dated = docs.withColumn("monday", F.date_add(utc_week(loaded_at), WEEK.days))
+    digest = F.concat_ws(":", F.count("*"), F.bit_xor(F.xxhash64("line_id")))
+    offered = dict(dated.groupBy("monday").agg(digest).collect())
+    before, held = published_through(version), version.notes.get("mondays", {})
+    for monday, lines in offered.items():
+        if monday <= before and held.get(monday.isoformat(), {}).get("lines") != lines:
+            raise ValueError(f"the week before {monday} was published with other lines")
 
-    if latest:
-        weekly = weekly.unionByName(version.read(_table(latest)).withColumn("since", F.lit(latest)))
-    held = weekly.withColumn("monday", each_of(mondays)).where(since <= F.col("monday"))
-    parts = version.stage_by_date(add_counts(held, ["monday"]), "monday")
-    return version.commit(replace={_table(monday): part for monday, part in parts.items()})
+    until = complete_until or max(offered, default=before + WEEK) - WEEK
+    through = until - until.weekday() * DAY
+    if through <= before:
+        return version
+    if closing := [monday for monday in offered if before < monday <= through]:
+        since, end = midnight(min(closing) - WEEK), midnight(max(closing))
+        counts = count_words(dated.where((loaded_at >= since) & (loaded_at < end)), ["monday"])
+        for monday, part in version.stage_by_date(counts, "monday").items():
+            day = monday.isoformat()
+            held = {**held, day: {"version": version.number + 1, "lines": offered[monday]}}
+            version = version.commit(append={COUNTS: part}, mondays=held, published_through=day)
+    return version.commit(published_through=through.isoformat())

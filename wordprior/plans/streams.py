@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -62,12 +63,13 @@ def stream_unknown_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that the model lacks and three incoming documents have: a sign to retrain."""
     tables, job = Warehouse(spark, data_dir), unknown_words.flag_unknown_words
     version = _run_to_end(job, _deliveries(tables), tables.stored_model())
-    return version.read(unknown_words.FLAGGED_WORDS)
+    return unknown_words.flagged_words(version)
 
 
 def stream_classify_refreshed_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test line's prediction by the weekly model that was in service when it was loaded."""
     tables, job = Warehouse(spark, data_dir), classification.classify_with_weekly_models
-    models = publish_weekly_models(tables.train_docs, scratch_folder(spark, "weekly-models"))
+    folder = scratch_folder(spark, "weekly-models")
+    models = publish_weekly_models(tables.train_docs, folder, complete_until=date.max)
     lines = replay_table(tables.table("test_lines"), "loaded_at", _N_BATCHES)
     return _run_to_end(job, lines, models.folder).read(classification.LINE_PREDICTIONS)

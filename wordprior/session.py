@@ -15,6 +15,10 @@ SETTINGS = {
     "spark.sql.codegen.useIdInClassName": "false",
     # Recording a Python call site for each column expression is slow for plans of this size.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streaming state on the executors' disks rather than in their memory.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # Lets Spark drop the checkpoints that no DataFrame refers to any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from itertools import pairwise
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordprior.sources.text_files import write_lines
-from wordprior.workspace import scratch_folder, spread
+from wordprior.workspace import scratch_folder
 
 
 def text_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -26,12 +24,12 @@ def parquet_stream(
 def replay_table(table: DataFrame, arrival: str, n_batches: int) -> DataFrame:
     """All rows of a stored table as a stream, to backfill a streaming job.
 
-    They come in about ``n_batches`` batches, by the non-null timestamp column ``arrival``.
+    They come in at least about ``n_batches`` batches, roughly in the order of ``arrival``. A batch
+    is at most one split of the table's scan for each core, however large the table is.
     """
     spark = table.sparkSession
     folder, schema = scratch_folder(spark, "replay"), table.schema.toDDL()
-    for number, period in enumerate(_periods(table, arrival, n_batches)):
-        period.write.parquet(f"{folder}/{number}")
+    _in_order(table, arrival, n_batches).write.parquet(folder)
     return parquet_stream(spark, folder, schema, _files_per_batch(spark, folder, n_batches))
 
 
@@ -39,25 +37,20 @@ def replay_lines(lines: DataFrame, arrival: str, n_batches: int) -> DataFrame:
     """As :func:`replay_table`, but the ``value`` column alone and as text files."""
     spark = lines.sparkSession
     folder = scratch_folder(spark, "replay")
-    for number, period in enumerate(_periods(lines, arrival, n_batches)):
-        write_lines(period, f"{folder}/{number}")
+    write_lines(_in_order(lines, arrival, n_batches), folder)
     return text_stream(spark, folder, _files_per_batch(spark, folder, n_batches))
 
 
-def _periods(table: DataFrame, arrival: str, n_periods: int) -> list[DataFrame]:
-    """The table cut into equally long periods, earliest first."""
-    instant = F.unix_micros(arrival)
-    start, end = table.agg(F.min(instant), F.max(instant) + 1).fillna(0).first()
-    bounds = (start + (end - start) * number // n_periods for number in range(n_periods + 1))
-    return [
-        spread(table.where((F.col(arrival) >= since) & (F.col(arrival) < until)))
-        for since, until in pairwise(F.timestamp_micros(F.lit(bound)) for bound in bounds)
-    ]
+def _in_order(table: DataFrame, arrival: str, n_batches: int) -> DataFrame:
+    """Partitions of equal size by ``arrival``, also if many rows share an instant."""
+    n_cores = table.sparkSession.sparkContext.defaultParallelism
+    n_files = max(table.rdd.getNumPartitions(), n_batches * n_cores)
+    return table.repartitionByRange(n_files, arrival, F.hash(*table.columns))
 
 
 def _files_per_batch(spark: SparkSession, folder: str, n_batches: int) -> int:
     n_files = len(spark.read.options(**_options(None)).text(folder).inputFiles())
-    return max(1, -(-n_files // n_batches))
+    return max(1, min(-(-n_files // n_batches), spark.sparkContext.defaultParallelism))
 
 
 def _options(files_per_batch: int | None) -> dict[str, object]:

@@ -22,8 +22,8 @@ def _merge_counts(parts: DataFrame) -> DataFrame:
 
 COUNTS = Table("counts", "label string, word string, freq bigint, last_week date", _merge_counts)
 BUCKET_COUNTS = Table("bucket_counts", "label string, bucket bigint, freq bigint")
-INTERCEPTS = Table("intercepts", "label string, intercept double")
-WEIGHTS = Table("weights", "label string, word string, freq bigint, weight double")
+CLASSES = Table("classes", "label string")
+WEIGHTS = Table("weights", "word string, frequency bigint, weights array<double>")
 
 
 def save_counts(counts: DataFrame, folder: str, **notes) -> Version:
@@ -50,14 +50,18 @@ def load_model(spark: SparkSession, folder: str, version: int | None = None) ->
     return model_in(Version.open(spark, folder, version))
 
 
-def save_temperature(spark: SparkSession, folder: str, temperature: float) -> Version:
-    """Record the calibration of the folder's model. It lapses when a new model is saved there."""
-    return Version.open(spark, folder).commit(temperature=temperature)
+def with_temperature(version: Version, temperature: float) -> Version:
+    """Commit a temperature for the model of this version, which must still be the latest.
 
+    It lapses with the next commit, since that changes the counts.
+    """
+    return version.commit(temperature=temperature, calibrated=version.number + 1)
 
-def load_temperature(spark: SparkSession, folder: str) -> float:
-    """The number to divide the model's scores by; 1 if the model is not calibrated."""
-    return Version.open(spark, folder).notes.get("temperature", 1.0)
+
+def temperature_in(version: Version) -> float:
+    """The number to divide a version's scores by; 1 if its model is not calibrated."""
+    is_calibrated = version.notes.get("calibrated") == version.number
+    return version.notes["temperature"] if is_calibrated else 1.0
 
 
 def save_hashed_model(bucket_counts: DataFrame, n_buckets: int, folder: str) -> Version:
@@ -74,7 +78,7 @@ def load_hashed_scorer(spark: SparkSession, folder: str) -> Scorer:
 
 def save_softmax_model(model: SoftmaxModel, folder: str) -> Version:
     """Store a fitted linear model with its training losses."""
-    tables = {INTERCEPTS: model.classes, WEIGHTS: model.weights}
+    tables = {CLASSES: model.classes, WEIGHTS: model.weights}
     latest = Version.open(model.classes.sparkSession, folder)
     return latest.commit(replace=tables, losses=list(model.losses))
 
@@ -82,7 +86,7 @@ def save_softmax_model(model: SoftmaxModel, folder: str) -> Version:
 def load_softmax_model(spark: SparkSession, folder: str) -> SoftmaxModel:
     """A stored linear model."""
     version = Version.open(spark, folder).requiring(WEIGHTS)
-    return SoftmaxModel(version.read(INTERCEPTS), version.read(WEIGHTS), version.notes["losses"])
+    return SoftmaxModel(version.read(CLASSES), version.read(WEIGHTS), version.notes["losses"])
 
 
 @dataclass(frozen=True)
@@ -106,13 +110,17 @@ class ModelRegistry:
         record = Version.open(self.spark, self.folder).notes.get("active")
         return tuple(record) if record else None
 
-    def load_active(self) -> CountModel:
-        """The model in service."""
+    def open_active(self) -> tuple[str, Version]:
+        """The name of the model in service, and the version of its folder."""
         active = self.active()
         if active is None:
             raise FileNotFoundError(f"{self.folder} has no active model")
-        name, version = active
-        return load_model(self.spark, self._model_folder(name), version)
+        name, number = active
+        return name, Version.open(self.spark, self._model_folder(name), number)
+
+    def load_active(self) -> CountModel:
+        """The model in service."""
+        return model_in(self.open_active()[1])
 
     def _model_folder(self, name: str) -> str:
         return f"{self.folder}/models/{name}"

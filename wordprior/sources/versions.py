@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 
@@ -26,18 +26,22 @@ from wordprior.workspace import run_together
 # has few parts, and a row is rewritten few times, however many batches are appended.
 PARTS_PER_COMPACTION = 16
 
+_DAY = "stored_day"
+
 
 @dataclass(frozen=True)
 class Table:
     """A table of a versioned folder.
 
     ``columns`` is its schema until something is stored. ``merge`` reduces the rows that several
-    parts hold for one key to a single row; it must be applicable to its own results.
+    parts hold for one key to a single row; it must be applicable to its own results. A
+    table that is stored ``by_day``, a date column, can be read for some days alone.
     """
 
     name: str
     columns: str
     merge: Callable[[DataFrame], DataFrame] | None = None
+    by_day: str | None = None
 
 
 @dataclass(frozen=True)
@@ -46,6 +50,12 @@ class Part:
 
     path: str
     schema: StructType
+    days: Sequence[date] | None = None
+
+    def listing(self, generation: int) -> dict:
+        """How a version lists the part."""
+        days = {} if self.days is None else {"days": [day.isoformat() for day in self.days]}
+        return {"path": self.path, "generation": generation, **days}
 
 
 Changes = Mapping[Table, DataFrame | Part]
@@ -78,30 +88,34 @@ class Version:
             raise FileNotFoundError(f"{self.folder} holds no completely written {table.name}")
         return self
 
-    def read(self, table: Table) -> DataFrame:
-        """The table's rows in this version; none if it was never committed."""
+    def read(self, table: Table, days: Collection[date] | None = None) -> DataFrame:
+        """The table's rows in this version, or those of some days; none if it was not committed."""
         if table.name not in self.tables:
-            nothing = F.lit(None).cast(StructType.fromDDL(table.columns))
-            return self.spark.range(1).select(nothing.alias("row")).select("row.*").limit(0)
+            return self._read_parts(table, StructType.fromDDL(table.columns), [])
         entry = self.tables[table.name]
-        return self._read_parts(table, StructType.fromJson(entry["schema"]), entry["parts"])
+        return self._read_parts(table, StructType.fromJson(entry["schema"]), entry["parts"], days)
+
+    def days(self, table: Table) -> set[date]:
+        """The days on which a table that is stored by day has rows."""
+        parts = self.tables.get(table.name, {}).get("parts", [])
+        return {date.fromisoformat(day) for part in parts for day in part["days"]}
 
-    def stage(self, rows: DataFrame) -> Part:
-        """Write rows for a later :meth:`commit`."""
+    def stage(self, rows: DataFrame, by_day: str | None = None) -> Part:
+        """Write rows for a later :meth:`commit`, with a folder per date if ``by_day`` is given."""
         path = f"parts/{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.folder}/{path}")
-        return Part(path, rows.schema)
+        if by_day is None:
+            rows.write.parquet(f"{self.folder}/{path}")
+            return Part(path, rows.schema)
+        dated = rows.withColumn(_DAY, F.col(by_day)).hint("rebalance", _DAY)
+        dated.write.partitionBy(_DAY).parquet(f"{self.folder}/{path}")
+        names = MetadataFolder(self.spark, f"{self.folder}/{path}").names()
+        days = [name.removeprefix(f"{_DAY}=") for name in names if name.startswith(_DAY)]
+        return Part(path, rows.schema, [date.fromisoformat(day) for day in days])
 
     def stage_by_date(self, rows: DataFrame, column: str) -> dict[date, Part]:
         """Write one part per value of a date column in a single pass; earliest date first."""
-        path, prefix = f"parts/{uuid.uuid4().hex}", f"{column}="
-        rows.write.partitionBy(column).parquet(f"{self.folder}/{path}")
-        schema = rows.drop(column).schema
-        return {
-            date.fromisoformat(name.removeprefix(prefix)): Part(f"{path}/{name}", schema)
-            for name in MetadataFolder(self.spark, f"{self.folder}/{path}").names()
-            if name.startswith(prefix)
-        }
+        whole, schema = self.stage(rows, column), rows.drop(column).schema
+        return {day: Part(f"{whole.path}/{_DAY}={day}", schema) for day in whole.days}
 
     def commit(
         self, replace: Changes | None = None, append: Changes | None = None, **notes
@@ -115,7 +129,7 @@ class Version:
 
         def new_entry(table: Table) -> tuple[str, dict]:
             change = changes[table]
-            part = change if isinstance(change, Part) else self.stage(change)
+            part = change if isinstance(change, Part) else self.stage(change, table.by_day)
             before = None if table in replace else self.tables.get(table.name)
             return table.name, self._with_part(table, before, part)
 
@@ -134,19 +148,38 @@ class Version:
             elif column.dataType.simpleString() != stored[column.name].dataType.simpleString():
                 raise TypeError(f"{table.name}.{column.name} is stored with another type")
 
-        parts = [*(entry["parts"] if entry else []), {"path": part.path, "generation": 0}]
+        parts = [*(entry["parts"] if entry else []), part.listing(0)]
         while True:
             generation = parts[-1]["generation"]
             youngest = [listed for listed in parts if listed["generation"] == generation]
             if len(youngest) < PARTS_PER_COMPACTION:
                 return {"schema": stored.jsonValue(), "parts": parts}
-            compacted = self.stage(self._read_parts(table, stored, youngest))
-            parts[-len(youngest) :] = [{"path": compacted.path, "generation": generation + 1}]
+            compacted = self.stage(self._read_parts(table, stored, youngest), table.by_day)
+            parts[-len(youngest) :] = [compacted.listing(generation + 1)]
+
+    def _read_parts(
+        self,
+        table: Table,
+        schema: StructType,
+        parts: Sequence[dict],
+        days: Collection[date] | None = None,
+    ) -> DataFrame:
+        paths = [part["path"] for part in parts if "days" not in part] + [
+            f"{part['path']}/{_DAY}={day}"
+            for part in parts
+            for day in part.get("days", [])
+            if days is None or date.fromisoformat(day) in days
+        ]
+        if not paths:
+            nothing = F.lit(None).cast(schema.toNullable())
+            return self.spark.range(1).select(nothing.alias("row")).select("row.*").limit(0)
+        rows = self.spark.read.schema(schema).parquet(*(f"{self.folder}/{path}" for path in paths))
+        return table.merge(rows) if table.merge and len(parts) > 1 else rows
+
 
-    def _read_parts(self, table: Table, schema: StructType, parts: Sequence[dict]) -> DataFrame:
-        paths = [f"{self.folder}/{part['path']}" for part in parts]
-        rows = self.spark.read.schema(schema).parquet(*paths)
-        return table.merge(rows) if table.merge and len(paths) > 1 else rows
+def version_files(folder: str) -> str:
+    """A wildcard for the files that appear in a folder, one with each commit."""
+    return f"{folder}/versions/*.json"
 
 
 def _log(spark: SparkSession, folder: str) -> MetadataFolder:

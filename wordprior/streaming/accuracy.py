@@ -20,7 +20,9 @@ from wordprior.streaming.classification import PREDICTIONS, new_predictions
 from wordprior.streaming.sink import near_days, start_appending
 from wordprior.workspace import materialize, run_together
 
-LABELS = Table("labels", "doc_id bigint, label string, labeled_at timestamp, day date")
+LABELS = Table(
+    "labels", "doc_id bigint, label string, labeled_at timestamp, day date", by_day="day"
+)
 DAILY_PAIRS = Table(
     "daily_pairs",
     "day date, n_pairs bigint, n_correct bigint",
@@ -52,7 +54,7 @@ def track_accuracy(
         nearby = near_days(batch, day, within + timedelta(days=1))
         touched = broadcast_if_small(batch.select("doc_id").distinct())
         old_predictions, old_labels = (
-            version.read(table).where(nearby).join(touched, "doc_id", "left_semi")
+            version.read(table, nearby).join(touched, "doc_id", "left_semi")
             for table in (PREDICTIONS, LABELS)
         )
         delivered = batch.where(F.col("received_at").isNotNull()).select(*deliveries.columns)

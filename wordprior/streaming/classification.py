@@ -10,19 +10,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wordprior.functions.text import one_line
 from wordprior.functions.times import micros, period_start, utc_day, utc_week
-from wordprior.jobs.weekly_models import model_mondays, weekly_model
+from wordprior.jobs.weekly_models import model_mondays, published_through, weekly_model
 from wordprior.operators.corpus import fingerprint, parse_lines, stack
 from wordprior.operators.groups import sums
 from wordprior.operators.model import CountModel
 from wordprior.operators.scorer import Scorer
 from wordprior.sources.models import load_model
-from wordprior.sources.versions import Changes, Table, Version
-from wordprior.streaming.sink import near_days, start_appending
+from wordprior.sources.versions import Changes, Table, Version, version_files
+from wordprior.streaming.sink import Additions, near_days, start_appending
 
 PREDICTIONS = Table(
     "predictions",
     "fingerprint binary, day date, doc_id bigint, received_at timestamp, predicted string, "
     "score double",
+    by_day="day",
 )
 CLASS_VOLUMES = Table(
     "class_volumes",
@@ -32,6 +33,9 @@ CLASS_VOLUMES = Table(
 LINE_PREDICTIONS = Table(
     "line_predictions", "line_id bigint, model_week date, predicted string, score double"
 )
+WAITING_LINES = Table(
+    "waiting_lines", "line_id bigint, model_week date, text string", by_day="model_week"
+)
 
 
 def new_predictions(scorer: Scorer, deliveries: DataFrame, stored: DataFrame) -> DataFrame:
@@ -43,8 +47,8 @@ def new_predictions(scorer: Scorer, deliveries: DataFrame, stored: DataFrame) ->
         "received_at",
         one_line(F.col("text")).alias("text"),
     )
-    classified = scorer.classify_rows(docs).select(*stored.columns)
-    return classified.join(stored, "fingerprint", "left_anti")
+    fresh = docs.join(stored.select("fingerprint"), "fingerprint", "left_anti")
+    return scorer.classify_rows(fresh).select(*stored.columns)
 
 
 def classify_stream(
@@ -58,7 +62,7 @@ def classify_stream(
     scorer = load_model(deliveries.sparkSession, model_folder).scorer()
 
     def step(batch: DataFrame, version: Version) -> Changes:
-        same_days = version.read(PREDICTIONS).where(near_days(batch, utc_day(F.col("received_at"))))
+        same_days = version.read(PREDICTIONS, near_days(batch, utc_day(F.col("received_at"))))
         return {PREDICTIONS: new_predictions(scorer, batch, same_days)}
 
     return start_appending(deliveries, folder, step, every)
@@ -102,18 +106,24 @@ def classify_with_weekly_models(
 ) -> StreamingQuery:
     """Append to ``LINE_PREDICTIONS`` each line's class under the model of its own ``loaded_at``.
 
-    ``models_folder`` is filled by :func:`publish_weekly_models` and looked at anew for each batch,
-    so new models are taken up while the stream runs; a week's model must be there before the
-    week's lines are. A line from before the first model gets a null prediction.
+    ``models_folder`` is filled by :func:`publish_weekly_models`. A line whose week's model is not
+    published yet is parked in ``WAITING_LINES``. Each publication sets off a batch, which takes up
+    the lines that waited for it, so a result does not depend on when a line is read. A line from
+    before the first model gets a null prediction.
     """
-    scorers = _WeeklyScorers()
+    spark, scorers, week = lines.sparkSession, _WeeklyScorers(), F.col("model_week")
 
-    def step(batch: DataFrame, _: Version) -> Changes:
+    def step(batch: DataFrame, version: Version) -> Additions:
         models = Version.open(batch.sparkSession, models_folder)
-        mondays, week = F.lit(model_mondays(models)).cast("array<date>"), F.col("model_week")
+        through = published_through(models)
+        due = {day for day in version.days(WAITING_LINES) if published_through(version) < day}
+        arrived = parse_lines(batch, strict=False).select(
+            "line_id", utc_week(F.col("loaded_at")).alias("model_week"), "text"
+        )
+        mondays = F.lit(model_mondays(models)).cast("array<date>")
         docs = (
-            parse_lines(batch, strict=False)
-            .select("line_id", utc_week(F.col("loaded_at")).alias("model_week"), "text")
+            arrived.where(week <= through)
+            .unionByName(version.read(WAITING_LINES, {day for day in due if day <= through}))
             .withColumn("monday", F.array_max(F.filter(mondays, lambda monday: monday <= week)))
         )
         nothing = {"predicted": F.lit(None).cast("string"), "score": F.lit(None).cast("double")}
@@ -122,9 +132,16 @@ def classify_with_weekly_models(
         if needed:
             classified = scorers.covering(models, needed).classify_rows(docs)
             result = result.unionByName(classified.select(*result.columns))
-        return {LINE_PREDICTIONS: result}
-
-    return start_appending(lines, folder, step, every)
+        return {
+            LINE_PREDICTIONS: result,
+            WAITING_LINES: arrived.where(week > through),
+            "published_through": through.isoformat(),
+        }
+
+    # A blank line for each commit in the models' folder; it is malformed and so gives no row.
+    commits = spark.readStream.text(version_files(models_folder)).withColumn("value", F.lit(""))
+    both = lines.unionByName(commits, allowMissingColumns=True)
+    return start_appending(both, folder, step, every)
 
 
 class _WeeklyScorers:

@@ -1,21 +1,23 @@
 """The sink that all streaming jobs share.
 
-No row is ever too late for these jobs, so no watermark could bound a state store. They keep what
-they must remember in tables next to their results instead, and commit both at once.
+No row is ever too late for these jobs, so they use no watermark. What they must remember by day
+lies in tables next to their results, of which a batch reads only the days that it needs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from datetime import timedelta
+from collections.abc import Callable, Mapping
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wordprior.sources.versions import Changes, Version
+from wordprior.functions.times import DAY
+from wordprior.sources.versions import Table, Version
 
-Step = Callable[[DataFrame, Version], Changes]
+# What a batch adds: rows for each table, and a value for each note that is named by a string.
+Additions = Mapping[Table | str, DataFrame | str]
+Step = Callable[[DataFrame, Version], Additions]
 
 
 def start_appending(
@@ -30,20 +32,22 @@ def start_appending(
 
     def commit(batch: DataFrame, number: int) -> None:
         version = Version.open(batch.sparkSession, folder)
-        if number > version.notes.get("last_batch", -1):
-            version.commit(append=step(batch, version), last_batch=number)
+        if number <= version.notes.get("last_batch", -1):
+            # Spark's own state advances only if the batch is read.
+            batch.write.format("noop").mode("append").save()
+            return
+        additions = step(batch, version).items()
+        tables = {table: rows for table, rows in additions if isinstance(table, Table)}
+        notes = {name: value for name, value in additions if isinstance(name, str)}
+        version.commit(append=tables, last_batch=number, **notes)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(commit).trigger(**trigger)
     return writer.option("checkpointLocation", f"{folder}/progress").start()
 
 
-def near_days(batch: DataFrame, day: Column, reach: timedelta = timedelta()) -> Column:
-    """A filter on a stored table's ``day`` that keeps the batch's days and ``reach`` around them.
-
-    Its bounds are literals, so Parquet skips the rest of the history unread.
-    """
-    first, last = batch.agg(F.min(day), F.max(day)).first()
-    if first is None:
-        return F.lit(False)
-    return F.col("day").between(first - reach, last + reach)
+def near_days(batch: DataFrame, day: Column, reach: timedelta = timedelta()) -> set[date]:
+    """The batch's days, and those within ``reach`` of one of them."""
+    shifts = range(-reach.days, reach.days + 1)
+    days = batch.select(day.alias("day")).dropna().distinct().collect()
+    return {own + shift * DAY for [own] in days for shift in shifts}

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wordprior.functions.text import distinct_words
 from wordprior.operators.groups import sums, top_per_group
-from wordprior.operators.joins import SkewedLookup, broadcast_if_small
+from wordprior.operators.joins import SkewedLookup
 from wordprior.sources.models import load_model
 from wordprior.sources.versions import Changes, Table, Version
 from wordprior.streaming.sink import start_appending
@@ -27,76 +27,58 @@ def _merge_tallies(tallies: DataFrame) -> DataFrame:
     )
 
 
-def _merge_flags(flags: DataFrame) -> DataFrame:
-    """A word's count only grows and its times only move earlier."""
-    return flags.groupBy("word").agg(
-        F.max("n_docs").alias("n_docs"),
-        F.min("first_seen").alias("first_seen"),
-        F.min("flagged_at").alias("flagged_at"),
-    )
-
-
-SIGHTINGS = Table("sightings", "word string, doc_id bigint")
 TALLIES = Table(
     "tallies",
     "word string, n_docs bigint, earliest array<struct<seen_at: timestamp, doc_id: bigint>>",
     _merge_tallies,
 )
-FLAGGED_WORDS = Table(
-    "flagged_words",
-    "word string, n_docs bigint, first_seen timestamp, flagged_at timestamp",
-    _merge_flags,
-)
 
 
 def flag_unknown_words(
     deliveries: DataFrame, model_folder: str, folder: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep ``FLAGGED_WORDS``: the words that the model lacks and three documents have.
+    """Keep the table of :func:`flagged_words`: those that the model lacks and three documents have.
 
-    ``first_seen`` and ``flagged_at`` are when the first and the third document with the word were
-    received. For each word, the job remembers just a count and its three earliest documents; the
-    list of all sightings serves only to tell a new document from an edit.
+    A batch appends a tally for each of its words, a count and the three earliest documents, and
+    tallies are merged as they are compacted or read. Spark's state store tells a new document from
+    an edit, so no batch reads anything that earlier ones stored.
     """
     model = load_model(deliveries.sparkSession, model_folder)
     frequencies = model.words.groupBy("word").agg(F.sum("freq").alias("frequency"))
     vocabulary = SkewedLookup.build(frequencies, ["word"])
 
-    def step(batch: DataFrame, version: Version) -> Changes:
-        touched = broadcast_if_small(batch.select("doc_id").distinct())
-        before = version.read(SIGHTINGS).join(touched, "doc_id").withColumn("known", F.lit(True))
-        found = _sightings(batch, vocabulary)
-        sightings = materialize(found.join(before, ["word", "doc_id"], "left"))
-        tallies = materialize(_tally(sightings))
-        earlier_tallies = version.read(TALLIES).join(tallies, "word", "left_semi")
-        return {
-            SIGHTINGS: sightings.where(F.col("known").isNull()).select("word", "doc_id"),
-            TALLIES: tallies,
-            FLAGGED_WORDS: _flags(_merge_tallies(earlier_tallies.unionByName(tallies))),
-        }
-
-    return start_appending(deliveries, folder, step, every)
+    words = deliveries.withColumn("word", F.explode(distinct_words(F.col("text"))))
+    uncommon = vocabulary.not_in_head(words.select("word", "doc_id", "received_at"))
+    first_time = uncommon.select("word", "doc_id").distinct()
 
+    def step(batch: DataFrame, _: Version) -> Changes:
+        sightings = batch.groupBy("word", "doc_id").agg(
+            F.min("received_at").alias("seen_at"),
+            F.count_if(F.col("received_at").isNull()).alias("n_docs"),
+        )
+        return {TALLIES: vocabulary.not_in_tail(_tally(materialize(sightings)))}
 
-def _sightings(deliveries: DataFrame, vocabulary: SkewedLookup) -> DataFrame:
-    """When each document first came with each unknown word."""
-    occurrences = deliveries.withColumn("word", F.explode(distinct_words(F.col("text"))))
-    uncommon = vocabulary.not_in_head(occurrences).groupBy("word", "doc_id")
-    return vocabulary.not_in_tail(uncommon.agg(F.min("received_at").alias("seen_at")))
+    both = uncommon.unionByName(first_time, allowMissingColumns=True)
+    return start_appending(both, folder, step, every)
 
 
-def _flags(tallies: DataFrame) -> DataFrame:
+def flagged_words(version: Version) -> DataFrame:
+    """Each flagged word once, with when its first and its third document were received."""
     times = F.col("earliest.seen_at")
-    return tallies.where(F.col("n_docs") >= DOCS_TO_FLAG).select(
-        "word",
-        "n_docs",
-        F.array_min(times).alias("first_seen"),
-        F.array_max(times).alias("flagged_at"),
+    return (
+        version.read(TALLIES)
+        .where(F.col("n_docs") >= DOCS_TO_FLAG)
+        .select(
+            "word",
+            "n_docs",
+            F.array_min(times).alias("first_seen"),
+            F.array_max(times).alias("flagged_at"),
+        )
     )
 
 
 def _tally(sightings: DataFrame) -> DataFrame:
-    new_docs = sightings.groupBy("word").agg(F.count_if(F.col("known").isNull()).alias("n_docs"))
+    new_docs = sightings.groupBy("word").agg(*sums("n_docs"))
     first = top_per_group(sightings, ["word"], [F.col("seen_at"), F.col("doc_id")], DOCS_TO_FLAG)
     earliest = first.select("word", F.array(F.struct("seen_at", "doc_id")).alias("earliest"))
     return _merge_tallies(new_docs.unionByName(earliest, allowMissingColumns=True))
