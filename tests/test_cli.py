@@ -112,3 +112,34 @@ def test_plans_are_listed_and_run(spark, tmp_path, awkward, capsys):
     main(["run", "class_priors", awkward.folder, "--output", f"{tmp_path}/out"])
     expected = expected_rows("class_priors", awkward.folder)
     assert_same_rows(spark.read.parquet(f"{tmp_path}/out"), expected)
+
+
+@pytest.mark.parametrize(
+    "commands",
+    [
+        ["publish {lines} {out} --skip-malformed --complete-until 2025-01-20"],
+        ["record {lines} {changes} {out}s --skip-malformed", "restore {out}s 2025-01-07 {out}"],
+        ["retrain {model} {deliveries} {labels} {test} {out}", "serve {out} {deliveries} {out}/p"],
+        ["calibrate {model} {test}", "compare {model} 1 2 {test} {out}"],
+        ["train-hashed {lines} {out} --skip-malformed"],
+        ["select-words {model} {test} {out}"],
+        ["stream-volumes {model} {deliveries}* {out}"],
+        ["stream-weekly {model} {lines}* {out}"],
+        ["stream-unknown {model} {deliveries}* {out}"],
+        ["stream-accuracy {model} {deliveries}* {labels}* {out}"],
+    ],
+    ids=lambda commands: commands[0].split()[0],
+)
+def test_commands_write_to_the_folder_that_they_are_given(tmp_path, corpora, awkward, commands):
+    tables = {
+        "lines": "train_lines",
+        "changes": "line_corrections",
+        "deliveries": "incoming_docs",
+        "labels": "true_labels",
+    }
+    paths = {name: f"{awkward.folder}/{table}.parquet" for name, table in tables.items()}
+    paths |= {"model": f"{tmp_path}/model", "test": f"{tmp_path}/a.txt", "out": f"{tmp_path}/out"}
+    main(["train", corpora[0], paths["model"]])
+    for command in commands:
+        main(command.format(**paths).split())
+    assert any((tmp_path / "out").rglob("*.parquet"))

@@ -15,7 +15,8 @@ from wordprior.operators.clustering import Clusters
 from wordprior.operators.sketches import frequent_words, vocabulary_sizes
 from wordprior.operators.softmax import fit_softmax
 from wordprior.operators.variants import count_buckets
-from wordprior.plans.common_sql import INCOMING_SCORES, MODEL, TEST_SCORES
+from wordprior.plans.common_sql import INCOMING_SCORES, MODEL, TEST_SCORES, TRAIN_DOCS, WORDS
+from wordprior.plans.warehouse import Warehouse
 from wordprior.workspace import run_together
 
 
@@ -86,23 +87,38 @@ def test_the_linear_model_is_about_as_accurate(spark, data_dir, count_model):
     assert (linear.predicted == linear.label).mean() >= to_beat
 
 
-def test_the_linear_model_approaches_the_least_loss(spark):
-    examples = [("a", "x y"), ("a", "x"), ("a", "z"), ("b", "y z"), ("b", "x y z"), ("b", "")]
-    docs = corpus(spark, [f":{label},{text}" for label, text in examples])
-    losses = fit_softmax(docs, l2=0.5, max_steps=5).losses
-
-    features = np.array([[word in text for word in "xyz"] for _, text in examples], float)
-    features /= np.sqrt(features.sum(axis=1, keepdims=True).clip(1))
-    truth = np.array([[label == "a", label == "b"] for label, _ in examples])
-    weights = np.zeros((3, 2))
-    for _ in range(2000):
-        odds = np.exp(features @ weights)
-        chances = odds / odds.sum(axis=1, keepdims=True)
-        weights += 0.1 * (features.T @ (truth - chances) - 0.5 * weights)
-    least = (-np.log(chances[truth]).sum() + 0.25 * (weights**2).sum()) / len(examples)
-
-    assert np.all(np.diff([np.log(2), *losses]) < 0)
-    assert losses[-1] == pytest.approx(least, abs=1e-3)
+def test_the_linear_model_ends_within_one_percent_of_the_least_loss(spark, data_root):
+    tables = Warehouse(spark, str(data_root / "sf0.001"))
+    lines = run_sql(f"WITH {TRAIN_DOCS} SELECT label, {WORDS} FROM train_docs", tables.folder)
+    labels, texts = (column.to_pylist() for column in lines.columns)
+    columns = {word: n for n, word in enumerate(set().union(*texts), start=1)}
+    features = np.zeros((len(texts), len(columns) + 1))
+    features[:, 0] = 1
+    for row, words in zip(features, map(set, texts)):
+        row[[columns[word] for word in words]] = max(len(words), 1) ** -0.5
+    truth = np.array(labels)[:, None] == np.unique(labels)
+
+    # The best weights are a combination of the lines, so heavy-ball descent can run on those.
+    kernel = features / (0.5 + 0.02 * (features**2).sum(axis=0)) @ features.T
+    shares, speed = np.zeros(truth.shape), 0
+    for _ in range(300):
+        scores = kernel @ shares
+        log_chances = scores - np.logaddexp.reduce(scores, axis=1, keepdims=True)
+        residual = truth - np.exp(log_chances) - shares
+        speed = 0.85 * speed + 0.02 * residual
+        shares += speed
+    least = (np.vdot(shares, scores) / 2 - log_chances[truth].sum()) / len(texts)
+    assert np.abs(residual).max() < 1e-6
+
+    losses = fit_softmax(tables.train_docs).losses
+    assert np.all(np.diff(losses) < 0) and least <= losses[-1] <= 1.01 * least
+
+
+def test_documents_of_untrained_classes_are_the_most_novel(spark, data_root):
+    rated = PLANS["detect_untrained_topics"](spark, str(data_root / "sf0.01")).toPandas()
+    known, new = (side.novelty.to_numpy() for _, side in rated.dropna().groupby("untrained"))
+    assert rated.doc_id.is_unique and rated.novelty.isna().any()
+    assert len(new) >= 15 and (new[:, None] > known).mean() > 0.9
 
 
 def test_bootstrap_intervals_match_resampling_the_documents(spark, data_dir, count_model):
@@ -179,7 +195,7 @@ def test_clusters_depend_only_on_the_distinct_texts(spark):
     docs = frame(spark, enumerate(texts), "doc_id int, text string")
     with_copies = docs.union(docs.withColumn("doc_id", F.col("doc_id") + 100)).repartition(5)
     once, twice = (
-        dict(Clusters.fit(table, n_clusters=3, n_iterations=2).assign(table).collect())
+        dict(Clusters.fit(table, n_clusters=3).assign(table).collect())
         for table in (docs, with_copies)
     )
     assert {doc_id for doc_id, cluster in once.items() if cluster is None} == {0, 1}
@@ -200,6 +216,8 @@ def test_barren_tables_give_the_right_number_of_rows(spark, barren_dirs, name):
         "approx_margin_quantiles": [0, 0, 5],
         "approx_vocabulary_sizes": [0, len(warehouses.LABELS) + 3, 2],
         "bootstrap_metric_intervals": [0, 0, 2],
+        "classify_with_active_model": [0, 0, n_incoming],
+        "detect_untrained_topics": [0, 0, n_incoming],
         "discover_classes": [n_incoming, 0, n_incoming],
         "hashed_model_predictions": [0, 0, n_test_ids],
         "linear_model_predictions": [0, 0, n_test_ids],

@@ -1,17 +1,35 @@
 """Side outputs of the batch jobs, and what happens when they are stopped, repeated or reordered."""
 
+from math import log
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, expected_rows
 from tests.helpers import SPORT_AND_TECH, corpus, frame, rows_of
 from tests.warehouses import MALFORMED, at
-from wordprior import CountModel, Version, load_model, read_corpus, save_model
-from wordprior.jobs import corpus_files, corrections, updates
+from wordprior import CountModel, Version, load_model, parse_lines, read_corpus, save_model
+from wordprior.jobs import (
+    challengers,
+    corpus_files,
+    corrections,
+    exploration,
+    history,
+    serving,
+    updates,
+)
 from wordprior.jobs.feedback import retrain
 from wordprior.jobs.weekly_models import model_mondays, publish_weekly_models, weekly_model
+from wordprior.operators.validation import suspected_mislabels
 from wordprior.sources import schemas
-from wordprior.sources.models import ModelRegistry, model_in
+from wordprior.sources.models import ModelRegistry, model_in, temperature_in
+
+MONDAY_AND_THURSDAY = [(1, None, at(0), "1:a,x"), (2, None, at(3), "2:b,x y")]
+BOTH_LINES = [("a", "x", 1), ("a", None, 1), ("b", "x", 1), ("b", "y", 1), ("b", None, 1)]
+
+
+def counts_of(model: CountModel) -> list[tuple]:
+    return rows_of(model.counts, "label", "word", "freq")
 
 
 def test_ingest_accounts_for_every_line_once(spark, tmp_path):
@@ -113,3 +131,143 @@ def test_a_weekly_model_builds_on_the_one_before(tmp_path, awkward):
         assert at(days).date() in model_mondays(version)
         expected = CountModel.fit(docs.where(loaded_at < at(days)))
         assert_same_rows(weekly_model(version, at(days).date()).counts, expected.counts)
+
+
+def test_a_week_may_come_in_parts(spark, tmp_path):
+    lines = frame(spark, MONDAY_AND_THURSDAY, schemas.LINES)
+    for offered in (lines.where("line_id = 1"), lines, lines.where("line_id = 2")):
+        version = updates.add_weeks(offered, str(tmp_path))
+    assert counts_of(model_in(version)) == BOTH_LINES
+
+
+def test_a_day_may_come_in_parts(spark, tmp_path):
+    model = f"{tmp_path}/model"
+    save_model(CountModel.fit(corpus(spark, ["1:a,x", "2:b,y"])), model)
+    rows = [(1, at(), "x"), (1, at(hours=5), "y"), (2, at(hours=8), "x")]
+    deliveries = frame(spark, rows, "doc_id bigint, received_at timestamp, text string")
+    for now in (at(hours=1), at(hours=9)):
+        so_far = deliveries.where(F.col("received_at") < now)
+        version = updates.upsert_predictions(so_far, model, f"{tmp_path}/out")
+    latest = updates.latest_predictions(version)
+    assert rows_of(latest, "doc_id", "predicted") == [(1, "b"), (2, "a")]
+
+
+def test_an_open_week_is_not_published_and_a_closed_one_cannot_change(spark, tmp_path):
+    def publish(rows):
+        return publish_weekly_models(parse_lines(frame(spark, rows, schemas.LINES)), str(tmp_path))
+
+    assert model_mondays(publish(MONDAY_AND_THURSDAY[:1])) == []
+    version = publish([*MONDAY_AND_THURSDAY, (3, None, at(7), "3:c,z")])
+    assert model_mondays(version) == [at(7).date()]
+    assert counts_of(weekly_model(version, at(7).date())) == BOTH_LINES
+    with pytest.raises(ValueError, match="other lines"):
+        publish([*MONDAY_AND_THURSDAY, (4, None, at(5), "4:late,z")])
+
+
+def test_weeks_are_not_added_to_a_model_of_unknown_lines(spark, tmp_path):
+    docs = parse_lines(frame(spark, MONDAY_AND_THURSDAY, schemas.LINES))
+    save_model(CountModel.fit(docs), str(tmp_path))
+    with pytest.raises(ValueError, match="which lines it holds"):
+        updates.add_weeks(docs, str(tmp_path))
+
+
+def test_a_correction_waits_for_its_line(spark, tmp_path):
+    rows = [MONDAY_AND_THURSDAY[0], (2, None, at(8), "2:typo,x y"), (3, None, at(9), "3:a,x")]
+    docs, folder = parse_lines(frame(spark, rows, schemas.LINES)), str(tmp_path)
+    changes = [(1, 2, "relabel", "b", at()), (2, 3, "withdraw", None, at())]
+    changes = frame(spark, changes, schemas.CORRECTIONS)
+    updates.add_weeks(docs.where("line_id = 1"), folder)
+    early = corrections.apply_corrections(changes, docs, folder)
+    assert counts_of(model_in(early)) == BOTH_LINES[:2]
+    updates.add_weeks(docs, folder)
+    assert counts_of(model_in(corrections.apply_corrections(changes, docs, folder))) == BOTH_LINES
+
+
+def test_a_history_does_not_depend_on_how_rows_arrive(tmp_path, awkward):
+    docs, changes = awkward.train_docs, awkward.table("line_corrections")
+    first = docs.where("line_id % 2 = 0"), changes.where("change_id > 9")
+    history.extend_history(*first, str(tmp_path))
+    version = history.extend_history(docs, changes.where("change_id < 15"), str(tmp_path))
+    expected = expected_rows("maintain_model_history", awkward.folder)
+    assert_same_rows(history.count_history(version), expected)
+    first_day = CountModel.fit(docs.where(F.col("loaded_at") < at(1)))
+    assert counts_of(history.model_on(version, at().date())) == counts_of(first_day)
+
+
+def test_two_versions_differ_only_where_their_fractions_do(spark, tmp_path):
+    old, new = (
+        save_model(CountModel.fit(corpus(spark, lines)), str(tmp_path))
+        for lines in (["1:a,x"], ["1:a,x", "2:a,x", "3:a,x", "4:a,y", "5:b,z"])
+    )
+    found = serving.compare_versions(old, new, corpus(spark, ["7:,x", "8:,z z"]))
+    assert rows_of(found.where("doc_id IS NULL").drop("doc_id", "old_class", "new_class")) == [
+        ("prior", "a", None, 1, 4 / 5),
+        ("prior", "b", None, None, 1 / 5),
+        ("word", "a", None, 1 / 3, 1 / 6),
+        ("word", "b", "z", None, 2 / 3),
+        ("word", "b", None, None, 1 / 3),
+    ]
+    [changed] = found.where("kind = 'prediction'").collect()
+    assert changed[3:] == ("8", "a", "b", pytest.approx(log(1 / 9)), pytest.approx(log(4 / 45)))
+
+
+def test_a_mislabelled_line_and_a_lone_label_are_suspected(spark):
+    docs = corpus(spark, [*["1:a,x"] * 3, *["2:b,y"] * 3, "3:b," + "x " * 8, "4:typo,y"])
+    margin = 8 * log((4 / 5) / (1 / 5))
+    assert rows_of(suspected_mislabels(docs)) == [
+        (6, "3", "b", "a", round(margin, 6)),
+        (7, "4", "typo", "b", None),
+    ]
+
+
+def test_serving_follows_the_active_model_and_its_own_temperature(spark, tmp_path):
+    registry, docs = ModelRegistry(spark, f"{tmp_path}/models"), corpus(spark, ["9:,x"])
+    for name, lines in (("first", ["1:a,x", "2:b,y"]), ("second", ["1:c,x", "2:b,y"])):
+        registry.register(name, CountModel.fit(corpus(spark, lines)))
+    registry.activate("first", 1)
+    # The scores give odds of 2 to 1 where the truth is 4 to 1, so they are to be doubled.
+    tested = corpus(spark, [f"{n}:{label},x" for n, label in enumerate("aaaab")])
+    serving.calibrate_active(registry.folder, tested)
+    served = serving.classify_with_active(registry.folder, docs, f"{tmp_path}/one")
+    assert rows_of(served) == [("9", "first", 2, pytest.approx(0.5), "a", pytest.approx(0.8))]
+
+    registry.activate("second", 1)
+    serving.classify_with_active(registry.folder, docs, f"{tmp_path}/two")
+    stored = spark.read.parquet(f"{tmp_path}/two")
+    assert rows_of(stored) == [("9", "second", 1, 1.0, "c", pytest.approx(2 / 3))]
+
+
+def test_a_temperature_is_stored_with_its_model(spark, tmp_path):
+    save_model(CountModel.fit(corpus(spark, ["1:a,x", "2:b,y"])), str(tmp_path))
+    serving.calibrate(str(tmp_path), corpus(spark, ["3:a,x"]))
+    assert temperature_in(Version.open(spark, str(tmp_path))) == 0.1
+
+
+def test_selected_words_are_stored_with_their_gain(spark, tmp_path):
+    docs = corpus(spark, ["1:a,all sure some", "2:a,all sure", "3:b,all", "4:b,all"])
+    exploration.select_words(CountModel.fit(docs), docs, f"{tmp_path}/words", sizes=(1, 3))
+    some = log(2) / 4 + log(2 / 3) / 4 + log(4 / 3) / 2
+    assert rows_of(spark.read.parquet(f"{tmp_path}/words")) == [
+        (1, "sure", pytest.approx(log(2))),
+        (2, "some", pytest.approx(some)),
+        (3, "all", pytest.approx(0)),
+    ]
+
+
+def test_the_typical_words_of_each_cluster_are_stored(spark, tmp_path):
+    docs = corpus(spark, [f"{n}:,only{n}" for n in range(50)]).select("doc_id", "text")
+    clusters = rows_of(exploration.discover_classes(docs, f"{tmp_path}/words"))
+    words = rows_of(spark.read.parquet(f"{tmp_path}/words"), "word", "cluster")
+    assert words == [(f"only{doc_id}", cluster) for doc_id, cluster in clusters]
+    assert len({cluster for _, cluster in clusters}) > 10
+
+
+def test_models_that_learned_from_unlabelled_documents_are_stored(spark, tmp_path):
+    docs, unlabelled = corpus(spark, ["1:a,x", "2:b,y"]), corpus(spark, ["3:,new" + " x" * 60])
+    start = CountModel.fit(docs)
+    challengers.train_on_sure_predictions(start, unlabelled, docs, f"{tmp_path}/sure")
+    challengers.train_on_soft_labels(start, unlabelled, f"{tmp_path}/soft")
+    stored = (load_model(spark, f"{tmp_path}/{name}").words for name in ("sure", "soft"))
+    sure, soft = (dict(rows_of(words.where("word = 'new'"), "label", "freq")) for words in stored)
+    assert sure == {"a": 1}
+    assert soft["a"] == 1 and 0 < soft["b"] < 1e-17

@@ -10,18 +10,41 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-
-from wordprior.jobs import classification, corpus_files, corrections, updates
-from wordprior.operators.corpus import as_documents, parse_lines
+from pyspark.sql import functions as F
+
+from wordprior.functions.times import midnight
+from wordprior.jobs import (
+    challengers,
+    classification,
+    corpus_files,
+    corrections,
+    exploration,
+    feedback,
+    history,
+    serving,
+    updates,
+    weekly_models,
+)
+from wordprior.operators.corpus import annotated_documents, as_documents, latest_texts, parse_lines
 from wordprior.operators.holdout import classify_held_out
 from wordprior.plans import all_plans
 from wordprior.session import get_session
 from wordprior.sources import schemas
 from wordprior.sources.file_streams import parquet_stream, text_stream
-from wordprior.streaming.classification import classify_stream
+from wordprior.sources.models import ModelRegistry, load_model, save_model
+from wordprior.sources.text_files import read_corpus
+from wordprior.sources.versions import Version
+from wordprior.streaming.accuracy import track_accuracy
+from wordprior.streaming.classification import (
+    classify_stream,
+    classify_with_weekly_models,
+    count_class_volumes,
+)
 from wordprior.streaming.training import train_stream
+from wordprior.streaming.unknown_words import flag_unknown_words
 from wordprior.workspace import spread, store
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
@@ -45,6 +68,12 @@ _ARGUMENTS = {
     "annotations": {"help": f"a table of labels ({schemas.ANNOTATIONS})"},
     "changes": {"help": f"a table of changes to training lines ({schemas.CORRECTIONS})"},
     "inbox": {"help": "the folder in which new files land"},
+    "label_inbox": {"help": "the folder in which new files of labels land"},
+    "registry": {"help": "the folder of named models, of which one is in service"},
+    "history": {"help": "the folder of a model's history"},
+    "old": {"type": int, "help": "a version of the model"},
+    "new": {"type": int, "help": "another version of the model"},
+    "day": {"type": date.fromisoformat, "help": "a UTC date, as 2025-01-31"},
     "plan": {"choices": all_plans(), "metavar": "plan", "help": "a name that 'plans' lists"},
     "data_dir": {"help": "the folder of the warehouse tables"},
     "--output": {"help": "a new folder to write the whole result to"},
@@ -61,6 +90,11 @@ _ARGUMENTS = {
     "--id-column": {"default": "doc_id", "help": "default: %(default)s"},
     "--label-column": {"default": "label", "help": "default: %(default)s"},
     "--text-column": {"default": "text", "help": "default: %(default)s"},
+    "--since": {"type": date.fromisoformat, "help": "look only at rows from this UTC date on"},
+    "--complete-until": {
+        "type": date.fromisoformat,
+        "help": "no line from before this UTC date is missing; default: the newest line's date",
+    },
     "--every": {"help": "keep running at this interval, such as '1 minute'; default: run once"},
     "--files-per-batch": {"type": int, "help": "the most files to take in one batch"},
 }
@@ -134,10 +168,11 @@ def export(spark: SparkSession, args: Namespace) -> None:
     corpus_files.export(_read(spark, args.deliveries), annotations, args.output)
 
 
-@_command("lines", "model", "--skip-malformed")
+@_command("lines", "model", "--skip-malformed", "--since")
 def update(spark: SparkSession, args: Namespace) -> None:
-    """Merge the whole weeks of training lines that a stored model lacks into it."""
-    updates.add_weeks(parse_lines(_read(spark, args.lines), args.strict), args.model)
+    """Merge the training lines that a stored model lacks into it, week by week."""
+    lines = _since(_read(spark, args.lines), "loaded_at", args.since)
+    updates.add_weeks(lines, args.model, args.strict)
 
 
 @_command("changes", "lines", "model")
@@ -148,10 +183,99 @@ def correct(spark: SparkSession, args: Namespace) -> DataFrame:
     return version.read(corrections.INVALID_CHANGES).groupBy("reason").count()
 
 
-@_command("model", "deliveries", "output")
+@_command("model", "deliveries", "output", "--since")
 def upsert(spark: SparkSession, args: Namespace) -> None:
-    """Merge the whole days of deliveries that a table of latest predictions lacks into it."""
-    updates.upsert_predictions(_read(spark, args.deliveries), args.model, args.output)
+    """Merge the deliveries that a table of latest predictions lacks into it, day by day."""
+    deliveries = _since(_read(spark, args.deliveries), "received_at", args.since)
+    updates.upsert_predictions(deliveries, args.model, args.output)
+
+
+@_command("lines", "model", "--skip-malformed", "--complete-until")
+def publish(spark: SparkSession, args: Namespace) -> None:
+    """Store a model version for the Monday after each closed week of training lines."""
+    weekly_models.publish_weekly_models(_lines(spark, args), args.model, args.complete_until)
+
+
+@_command("lines", "changes", "history", "--skip-malformed")
+def record(spark: SparkSession, args: Namespace) -> None:
+    """Take new training lines and corrections into a model's day-by-day history."""
+    history.extend_history(_lines(spark, args), spark.read.parquet(args.changes), args.history)
+
+
+@_command("history", "day", "model")
+def restore(spark: SparkSession, args: Namespace) -> None:
+    """Store the model that a history gives for the end of a day."""
+    save_model(history.model_on(Version.open(spark, args.history), args.day), args.model)
+
+
+@_command("model", "old", "new", "test", "output", "--skip-malformed")
+def compare(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write the priors, word probabilities and predictions in which two versions differ."""
+    versions = (Version.open(spark, args.model, number) for number in (args.old, args.new))
+    return store(serving.compare_versions(*versions, _test_docs(spark, args)), args.output)
+
+
+@_command("model", "deliveries", "annotations", "test", "registry", "--skip-malformed")
+def retrain(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Try a model that also learns from labelled deliveries; activate and calibrate the better."""
+    labelled = annotated_documents(_read(spark, args.deliveries), _read(spark, args.annotations))
+    test_docs, registry = _test_docs(spark, args), ModelRegistry(spark, args.registry)
+    comparison = feedback.retrain(load_model(spark, args.model), labelled, test_docs, registry)
+    serving.calibrate_active(args.registry, test_docs)
+    return comparison
+
+
+@_command("model", "test", "--skip-malformed")
+def calibrate(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Fit the temperature of a stored model and keep it with the model."""
+    return serving.calibrate(args.model, _test_docs(spark, args)).as_table(spark)
+
+
+@_command("registry", "documents", "output", "--id-column", "--text-column")
+def serve(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Classify a table with the active model of a registry, with calibrated confidences."""
+    docs = as_documents(_read(spark, args.documents), args.id_column, args.text_column)
+    return serving.classify_with_active(args.registry, docs, args.output)
+
+
+@_command("lines", "output", "--skip-malformed")
+def train_linear(spark: SparkSession, args: Namespace) -> None:
+    """Store a logistic regression on the words of the training lines."""
+    challengers.train_linear(_lines(spark, args), args.output)
+
+
+@_command("lines", "output", "--skip-malformed")
+def train_hashed(spark: SparkSession, args: Namespace) -> None:
+    """Store a count model that has hash buckets in place of a vocabulary."""
+    challengers.train_hashed(_lines(spark, args), args.output)
+
+
+@_command("model", "deliveries", "test", "output", "--skip-malformed")
+def self_train(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Store a model that has also learned from its own sure predictions on the deliveries."""
+    inputs = load_model(spark, args.model), _unlabelled(spark, args), _test_docs(spark, args)
+    return challengers.train_on_sure_predictions(*inputs, args.output)
+
+
+@_command("model", "deliveries", "output")
+def soft_train(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Store a model that shares each delivered document among the classes by probability."""
+    inputs = load_model(spark, args.model), _unlabelled(spark, args)
+    return challengers.train_on_soft_labels(*inputs, args.output).classes
+
+
+@_command("deliveries", "output")
+def discover(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Cluster the deliveries; write each document's cluster and each cluster's typical words."""
+    clusters = exploration.discover_classes(_unlabelled(spark, args), f"{args.output}/words")
+    return store(clusters, f"{args.output}/clusters")
+
+
+@_command("model", "test", "output", "--skip-malformed")
+def select_words(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write a model's most informative words, and report the accuracy that they reach alone."""
+    inputs = load_model(spark, args.model), _test_docs(spark, args)
+    return exploration.select_words(*inputs, args.output)
 
 
 @_command("inbox", "model", "--every", "--files-per-batch")
@@ -164,8 +288,36 @@ def stream_train(spark: SparkSession, args: Namespace) -> None:
 @_command("model", "inbox", "output", "--every", "--files-per-batch")
 def stream_classify(spark: SparkSession, args: Namespace) -> None:
     """Classify files of deliveries as they land."""
-    deliveries = parquet_stream(spark, args.inbox, schemas.DELIVERIES, args.files_per_batch)
-    classify_stream(deliveries, args.model, args.output, args.every).awaitTermination()
+    classify_stream(_arrivals(spark, args), args.model, args.output, args.every).awaitTermination()
+
+
+@_command("model", "inbox", "output", "--every", "--files-per-batch")
+def stream_volumes(spark: SparkSession, args: Namespace) -> None:
+    """Count landing deliveries by predicted class and six hours of creation time."""
+    query = count_class_volumes(_arrivals(spark, args), args.model, args.output, args.every)
+    query.awaitTermination()
+
+
+@_command("model", "inbox", "output", "--every", "--files-per-batch")
+def stream_unknown(spark: SparkSession, args: Namespace) -> None:
+    """Flag the words that a model lacks and landing deliveries keep bringing."""
+    query = flag_unknown_words(_arrivals(spark, args), args.model, args.output, args.every)
+    query.awaitTermination()
+
+
+@_command("model", "inbox", "label_inbox", "output", "--every", "--files-per-batch")
+def stream_accuracy(spark: SparkSession, args: Namespace) -> None:
+    """Track daily accuracy as deliveries and their labels land."""
+    labels = parquet_stream(spark, args.label_inbox, schemas.ANNOTATIONS, args.files_per_batch)
+    query = track_accuracy(_arrivals(spark, args), labels, args.model, args.output, args.every)
+    query.awaitTermination()
+
+
+@_command("model", "inbox", "output", "--every", "--files-per-batch")
+def stream_weekly(spark: SparkSession, args: Namespace) -> None:
+    """Classify landing lines with the published model of their own week."""
+    lines = parquet_stream(spark, args.inbox, schemas.LINES, args.files_per_batch)
+    classify_with_weekly_models(lines, args.model, args.output, args.every).awaitTermination()
 
 
 @_command("plan", "data_dir", "--output")
@@ -179,6 +331,26 @@ def _read(spark: SparkSession, path: str) -> DataFrame:
     return spread(spark.read.parquet(path))
 
 
+def _since(rows: DataFrame, instant: str, day: date | None) -> DataFrame:
+    return rows.where(F.col(instant) >= midnight(day)) if day else rows
+
+
+def _lines(spark: SparkSession, args: Namespace) -> DataFrame:
+    return parse_lines(_read(spark, args.lines), args.strict)
+
+
+def _test_docs(spark: SparkSession, args: Namespace) -> DataFrame:
+    return read_corpus(spark, args.test, args.strict)
+
+
+def _unlabelled(spark: SparkSession, args: Namespace) -> DataFrame:
+    return latest_texts(_read(spark, args.deliveries))
+
+
+def _arrivals(spark: SparkSession, args: Namespace) -> DataFrame:
+    return parquet_stream(spark, args.inbox, schemas.DELIVERIES, args.files_per_batch)
+
+
 def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
 

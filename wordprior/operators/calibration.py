@@ -7,9 +7,9 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from wordprior.functions.arrays import each_of
@@ -54,6 +54,15 @@ class Calibration:
     loss_before: float | None = None
     loss_after: float | None = None
 
+    def as_table(self, spark: SparkSession) -> DataFrame:
+        """The same as one row."""
+        return spark.range(1, numPartitions=1).select(
+            *(
+                F.lit(value).cast("long" if name == "n_docs" else "double").alias(name)
+                for name, value in asdict(self).items()
+            )
+        )
+
 
 def fit_temperature(scored: DataFrame) -> Calibration:
     """Find the number to divide scores by so that the true classes become most probable.

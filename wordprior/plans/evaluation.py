@@ -2,18 +2,14 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from wordprior.jobs import classification
+from wordprior.jobs import classification, serving
 from wordprior.operators import calibration, evaluation, ranking
 from wordprior.operators.bootstrap import metric_intervals
 from wordprior.operators.corpus import as_documents, latest_labels
 from wordprior.operators.holdout import evaluate_targets
 from wordprior.plans.warehouse import Warehouse
-from wordprior.sources.models import load_model, save_temperature
 from wordprior.workspace import scratch_folder, store
 
 
@@ -104,17 +100,7 @@ def calibration_bins(spark: SparkSession, data_dir: str) -> DataFrame:
 def temperature_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the temperature that makes scores honest probabilities, and keep it with the model."""
     tables = Warehouse(spark, data_dir)
-    folder = tables.stored_model()
-    scorer = load_model(spark, folder).scorer()
-    fitted = calibration.fit_temperature(scorer.score_documents(tables.test_docs))
-    if fitted.temperature is not None:
-        save_temperature(spark, folder, fitted.temperature)
-    return spark.range(1, numPartitions=1).select(
-        *(
-            F.lit(value).cast("long" if name == "n_docs" else "double").alias(name)
-            for name, value in asdict(fitted).items()
-        )
-    )
+    return serving.calibrate(tables.stored_model(), tables.test_docs).as_table(spark)
 
 
 def bootstrap_metric_intervals(spark: SparkSession, data_dir: str) -> DataFrame:

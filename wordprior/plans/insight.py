@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wordprior.jobs import exploration
 from wordprior.operators import drift, sketches, vocabulary
-from wordprior.operators.clustering import Clusters
 from wordprior.operators.corpus import latest_labels, latest_texts
 from wordprior.operators.decisions import margin_quantiles
+from wordprior.operators.joins import broadcast_if_small
+from wordprior.operators.novelty import novelty
 from wordprior.plans.warehouse import Warehouse
-from wordprior.workspace import materialize, scratch_folder, spread, store
+from wordprior.workspace import materialize, scratch_folder, spread
 
 
 def class_corpus_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,9 +62,22 @@ def discover_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Labels play no part in the clustering; they are shown so that it can be checked.
     """
-    tables = Warehouse(spark, data_dir)
-    texts = spread(materialize(latest_texts(tables.deliveries)))
-    clusters = Clusters.fit(texts)
-    store(clusters.typical_words(), scratch_folder(spark, "cluster-words"))
-    compared = clusters.assign(texts).join(latest_labels(tables.annotations), "doc_id", "left")
+    tables, folder = Warehouse(spark, data_dir), scratch_folder(spark, "cluster-words")
+    clusters = exploration.discover_classes(latest_texts(tables.deliveries), folder)
+    compared = clusters.join(latest_labels(tables.annotations), "doc_id", "left")
     return compared.select("doc_id", "label", "cluster")
+
+
+def detect_untrained_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How little each incoming document fits any trained class, to find topics that are missing.
+
+    ``untrained`` says whether reviewers put it in an official class that has no training lines. It
+    plays no part in the ``novelty`` and is shown so that this can be checked.
+    """
+    tables = Warehouse(spark, data_dir)
+    rated = novelty(tables.model, spread(materialize(latest_texts(tables.deliveries))))
+    official = tables.table("class_catalog").select("label", F.lit(True).alias("untrained"))
+    labels = official.union(tables.model.classes.select("label", F.lit(False)))
+    kinds = broadcast_if_small(labels.groupBy("label").agg(F.min("untrained").alias("untrained")))
+    truths = latest_labels(tables.annotations).join(kinds, "label").drop("label")
+    return rated.join(truths, "doc_id", "left")

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wordprior.jobs import history, serving
 from wordprior.jobs.corrections import apply_corrections
 from wordprior.jobs.feedback import retrain
 from wordprior.jobs.updates import add_weeks, latest_predictions, upsert_predictions
@@ -11,12 +13,14 @@ from wordprior.operators.corpus import annotated_documents
 from wordprior.operators.model import CountModel
 from wordprior.plans.warehouse import Warehouse
 from wordprior.sources.models import COUNTS, ModelRegistry, model_in
+from wordprior.sources.versions import Version
 from wordprior.workspace import scratch_folder
 
 
 def incremental_model_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the stored model up week by week, noting the last week that added to each count."""
-    version = add_weeks(Warehouse(spark, data_dir).train_docs, scratch_folder(spark, "model"))
+    lines = Warehouse(spark, data_dir).texts("train_lines")
+    version = add_weeks(lines, scratch_folder(spark, "model"))
     table = CountModel(version.read(COUNTS)).probabilities()
     return table.select("label", "word", "n_docs", "doc_freq", "prob", "last_week")
 
@@ -41,3 +45,36 @@ def upsert_latest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the deliveries day by day into a table with each document's current prediction."""
     tables, folder = Warehouse(spark, data_dir), scratch_folder(spark, "predictions")
     return latest_predictions(upsert_predictions(tables.deliveries, tables.stored_model(), folder))
+
+
+def compare_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The priors, word probabilities and test predictions that the editors' changes alter."""
+    tables = Warehouse(spark, data_dir)
+    old = Version.open(spark, tables.stored_model())
+    new = apply_corrections(tables.table("line_corrections"), tables.train_docs, old.folder)
+    return serving.compare_versions(old, new, tables.test_docs)
+
+
+def classify_with_active_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Promote and calibrate the better model, then serve the incoming documents from storage."""
+    tables, folder = Warehouse(spark, data_dir), scratch_folder(spark, "registry")
+    feedback = annotated_documents(tables.deliveries, tables.annotations)
+    retrain(tables.model, feedback, tables.test_docs, ModelRegistry(spark, folder))
+    serving.calibrate_active(folder, tables.test_docs)
+    output = scratch_folder(spark, "predictions")
+    return serving.classify_with_active(folder, tables.incoming_docs, output).drop("version")
+
+
+def maintain_model_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every count that the model has had, with the days on which it held.
+
+    The history is backfilled in two runs, up to the mean time of loading and after it.
+    """
+    tables, folder = Warehouse(spark, data_dir), scratch_folder(spark, "history")
+    loaded, changed = F.unix_seconds("loaded_at"), F.unix_seconds("changed_at")
+    middle = tables.table("train_lines").agg(F.avg(loaded)).first()[0] or 0
+    for is_early in (True, False):
+        docs = tables.train_docs.where((loaded < middle) == is_early)
+        changes = tables.table("line_corrections").where((changed < middle) == is_early)
+        version = history.extend_history(docs, changes, folder)
+    return history.count_history(version)

@@ -4,12 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wordprior.jobs.exploration import select_words
 from wordprior.operators import tuning, validation
-from wordprior.operators.vocabulary import informative_words
 from wordprior.plans.warehouse import Warehouse
-from wordprior.workspace import scratch_folder, store
-
-_VOCABULARY_SIZES = (100, 1000, 10000)
+from wordprior.workspace import scratch_folder
 
 
 def cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,6 +20,11 @@ def leave_one_out_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.leave_one_out(Warehouse(spark, data_dir).train_docs)
 
 
+def suspected_mislabels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A work list for editors: training lines that all the others put firmly in another class."""
+    return validation.suspected_mislabels(Warehouse(spark, data_dir).train_docs)
+
+
 def weekly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accuracy that retraining each week on the four weeks before would have had."""
     return validation.weekly_backtest(Warehouse(spark, data_dir).train_docs)
@@ -42,9 +45,7 @@ def model_pruning_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_selection_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the most informative words, and test vocabularies of the best 100, 1,000 and 10,000."""
     tables = Warehouse(spark, data_dir)
-    ranked = informative_words(tables.model, max(_VOCABULARY_SIZES))
-    selected = store(ranked, scratch_folder(spark, "selected-words"))
-    return tuning.selection_sweep(tables.model, selected, tables.test_docs, _VOCABULARY_SIZES)
+    return select_words(tables.model, tables.test_docs, scratch_folder(spark, "selected-words"))
 
 
 def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,6 +48,13 @@ WITH {MODEL}, {_WITHOUT_THE_LINE}
 SELECT line_id, truth AS label, if(score IS NULL, NULL, predicted) AS predicted, score
 FROM alone_lines"""
 
+SUSPECTED_MISLABELS = f"""
+WITH {MODEL}, {_WITHOUT_THE_LINE},
+stated AS (SELECT line_id, score AS own FROM alone_scores WHERE label = truth)
+SELECT line_id, doc_id, truth AS label, predicted, round(score - own, 6) AS margin
+FROM alone_lines JOIN stated USING (line_id)
+WHERE score IS NOT NULL AND (margin IS NULL OR margin >= 10)"""
+
 WEEKLY_BACKTEST = f"""
 WITH {TRAIN_DOCS},
 windows AS (
