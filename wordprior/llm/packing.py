@@ -164,9 +164,9 @@ def _routing_keys(chunk: pa.RecordBatch, corpus: TermStatistics, topic_bytes: in
 def _pack_shard(
     shard: pa.RecordBatch, corpus: TermStatistics, vocabulary: Vocabulary, window: int
 ) -> Columns:
-    chunks = [shard["text"][rows] for rows in text_slices(shard["text"])]
-    ids = _concatenate([vocabulary.encode(texts) for texts in chunks])
-    terms, weights = zip(*map(corpus.weigh, chunks))
+    texts = shard["text"]
+    ids = vocabulary.encode(texts)
+    terms, weights = zip(*(corpus.weigh(texts[rows]) for rows in text_slices(texts)))
     index = InvertedIndex(_concatenate(terms), np.concatenate(weights))
 
     pieces = list(_fill_windows(index, ids.lengths.tolist(), window))

@@ -47,15 +47,17 @@ def ship_package(spark: SparkSession) -> None:
     context.addPyFile(f"{folder}/{_ARCHIVE}")
 
 
-def text_slices(texts: pa.Array) -> Iterator[slice]:
-    """Cut a column into runs of whole texts of about :data:`CHUNK_BYTES`."""
-    return stretches(pc.binary_length(texts).to_numpy(), CHUNK_BYTES)
+def text_slices(texts: pa.Array, n_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
+    """Cut a column into runs of whole texts of about ``n_bytes``."""
+    return stretches(pc.binary_length(texts).to_numpy(), n_bytes)
 
 
-def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def text_chunks(
+    batches: Iterable[pa.RecordBatch], n_bytes: int = CHUNK_BYTES
+) -> Iterator[pa.RecordBatch]:
     """The same rows in batches that :func:`text_slices` cuts by their ``text``."""
     for batch in batches:
-        for rows in text_slices(batch["text"]):
+        for rows in text_slices(batch["text"], n_bytes):
             yield batch[rows]
 
 

@@ -25,6 +25,7 @@ from wordprior.llm.ragged import Ragged, offsets_of, stretches
 from wordprior.llm.seekable import FrameReader, FrameWriter
 from wordprior.llm.tasks import Columns, map_partitions, scratch_table, text_chunks
 from wordprior.llm.tokenizer import ID_TYPE, Vocabulary
+from wordprior.llm.word_table import BATCH_BYTES
 from wordprior.sources.files import MetadataFolder
 
 MANIFEST = "manifest"
@@ -107,7 +108,7 @@ def _write_files(
     batches: Iterator[pa.RecordBatch], uri: str, vocabulary: Vocabulary, file_tokens: int
 ) -> Iterator[Columns]:
     def encoded() -> Iterator[tuple[int, int, np.ndarray]]:
-        for chunk in text_chunks(batches):
+        for chunk in text_chunks(batches, BATCH_BYTES):
             ids, part = vocabulary.encode(chunk["text"]), chunk["part"][0].as_py()
             for row, doc_id in enumerate(chunk["doc_id"].to_pylist()):
                 yield part, doc_id, ids[row]

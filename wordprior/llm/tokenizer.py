@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass
 from functools import lru_cache
 from pathlib import Path
@@ -13,14 +14,15 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from wordprior.llm.ragged import Ragged, offsets_of, ranges
+from wordprior.llm.ragged import Ragged
+from wordprior.llm.word_table import WordTable
 
 # In tables, ids are binary values that hold little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
-_MAX_KNOWN_WORDS = 400_000
-_WORDS_PER_CALL = 2_000
-_PROBE = "  It's 12 o'clock.\tTwo  spaces ,\r\n\nthen ́é\x0b中文\x0c! "
+_WORDS_PER_CALL = 100
+_DIVIDER = " \x7f "
+_PROBE = "  It's 12 o'clock.\tTwo  spaces ,\r\n\nthen ́\xe9\x0b中文\x0c! "
 
 
 @dataclass(frozen=True)
@@ -56,47 +58,39 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
+        self._words = WordTable(self._ids_of_each)
         added = self._tokenizer.get_added_tokens_decoder().values()
-        self._by_word = all(len(token.content.split()) == 1 for token in added) and (
-            self._ids(_PROBE) == b"".join(map(self._ids, _PROBE.split()))
+        self._by_word = (
+            all(len(token.content.split()) == 1 for token in added)
+            and len(self._ids(_DIVIDER)) == ID_TYPE.itemsize
+            and self._ids(_PROBE) == b"".join(map(self._ids, _PROBE.split()))
         )
 
     def encode(self, texts: pa.Array) -> Ragged:
-        if not self._by_word:
-            return _unpack([self._ids(text) for text in texts.to_pylist()])
-        split = pc.ascii_split_whitespace(texts)
-        words = split.flatten().dictionary_encode()
-        table = _unpack(self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist()))
-        entries = words.indices.to_numpy()
-        lengths = table.lengths[entries]
-        first_words = offsets_of(split.value_lengths().to_numpy())
-        return Ragged(
-            table.values[ranges(table.offsets[entries], lengths)], offsets_of(lengths)[first_words]
-        )
+        if self._by_word:
+            packed = self._words.replace(pc.ascii_split_whitespace(texts))
+        else:
+            packed = Ragged.of_bytes(pa.array(map(self._ids, texts.to_pylist()), pa.binary()))
+        return Ragged(packed.values.view(ID_TYPE), packed.offsets // ID_TYPE.itemsize)
 
     def _ids(self, text: str) -> bytes:
-        ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-        return np.array(ids, ID_TYPE).tobytes()
+        [encoded] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoded.ids, ID_TYPE).tobytes()
 
-    def _look_up(self, words: list[str]) -> list[bytes]:
-        if len(self._known) > _MAX_KNOWN_WORDS:
-            self._known.clear()
-        new = [word for word in words if word not in self._known]
-        for first in range(0, len(new), _WORDS_PER_CALL):
-            some = new[first : first + _WORDS_PER_CALL]
-            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids = Ragged.of_rows(np.array(encoded.ids, ID_TYPE), encoded.word_ids, len(some))
-            self._known.update(zip(some, ids.to_binary().to_numpy(zero_copy_only=False)))
-        return [self._known[word] for word in words]
+    def _ids_of_each(self, words: list[str]) -> list[bytes]:
+        """Encode many words in a call and cut at dividers, unless a word holds the divider's id."""
+        results, divider = [], self._ids(_DIVIDER)
+        for first in range(0, len(words), _WORDS_PER_CALL):
+            some = words[first : first + _WORDS_PER_CALL]
+            pieces = self._ids(_DIVIDER.join(some)).split(divider)
+            aligned = not any(len(piece) % ID_TYPE.itemsize for piece in pieces)
+            results += pieces if aligned and len(pieces) == len(some) else map(self._ids, some)
+        return results
 
 
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> _Encoder:
     """One encoder per worker process, so that its tasks share the words it knows."""
+    # Spark already runs a task on every core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return _Encoder(definition)
-
-
-def _unpack(rows: list[bytes]) -> Ragged:
-    lengths = np.fromiter(map(len, rows), np.int64, len(rows)) // ID_TYPE.itemsize
-    return Ragged(np.frombuffer(b"".join(rows), ID_TYPE), offsets_of(lengths))
