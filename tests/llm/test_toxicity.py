@@ -22,8 +22,9 @@ DISGUISES = {
     "w-0-r-t-h-l-3-s-s": "worthless",
     "stuuuuupiiiid": "stupid",
     "l0000ser": "loser",
-    "worthle55": "worthless",
-    "id​iot": "idiot",
+    "5 7 u p 1 d": "stupid",
+    "w0r7hl355": "worthless",
+    "id\u200biot": "idiot",
     "st*pid": "stupid",
 }
 

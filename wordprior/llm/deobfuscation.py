@@ -2,7 +2,7 @@
 
 The disguise is treated as a noisy channel. Each character of a token offers a few readings, each at
 the cost of the disguise that it assumes, and Viterbi decoding finds the path through this lattice
-that is likeliest under a character language model of the corpus. Reading a character as itself is
+that is likeliest under a character language model of the corpus. Reading a letter as itself is
 free, so ordinary text stays as it is. The result is lower-case words, one space apart.
 """
 
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 
 from wordprior.llm.hashing import fold_case
 from wordprior.llm.tasks import sum_counts
+from wordprior.llm.word_table import WordTable
 
 # The letters that digits and signs commonly stand for.
 LEETSPEAK = {
@@ -45,12 +46,14 @@ LEETSPEAK = {
 SUBSTITUTION_COST = 2.0
 DOUBLING_COST = 7.0
 STRETCHING_COST = 1.0
-SEPARATOR_COST = 4.0
+SEPARATOR_COST = 2.0
 SPACING_COST = 0.3
+# Spaced-out letters are mostly one word, though a word of one letter may stand next to them.
+SPACED_BOUNDARY_COST = 6.0
 # A sign at the edge of a word is more often punctuation than a letter.
-EDGE_SIGN_COST = 3.0
-# A digit or sign that touches a word is rare in honest text.
-STRAY_COST = 3.0
+EDGE_SIGN_COST = 2.0
+# A digit that touches a word, or a sign inside one, is rare in honest text.
+STRAY_COST = 9.0
 
 ORDER = 4
 # A word boundary, a to z, and five classes into which all other letters are hashed.
@@ -59,7 +62,6 @@ N_SYMBOLS = 32
 _BOUNDARY = 0
 _N_CONTEXTS = N_SYMBOLS ** (ORDER - 1)
 _SMOOTHING = 8.0
-_KNOWN_TOKENS = 1 << 18
 
 _INVISIBLE = r"\p{Cf}"
 _SPACED_OUT = r"(^|\s)\S {1,3}\S {1,3}\S(\s|\pP|$)"
@@ -84,11 +86,11 @@ def fit_character_model(texts: DataFrame) -> np.ndarray:
 
 
 class Restorer:
-    """Decodes texts under one character model, and remembers the tokens that it has met lately."""
+    """Decodes texts under one character model, each distinct token once."""
 
     def __init__(self, costs: np.ndarray):
         self._costs = costs.data
-        self._restore_token = lru_cache(_KNOWN_TOKENS)(self._decode)
+        self._tokens = WordTable(lambda tokens: list(map(self._decode, tokens)))
 
     def restore(self, texts: pa.Array) -> pa.Array:
         """The likeliest original of each whole text."""
@@ -98,11 +100,7 @@ class Restorer:
         split = pc.utf8_split_whitespace(
             pc.replace_with_mask(texts, spaced, pa.array(tied, texts.type))
         )
-        tokens = split.flatten().dictionary_encode()
-        distinct = tokens.dictionary.to_numpy(zero_copy_only=False)
-        words = pa.array(list(map(self._restore_token, distinct)), pa.string()).take(tokens.indices)
-        joined = pc.binary_join(pa.ListArray.from_arrays(split.offsets, words), "")
-        return pc.ascii_rtrim(joined, " ")
+        return pc.ascii_rtrim(self._tokens.replace(split).to_binary().cast(pa.string()), " ")
 
     def _decode(self, token: str) -> str:
         """The words of the cheapest path through the token's lattice, each followed by a space."""
@@ -162,30 +160,39 @@ def _grams(texts: pa.Array) -> np.ndarray:
 def _lattice(token: str) -> list[tuple[Reading, ...]]:
     """The readings of each run of equal characters, and the boundary after the token."""
     runs = [(char, len(list(run))) for char, run in groupby(token)]
-    is_spaced = len(token) > 4 and token[1] == token[3] and not token[1].isalnum()
-    inner = [at for at, (char, _) in enumerate(runs) if char.isalpha()]
-    if not inner:
+    if not any(char.isalpha() for char, _ in runs):
         return []
-    slots = [
-        _readings(char, min(length, 3), inner[0] < at < inner[-1], is_spaced)
-        for at, (char, length) in enumerate(runs)
-    ]
-    return [*slots, ((" ", (_BOUNDARY,), 0.0),)]
+    is_spaced = len(token) > 4 and token[1] == token[3] and not token[1].isalnum()
+    solid = [at for at, (char, _) in enumerate(runs) if char.isalnum()]
+    slots = []
+    for at, (char, length) in enumerate(runs):
+        if is_spaced and char == token[1]:
+            is_outer = at <= solid[0] + 1 or at >= solid[-1] - 1
+            slots.append((_gap(0.0 if is_outer else SPACED_BOUNDARY_COST), ("", (), SPACING_COST)))
+        else:
+            slots.append(_readings(char, min(length, 3), solid[0] < at < solid[-1]))
+    return [*slots, (_gap(0.0),)]
+
+
+def _gap(cost: float) -> Reading:
+    return " ", (_BOUNDARY,), cost
 
 
 @lru_cache(1 << 14)
-def _readings(char: str, length: int, is_inner: bool, is_spaced: bool) -> tuple[Reading, ...]:
+def _readings(char: str, length: int, is_inner: bool) -> tuple[Reading, ...]:
     """What a run of ``length`` characters may stand for: the text, its symbols and the cost."""
+    letters = char if char.isalpha() else LEETSPEAK.get(char, "")
     if char.isalpha():
-        readings, letters, cost = [], char, 0.0
+        readings, cost = [], 0.0
+    elif not letters:
+        return (_gap(0.0), ("", (), SEPARATOR_COST)) if is_inner else (_gap(0.0),)
+    elif is_inner or char.isdigit():
+        readings, cost = [_gap(STRAY_COST * length)], SUBSTITUTION_COST
     else:
-        letters, is_stray = LEETSPEAK.get(char, ""), is_inner or char.isdigit()
-        readings = [(" ", (_BOUNDARY,), STRAY_COST if letters and is_stray else 0.0)]
-        if is_spaced or is_inner:
-            readings.append(("", (), SPACING_COST if is_spaced else SEPARATOR_COST))
-        cost = SUBSTITUTION_COST + (0 if is_stray else EDGE_SIGN_COST * length**2)
-    for letter in letters:
-        for n_kept in range(1, length + 1):
-            shortening = 0 if n_kept == length else DOUBLING_COST if length == 2 else STRETCHING_COST
-            readings.append((letter * n_kept, (_symbol(letter),) * n_kept, cost + shortening))
-    return tuple(readings)
+        readings, cost = [_gap(0.0)], SUBSTITUTION_COST + EDGE_SIGN_COST * length**2
+    shortening = DOUBLING_COST if length == 2 else STRETCHING_COST
+    return *readings, *(
+        (letter * n_kept, (_symbol(letter),) * n_kept, cost + shortening * (n_kept < length))
+        for letter in letters
+        for n_kept in range(1, length + 1)
+    )

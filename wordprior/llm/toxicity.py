@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,8 @@ from wordprior.llm.documents import one_row_per_id, readable, texts_of
 from wordprior.llm.fitting import SparseRows, labelled_sample, minimize, sigmoid
 from wordprior.llm.hashing import Words, count_features, mix
 from wordprior.llm.ragged import Ragged
-from wordprior.llm.tasks import Columns, map_partitions, scratch_table, text_chunks, text_slices
+from wordprior.llm.tasks import Columns, map_partitions, scratch_table, text_slices
+from wordprior.llm.word_table import BATCH_BYTES
 from wordprior.workspace import materialize
 
 THRESHOLD = 0.7
@@ -62,10 +64,11 @@ class ToxicityModel:
         costs = docs.sparkSession.sparkContext.broadcast(fit_character_model(texts))
 
         def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-            restorer = Restorer(costs.value)
-            for chunk in text_chunks(batches):
-                cues, lengths = _cues(restorer.restore(chunk["text"]))
-                yield chunk["doc_id"], pc.greater(chunk["label"], 0), lengths, *cues.to_lists()
+            for batch in batches:
+                for rows, restored in _restore(batch["text"], costs):
+                    cues, lengths = _cues(restored)
+                    is_toxic = pc.greater(batch["label"][rows], 0)
+                    yield batch["doc_id"][rows], is_toxic, lengths, *cues.to_lists()
 
         schema = "doc_id long, toxic boolean, length double, cue array<long>, value array<float>"
         sample = labelled_sample(texts, labels, "toxic", max_examples)
@@ -87,10 +90,9 @@ class ToxicityModel:
 
         @F.arrow_udf("double")
         def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            restorer = Restorer(self.character_costs.value)
             for texts in batches:
-                for rows in text_slices(texts):
-                    yield pa.array(self._probabilities(restorer.restore(texts[rows])))
+                for _, restored in _restore(texts, self.character_costs):
+                    yield pa.array(self._probabilities(restored))
 
         return toxicity(readable(text))
 
@@ -102,7 +104,9 @@ class ToxicityModel:
         return sigmoid(evidence + self.length_weight * lengths + self.bias)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """Each ``doc_id`` with its ``score``, and ``predicted`` 1 if that reaches the threshold.
 
     Odd rows are read as :mod:`wordprior.llm` describes.
@@ -116,8 +120,22 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return one_row_per_id(docs).where(model.score(F.col("text")) < threshold)
 
 
+@lru_cache(maxsize=1)
+def _restorer(costs: Broadcast) -> Restorer:
+    """One restorer per worker process, so that its tasks share the tokens it has decoded."""
+    return Restorer(costs.value)
+
+
+def _restore(texts: pa.Array, costs: Broadcast) -> Iterator[tuple[slice, pa.Array]]:
+    """The restored texts in small chunks, each with the rows that it stands for."""
+    for batch in text_slices(texts, BATCH_BYTES):
+        restored = _restorer(costs).restore(texts[batch])
+        for rows in text_slices(restored):
+            yield slice(batch.start + rows.start, batch.start + rows.stop), restored[rows]
+
+
 def _cues(restored: pa.Array) -> tuple[SparseRows, np.ndarray]:
-    """Each text's hashed words and stems with their damped counts, and its length as a logarithm."""
+    """Each text's hashed words and stems with their damped counts, and its log length."""
     words = Words.verbatim(restored)
     kinds = [words.hashes()]
     for n_bytes in STEM_BYTES:
