@@ -16,7 +16,7 @@ from wordprior.llm.seekable import CorruptTokenFile, FrameReader, FrameWriter
 from wordprior.llm.token_files import read_token_files, write_token_files
 from wordprior.llm.tokenizer import Vocabulary
 
-PIECES = [*" \t\n\r\x0b\x0c\x1c\x7f\x85 ́'sSaéΣİ1.,中😀", "<|endoftext|>", "the", "'ll"]
+PIECES = [*" \t\n\r\x0b\x0c\x1c\x7f\x85\u00a0\u0301'sSaéΣİ1.,中😀", "<|endoftext|>", "the", "'ll"]
 
 
 def stream(texts: dict, encode) -> list[tuple]:

@@ -72,7 +72,7 @@ def pack_by_retrieval(
 
 
 def assemble_sequences(pieces: DataFrame, window: int = 4096, pad_id: int = 0) -> DataFrame:
-    """Join pieces into one row per ``sequence_id``: its ``n_tokens`` and ``window`` padded ``ids``."""
+    """One row per ``sequence_id``: its ``n_tokens``, and its ``ids`` padded to the window."""
     in_order = F.array_sort(F.collect_list(F.struct("offset", "ids")))["ids"]
     joined = F.aggregate(in_order, F.lit(b""), lambda head, ids: F.concat(head, ids))
     padding = F.lit(np.array([pad_id], ID_TYPE).tobytes())

@@ -22,7 +22,7 @@ ID_TYPE = np.dtype("<u4")
 
 _WORDS_PER_CALL = 100
 _DIVIDER = " \x7f "
-_PROBE = "  It's 12 o'clock.\tTwo  spaces ,\r\n\nthen ́\xe9\x0b中文\x0c! "
+_PROBE = "  It's 12 o'clock.\tTwo  spaces ,\r\n\nthen \u0301\xe9\x0b中文\x0c! "
 
 
 @dataclass(frozen=True)
