@@ -172,15 +172,17 @@ def test_a_line_waits_for_its_model_across_a_restart(spark, tmp_path):
     rows = [(days, None, at(days), "3:,y") for days in (7, 14, 21, 28)]
     write_table(tmp_path / "in" / "lines.parquet", "test_lines", rows)
 
-    def publish_and_run(days: int) -> list[tuple]:
-        publish_weekly_models(docs, models, at(days).date())
+    def run() -> list[tuple]:
         lines = parquet_stream(spark, f"{tmp_path}/in", schemas.LINES)
         classification.classify_with_weekly_models(lines, models, folder).awaitTermination()
         stored = Version.open(spark, folder).read(classification.LINE_PREDICTIONS)
         return sorted(rows_of(stored, "line_id", "predicted"))
 
-    assert publish_and_run(7) == [(7, "old")]
-    assert publish_and_run(21) == [(7, "old"), (14, "new"), (21, "new")]
+    assert run() == []
+    publish_weekly_models(docs, models, at(7).date())
+    assert run() == [(7, "old")]
+    publish_weekly_models(docs, models, at(21).date())
+    assert run() == [(7, "old"), (14, "new"), (21, "new")]
 
 
 def test_a_late_row_does_not_pull_in_the_days_between(spark, tmp_path, model_folder, files_read):

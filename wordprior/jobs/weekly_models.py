@@ -52,7 +52,7 @@ def publish_weekly_models(
         if monday <= before and held.get(monday.isoformat(), {}).get("lines") != lines:
             raise ValueError(f"the week before {monday} was published with other lines")
 
-    until = complete_until or max(offered, default=before + WEEK) - WEEK
+    until = complete_until or max((monday - WEEK for monday in offered), default=before)
     through = until - until.weekday() * DAY
     if through <= before:
         return version

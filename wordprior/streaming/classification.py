@@ -121,8 +121,9 @@ def classify_with_weekly_models(
             "line_id", utc_week(F.col("loaded_at")).alias("model_week"), "text"
         )
         mondays = F.lit(model_mondays(models)).cast("array<date>")
+        is_published = week <= F.lit(through.isoformat()).cast("date")
         docs = (
-            arrived.where(week <= through)
+            arrived.where(is_published)
             .unionByName(version.read(WAITING_LINES, {day for day in due if day <= through}))
             .withColumn("monday", F.array_max(F.filter(mondays, lambda monday: monday <= week)))
         )
@@ -134,7 +135,7 @@ def classify_with_weekly_models(
             result = result.unionByName(classified.select(*result.columns))
         return {
             LINE_PREDICTIONS: result,
-            WAITING_LINES: arrived.where(week > through),
+            WAITING_LINES: arrived.where(~is_published),
             "published_through": through.isoformat(),
         }
 
