@@ -143,7 +143,7 @@ def _paths(chunk: pa.RecordBatch, k: int) -> Columns:
 def _remove_words(chunk: pa.RecordBatch) -> Columns:
     """Cut out the words of the spans, each with the white space that follows it."""
     words = Words.verbatim(chunk["text"])
-    removed = [merge_spans(spans) for spans in tuples(chunk["spans"])]
+    removed = list(tuples(chunk["spans"]))
     kept = []
     for row, spans in enumerate(removed):
         text = words.texts[row].tobytes()

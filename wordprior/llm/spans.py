@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from wordprior.llm.documents import attach
 from wordprior.llm.ragged import offsets_of
+from wordprior.llm.tasks import Columns, map_partitions
 
 Span = tuple[int, int]
 
@@ -17,12 +18,19 @@ SPANS = "array<struct<start int, end int>>"
 
 
 def gather_spans(spans: DataFrame, key: str) -> DataFrame:
-    """Per ``key``, the array of its ``spans``, from rows with a ``start`` and an ``end``."""
-    return spans.groupBy(key).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    """Per ``key``, the maximal ``spans`` that its rows of ``start`` and ``end`` cover, in order."""
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            yield batch[key], list(map(merge_spans, tuples(batch["spans"])))
+
+    gathered = spans.groupBy(key).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    key_type = spans.schema[key].dataType.simpleString()
+    return map_partitions(gathered, merge, f"{key} {key_type}, spans {SPANS}")
 
 
 def with_spans(texts: DataFrame, spans: DataFrame) -> DataFrame:
-    """Every text with the array of its ``spans``, from rows of ``doc_id``, ``start``, ``end``."""
+    """Every text with what :func:`gather_spans` gives for its ``doc_id``, or no ``spans``."""
     return attach(texts, gather_spans(spans, "doc_id"), "left").withColumn(
         "spans", F.coalesce("spans", F.array().cast(SPANS))
     )

@@ -25,7 +25,7 @@ from wordprior.llm.anchors import with_shared_runs
 from wordprior.llm.documents import texts_of
 from wordprior.llm.prefix_free import Parsing
 from wordprior.llm.ragged import Ragged
-from wordprior.llm.spans import SPANS, cut_out, gather_spans, merge_spans, tuples, with_spans
+from wordprior.llm.spans import SPANS, cut_out, gather_spans, tuples, with_spans
 from wordprior.llm.tasks import Columns, join_salted, map_groups, map_texts, scratch_table
 from wordprior.operators.joins import broadcast_within_budget, total_bytes
 from wordprior.workspace import materialize
@@ -147,7 +147,7 @@ def _sort_shard(shard: pa.RecordBatch, length: int) -> Columns:
 
 def _remove_bytes(chunk: pa.RecordBatch) -> Columns:
     texts = chunk["text"].cast(pa.binary()).to_pylist()
-    removed = [merge_spans(spans) for spans in tuples(chunk["spans"])]
+    removed = list(tuples(chunk["spans"]))
     kept = list(map(cut_out, texts, removed))
     n_removed = [len(text) - len(rest) for text, rest in zip(texts, kept)]
     return chunk["doc_id"], kept, list(map(len, texts)), n_removed, removed
