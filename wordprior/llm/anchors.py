@@ -21,6 +21,7 @@ from wordprior.llm.tasks import Columns, join_salted, map_texts, scratch_table
 
 _LOW_BITS = np.uint64(0xFFFFFFFF)
 _MAX_RUN = 1024
+_RUN = "start", "n_windows", "anchor"
 
 
 def with_shared_runs(
@@ -53,9 +54,11 @@ def with_shared_runs(
     per_text = (
         join_salted(runs.drop("n_places"), shared, "anchor")
         .groupBy(key)
-        .agg(F.sort_array(F.collect_list(F.struct("start", "n_windows", "anchor"))).alias("runs"))
+        .agg(F.sort_array(F.collect_list(F.struct(*_RUN))).alias("runs"))
     )
-    return attach(texts, per_text, "inner", key)
+    # Three arrays of numbers take a third of the room of one array of structs.
+    flat = per_text.select(key, *(F.col("runs")[name].alias(name) for name in _RUN))
+    return attach(texts, flat, "inner", key).withColumn("runs", F.arrays_zip(*_RUN)).drop(*_RUN)
 
 
 def anchor_runs(symbols: Ragged, window: int, reach: int) -> tuple[np.ndarray, ...]:
