@@ -102,19 +102,15 @@ class Version:
 
     def stage(self, rows: DataFrame, by_day: str | None = None) -> Part:
         """Write rows for a later :meth:`commit`, with a folder per date if ``by_day`` is given."""
+        if by_day:
+            return self._stage_days(rows.hint("rebalance", by_day), by_day)
         path = f"parts/{uuid.uuid4().hex}"
-        if by_day is None:
-            rows.write.parquet(f"{self.folder}/{path}")
-            return Part(path, rows.schema)
-        dated = rows.withColumn(_DAY, F.col(by_day)).hint("rebalance", _DAY)
-        dated.write.partitionBy(_DAY).parquet(f"{self.folder}/{path}")
-        names = MetadataFolder(self.spark, f"{self.folder}/{path}").names()
-        days = [name.removeprefix(f"{_DAY}=") for name in names if name.startswith(_DAY)]
-        return Part(path, rows.schema, [date.fromisoformat(day) for day in days])
+        rows.write.parquet(f"{self.folder}/{path}")
+        return Part(path, rows.schema)
 
     def stage_by_date(self, rows: DataFrame, column: str) -> dict[date, Part]:
         """Write one part per value of a date column in a single pass; earliest date first."""
-        whole, schema = self.stage(rows, column), rows.drop(column).schema
+        whole, schema = self._stage_days(rows, column), rows.drop(column).schema
         return {day: Part(f"{whole.path}/{_DAY}={day}", schema) for day in whole.days}
 
     def commit(
@@ -140,6 +136,14 @@ class Version:
         _log(self.spark, self.folder).create(_file_name(self.number + 1), json.dumps(state))
         return Version(self.spark, self.folder, self.number + 1, **state)
 
+    def _stage_days(self, rows: DataFrame, column: str) -> Part:
+        path = f"parts/{uuid.uuid4().hex}"
+        target = f"{self.folder}/{path}"
+        rows.withColumn(_DAY, F.col(column)).write.partitionBy(_DAY).parquet(target)
+        names = MetadataFolder(self.spark, target).names()
+        days = [name.removeprefix(f"{_DAY}=") for name in names if name.startswith(_DAY)]
+        return Part(path, rows.schema, [date.fromisoformat(day) for day in days])
+
     def _with_part(self, table: Table, entry: dict | None, part: Part) -> dict:
         stored = StructType.fromJson(entry["schema"]) if entry else StructType()
         for column in part.schema:
