@@ -33,7 +33,7 @@ class Clusters:
         """Learn up to ``n_clusters`` from ``text``. Copies count once and so claim no cluster.
 
         Texts are reassigned until at most the share ``tolerance`` of them moves, or until an
-        assignment comes round again, as when two texts keep trading places.
+        assignment recurs, as when two texts keep trading places.
         """
         text = F.col("text")
         unique = docs.where(has_words(text)).select("text").distinct()
