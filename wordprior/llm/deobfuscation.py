@@ -90,7 +90,7 @@ class Restorer:
 
     def __init__(self, costs: np.ndarray):
         self._costs = costs.data
-        self._tokens = WordTable(lambda tokens: list(map(self._decode, tokens)))
+        self._tokens = WordTable()
 
     def restore(self, texts: pa.Array) -> pa.Array:
         """The likeliest original of each whole text."""
@@ -100,7 +100,8 @@ class Restorer:
         split = pc.utf8_split_whitespace(
             pc.replace_with_mask(texts, spaced, pa.array(tied, texts.type))
         )
-        return pc.ascii_rtrim(self._tokens.replace(split).to_binary().cast(pa.string()), " ")
+        restored = self._tokens.replace(split, lambda tokens: list(map(self._decode, tokens)))
+        return pc.ascii_rtrim(restored.to_binary().cast(pa.string()), " ")
 
     def _decode(self, token: str) -> str:
         """The words of the cheapest path through the token's lattice, each followed by a space."""

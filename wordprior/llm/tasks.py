@@ -28,11 +28,20 @@ ROWS_PER_SALT = 1_000
 MAX_SALTS = 4_096
 
 _ARCHIVE = "wordprior-tasks.zip"
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_ARROW_BATCH_BYTES = 8_000_000
 
 Columns = Sequence[np.ndarray | pa.Array | list]
 
 
-def ship_package(spark: SparkSession) -> None:
+def _prepare(spark: SparkSession) -> None:
+    """Ready a session for Python tasks. Arrow batches get smaller, unless their size is set."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(_ARROW_BATCH_BYTES))
+    _ship_package(spark)
+
+
+def _ship_package(spark: SparkSession) -> None:
     """Let executors import this package, unless ``--py-files`` has already brought it to them."""
     package = Path(__file__).parents[1]
     context = spark.sparkContext
@@ -79,7 +88,7 @@ def map_partitions(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Give each partition's batches to ``work``, which yields the columns of result batches."""
-    ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     layout = arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,7 +106,7 @@ def map_groups(
     rows: DataFrame, key: str, work: Callable[[pa.RecordBatch], Columns], schema: str
 ) -> DataFrame:
     """Give all rows of each ``key`` to ``work`` at once. The caller keeps the groups small."""
-    ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     layout = arrow_schema(schema)
 
     def run(group: pa.Table) -> pa.Table:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -15,7 +14,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from wordprior.llm.ragged import Ragged
-from wordprior.llm.word_table import WordTable
+from wordprior.llm.word_table import WordTable, of_worker
 
 # In tables, ids are binary values that hold little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
@@ -42,7 +41,7 @@ class Vocabulary:
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each whole text, followed by the end id and no other added token."""
-        ids = _encoder(self.definition.value).encode(texts)
+        ids = of_worker(_Encoder, self.definition.value).encode(texts)
         ended = np.insert(ids.values, ids.offsets[1:], self.end_id)
         return Ragged(ended, ids.offsets + np.arange(len(ids) + 1))
 
@@ -55,10 +54,12 @@ class _Encoder:
     """
 
     def __init__(self, definition: str):
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words = WordTable(self._ids_of_each)
+        self._words = WordTable()
         added = self._tokenizer.get_added_tokens_decoder().values()
         self._by_word = (
             all(len(token.content.split()) == 1 for token in added)
@@ -68,7 +69,7 @@ class _Encoder:
 
     def encode(self, texts: pa.Array) -> Ragged:
         if self._by_word:
-            packed = self._words.replace(pc.ascii_split_whitespace(texts))
+            packed = self._words.replace(pc.ascii_split_whitespace(texts), self._ids_of_each)
         else:
             packed = Ragged.of_bytes(pa.array(map(self._ids, texts.to_pylist()), pa.binary()))
         return Ragged(packed.values.view(ID_TYPE), packed.offsets // ID_TYPE.itemsize)
@@ -86,11 +87,3 @@ class _Encoder:
             aligned = not any(len(piece) % ID_TYPE.itemsize for piece in pieces)
             results += pieces if aligned and len(pieces) == len(some) else map(self._ids, some)
         return results
-
-
-@lru_cache(maxsize=1)
-def _encoder(definition: str) -> _Encoder:
-    """One encoder per worker process, so that its tasks share the words it knows."""
-    # Spark already runs a task on every core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return _Encoder(definition)

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +23,7 @@ from wordprior.llm.fitting import SparseRows, labelled_sample, minimize, sigmoid
 from wordprior.llm.hashing import Words, count_features, mix
 from wordprior.llm.ragged import Ragged
 from wordprior.llm.tasks import Columns, map_partitions, scratch_table, text_slices
-from wordprior.llm.word_table import BATCH_BYTES
+from wordprior.llm.word_table import BATCH_BYTES, of_worker
 from wordprior.workspace import materialize
 
 THRESHOLD = 0.7
@@ -120,16 +119,14 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return one_row_per_id(docs).where(model.score(F.col("text")) < threshold)
 
 
-@lru_cache(maxsize=1)
 def _restorer(costs: Broadcast) -> Restorer:
-    """One restorer per worker process, so that its tasks share the tokens it has decoded."""
     return Restorer(costs.value)
 
 
 def _restore(texts: pa.Array, costs: Broadcast) -> Iterator[tuple[slice, pa.Array]]:
     """The restored texts in small chunks, each with the rows that it stands for."""
     for batch in text_slices(texts, BATCH_BYTES):
-        restored = _restorer(costs).restore(texts[batch])
+        restored = of_worker(_restorer, costs).restore(texts[batch])
         for rows in text_slices(restored):
             yield slice(batch.start + rows.start, batch.start + rows.stop), restored[rows]
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Hashable
+from functools import lru_cache
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -14,25 +16,37 @@ from wordprior.llm.ragged import Ragged, offsets_of
 BATCH_BYTES = 4 << 20
 MAX_TABLE_BYTES = 48 << 20
 
+Holder = TypeVar("Holder")
+Translate = Callable[[list[str]], list[bytes] | list[str]]
+
+
+@lru_cache(maxsize=1)
+def of_worker(make: Callable[..., Holder], source: Hashable) -> Holder:
+    """What ``make(source)`` gives, shared by the tasks of a worker process.
+
+    A worker keeps only the latest, and so one word table at a time.
+    """
+    return make(source)
+
 
 class WordTable:
-    """Remembers, in Arrow arrays, the bytes that ``translate`` has given for each word.
+    """Remembers, in Arrow arrays, the bytes that each word was translated to.
 
     A full table forgets its newest quarter, since frequent words are met early.
     """
 
-    def __init__(self, translate: Callable[[list[str]], list[bytes] | list[str]]):
-        self._translate = translate
+    def __init__(self) -> None:
         self._known = pa.schema({"word": pa.string(), "value": pa.binary()}).empty_table()
 
-    def replace(self, texts: pa.ListArray) -> Ragged:
-        """For each list of words, their bytes end to end."""
+    def replace(self, texts: pa.ListArray, translate: Translate) -> Ragged:
+        """For each list of words, their bytes end to end. ``translate`` gets the new words."""
         words = texts.flatten().cast(pa.string()).dictionary_encode()
-        replaced = Ragged.of_bytes(self._look_up(words.dictionary).take(words.indices))
+        replaced = Ragged.of_bytes(self._look_up(words.dictionary, translate).take(words.indices))
+        pa.default_memory_pool().release_unused()
         first_words = offsets_of(texts.value_lengths().to_numpy())
         return Ragged(replaced.values, replaced.offsets[first_words])
 
-    def _look_up(self, distinct: pa.Array) -> pa.Array:
+    def _look_up(self, distinct: pa.Array, translate: Translate) -> pa.Array:
         while self._known.nbytes > MAX_TABLE_BYTES:
             self._known = self._known[: len(self._known) * 3 // 4]
         places = pc.index_in(self._known["word"], distinct)
@@ -40,7 +54,7 @@ class WordTable:
         old_values = self._known["value"].filter(places.is_valid())
         new = np.delete(np.arange(len(distinct)), old)
         new_words = distinct.take(new)
-        new_values = pa.array(self._translate(new_words.to_numpy(False).tolist()), pa.binary())
+        new_values = pa.array(translate(new_words.to_numpy(False).tolist()), pa.binary())
         if len(new):
             entries = pa.table([new_words, new_values], schema=self._known.schema)
             self._known = pa.concat_tables([self._known, entries])
