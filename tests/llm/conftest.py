@@ -5,7 +5,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tests.llm import corpora
-from wordprior.llm import queries, tasks
+from wordprior.llm import queries, tables
 
 
 @pytest.fixture(scope="session")
@@ -36,6 +36,6 @@ def encode():
 def as_if_large(broadcast_limit, monkeypatch):
     """Makes a few rows take the paths of a large corpus: nothing fits, and keys are hot."""
     broadcast_limit(0)
-    monkeypatch.setattr(tasks, "HOT_KEY_ROWS", 2)
-    monkeypatch.setattr(tasks, "ROWS_PER_SALT", 2)
-    monkeypatch.setattr(tasks, "MAX_HOT_KEYS", 5)
+    monkeypatch.setattr(tables, "HOT_KEY_ROWS", 2)
+    monkeypatch.setattr(tables, "ROWS_PER_SALT", 2)
+    monkeypatch.setattr(tables, "MAX_HOT_KEYS", 5)

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from wordprior.llm.documents import attach
 from wordprior.llm.hashing import rolling_hashes
 from wordprior.llm.ragged import Ragged, run_heads
-from wordprior.llm.tasks import Columns, join_salted, map_texts, scratch_table
+from wordprior.llm.tables import join_salted, scratch_table
+from wordprior.llm.tasks import Columns, map_texts
 
 _LOW_BITS = np.uint64(0xFFFFFFFF)
 _MAX_RUN = 1024

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordprior.llm.documents import WHITE_SPACE, attach, one_row_per_id, readable
-from wordprior.llm.tasks import join_salted, scratch_table
+from wordprior.llm.tables import join_salted, scratch_table
 
 
 def dedup_lines(docs: DataFrame, min_docs: int = 3, min_length: int = 20) -> DataFrame:

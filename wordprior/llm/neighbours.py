@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from wordprior.llm.documents import one_row_per_id
 from wordprior.llm.partitioning import Router
 from wordprior.llm.ragged import Ragged, offsets_of, ranges
-from wordprior.llm.tasks import Columns, arrow_schema, as_batch, map_partitions, scratch_table
+from wordprior.llm.tables import scratch_table
+from wordprior.llm.tasks import Columns, arrow_schema, as_batch, map_partitions
 from wordprior.operators.groups import top_per_group
 from wordprior.operators.joins import broadcast_if_small
 from wordprior.workspace import materialize

@@ -28,7 +28,8 @@ from wordprior.llm.documents import texts_of
 from wordprior.llm.hashing import Words, mix, rolling_hashes
 from wordprior.llm.ragged import Ragged
 from wordprior.llm.spans import SPANS, cut_out, merge_spans, tuples, with_spans
-from wordprior.llm.tasks import Columns, join_salted, map_texts, scratch_table
+from wordprior.llm.tables import join_salted, scratch_table
+from wordprior.llm.tasks import Columns, map_texts
 from wordprior.operators.joins import SkewedLookup
 
 _WALK_ENDS = 0

@@ -22,7 +22,8 @@ from wordprior.llm.documents import texts_of
 from wordprior.llm.fitting import SparseRows, labelled_sample, minimize, sigmoid
 from wordprior.llm.hashing import Words, count_features, mix
 from wordprior.llm.ragged import Ragged, run_heads
-from wordprior.llm.tasks import Columns, map_texts, scratch_table
+from wordprior.llm.tables import scratch_table
+from wordprior.llm.tasks import Columns, map_texts
 
 # Letters and digits stand for their kind, and any other ASCII character for itself.
 _KINDS = np.minimum(np.arange(256), 128)

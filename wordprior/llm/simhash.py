@@ -23,7 +23,8 @@ from wordprior.llm.bk_trees import build_trees, search_trees
 from wordprior.llm.components import connected_components
 from wordprior.llm.documents import texts_of
 from wordprior.llm.ragged import Ragged
-from wordprior.llm.tasks import Columns, join_salted, map_partitions, map_texts
+from wordprior.llm.tables import join_salted
+from wordprior.llm.tasks import Columns, map_partitions, map_texts
 from wordprior.operators.joins import broadcast_if_small
 from wordprior.workspace import materialize
 

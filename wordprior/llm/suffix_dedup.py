@@ -26,7 +26,8 @@ from wordprior.llm.documents import texts_of
 from wordprior.llm.prefix_free import Parsing
 from wordprior.llm.ragged import Ragged
 from wordprior.llm.spans import SPANS, cut_out, gather_spans, tuples, with_spans
-from wordprior.llm.tasks import Columns, join_salted, map_groups, map_texts, scratch_table
+from wordprior.llm.tables import join_salted, scratch_table
+from wordprior.llm.tasks import Columns, map_groups, map_texts
 from wordprior.operators.joins import broadcast_within_budget, total_bytes
 from wordprior.workspace import materialize
 

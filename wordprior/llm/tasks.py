@@ -1,4 +1,4 @@
-"""How the operators run: Arrow batches of bounded size, shared scratch tables and skewed joins."""
+"""Running Python in tasks, on Arrow batches of bounded size."""
 
 from __future__ import annotations
 
@@ -17,16 +17,11 @@ from pyspark.sql.types import StructType
 
 from wordprior.llm.ragged import stretches
 from wordprior.sources.files import MetadataFolder
-from wordprior.workspace import materialize, scratch_folder
+from wordprior.workspace import scratch_folder
 
 # NumPy's temporaries are tens of times the size of the text they come from.
 CHUNK_BYTES = 1 << 19
 
-HOT_KEY_ROWS = 1_000
-MAX_HOT_KEYS = 10_000
-ROWS_PER_SALT = 1_000
-MAX_SALTS = 4_096
-
 _ARCHIVE = "wordprior-tasks.zip"
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ARROW_BATCH_BYTES = 8_000_000
@@ -115,39 +110,6 @@ def map_groups(
     return rows.groupBy(key).applyInArrow(run, schema)
 
 
-def scratch_table(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute bulky rows once and keep them, as compressed columns, on shared storage."""
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, purpose)
-    options = {"compression": "zstd", "parquet.block.size": str(16 << 20)}
-    rows.write.options(**options).parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
-
-
-def join_salted(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join ``rows`` to a table with one row per ``key``, whose ``n_rows`` says how many match it.
-
-    The rows of a hot key are dealt over many tasks, each of which gets a copy of the key's entry.
-    Only the hot keys are broadcast, at most :data:`MAX_HOT_KEYS`, so no other key can hold more
-    than that fraction of the rows.
-    """
-    table = materialize(table)
-    n_salts = F.least(F.ceil(F.col("n_rows") / ROWS_PER_SALT), F.lit(MAX_SALTS)).cast("int")
-    hot = F.broadcast(
-        table.where(F.col("n_rows") > HOT_KEY_ROWS)
-        .orderBy(F.desc("n_rows"), key)
-        .limit(MAX_HOT_KEYS)
-        .select(key, n_salts.alias("n_salts"))
-    )
-    width = F.coalesce("n_salts", F.lit(1))
-    salted = rows.join(hot, key, "left").withColumn("salt", F.pmod(F.hash(*rows.columns), width))
-    copies = table.join(hot, key, "left").withColumn(
-        "salt", F.explode(F.sequence(F.lit(0), width - 1))
-    )
-    joined = salted.drop("n_salts").join(copies.drop("n_salts", "n_rows"), [key, "salt"], how)
-    return joined.drop("salt")
-
-
 def sum_counts(
     texts: DataFrame, cells_of: Callable[[pa.Array], np.ndarray], n_cells: int
 ) -> np.ndarray:

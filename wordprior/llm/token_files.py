@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from wordprior.llm.documents import attach, texts_of
 from wordprior.llm.ragged import Ragged, offsets_of, stretches
 from wordprior.llm.seekable import FrameReader, FrameWriter
-from wordprior.llm.tasks import Columns, map_partitions, scratch_table, text_chunks
+from wordprior.llm.tables import scratch_table
+from wordprior.llm.tasks import Columns, map_partitions, text_chunks
 from wordprior.llm.tokenizer import ID_TYPE, Vocabulary
 from wordprior.llm.word_table import BATCH_BYTES
 from wordprior.sources.files import MetadataFolder

@@ -22,7 +22,8 @@ from wordprior.llm.documents import one_row_per_id, readable, texts_of
 from wordprior.llm.fitting import SparseRows, labelled_sample, minimize, sigmoid
 from wordprior.llm.hashing import Words, count_features, mix
 from wordprior.llm.ragged import Ragged
-from wordprior.llm.tasks import Columns, map_partitions, scratch_table, text_slices
+from wordprior.llm.tables import scratch_table
+from wordprior.llm.tasks import Columns, map_partitions, text_slices
 from wordprior.llm.word_table import BATCH_BYTES, of_worker
 from wordprior.workspace import materialize
 
