@@ -7,8 +7,9 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordprior.operators.joins import broadcast_if_small
-from wordprior.workspace import spread
+from wordprior.llm.tables import sift
+from wordprior.operators.joins import broadcast_budget, broadcast_if_small, total_bytes
+from wordprior.workspace import measured, spread
 
 # The characters that separate words: space, and tab to carriage return.
 WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -46,8 +47,19 @@ def texts_of(docs: DataFrame) -> DataFrame:
 
 
 def attach(rows: DataFrame, findings: DataFrame, how: str, key: str = "doc_id") -> DataFrame:
-    """Join findings to the rows that they are about, without a shuffle if they are few enough."""
-    return rows.join(broadcast_if_small(findings), key, how)
+    """Join findings to the rows that they are about, by an inner or any kind of left join.
+
+    Findings within the broadcast budget go to the rows. Beyond it, only the rows that
+    :func:`sift` cannot rule out are shuffled, and the others stay where they were read.
+    """
+    findings, [n_bytes] = measured(findings, total_bytes(findings))
+    if n_bytes <= broadcast_budget(rows.sparkSession):
+        return rows.join(F.broadcast(findings), key, how)
+    concerned, others = sift(rows, findings, key)
+    joined = concerned.join(findings, key, how)
+    if how in ("inner", "left_semi"):
+        return joined
+    return joined.unionByName(others, allowMissingColumns=True)
 
 
 def drop_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:

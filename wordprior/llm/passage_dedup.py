@@ -28,7 +28,7 @@ from wordprior.llm.documents import texts_of
 from wordprior.llm.hashing import Words, mix, rolling_hashes
 from wordprior.llm.ragged import Ragged
 from wordprior.llm.spans import SPANS, cut_out, merge_spans, tuples, with_spans
-from wordprior.llm.tables import join_salted, scratch_table
+from wordprior.llm.tables import join_salted, scratch_table, sift
 from wordprior.llm.tasks import Columns, map_texts
 from wordprior.operators.joins import SkewedLookup
 
@@ -81,9 +81,13 @@ def _compact(regions: DataFrame, k: int) -> DataFrame:
         .where("branches")
         .drop("branches")
     )
+    junctions = SkewedLookup.build(branching, ["node"])
+    passing = visits.where(F.col("edges") != _WALK_ENDS).drop("edges")
+    if junctions.tail is not None:
+        passing, _ = sift(passing, junctions.head.union(junctions.tail), "node")
+        passing = scratch_table(passing, "visits")
     cuts = (
-        SkewedLookup.build(branching, ["node"])
-        .join(visits.where(F.col("edges") != _WALK_ENDS).drop("edges"))
+        junctions.join(passing)
         .groupBy("doc_id", "origin")
         .agg(F.sort_array(F.collect_list("at")).alias("cuts"))
     )

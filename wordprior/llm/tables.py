@@ -1,10 +1,11 @@
-"""Scratch tables on shared storage, and joins on hot keys. No Python runs in their tasks."""
+"""Scratch tables on shared storage, and help for large joins. No Python runs in their tasks."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wordprior.operators.joins import broadcast_budget
 from wordprior.workspace import materialize, scratch_folder
 
 HOT_KEY_ROWS = 1_000
@@ -12,6 +13,9 @@ MAX_HOT_KEYS = 10_000
 ROWS_PER_SALT = 1_000
 MAX_SALTS = 4_096
 
+_BITMAP_ROW_BYTES = 32
+_BITMAP_ROW_BITS = 64
+
 
 def scratch_table(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute bulky rows once and keep them, as compressed columns, on shared storage."""
@@ -22,6 +26,31 @@ def scratch_table(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def sift(rows: DataFrame, table: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Without a shuffle, the rows whose ``key`` a stored table may have, and those that it lacks.
+
+    The table's keys are broadcast as a blocked Bloom filter that never exceeds the broadcast
+    budget. A fuller filter only puts more rows into the first part, and one that would be full is
+    not built: all rows then go there.
+    """
+    n_keys = table.count()
+    n_blocks = min(n_keys, broadcast_budget(rows.sparkSession) // _BITMAP_ROW_BYTES)
+    if n_blocks * _BITMAP_ROW_BITS <= 2 * n_keys:
+        return rows, rows.limit(0)
+
+    hashed = F.xxhash64(F.col(key).cast(table.schema[key].dataType))
+    block = F.pmod(F.shiftright(hashed, 12), F.lit(n_blocks)).alias("filter_block")
+    first, second = (
+        F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(63).cast("int"))
+        for place in (hashed, F.shiftright(hashed, 6))
+    )
+    bits = first.bitwiseOR(second)
+    bitmap = materialize(table.groupBy(block).agg(F.bit_or(bits).alias("filter_bits")))
+    probed = rows.select("*", block).join(F.broadcast(bitmap), "filter_block", "left")
+    passes = F.col("filter_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return probed.where(passes).select(*rows.columns), probed.where(~passes).select(*rows.columns)
+
+
 def join_salted(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join ``rows`` to a table with one row per ``key``, whose ``n_rows`` says how many match it.
 
