@@ -1,8 +1,10 @@
 import random
+import re
 
 import numpy as np
 import pytest
 
+from tests.helpers import plan_of
 from tests.llm import brute_force, corpora
 from wordprior.llm import queries
 from wordprior.llm.bk_trees import build_trees, search_trees
@@ -39,7 +41,7 @@ def test_some_mask_misses_any_four_bits(n_fingerprints, n_masks):
         assert any(mask & flipped == 0 for mask in masks)
 
 
-def test_components_of_a_long_chain_a_star_and_a_loop(spark):
+def test_components_of_a_long_chain_a_star_and_a_loop(spark, as_if_large):
     chain = random.Random(0).sample(range(100), 100)
     links = [*zip(chain, chain[1:]), *((300, leaf) for leaf in range(200, 250)), (400, 400)]
     roots = connected_components(spark.createDataFrame(links, "a long, b long"))
@@ -47,6 +49,8 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark):
         *((node, 0) for node in range(1, 100)),
         *((node, 200) for node in [*range(201, 250), 300]),
     ]
+    # An estimate that each join multiplies would stall the planner on longer chains.
+    assert re.search(r"sizeInBytes=[\d.]+ (Ki)?B", plan_of(roots, "cost"))
 
 
 def crowd() -> list[tuple]:

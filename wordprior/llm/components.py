@@ -5,43 +5,51 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordprior.workspace import materialize
+from wordprior.llm.tables import join_salted, scratch_table
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For links between the nodes ``a`` and ``b``: each ``node`` and its component's ``root``.
 
-    The root is the smallest node, and has no row of its own. No step adds links, and a node's
-    neighbours are only ever reduced to their minimum, so no task gathers a component. The rounds
-    go on until every component is a star, which takes about the logarithm of the longest path.
+    The root is the smallest node, and has no row of its own. No step adds links, a node's
+    neighbours are only ever reduced to their minimum, and the links of a hub are salted, so no
+    task gathers a component. The steps go on until every component is a star, which takes about
+    the logarithm of the longest path. Each one writes a table: a checkpoint would keep Spark's
+    size estimate, which these joins multiply.
     """
-    edges = materialize(
+    edges = scratch_table(
         links.where(F.col("a") != F.col("b"))
         .select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
-        .distinct()
+        .distinct(),
+        "edges",
     )
     while not _are_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
+        for step in (_large_star, _small_star):
+            edges = scratch_table(step(edges), "edges")
     return edges
 
 
-def _smallest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root").alias("smallest"))
-
-
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the lower end of each edge on to its own smallest neighbour."""
-    onward = _smallest_neighbours(edges).withColumnRenamed("node", "root")
-    return edges.join(onward, "root", "left").select(
-        "node", F.coalesce("smallest", "root").alias("root")
+    onward = (
+        edges.select(F.explode(F.array("root", "node")).alias("end"), "root")
+        .groupBy("end")
+        .agg(
+            F.min("root").alias("smallest"),
+            F.count_if(F.col("end") == F.col("root")).alias("n_rows"),
+        )
+        .where(F.col("n_rows") > 0)
+        .withColumnRenamed("end", "root")
     )
+    return join_salted(edges, onward, "root").select("node", F.col("smallest").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node and all its smaller neighbours to the smallest of them."""
+    least = edges.groupBy("node").agg(F.min("root").alias("smallest"), F.count("*").alias("n_rows"))
     tied = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
     return (
-        edges.join(_smallest_neighbours(edges), "node")
+        join_salted(edges, least, "node")
         .select(tied.alias("node"), F.col("smallest").alias("root"))
         .distinct()
     )
