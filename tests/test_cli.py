@@ -122,6 +122,10 @@ def test_plans_are_listed_and_run(spark, tmp_path, awkward, capsys):
         ["retrain {model} {deliveries} {labels} {test} {out}", "serve {out} {deliveries} {out}/p"],
         ["calibrate {model} {test}", "compare {model} 1 2 {test} {out}"],
         ["train-hashed {lines} {out} --skip-malformed"],
+        ["train-linear {lines} {out} --skip-malformed"],
+        ["self-train {model} {deliveries} {test} {out}"],
+        ["soft-train {model} {deliveries} {out}"],
+        ["discover {deliveries} {out}"],
         ["select-words {model} {test} {out}"],
         ["stream-volumes {model} {deliveries}* {out}"],
         ["stream-weekly {model} {lines}* {out}"],

@@ -15,7 +15,19 @@ from wordprior.operators.clustering import Clusters
 from wordprior.operators.sketches import frequent_words, vocabulary_sizes
 from wordprior.operators.softmax import fit_softmax
 from wordprior.operators.variants import count_buckets
-from wordprior.plans.common_sql import INCOMING_SCORES, MODEL, TEST_SCORES, TRAIN_DOCS, WORDS
+from wordprior.plans.common_sql import (
+    DELIVERIES,
+    INCOMING_SCORES,
+    LATEST_TEXTS,
+    MODEL,
+    TEST_DOCS,
+    TEST_SCORES,
+    TRAIN_DOCS,
+    TRUTHS,
+    WORDS,
+    scored,
+    trained,
+)
 from wordprior.plans.warehouse import Warehouse
 from wordprior.workspace import run_together
 
@@ -165,6 +177,37 @@ def test_the_temperature_has_the_least_loss(spark, data_dir):
     assert loss(fitted.temperature) < min(nearby)
 
 
+def test_the_active_model_is_served_with_its_own_temperature(spark, data_dir):
+    versions = expected_rows("retrain_with_feedback", data_dir).to_pylist()
+    [active] = [version["model"] for version in versions if version["active"]]
+    model = f"""{TRAIN_DOCS}, {LATEST_TEXTS}, {TRUTHS},
+        training AS (
+            SELECT label, text FROM train_docs
+            UNION ALL SELECT truths.label, text FROM latest_texts JOIN truths USING (doc_id)
+            WHERE '{active}' = 'candidate' AND truths.label IN (SELECT label FROM train_docs)),
+        {trained("active", "training")}"""
+    served = PLANS["classify_with_active_model"](spark, data_dir).toArrow()
+    temperature = served["temperature"][0].as_py()
+
+    predictions = f"""WITH {model}, {DELIVERIES}, {scored("served", "active", "deliveries")}
+        SELECT doc_id, '{active}' AS model, {temperature}::DOUBLE AS temperature,
+               arg_min(label, place) AS predicted,
+               1 / sum(exp((score - top[1]) / {temperature})) AS confidence
+        FROM served_ranks GROUP BY doc_id"""
+    assert_same_rows(served, run_sql(predictions, data_dir))
+
+    tested = f"""WITH {model}, {TEST_DOCS}, {scored("tested", "active")}
+        SELECT list(score) AS scores, max(score) FILTER (truth = label) AS own
+        FROM tested_ranks GROUP BY doc_id HAVING own IS NOT NULL"""
+    table = run_sql(tested, data_dir).to_pydict()
+    gaps = np.array(table["scores"]) - np.array(table["own"])[:, None]
+    colder, fitted, warmer = (
+        np.logaddexp.reduce(gaps / (temperature * factor), axis=1).mean()
+        for factor in (0.999, 1, 1.001)
+    )
+    assert fitted < min(colder, warmer)
+
+
 @pytest.mark.parametrize(
     ("scores", "temperature"),
     [
