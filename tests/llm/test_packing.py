@@ -3,9 +3,10 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 
 from tests.llm import corpora
-from wordprior.llm import queries
+from wordprior.llm import packing, queries
 from wordprior.llm.packing import TermStatistics, assemble_sequences, pack_by_retrieval
 
 
@@ -27,6 +28,43 @@ def check_pieces(pieces, texts, encode, window) -> Counter:
     return filled
 
 
+def check_order(pieces, texts) -> None:
+    """Each piece after a seed is of the best document in the corpus that has tokens left."""
+    terms = {doc_id: Counter(text.split()) for doc_id, text in texts.items()}
+    doc_freq = Counter(term for own in terms.values() for term in own)
+    sizes = {doc_id: len(text) + TermStatistics.ROW_BYTES for doc_id, text in texts.items()}
+    mean_size = sum(sizes.values()) / len(sizes)
+
+    def bm25(seed, doc):
+        damping = 1.2 * (0.25 + 0.75 * sizes[doc] / mean_size)
+        return math.fsum(
+            math.log((len(texts) + 1) / (doc_freq[term] + 0.5)) * n * 2.2 / (n + damping)
+            for term, n in terms[doc].items()
+            if term in terms[seed]
+        )
+
+    unused = set(texts)
+    for piece in sorted(pieces, key=lambda piece: (piece.sequence_id, piece.offset)):
+        if piece.offset == 0:
+            seed = piece.doc_id
+        else:
+            assert piece.doc_id == min(unused, key=lambda doc: (-bm25(seed, doc), doc))
+        if piece.start + piece.length == piece.doc_tokens:
+            unused.remove(piece.doc_id)
+    assert not unused
+
+
+@pytest.mark.parametrize("n_candidates", [1 << 22, 1])
+def test_seeds_retrieve_from_all_shards(spark, vocabulary, encode, monkeypatch, n_candidates):
+    monkeypatch.setattr(packing, "CANDIDATES_PER_PASS", n_candidates, raising=False)
+    texts = {n: corpora.prose(min(n, 90), 10 + min(n, 90) % 17, 150) for n in range(120)}
+    texts |= {-1: "", -2: corpora.prose("long", 200, 150)}
+    docs = corpora.table(spark, [*texts.items()])
+    pieces = pack_by_retrieval(docs, vocabulary, window=200, shard_bytes=8_000).collect()
+    check_order(pieces, texts)
+    assert sum(n < 200 for n in check_pieces(pieces, texts, encode, 200).values()) <= 1
+
+
 def test_windows_are_filled_in_the_order_of_bm25(spark, vocabulary):
     texts = {n: corpora.prose(n, 10 + n % 17, n_distinct=150) for n in range(60)}
     terms = {doc_id: Counter(text.split()) for doc_id, text in texts.items()}

@@ -1,34 +1,36 @@
 """Packs lexically related documents into the same training sequences, by BM25 retrieval.
 
-Term statistics come from the whole corpus. Each document goes to the index shard of its most
-telling term, where related documents tend to go too. Within a shard, the inverted index ranks all
-unused documents against a seed, and the best ones fill the seed's window. The document that
-overflows is cut and seeds the next window, so only the last window of a shard has room left. Texts
-are shuffled once, and since a document lives in one shard, no two seeds can claim it.
+A seed's window is filled with the unused documents of the whole corpus that score best against it.
+Many seeds query all shards of the index in one pass, and their claims are then settled in order. A
+seed whose known neighbours were taken by earlier ones asks again in the next pass. The document
+that overflows is cut; its rest is unused again, and first in line to be a seed. Once all that is
+left is as small as a shard, it is packed from one index. Only the very last window has room left.
+
+The work grows with the number of windows times that of documents. The process that settles the
+claims holds a few numbers per document and piece, but no texts.
 """
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordprior.llm.documents import texts_of
-from wordprior.llm.hashing import Words, count_features, mix
-from wordprior.llm.ragged import Ragged, offsets_of, ranges, run_heads
-from wordprior.llm.tasks import Columns, map_groups, map_texts, sum_counts, text_slices
+from wordprior.llm.documents import attach, texts_of
+from wordprior.llm.ragged import Ragged, offsets_of, ranges, run_heads, stretches
+from wordprior.llm.retrieval import CorpusIndex, TermStatistics
+from wordprior.llm.tasks import Columns, map_texts
 from wordprior.llm.tokenizer import ID_TYPE, Vocabulary
 
-# BM25's usual term saturation and length normalisation.
-K1 = 1.2
-B = 0.75
+# These bound the memory of one pass. What a pass cannot settle is left for the next.
+SEEDS_PER_PASS = 1 << 12
+SEED_BYTES_PER_PASS = 32 << 20
+CANDIDATES_PER_PASS = 1 << 22
 
-_TOPICS_PER_SHARD = 8
 _SEQUENCE_BITS = 32
 _PIECES = (
     "doc_id long, start long, length long, doc_tokens long,"
@@ -50,25 +52,24 @@ def pack_by_retrieval(
     null or empty text is the end id alone; other odd rows are read as :mod:`wordprior.llm` says.
 
     Returns per piece its ``doc_id``, ``start`` in the document, ``length``, the document's
-    ``doc_tokens``, a ``sequence_id`` (unique, but not consecutive), its ``offset`` there, and its
-    ``ids`` as little-endian unsigned 32-bit integers.
+    ``doc_tokens``, a ``sequence_id``, its ``offset`` there, and its ``ids`` as little-endian
+    unsigned 32-bit integers. Sequence ids ascend in the order of filling, and those with the same
+    upper half hold about ``shard_bytes`` of ids.
     """
     if window < 1:
         raise ValueError("a window holds at least one token")
-    texts = texts_of(docs)
+    spark, texts = docs.sparkSession, texts_of(docs)
     corpus = TermStatistics.gather(texts, term_bits)
-    n_shards = corpus.n_bytes // shard_bytes + 1
-    statistics = docs.sparkSession.sparkContext.broadcast(corpus)
-
-    def route(chunk: pa.RecordBatch) -> Columns:
-        keys = _routing_keys(chunk, statistics.value, shard_bytes // _TOPICS_PER_SHARD + 1)
-        return chunk["doc_id"], chunk["text"], (keys % np.uint64(n_shards)).view(np.int64)
-
-    def pack(shard: pa.RecordBatch) -> Columns:
-        return _pack_shard(shard.sort_by("doc_id"), statistics.value, vocabulary, window)
-
-    routed = map_texts(texts, route, "doc_id long, text string, shard long")
-    return map_groups(routed, "shard", pack, _PIECES)
+    if not corpus.n_docs:
+        return spark.createDataFrame([], _PIECES)
+    index = CorpusIndex(texts, corpus, vocabulary, shard_bytes)
+    claims = _settle(index, window, shard_bytes)
+    places = (
+        spark.createDataFrame(claims.table(shard_bytes // (window * ID_TYPE.itemsize) + 1))
+        .groupBy("doc_id")
+        .agg(F.collect_list(F.struct("start", "length", "sequence_id", "offset")).alias("pieces"))
+    )
+    return map_texts(attach(texts, places, "inner"), lambda chunk: _cut(chunk, vocabulary), _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, window: int = 4096, pad_id: int = 0) -> DataFrame:
@@ -82,39 +83,6 @@ def assemble_sequences(pieces: DataFrame, window: int = 4096, pad_id: int = 0) -
     )
 
 
-@dataclass(frozen=True)
-class TermStatistics:
-    """What BM25 needs to know of the corpus. Lengths are in bytes, with a row's overhead."""
-
-    doc_freq: np.ndarray
-    n_docs: int
-    n_bytes: int
-
-    ROW_BYTES = 256
-
-    @classmethod
-    def gather(cls, texts: DataFrame, term_bits: int) -> TermStatistics:
-        """Count all texts."""
-        doc_freq = sum_counts(
-            texts, lambda some: _terms(some, term_bits)[0].values, 1 << term_bits
-        )
-        size = F.octet_length("text") + cls.ROW_BYTES
-        n_docs, n_bytes = texts.agg(F.count("*"), F.coalesce(F.sum(size), F.lit(0))).first()
-        return cls(doc_freq.astype(np.float32), n_docs, n_bytes)
-
-    def sizes(self, texts: pa.Array) -> np.ndarray:
-        """The length of each text."""
-        return pc.binary_length(texts).to_numpy().astype(np.int64) + self.ROW_BYTES
-
-    def weigh(self, texts: pa.Array) -> tuple[Ragged, np.ndarray]:
-        """The distinct terms of each text, and what each adds to that text's BM25 score."""
-        terms, counts = _terms(texts, len(self.doc_freq).bit_length() - 1)
-        doc_freq = self.doc_freq[terms.values].astype(float)
-        rarity = np.log((self.n_docs + 1) / (doc_freq + 0.5))
-        damping = K1 * (1 - B + B * self.sizes(texts) * (self.n_docs / self.n_bytes))
-        return terms, rarity * counts * (K1 + 1) / (counts + damping[terms.rows])
-
-
 class InvertedIndex:
     """The postings of one shard."""
 
@@ -136,53 +104,80 @@ class InvertedIndex:
         return free[np.argsort(-scores[free], kind="stable")]
 
 
-def _terms(texts: pa.Array, term_bits: int) -> tuple[Ragged, np.ndarray]:
-    return count_features(term_bits, Words.folded(texts).hashes())
+class _Claims:
+    """The pieces so far, laid end to end, and how many tokens are ``left`` of each document."""
+
+    def __init__(self, index: CorpusIndex, window: int):
+        self.left = index.n_tokens.copy()
+        self._index, self._window, self._position, self._pieces = index, window, 0, array("q")
+
+    def take(self, doc: int, n_tokens: int) -> None:
+        """Append a document's next tokens, cut at the ends of windows."""
+        while n_tokens:
+            length = min(n_tokens, self._window - self._position % self._window)
+            self._pieces.extend((doc, self._index.n_tokens[doc] - self.left[doc], length))
+            self.left[doc] -= length
+            self._position, n_tokens = self._position + length, n_tokens - length
+
+    def fill(self, seed: int, ranking: np.ndarray) -> bool:
+        """Fill a window from the seed's ranking, or take nothing if too little of it is unused."""
+        room = -self.left[seed] % self._window
+        free = ranking[(self.left[ranking] > 0) & (ranking != seed)]
+        if self.left[free].sum() < room:
+            return False
+        self.take(seed, self.left[seed])
+        for doc in free:
+            if room <= 0:
+                break
+            room -= self.left[doc]
+            self.take(doc, self.left[doc] - max(-room, 0) % self._window)
+        return True
+
+    def table(self, sequences_per_shard: int) -> pa.Table:
+        """Where each piece lies in its document and in its sequence."""
+        docs, starts, lengths = np.frombuffer(self._pieces, np.int64).reshape(-1, 3).T
+        sequences, offsets = np.divmod(offsets_of(lengths)[:-1], self._window)
+        shards, sequences = np.divmod(sequences, sequences_per_shard)
+        sequence_ids = (shards << _SEQUENCE_BITS) + sequences
+        return pa.table(
+            [self._index.doc_ids[docs], starts, lengths, sequence_ids, offsets],
+            ["doc_id", "start", "length", "sequence_id", "offset"],
+        )
 
 
-def _routing_keys(chunk: pa.RecordBatch, corpus: TermStatistics, topic_bytes: int) -> np.ndarray:
-    """A hash of each text's heaviest term that another document has too.
+def _settle(index: CorpusIndex, window: int, shard_bytes: int) -> _Claims:
+    """Place all tokens. When many seeds go short, the next pass has fewer, with longer rankings.
 
-    A term's document frequency bounds how many texts it can attract, so a term that could gather
-    more than ``topic_bytes`` is salted without counting first. So are texts that share no term.
+    A lone seed gets as many candidates as a window has tokens, so it goes short only at the end.
     """
-    terms, weights = corpus.weigh(chunk["text"])
-    rows = terms.rows
-    weights[corpus.doc_freq[terms.values] < 2] = -1
-    heaviest = np.zeros(len(terms))
-    np.maximum.at(heaviest, rows, weights)
-    best = np.flatnonzero(weights == heaviest[rows])
-    best = best[run_heads(rows[best])]
-
-    topics, n_holders = np.zeros(len(terms), np.uint64), np.full(len(terms), float(corpus.n_docs))
-    topics[rows[best]] = terms.values[best] + 1
-    n_holders[rows[best]] = corpus.doc_freq[terms.values[best]]
-    n_salts = np.ceil(n_holders * corpus.sizes(chunk["text"]) / topic_bytes).astype(np.uint64)
-    return mix(mix(topics) + mix(chunk["doc_id"].to_numpy().view(np.uint64)) % n_salts)
-
-
-def _pack_shard(
-    shard: pa.RecordBatch, corpus: TermStatistics, vocabulary: Vocabulary, window: int
-) -> Columns:
-    texts = shard["text"]
-    ids = vocabulary.encode(texts)
-    terms, weights = zip(*(corpus.weigh(texts[rows]) for rows in text_slices(texts)))
-    index = InvertedIndex(_concatenate(terms), np.concatenate(weights))
-
-    pieces = list(_fill_windows(index, ids.lengths.tolist(), window))
-    packed = np.concatenate([ids[doc][start : start + length] for doc, start, length in pieces])
-    docs, starts, lengths = np.array(pieces).T
-    positions = offsets_of(lengths)
-    sequences, offsets = np.divmod(positions[:-1], window)
-    return (
-        shard["doc_id"].take(docs),
-        starts,
-        lengths,
-        ids.lengths[docs],
-        (shard["shard"][0].as_py() << _SEQUENCE_BITS) + sequences,
-        offsets,
-        Ragged(packed, positions).to_binary(),
-    )
+    claims, n_seeds = _Claims(index, window), SEEDS_PER_PASS
+    left = claims.left
+    while index.sizes[left > 0].sum() > shard_bytes and left.sum() >= window:
+        free = np.flatnonzero(left)
+        seeds = free[np.argsort(left[free] == index.n_tokens[free], kind="stable")]
+        seeds = seeds[: min(n_seeds, left.sum() // window)]
+        seeds = seeds[next(stretches(index.sizes[seeds], SEED_BYTES_PER_PASS))]
+        if left.sum() - left[seeds[0]] < -left[seeds[0]] % window:
+            break
+        depth = max(CANDIDATES_PER_PASS // index.n_shards, window) // len(seeds) + 1
+        n_settled = sum(map(claims.fill, seeds, index.rankings(seeds, left > 0, depth)))
+        n_seeds = min(n_settled * 3 // 2 + 1, SEEDS_PER_PASS)
+
+    free = np.flatnonzero(left)
+    if len(free):
+        rest = InvertedIndex(*index.weigh(free))
+        for doc, _, length in _fill_windows(rest, left[free].tolist(), window):
+            claims.take(free[doc], length)
+    return claims
+
+
+def _cut(chunk: pa.RecordBatch, vocabulary: Vocabulary) -> Columns:
+    ids = vocabulary.encode(chunk["text"])
+    docs = np.arange(len(chunk)).repeat(chunk["pieces"].value_lengths().to_numpy())
+    starts, lengths, sequences, offsets = map(np.asarray, chunk["pieces"].flatten().flatten())
+    packed = Ragged(ids.values[ranges(ids.offsets[docs] + starts, lengths)], offsets_of(lengths))
+    doc_ids = chunk["doc_id"].take(docs)
+    return doc_ids, starts, lengths, ids.lengths[docs], sequences, offsets, packed.to_binary()
 
 
 def _fill_windows(
@@ -202,8 +197,3 @@ def _fill_windows(
             length = min(room, n_tokens[doc] - start)
             yield doc, start, length
             start, room = start + length, room - length
-
-
-def _concatenate(parts: list[Ragged]) -> Ragged:
-    lengths = np.concatenate([part.lengths for part in parts])
-    return Ragged(np.concatenate([part.values for part in parts]), offsets_of(lengths))
