@@ -65,6 +65,16 @@ def test_seeds_retrieve_from_all_shards(spark, vocabulary, encode, monkeypatch,
     assert sum(n < 200 for n in check_pieces(pieces, texts, encode, 200).values()) <= 1
 
 
+@pytest.mark.parametrize("budget", [1 << 26, 0])
+def test_the_words_of_a_large_vocabulary_stay_apart(spark, vocabulary, broadcast_limit, budget):
+    broadcast_limit(budget)
+    own = {n: " ".join(f"d{n}w{word}" for word in range(2000)) for n in range(20)}
+    texts = {n: f"{words} {corpora.prose(n, 5, 30)}" for n, words in own.items()}
+    docs = corpora.table(spark, [*texts.items()])
+    pieces = pack_by_retrieval(docs, vocabulary, window=50_000, shard_bytes=100_000)
+    check_order(pieces.collect(), texts)
+
+
 def test_windows_are_filled_in_the_order_of_bm25(spark, vocabulary):
     texts = {n: corpora.prose(n, 10 + n % 17, n_distinct=150) for n in range(60)}
     terms = {doc_id: Counter(text.split()) for doc_id, text in texts.items()}

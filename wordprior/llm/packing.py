@@ -43,13 +43,12 @@ def pack_by_retrieval(
     vocabulary: Vocabulary,
     window: int = 4096,
     shard_bytes: int = 4 << 20,
-    term_bits: int = 20,
 ) -> DataFrame:
     """Cut all documents into pieces that fill sequences of ``window`` tokens.
 
     Every id of every document lies in exactly one piece. A shard holds about ``shard_bytes`` of
-    text, and terms are words hashed to ``term_bits`` bits. Equal scores go to the smaller id. A
-    null or empty text is the end id alone; other odd rows are read as :mod:`wordprior.llm` says.
+    text, and terms are words hashed to 64 bits. Equal scores go to the smaller id. A null or
+    empty text is the end id alone; other odd rows are read as :mod:`wordprior.llm` says.
 
     Returns per piece its ``doc_id``, ``start`` in the document, ``length``, the document's
     ``doc_tokens``, a ``sequence_id``, its ``offset`` there, and its ``ids`` as little-endian
@@ -59,7 +58,7 @@ def pack_by_retrieval(
     if window < 1:
         raise ValueError("a window holds at least one token")
     spark, texts = docs.sparkSession, texts_of(docs)
-    corpus = TermStatistics.gather(texts, term_bits)
+    corpus = TermStatistics.gather(texts)
     if not corpus.n_docs:
         return spark.createDataFrame([], _PIECES)
     index = CorpusIndex(texts, corpus, vocabulary, shard_bytes)

@@ -15,10 +15,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordprior.llm.hashing import Words, count_features
+from wordprior.llm.hashing import Words
 from wordprior.llm.ragged import Ragged, offsets_of, ranges, stretches
-from wordprior.llm.tasks import Columns, map_groups, map_partitions, sum_counts, text_slices
+from wordprior.llm.tables import scratch_table
+from wordprior.llm.tasks import Columns, map_groups, map_partitions, text_slices
 from wordprior.llm.tokenizer import Vocabulary
+from wordprior.operators.joins import broadcast_budget, broadcast_within_budget
 from wordprior.workspace import scratch_folder
 
 # BM25's usual term saturation and length normalisation.
@@ -26,6 +28,7 @@ K1 = 1.2
 B = 0.75
 
 _UNITS_PER_POINT = 1 << 22
+_TERM_BYTES = 16
 # A term that more than this share of all pairs have in common is cheaper in a matrix product.
 _DENSE_SHARE = 1 / 200
 _CELLS_AT_ONCE = 1 << 18
@@ -44,27 +47,40 @@ Shard = dict[str, np.ndarray]
 
 @dataclass(frozen=True)
 class TermStatistics:
-    """What BM25 needs to know of the corpus. Lengths are in bytes, with a row's overhead."""
+    """What BM25 needs to know of the corpus. Lengths are in bytes, with a row's overhead.
 
-    doc_freq: np.ndarray
+    ``shared`` has the ``doc_freq`` of every ``term``, a 64-bit hash, that several documents hold.
+    If it fits the broadcast budget, it is also ``in_memory``; otherwise it is read by joins.
+    """
+
+    shared: DataFrame
+    in_memory: pa.Table | None
     n_docs: int
     n_bytes: int
 
     ROW_BYTES = 256
 
     @classmethod
-    def gather(cls, texts: DataFrame, term_bits: int) -> TermStatistics:
+    def gather(cls, texts: DataFrame) -> TermStatistics:
         """Count all texts."""
-        doc_freq = sum_counts(
-            texts, lambda some: _terms(some, term_bits)[0].values, 1 << term_bits
-        )
+        partial = map_partitions(texts.select("text"), _count_holders, "term long, n long")
+        counts = partial.groupBy("term").agg(F.sum("n").alias("doc_freq"))
+        shared = scratch_table(counts.where(F.col("doc_freq") > 1), "terms")
+        fits = shared.count() * _TERM_BYTES <= broadcast_budget(texts.sparkSession)
         size = F.octet_length("text") + cls.ROW_BYTES
         n_docs, n_bytes = texts.agg(F.count("*"), F.coalesce(F.sum(size), F.lit(0))).first()
-        return cls(doc_freq, n_docs, n_bytes)
+        return cls(shared, shared.toArrow().sort_by("term") if fits else None, n_docs, n_bytes)
 
     def rarity(self, terms: np.ndarray) -> np.ndarray:
-        """The inverse document frequency of each of some distinct terms."""
-        return np.log((self.n_docs + 1) / (self.doc_freq[terms] + 0.5))
+        """The inverse document frequency of each of some distinct terms of the corpus."""
+        known = self.in_memory
+        if known is None:
+            sought = self.shared.sparkSession.createDataFrame(pa.table({"term": terms}))
+            sought = broadcast_within_budget(sought, len(terms) * _TERM_BYTES)
+            known = self.shared.join(sought, "term", "left_semi").toArrow().sort_by("term")
+        places = _places(known["term"].to_numpy(), terms)
+        doc_freq = np.append(known["doc_freq"].to_numpy(), 1)[places]
+        return np.log((self.n_docs + 1) / (doc_freq + 0.5))
 
 
 class CorpusIndex:
@@ -74,11 +90,10 @@ class CorpusIndex:
         self, texts: DataFrame, corpus: TermStatistics, vocabulary: Vocabulary, shard_bytes: int
     ):
         spark, self.n_shards = texts.sparkSession, corpus.n_bytes // shard_bytes + 1
-        term_bits = len(corpus.doc_freq).bit_length() - 1
         shards = map_groups(
             texts.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(self.n_shards))),
             "shard",
-            lambda shard: _index_shard(shard.sort_by("doc_id"), vocabulary, term_bits),
+            lambda shard: _index_shard(shard.sort_by("doc_id"), vocabulary),
             _schema(_FIELDS),
         )
         folder = scratch_folder(spark, "index")
@@ -224,14 +239,25 @@ def _weights(rarity: np.ndarray, counts: np.ndarray, lengths: np.ndarray) -> np.
     return np.rint(rarity * counts * ((K1 + 1) * _UNITS_PER_POINT) / (counts + damping))
 
 
-def _terms(texts: pa.Array, term_bits: int) -> tuple[Ragged, np.ndarray]:
-    return count_features(term_bits, Words.folded(texts).hashes())
+def _terms(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
+    """Per text, the hashes of its distinct words; and how often each occurs."""
+    words = Words.folded(texts).hashes()
+    coded = pa.array(words.values.view(np.int64)).dictionary_encode()
+    cells, counts = np.unique(words.rows << 32 | coded.indices.to_numpy(), return_counts=True)
+    terms = coded.dictionary.to_numpy()[cells & (1 << 32) - 1]
+    return Ragged.of_rows(terms, cells >> 32, len(words)), counts
+
+
+def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for texts in (batch["text"] for batch in batches if len(batch)):
+        terms = [_terms(texts[rows])[0].values for rows in text_slices(texts)]
+        yield np.unique(np.concatenate(terms), return_counts=True)
 
 
-def _index_shard(shard: pa.RecordBatch, vocabulary: Vocabulary, term_bits: int) -> Columns:
+def _index_shard(shard: pa.RecordBatch, vocabulary: Vocabulary) -> Columns:
     texts = shard["text"]
     chunks = [texts[rows] for rows in text_slices(texts)]
-    terms, counts = zip(*(_terms(chunk, term_bits) for chunk in chunks))
+    terms, counts = zip(*map(_terms, chunks))
     distinct, cells = np.unique(np.concatenate([own.values for own in terms]), return_inverse=True)
     arrays = (
         shard["doc_id"].to_numpy(),
