@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter, defaultdict
+from functools import cache
 from hashlib import md5
 
 from xxhash import xxh64_intdigest
@@ -64,15 +65,20 @@ def simhash_groups(texts: dict, radius: int = 4) -> dict:
 
 
 def contamination(texts: dict, items: list, width: int = 5, threshold: float = 0.8) -> Counter:
-    def shingles(text):
-        found = re.findall(r"[^\W_]+", (text or "").lower())
+    def split(text):
+        return re.findall(r"[^\W_]+", re.sub("[\u4e00-\u9fff]", r" \g<0> ", text or "").lower())
+
+    @cache
+    def shingles(text, width):
+        found = split(text)
         return {tuple(found[at : at + width]) for at in range(len(found) - width + 1)}
 
-    sought = [(item_id, shingles(text)) for item_id, text in set(items)]
+    sought = [(item_id, text, min(len(split(text)), width) or 1) for item_id, text in set(items)]
     return Counter(
         (doc_id, item_id, len(item), len(item & held))
-        for doc_id, held in ((doc_id, shingles(text)) for doc_id, text in texts.items())
-        for item_id, item in sought
+        for doc_id, text in texts.items()
+        for item_id, item_text, own in sought
+        for item, held in [(shingles(item_text, own), shingles(text, own))]
         if item and len(item & held) / len(item) >= threshold
     )
 

@@ -1,5 +1,7 @@
 from collections import Counter
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests.comparison import assert_same_rows, run_sql
@@ -46,10 +48,25 @@ def test_odd_rows_and_a_benchmark_too_large_to_broadcast(spark, as_if_large):
     items = [(1, first), (1, first), (1, second), (None, second), (2, None), (3, ""), (4, "one")]
     items.append((5, "la " * 9))
     expected = brute_force.contamination(corpora.as_read(rows), items)
-    assert {item_id for _, item_id, _, _ in expected} == {1, 5, None}
+    assert {item_id for _, item_id, _, _ in expected} == {1, 4, 5, None}
     assert search(spark, rows, items) == expected
 
 
+def test_short_items_and_scripts_without_spaces_are_found(spark, tmp_path):
+    # The items and documents are made up for the test.
+    items = [(1, "Zebra"), (2, "red fox"), (3, "who ate my hat"), (4, "小猫在哪里睡觉"), (5, "?!")]
+    rows = [(1, "A zebra, a RED\nfox."), (2, "Who ate my hat?"), (3, "请问小猫在哪里睡觉呢")]
+    rows += [(4, "zebras fox red who ate my"), (5, "hat ?!")]
+    assert search(spark, rows, items) == Counter(
+        [(1, 1, 1, 1), (1, 2, 1, 1), (2, 3, 1, 1), (3, 4, 3, 3)]
+    )
+
+    for name, key, table in (("documents", "doc_id", rows), ("benchmark", "item_id", items)):
+        pq.write_table(pa.table([*zip(*table)], [key, "text"]), tmp_path / f"{name}.parquet")
+    expected = run_sql(queries_sql.BENCHMARK_CONTAMINATION, str(tmp_path))
+    assert_same_rows(queries.benchmark_contamination(spark, str(tmp_path)), expected)
+
+
 def test_empty_tables(spark):
     text = corpora.prose(0, 20)
     assert not search(spark, [], [(1, text)])

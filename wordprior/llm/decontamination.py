@@ -11,19 +11,22 @@ that do so are then verified on the shingles themselves.
 from __future__ import annotations
 
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordprior.llm.documents import attach, readable, texts_of
 from wordprior.llm.hashing import Words, shingle_hashes
-from wordprior.llm.ragged import run_heads
+from wordprior.llm.ragged import Ragged, run_heads
 from wordprior.llm.tasks import Columns, map_texts
 from wordprior.operators.joins import broadcast_if_small
 from wordprior.workspace import materialize
 
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
 _SPARE_HASHES = 3
 _TEMPLATE_ITEMS = 16
 _FILTER_WORDS_PER_HASH = 64
@@ -36,8 +39,9 @@ def find_contamination(
     """Every document and item such that the document has ``threshold`` of the item's shingles.
 
     ``items`` has an integer ``item_id`` and a ``text``. Words are runs of letters and digits in
-    lower case, so layout and punctuation hide nothing. An item with fewer words than a shingle,
-    or without text, matches nothing: it cannot be told from chance. Repeated item rows count once.
+    lower case, so layout and punctuation hide nothing. In scripts without spaces, each character
+    is a word. An item with fewer words than a shingle is one shingle, so it matches wherever all
+    its words stand in a row; one without words matches nothing. Repeated item rows count once.
     Different texts under one id, or under none, are searched for separately. Odd documents are
     read as :mod:`wordprior.llm` describes.
 
@@ -51,11 +55,14 @@ def find_contamination(
         .distinct()
         .withColumn("item", F.unhex(F.md5(F.to_json(F.struct("item_id", "text")))))
     )
-    sketches = materialize(_sketches(items, shingle_words, threshold))
+    hashed = partial(_item_shingles, width=shingle_words)
+    shingles = materialize(map_texts(items, hashed, "item binary, hash long, width long"))
+    widths = shingles.agg(F.collect_set("width")).first()[0] or [shingle_words]
+    sketches = materialize(_sketches(shingles, threshold))
     bits = docs.sparkSession.sparkContext.broadcast(_bit_filter(sketches))
 
     def probe(chunk: pa.RecordBatch) -> Columns:
-        return _distinct_shingles(chunk, "doc_id", shingle_words, bits.value)
+        return _document_shingles(chunk, widths, bits.value)
 
     candidates = (
         map_texts(texts, probe, "doc_id long, hash long")
@@ -83,14 +90,12 @@ def _may_lack(n_shingles: Column, threshold: float) -> Column:
     return F.floor(n_shingles * (1 - threshold) + 1e-9)
 
 
-def _sketches(items: DataFrame, width: int, threshold: float) -> DataFrame:
+def _sketches(shingles: DataFrame, threshold: float) -> DataFrame:
     """Each ``item`` with every ``hash`` of its sketch, of which a match holds ``n_needed``.
 
     Shingles that many items share, such as those of a question template, are taken last, since
     each would pair all these items with all documents that have it.
     """
-    hashed = partial(_distinct_shingles, key="item", width=width)
-    shingles = materialize(map_texts(items, hashed, "item binary, hash long"))
     templates = shingles.groupBy("hash").count().where(F.col("count") > _TEMPLATE_ITEMS)
     of_item = Window.partitionBy("item")
     ranked = shingles.join(broadcast_if_small(templates), "hash", "left").select(
@@ -119,33 +124,58 @@ def _bit_filter(sketches: DataFrame) -> np.ndarray:
     return words
 
 
+def _words(texts: pa.Array) -> Words:
+    return Words.folded(pc.replace_substring_regex(texts, _UNSPACED, r" \0 "))
+
+
+def _item_shingles(chunk: pa.RecordBatch, width: int) -> Columns:
+    """Each item with its distinct shingle hashes and their width, which is less if it is short."""
+    words = _words(chunk["text"]).hashes()
+    widths, found = np.clip(words.lengths, 1, width), []
+    for own in np.unique(widths).tolist():
+        rows, hashes = _distinct_shingles(words, own)
+        found.append((rows[widths[rows] == own], hashes[widths[rows] == own]))
+    rows, hashes = map(np.concatenate, zip(*found))
+    return chunk["item"].take(rows), hashes, widths[rows]
+
+
+def _document_shingles(chunk: pa.RecordBatch, widths: list[int], bits: np.ndarray) -> Columns:
+    """Each document with its distinct shingle hashes, of all the widths, that pass the filter."""
+    words = _words(chunk["text"]).hashes()
+    found = (_distinct_shingles(words, width, bits) for width in widths)
+    rows, hashes = map(np.concatenate, zip(*found))
+    return chunk["doc_id"].take(rows), hashes
+
+
 def _distinct_shingles(
-    chunk: pa.RecordBatch, key: str, width: int, bits: np.ndarray | None = None
-) -> Columns:
-    """Each text's key with its distinct shingle hashes, or with those that pass the filter."""
-    shingles = shingle_hashes(Words.folded(chunk["text"]).hashes(), width)
+    words: Ragged, width: int, bits: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's number with its distinct shingle hashes, or with those that pass the filter."""
+    shingles = shingle_hashes(words, width)
     rows, hashes = shingles.rows, shingles.values.view(np.int64)
     if bits is not None:
         passing = np.flatnonzero(bits[hashes >> 6 & len(bits) - 1] >> (hashes & 63) & 1)
         rows, hashes = rows[passing], hashes[passing]
     order = np.lexsort((hashes, rows))
     order = order[run_heads(rows[order], hashes[order])]
-    return chunk[key].take(rows[order]), hashes[order]
+    return rows[order], hashes[order]
 
 
 def _count_shared(chunk: pa.RecordBatch, width: int) -> Columns:
     """Per document and candidate item, the item's distinct shingles and how many are shared."""
 
-    def shingles(words: list[bytes]) -> zip:
+    def shingles(words: list[bytes], width: int) -> zip:
         return zip(*(words[skip:] for skip in range(width)))
 
     items, owners = chunk["items"].flatten(), chunk["items"].value_parent_indices()
-    doc_words, item_words = Words.folded(chunk["text"]), Words.folded(items.field("text"))
+    doc_words, item_words = _words(chunk["text"]), _words(items.field("text"))
     n_shingles, n_shared = [], []
     for row, n_items in enumerate(chunk["items"].value_lengths().to_pylist()):
-        first = len(n_shingles)
-        sought = [set(shingles(item_words.of_text(first + item))) for item in range(n_items)]
-        found = set().union(*sought).intersection(shingles(doc_words.of_text(row)))
+        candidates = [item_words.of_text(len(n_shingles) + item) for item in range(n_items)]
+        widths = [min(len(words), width) for words in candidates]
+        sought = [set(shingles(words, own)) for words, own in zip(candidates, widths)]
+        held = chain.from_iterable(shingles(doc_words.of_text(row), own) for own in set(widths))
+        found = set().union(*sought).intersection(held)
         n_shingles += map(len, sought)
         n_shared += (len(item & found) for item in sought)
     return chunk["doc_id"].take(owners), items.field("item_id"), n_shingles, n_shared

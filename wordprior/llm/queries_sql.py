@@ -42,19 +42,28 @@ SELECT doc_id, count(word) AS n_words, count(*) FILTER (gone) AS n_removed,
 FROM texts LEFT JOIN judged USING (doc_id) GROUP BY doc_id"""
 
 
+def _words(rows: str) -> str:
+    unspaced = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
+    spaced = rf"regexp_replace(lower(text), '{unspaced}', ' \0 ', 'g')"
+    return rf"SELECT *, regexp_extract_all({spaced}, '[\pL\pM\pN]+') AS words FROM {rows}"
+
+
 def _shingles(rows: str, key: str) -> str:
-    return rf"""
+    return f"""
     SELECT DISTINCT {key},
-           unnest([array_to_string(words[n:n + 4], ' ') FOR n IN range(1, len(words) - 3)])
-               AS shingle
-    FROM (SELECT *, regexp_extract_all(lower(text), '[\pL\pM\pN]+') AS words FROM {rows})"""
+           unnest([array_to_string(words[n:n + width - 1], ' ')
+                   FOR n IN range(1, len(words) - width + 2)]) AS shingle
+    FROM {rows}"""
 
 
 BENCHMARK_CONTAMINATION = f"""
 WITH {_TEXTS},
+items AS (
+    SELECT *, least(len(words), 5) AS width FROM ({_words("benchmark")}) WHERE len(words) > 0),
+searched AS (SELECT * FROM ({_words("texts")}) CROSS JOIN (SELECT DISTINCT width FROM items)),
 sought AS (
     SELECT *, count(*) OVER (PARTITION BY item_id, text) AS n_shingles
-    FROM ({_shingles("benchmark", "item_id, text")}))
+    FROM ({_shingles("items", "item_id, text")}))
 SELECT doc_id, item_id, n_shingles, count(*) AS n_shared, n_shared / n_shingles AS containment
-FROM ({_shingles("texts", "doc_id")}) JOIN sought USING (shingle)
+FROM ({_shingles("searched", "doc_id")}) JOIN sought USING (shingle)
 GROUP BY doc_id, item_id, text, n_shingles HAVING 5 * n_shared >= 4 * n_shingles"""
