@@ -65,6 +65,23 @@ def broadcast_limit(settings):
     return limit
 
 
+@pytest.fixture
+def stored_tables(spark, monkeypatch):
+    """The columns of each table that is written or checkpointed during a test."""
+    frame_type, tables = type(spark.range(0)), []
+
+    def noting(method):
+        def note_and_call(rows, *arguments):
+            tables.append(rows.columns)
+            return method(rows, *arguments)
+
+        return note_and_call
+
+    monkeypatch.setattr(frame_type, "checkpoint", noting(frame_type.checkpoint))
+    monkeypatch.setattr(frame_type, "write", property(noting(frame_type.write.fget)))
+    return tables
+
+
 @pytest.fixture
 def stop_at_commit():
     """Expects a block to be stopped at its n-th commit: just before it, or just ``after``."""
