@@ -2,24 +2,34 @@
 
 Centres are a table of (cluster, word) weights, so they cover the whole vocabulary, and documents
 are assigned to them by the same scorer as to classes. The first assignment is a hash of the text:
-results depend on neither row order nor partitioning.
+results depend on neither row order nor partitioning. The iterations run on a word matrix, so they
+shuffle nothing per text, and the table is written only once.
 """
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
+from functools import partial
+from operator import attrgetter
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordprior.functions.scores import rounded, slot_of
-from wordprior.functions.text import already_split, distinct_words, has_words
-from wordprior.operators.groups import top_per_group, with_totals
+from wordprior.functions.scores import DECIMALS
+from wordprior.functions.text import distinct_words, has_words
+from wordprior.operators.groups import top_per_group
+from wordprior.operators.matrix import Block, WordMatrix, best_slots
 from wordprior.operators.scorer import Scorer, with_prediction
-from wordprior.workspace import materialize, measured, pinned, restated
+from wordprior.workspace import materialize
 
 # What rounding can leave of a sum from which all its terms were taken away, relative to the sum.
 _NOISE = 1e-9
+_CENTRES = (
+    "word string, label int, freq bigint, mass double,"
+    " word_docs bigint, rarity double, strength double"
+)
 
 
 @dataclass(frozen=True)
@@ -37,31 +47,31 @@ class Clusters:
         """
         text = F.col("text")
         unique = docs.where(has_words(text)).select("text").distinct()
-        split = unique.select(
-            F.unhex(F.sha2(text, 256)).alias("digest"),
-            F.pmod(F.hash(text), F.lit(n_clusters)).alias("cluster"),
-            distinct_words(text).alias("text"),
-        )
-        with pinned(split, "digest") as dealt:
-            n_texts, seen = dealt.count(), set()
-            clusters = cls._around(dealt, n_texts)
-            assigned = dealt.join(clusters._own_products(dealt), "digest")
+        dealt = materialize(unique).withColumn("cluster", F.pmod(F.hash(text), F.lit(n_clusters)))
+        with WordMatrix(dealt, "text", n_clusters, words=distinct_words) as matrix:
+            first = matrix.map(lambda block: _Members(block, n_clusters))
+            members, sizes = matrix.keep("members", first, lambda own: len(own.cluster))
+            n_texts, seen = sum(sizes), set()
+            freq = matrix.shared_totals(members, attrgetter("freq"))
+            weighed = matrix.map(partial(_weigh, n_texts=n_texts), members, freq)
+            members, _ = matrix.keep("members", weighed)
             while True:
-                moves, [n_moved, signature] = measured(
-                    clusters._reassign(assigned),
-                    F.count_if("moved"),
-                    F.bit_xor(F.xxhash64("digest", "cluster")),
-                )
-                assigned = dealt.drop("cluster").join(restated(moves.drop("moved")), "digest")
-                clusters = cls._around(assigned, n_texts)
-                if n_moved <= tolerance * n_texts or signature in seen:
-                    return clusters
+                mass = matrix.shared_totals(members, attrgetter("mass"))
+                squares = matrix.map(_squares, members, mass).values().sum()
+                moved = matrix.map(partial(_reassign, squares=squares), members, mass)
+                members, outcomes = matrix.keep("members", moved, _Members.outcome)
+                signature = tuple(digest for _, digest in outcomes)
+                if sum(n for n, _ in outcomes) <= tolerance * n_texts or signature in seen:
+                    break
                 seen.add(signature)
+            members, _ = matrix.keep("members", matrix.map(_count, members))
+            totals = (matrix.shared_totals(members, attrgetter(name)) for name in ("freq", "mass"))
+            return cls(matrix.table(_centres, _CENTRES, members, *totals))
 
     def assign(self, docs: DataFrame) -> DataFrame:
         """Replace ``text`` by the ``cluster`` at the smallest angle; null if it has no words."""
         wordy, carried = has_words(F.col("text")), docs.drop("text").columns
-        products = self._scorer().with_tokenizer(distinct_words).score_rows(docs.where(wordy))
+        products = self._scorer().score_rows(docs.where(wordy))
         cosines = F.expr("zip_with(scores, classes, (product, c) -> product / sqrt(c.square))")
         nearest = with_prediction(products.withColumn("scores", cosines))
         return nearest.select(*carried, F.col("predicted").alias("cluster")).unionByName(
@@ -73,58 +83,79 @@ class Clusters:
         strongest = top_per_group(self.centres, ["label"], [F.desc("strength"), F.col("word")], n)
         return strongest.select(F.col("label").alias("cluster"), "place", "word", "strength")
 
-    @classmethod
-    def _around(cls, assigned: DataFrame, n_texts: int) -> Clusters:
-        """A centre is the sum of its texts' unit word sets, with rare words weighted up."""
-        sums = (
-            assigned.withColumn("scale", 1 / F.sqrt(F.size("text")))
-            .select("cluster", "scale", F.explode_outer("text").alias("word"))
-            .groupBy("word", F.col("cluster").alias("label"))
-            .agg(F.count("*").alias("freq"), F.sum("scale").alias("mass"))
-        )
-        centres = (
-            with_totals(sums, ["word"], word_docs=F.sum("freq"))
-            .withColumn("rarity", F.log((n_texts + 1) / F.col("word_docs")))
-            .withColumn("strength", F.col("mass") * F.col("rarity"))
-        )
-        return cls(materialize(centres))
-
     def _scorer(self) -> Scorer:
         """Gives a word set's product with each centre, and the centre's ``square`` length."""
         strength = F.col("strength")
         return Scorer.build(
             self.centres.groupBy("label").agg(F.sum(strength * strength).alias("square")),
             self.centres.withColumn("weight", strength * F.col("rarity")),
-            tokenizer=already_split,
+            tokenizer=distinct_words,
         )
 
-    def _own_products(self, texts: DataFrame) -> DataFrame:
-        """Per ``digest``, the squared length of what the text adds to a centre, as ``own``."""
-        squares = self.centres.groupBy(F.lit(0).alias("label"), "word").agg(
-            F.sum("freq").alias("freq"), F.pow(F.max("rarity"), 2).alias("weight")
-        )
-        scorer = Scorer.build(squares.select("label").distinct(), squares, tokenizer=already_split)
-        own = (F.col("scores")[0] / F.col("n_tokens")).alias("own")
-        return materialize(scorer.score_rows(texts.select("digest", "text")).select("digest", own))
 
-    def _reassign(self, assigned: DataFrame) -> DataFrame:
-        """Each text's next ``cluster``, and whether it has ``moved``.
+class _Members:
+    """The ``cluster`` of each text of a block, and what these texts add to the centres.
 
-        A text is first taken out of its own centre, or its rare words would hold it there. It stays
-        if no centre is strictly nearer.
-        """
-        own, stays = F.col("own"), F.col("cluster")
-
-        def cosine(raw: Column, centre: Column) -> Column:
-            product = raw / F.sqrt("n_tokens")
-            rest = F.greatest(centre["square"] - 2 * product + own, _NOISE * centre["square"])
-            return F.when(centre["label"] == stays, (product - own) / F.sqrt(rest)).otherwise(
-                product / F.sqrt(centre["square"])
-            )
-
-        scored = self._scorer().score_rows(assigned)
-        cosines = F.zip_with("scores", "classes", cosine)
-        nearest = with_prediction(scored.withColumn("scores", cosines))
-        moved = rounded(F.col("score") - F.col("scores")[slot_of(stays)]) > 0
-        cluster = F.when(moved, F.col("predicted")).otherwise(stays)
-        return nearest.select("digest", "own", moved.alias("moved"), cluster.alias("cluster"))
+    A centre is the sum of its texts' unit word sets, its ``mass``, with rare words weighted up.
+    ``freq`` counts those texts instead, and is needed only at the start and at the end.
+    """
+
+    def __init__(self, block: Block, n_clusters: int):
+        self.labels = np.arange(n_clusters)[:, None]
+        self.cluster = block.rows["cluster"]
+        self.word_docs = self.rarity = None
+        self.move(block, self.cluster)
+        _count(block, self)
+
+    def move(self, block: Block, cluster: np.ndarray) -> None:
+        words = block.cells["words"]
+        self.n_moved, self.cluster = int((cluster != self.cluster).sum()), cluster
+        self.mass, self.freq = words.per_word((self.labels == cluster) / words.lengths**0.5), None
+
+    def outcome(self) -> tuple[int, bytes]:
+        return self.n_moved, hashlib.sha256(self.cluster.tobytes()).digest()
+
+
+def _count(block: Block, members: _Members) -> _Members:
+    members.freq = block.cells["words"].per_word(members.labels == members.cluster)
+    return members
+
+
+def _weigh(block: Block, members: _Members, freq: np.ndarray, n_texts: int) -> _Members:
+    members.word_docs = block.completed(members.freq, freq).sum(axis=0)
+    members.rarity, members.freq = np.log((n_texts + 1) / members.word_docs), None
+    return members
+
+
+def _squares(block: Block, members: _Members, mass: np.ndarray) -> np.ndarray:
+    """What the words that a block owns add to the squared length of each centre."""
+    return ((block.completed(members.mass, mass) * members.rarity)[:, block.owned] ** 2).sum(axis=1)
+
+
+def _reassign(block: Block, members: _Members, mass: np.ndarray, squares: np.ndarray) -> _Members:
+    """Move each text to its next cluster.
+
+    A text is first taken out of its own centre, or its rare words would hold it there. It stays
+    if no centre is strictly nearer.
+    """
+    words, stays, weights = block.cells["words"], members.cluster, members.rarity**2
+    products = words.per_text(block.completed(members.mass, mass) * weights) / words.lengths**0.5
+    norms = np.sqrt(squares)[:, None]
+    cosines = np.divide(products, norms, out=np.full_like(products, -np.inf), where=norms > 0)
+
+    texts = np.arange(len(stays))
+    product, own = products[stays, texts], words.per_text(weights[None])[0] / words.lengths
+    rest = np.maximum(squares[stays] - 2 * product + own, _NOISE * squares[stays])
+    cosines[stays, texts] = (product - own) / np.sqrt(rest)
+    nearest = best_slots(cosines)
+    moves = (cosines[nearest, texts] - cosines[stays, texts]).round(DECIMALS) > 0
+    members.move(block, np.where(moves, nearest, stays))
+    return members
+
+
+def _centres(block: Block, members: _Members, freq: np.ndarray, mass: np.ndarray) -> tuple:
+    freq = block.completed(members.freq, freq)
+    labels, columns = pairs = block.entries(freq)
+    mass, rarity = block.completed(members.mass, mass)[pairs], members.rarity[columns]
+    word_docs = members.word_docs[columns]
+    return block.words.take(columns), labels, freq[pairs], mass, word_docs, rarity, mass * rarity
