@@ -1,22 +1,26 @@
 """Learning from unlabelled documents, which have one row per ``doc_id``.
 
-The labelled corpus is counted once. Each iteration adds fresh counts of the unlabelled documents
-to those counts and checkpoints the sum, so no plan grows with the number of iterations. The
-documents are split once, before the first iteration.
+The labelled corpus is counted once, and the documents are split once, into a word matrix. Each
+iteration adds fresh counts of the documents to the labelled counts of their words. The counts of
+all other words never change, and take no part until a whole model is put together.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from operator import itemgetter
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordprior.functions.scores import class_at, probabilities
 from wordprior.functions.text import already_split, distinct_words, scoring_tokens
-from wordprior.operators.groups import combine_arrays
-from wordprior.operators.model import CountModel, count_words, counted_features
+from wordprior.operators.matrix import Block, WordMatrix, chances
+from wordprior.operators.model import CountModel, count_words
 from wordprior.operators.ranking import with_margin
 from wordprior.operators.scorer import Scorer
-from wordprior.workspace import pinned
+from wordprior.workspace import pinned, restated
 
 
 def self_train(
@@ -29,7 +33,7 @@ def self_train(
     """
     scorer = start.scorer()
     history = [(start, scorer)]
-    with pinned(_split(unlabelled), "doc_id") as texts:
+    with pinned(_tokenized(unlabelled), "doc_id") as texts:
         for _ in range(n_iterations):
             sure = with_margin(_scores(scorer, texts)).where(F.col("margin") >= min_margin)
             labels = sure.select("doc_id", F.col("predicted").alias("label"))
@@ -39,19 +43,7 @@ def self_train(
     return history
 
 
-def soft_train(start: CountModel, unlabelled: DataFrame, n_iterations: int = 5) -> CountModel:
-    """Expectation maximisation: a document counts for each class with its probability.
-
-    The result's counts are fractional (Nigam et al., 2000).
-    """
-    model = start
-    with pinned(_split(unlabelled), "doc_id") as texts:
-        for _ in range(n_iterations):
-            model = start.plus(_expected_counts(model.scorer(), texts))
-    return model
-
-
-def _split(docs: DataFrame) -> DataFrame:
+def _tokenized(docs: DataFrame) -> DataFrame:
     """Each document's distinct words in place of its ``text``, and the ``tokens`` to score."""
     text = F.col("text")
     tokens = scoring_tokens(text).alias("tokens")
@@ -63,18 +55,88 @@ def _scores(scorer: Scorer, texts: DataFrame) -> DataFrame:
     return scorer.with_tokenizer(already_split).score_rows(tokens)
 
 
-def _expected_counts(scorer: Scorer, texts: DataFrame) -> DataFrame:
-    """Counts in which each document is shared among the classes by its probabilities.
+def soft_train(start: CountModel, unlabelled: DataFrame, n_iterations: int = 5) -> CountModel:
+    """Expectation maximisation: a document counts for each class with its probability.
+
+    The result's counts are fractional (Nigam et al., 2000).
+    """
+    with _split(start, unlabelled) as matrix:
+        counts = _Counts(start, matrix)
+        for _ in range(n_iterations):
+            counts.renew(chances)
+        return counts.model("double") if n_iterations else start
+
+
+def _split(start: CountModel, docs: DataFrame) -> WordMatrix:
+    """Each document's distinct ``words`` to count, and its ``tokens`` to score."""
+    texts, width = docs.select("doc_id", "text").dropna(), start.classes.count()
+    return WordMatrix(texts, "doc_id", width, words=distinct_words, tokens=scoring_tokens)
+
 
-    A document's probabilities travel as one array per word and are summed on the map side, so
-    rows per class appear only once the words are reduced to the vocabulary.
+class _Counts:
+    """The current model, as each block's share of the counts of words and of documents.
+
+    A word's labelled counts are in the share of the block that owns it.
     """
-    scored = _scores(scorer, texts)
-    shares = scored.select("doc_id", probabilities(F.col("scores")).alias("shares"))
-    per_word = texts.join(shares, "doc_id").select(counted_features(already_split), "shares")
-    summed = combine_arrays(per_word, ["word"], "shares", "sum", scorer.n_classes)
-    return (
-        scorer.with_classes(summed.select("word", F.posexplode("shares").alias("slot", "freq")))
-        .where(F.col("freq") > 0)
-        .select(class_at(F.col("slot"))["label"].alias("label"), "word", "freq")
-    )
+
+    def __init__(self, start: CountModel, matrix: WordMatrix):
+        classes = start.classes.select("label", "n_docs").toArrow().sort_by("label")
+        self._spark, self._matrix = start.counts.sparkSession, matrix
+        self._labels, self._label_kind = classes["label"], dict(start.counts.dtypes)["label"]
+        self._labelled_sizes = self._sizes = classes["n_docs"].to_numpy().astype(float)
+
+        width, is_met = len(classes), F.col("block").isNotNull()
+        slots = F.broadcast(self._per_class("slot", np.arange(width)))
+        placed = restated(start.words.join(matrix.vocabulary(), "word", "left"))
+        self._unchanged = placed.where(~is_met).select("label", "word", "freq")
+        met = placed.where(is_met).join(slots, "label").select("block", "slot", "column", "freq")
+        self._labelled, _ = matrix.keep("labelled", matrix.parts_of(met))
+
+        def alone(block: Block, labelled: dict) -> tuple[np.ndarray, float]:
+            return _plus(np.zeros((width, len(block.words))), labelled), 0.0
+
+        self._adopt(alone)
+
+    def renew(self, shares_of: Callable[[np.ndarray], np.ndarray]) -> None:
+        """Score the documents, and count each for the classes by the ``shares_of`` its scores."""
+        sizes = self._sizes[:, None]
+
+        def recount(block: Block, labelled: dict, last: tuple, totals: np.ndarray) -> tuple:
+            tokens, counts = block.cells["tokens"], block.completed(last[0], totals)
+            scores = tokens.per_text(np.log1p(counts, out=counts))
+            scores += np.log(sizes / sizes.sum()) - np.log(sizes + 2) * tokens.lengths
+            shares = shares_of(scores)
+            return _plus(block.cells["words"].per_word(shares), labelled), shares.sum(axis=1)
+
+        if len(sizes):
+            self._adopt(recount, self._shares, self._totals)
+
+    def model(self, kind: str) -> CountModel:
+        """The whole model, with counts of the SQL type ``kind``."""
+        labels = self._labels.combine_chunks()
+
+        def listed(block: Block, share: tuple, totals: np.ndarray) -> tuple:
+            counts = block.completed(share[0], totals)
+            slots, columns = block.entries(counts)
+            return labels.take(slots), block.words.take(columns), counts[slots, columns]
+
+        schema = f"label {self._label_kind}, word string, freq {kind}"
+        changed = self._matrix.table(listed, schema, self._shares, self._totals)
+        sizes = self._per_class("freq", self._sizes).withColumn("freq", F.col("freq").cast(kind))
+        words = changed.unionByName(self._unchanged)
+        return CountModel(words.unionByName(sizes, allowMissingColumns=True))
+
+    def _adopt(self, count: Callable[..., tuple], *parts: object) -> None:
+        shares = self._matrix.map(count, self._labelled, *parts)
+        self._shares, sizes = self._matrix.keep("counts", shares, itemgetter(1))
+        self._totals = self._matrix.shared_totals(self._shares, itemgetter(0))
+        self._sizes = self._labelled_sizes + sum(sizes)
+
+    def _per_class(self, name: str, values: np.ndarray) -> DataFrame:
+        labels = self._labels.combine_chunks()
+        return self._spark.createDataFrame(pa.table({"label": labels, name: values}))
+
+
+def _plus(counts: np.ndarray, labelled: dict[str, np.ndarray]) -> np.ndarray:
+    np.add.at(counts, (labelled["slot"], labelled["column"]), labelled["freq"])
+    return counts
