@@ -10,6 +10,10 @@ from wordprior.functions.text import scoring_tokens
 from wordprior.operators.groups import top_per_group
 from wordprior.operators.model import CountModel, word_probability
 from wordprior.operators.scorer import Rosters, Scorer
+from wordprior.workspace import in_portions
+
+# A task counts and ranks all tokens of its texts, which takes many times their size.
+PORTION_BYTES = 4 << 20
 
 
 def class_candidates(classes: DataFrame, docs: DataFrame) -> DataFrame:
@@ -70,7 +74,8 @@ def decisive_tokens(model: CountModel, docs: DataFrame, n: int = 3) -> DataFrame
 
     A token's ``weight`` is what all its occurrences add to the gap between the two scores.
     """
-    scorer, lines = model.scorer(), docs.select("line_id", "text")
+    scorer = model.scorer()
+    lines = in_portions(docs.select("line_id", "text"), PORTION_BYTES, "line_id")
     scores, first, second = F.col("scores"), F.col("first"), F.col("second")
     rivals = (
         scorer.score_rows(lines)
