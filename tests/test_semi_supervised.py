@@ -23,3 +23,13 @@ def test_soft_training_stores_no_model_per_iteration(start, unlabelled, stored_t
     counts = rows_of(model.words.where("word IN ('new', 'elsewhere')"), "word", "label", "freq")
     five = pytest.approx(5)
     assert counts == [("elsewhere", "a", 1), ("new", "a", five), ("new", "b", five)]
+
+
+def test_self_training_shuffles_the_labelled_counts_once(start, unlabelled, monkeypatch):
+    monkeypatch.setattr(CountModel, "plus", lambda *_: pytest.fail("all counts were regrouped"))
+    model, _ = semi_supervised.self_train(start, unlabelled, n_iterations=2)[-1]
+    counts = rows_of(model.words.where("word NOT LIKE 'own%'"), "word", "label", "freq")
+    added = [("new", "a", 5), ("new", "b", 5), ("x", "a", 6), ("y", "b", 6)]
+    assert counts == [("elsewhere", "a", 1), *added]
+    assert rows_of(model.classes, "label", "n_docs") == [("a", 6), ("b", 6)]
+    assert dict(model.counts.dtypes)["freq"] == "bigint"

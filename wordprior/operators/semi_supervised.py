@@ -15,12 +15,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordprior.functions.text import already_split, distinct_words, scoring_tokens
-from wordprior.operators.matrix import Block, WordMatrix, chances
-from wordprior.operators.model import CountModel, count_words
-from wordprior.operators.ranking import with_margin
+from wordprior.functions.scores import DECIMALS
+from wordprior.functions.text import distinct_words, scoring_tokens
+from wordprior.operators.matrix import Block, WordMatrix, best_slots, chances
+from wordprior.operators.model import CountModel
 from wordprior.operators.scorer import Scorer
-from wordprior.workspace import pinned, restated
+from wordprior.workspace import restated
 
 
 def self_train(
@@ -29,30 +29,21 @@ def self_train(
     """The starting model, then each model trained on its forerunner's sure predictions.
 
     A prediction is sure if it wins by ``min_margin``. Each iteration decides anew, so an early
-    mistake can be undone. Models come with their scorers, which are built anyway.
+    mistake can be undone. Models come with their scorers.
     """
-    scorer = start.scorer()
-    history = [(start, scorer)]
-    with pinned(_tokenized(unlabelled), "doc_id") as texts:
-        for _ in range(n_iterations):
-            sure = with_margin(_scores(scorer, texts)).where(F.col("margin") >= min_margin)
-            labels = sure.select("doc_id", F.col("predicted").alias("label"))
-            model = start.plus(count_words(texts.join(labels, "doc_id"), tokenizer=already_split))
-            scorer = model.scorer()
-            history.append((model, scorer))
-    return history
-
-
-def _tokenized(docs: DataFrame) -> DataFrame:
-    """Each document's distinct words in place of its ``text``, and the ``tokens`` to score."""
-    text = F.col("text")
-    tokens = scoring_tokens(text).alias("tokens")
-    return docs.select("doc_id", tokens, distinct_words(text).alias("text"))
 
+    def sure(scores: np.ndarray) -> np.ndarray:
+        highest = np.sort(scores, axis=0)[-2:]
+        is_sure = (highest[-1] - highest[0]).round(DECIMALS) >= min_margin
+        return ((np.arange(len(scores))[:, None] == best_slots(scores)) & is_sure).astype(float)
 
-def _scores(scorer: Scorer, texts: DataFrame) -> DataFrame:
-    tokens = texts.select("doc_id", F.col("tokens").alias("text"))
-    return scorer.with_tokenizer(already_split).score_rows(tokens)
+    models, kind = [start], dict(start.counts.dtypes)["freq"]
+    with _split(start, unlabelled) as matrix:
+        counts = _Counts(start, matrix)
+        for _ in range(n_iterations):
+            counts.renew(sure)
+            models.append(counts.model(kind))
+    return [(model, model.scorer()) for model in models]
 
 
 def soft_train(start: CountModel, unlabelled: DataFrame, n_iterations: int = 5) -> CountModel:
