@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordprior.functions.arrays import each_of
-from wordprior.functions.scores import class_at, restricted, rounded
+from wordprior.functions.scores import class_at, rounded, slot_of
 from wordprior.functions.times import utc_week
 from wordprior.operators.evaluation import count_correct, with_accuracy
-from wordprior.operators.groups import with_all_values
+from wordprior.operators.groups import with_all_values, with_totals
 from wordprior.operators.joins import broadcast_if_small
 from wordprior.operators.model import CountModel, add_counts, fit_subsets
 from wordprior.operators.scorer import Settings, best_prediction, with_prediction
@@ -48,8 +48,7 @@ def suspected_mislabels(docs: DataFrame, min_margin: float = 10.0) -> DataFrame:
     The only line of a label has no score for it, and is listed with a null ``margin``.
     """
     line, margin = ["line_id", "doc_id", "label"], F.col("margin")
-    both = _left_out(docs.select(*line, "text"))
-    stated = both.withColumn("stated", F.when(F.col("own_class"), F.col("score")))
+    stated = _left_out(docs.select(*line, "text")).withColumn("stated", F.get("scores", "own_slot"))
     return (
         best_prediction(stated, line, smallest=["stated"])
         .select(*line, "predicted", rounded(F.col("score") - F.col("stated")).alias("margin"))
@@ -58,24 +57,29 @@ def suspected_mislabels(docs: DataFrame, min_margin: float = 10.0) -> DataFrame:
 
 
 def _left_out(docs: DataFrame) -> DataFrame:
-    """Two predictions per line: among its ``own_class`` alone, and among all the others.
+    """Each line's ``scores`` and prediction, with the slot of its label as ``own_slot``.
 
-    Leaving a line out lowers only its own class's counts, each by one. Two settings therefore serve
-    all lines: the full counts for the other classes, and every count lowered for its own.
+    Leaving a line out lowers only its own class's counts, each by one, which is done while its
+    scores are summed. A word of only one line then counts nowhere, and need not be looked up.
     """
-    own, model = F.col("own_class"), CountModel.fit(docs)
-    settings = Settings("own_class", [False, True], "log1p(greatest({0} - int(own_class), 0))")
-    n_docs = F.col("n_docs") - own.cast("int")
-    classes = model.classes_for(settings).withColumns(
-        {"n_docs": n_docs, "prior": F.try_divide(n_docs, F.col("total_docs") - 1)}
-    )
-
-    def applies(slot: Column) -> Column:
-        details = class_at(slot)
-        return ((details["label"] == F.col("label")) == own) & details["prior"].isNotNull()
-
-    scored = model.scorer_for(settings, classes=classes).score_rows(docs)
-    return with_prediction(scored.withColumn("scores", restricted(F.col("scores"), applies)))
+    model, own_slot = CountModel.fit(docs), F.col("own_slot")
+    in_one_line = F.col("word").isNotNull() & (F.col("n_lines") == 1)
+    repeated = with_totals(model.counts, ["word"], n_lines=F.sum("freq")).where(~in_one_line)
+    lowered = "log1p(greatest({0} - if({1} = own_slot, n_left_out, 0), 0))"
+    settings = Settings("n_left_out", [1], lowered)
+    prior = F.try_divide("n_docs", F.col("total_docs") - 1)
+    classes = model.classes_for(settings).withColumn("prior", prior)
+    scorer = CountModel(repeated).scorer_for(settings, classes=classes)
+
+    def with_own_size(score: Column, slot: Column) -> Column:
+        n_docs = class_at(slot)["n_docs"]
+        change = F.log1p(-1 / n_docs) + F.col("n_tokens") * F.log1p(1 / (n_docs + 1))
+        return F.when(slot != own_slot, score).when(slot == own_slot, score + change)
+
+    listed = scorer.with_classes(docs.withColumn(settings.key, F.lit(1)))
+    slotted = listed.withColumn("own_slot", slot_of(F.col("label"))).drop("classes")
+    scored = scorer.score_rows(slotted)
+    return with_prediction(scored.withColumn("scores", F.transform("scores", with_own_size)))
 
 
 def weekly_backtest(docs: DataFrame, window_weeks: int = 4) -> DataFrame:
