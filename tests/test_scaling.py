@@ -163,3 +163,15 @@ def test_settings_share_one_split_and_one_lookup(tables):
     one, five = (head.agg(total_bytes(head)).first()[0] for head in heads)
     assert five < 2 * one
     assert plan_of(scorer.predict(tables.test_docs)).count("split(") == 1
+
+
+def test_the_sums_of_many_classes_are_shuffled_once_beyond_the_broadcast_budget(
+    spark, broadcast_limit
+):
+    broadcast_limit(3000)
+    docs = corpus(spark, [f"{n}:{n % 12},common own{n}" for n in range(120)])
+    scorer = CountModel.fit(docs).scorer()
+    outcomes = scorer.predict(docs)
+    assert scorer.lookup.tail is not None
+    assert sum("partial_sum" in line for line in plan_of(outcomes).splitlines()) == 1
+    assert outcomes.where("label = predicted").count() == 120
