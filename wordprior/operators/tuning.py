@@ -19,13 +19,18 @@ from wordprior.operators.groups import with_all_values
 from wordprior.operators.joins import broadcast_if_small
 from wordprior.operators.model import CountModel, fit_subsets, word_probability
 from wordprior.operators.scorer import Rosters, Scorer, Settings
-from wordprior.workspace import materialize
+from wordprior.workspace import in_portions, materialize
+
+# A task holds the sums of all its texts under all settings, which are many times their size.
+PORTION_BYTES = 16 << 20
 
 
 def _sweep(scorer: Scorer, test_docs: DataFrame, facts: DataFrame | None = None) -> DataFrame:
     """One row per setting: the counts in ``facts``, ``n_total``, ``n_correct`` and ``accuracy``."""
     key = scorer.settings.key
-    counts = count_correct(scorer.predict(test_docs).dropna(subset="predicted"), [key])
+    distinguishing = [name for name in ("line_id", "doc_id", "text") if name in test_docs.columns]
+    dealt = in_portions(test_docs, PORTION_BYTES, *distinguishing)
+    counts = count_correct(scorer.predict(dealt).dropna(subset="predicted"), [key])
     if facts is not None:
         counts = facts.unionByName(counts, allowMissingColumns=True)
     return with_accuracy(with_all_values(counts, key, scorer.settings.values))
