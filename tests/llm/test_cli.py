@@ -40,7 +40,7 @@ def run(spark, tmp_path):
         ("dedup-passages --window 2 {table}", "n_removed", [0, 3, 0]),
         ("dedup-bytes --length 8 {table}", "kept", [b"", b"", b"black white"]),
         ("near-duplicates {table}", "component_id", [1, 1, 3]),
-        ("contamination --shingle-words 3 {table} {table}", "doc_id", [1, 1, 2, 2]),
+        ("contamination --shingle-words 3 {table} {table}", "doc_id", [1, 1, 2, 2, 3]),
         ("neighbours --k 1 {table} {table}", "vec_id", [2, 1, 2]),
         ("pack {ids} --window 4 {table}", "n_tokens", [4, 4, 3]),
     ],
