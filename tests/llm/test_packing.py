@@ -8,6 +8,7 @@ import pytest
 from tests.llm import corpora
 from wordprior.llm import packing, queries
 from wordprior.llm.packing import TermStatistics, assemble_sequences, pack_by_retrieval
+from wordprior.llm.retrieval import CorpusIndex
 
 
 def check_pieces(pieces, texts, encode, window) -> Counter:
@@ -65,6 +66,24 @@ def test_seeds_retrieve_from_all_shards(spark, vocabulary, encode, monkeypatch,
     assert sum(n < 200 for n in check_pieces(pieces, texts, encode, 200).values()) <= 1
 
 
+def test_rankings_stay_long_with_many_shards(spark, vocabulary, encode, monkeypatch):
+    rankings, n_candidates = CorpusIndex.rankings, []
+
+    def noting(*arguments):
+        found = list(rankings(*arguments))
+        n_candidates.append(sum(map(len, found)))
+        return found
+
+    monkeypatch.setattr(CorpusIndex, "rankings", noting)
+    monkeypatch.setattr(packing, "CANDIDATES_PER_PASS", 1000)
+    texts = {n: corpora.prose(min(n, 120), 10 + min(n, 120) % 17, 150) for n in range(150)}
+    docs = corpora.table(spark, [*texts.items()])
+    pieces = pack_by_retrieval(docs, vocabulary, window=300, shard_bytes=700).collect()
+    check_order(pieces, texts)
+    assert sum(n < 300 for n in check_pieces(pieces, texts, encode, 300).values()) <= 1
+    assert 500 < n_candidates[0] and max(n_candidates) < 2000
+
+
 @pytest.mark.parametrize("budget", [1 << 26, 0])
 def test_the_words_of_a_large_vocabulary_stay_apart(spark, vocabulary, broadcast_limit, budget):
     broadcast_limit(budget)

@@ -3,6 +3,7 @@ import tracemalloc
 import numpy as np
 
 from tests.llm import corpora
+from wordprior.llm import retrieval
 from wordprior.llm.documents import texts_of
 from wordprior.llm.retrieval import CorpusIndex, TermStatistics
 
@@ -21,3 +22,18 @@ def test_rankings_are_merged_without_a_copy_of_all_candidates(spark, vocabulary)
     assert heads == [(n_docs, n, n ^ 1) for n in range(n_docs)]
     # A candidate arrives as 12 bytes, and a merged copy of it has 16.
     assert peak < 13 * n_docs**2
+
+
+def test_rankings_behind_pilots_have_no_gaps(spark, vocabulary, monkeypatch):
+    rows = [(7 * n - 900, corpora.prose(n % 200, n % 200 % 23, 150)) for n in range(400)]
+    texts = texts_of(corpora.table(spark, rows))
+    index = CorpusIndex(texts, TermStatistics.gather(texts), vocabulary, shard_bytes=2_000)
+    seeds, unused = np.arange(300), np.arange(400) % 5 > 0
+    heads = [ranking.tolist() for ranking in index.rankings(seeds, unused, depth=2, length=60)]
+    deep = [ranking.tolist() for ranking in index.rankings(seeds, unused, depth=400)]
+
+    monkeypatch.setattr(retrieval, "SHARDS_AT_ONCE", index.n_shards)
+    whole = [ranking.tolist() for ranking in index.rankings(seeds, unused, depth=400)]
+    assert deep == whole and {*map(len, whole)} == {unused.sum()}
+    assert heads == [ranking[: len(head)] for ranking, head in zip(whole, heads, strict=True)]
+    assert min(map(len, heads)) >= 2 and 40 < np.mean([*map(len, heads)]) < 90
