@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tests.llm import corpora
-from wordprior.llm import packing, queries
+from wordprior.llm import packing, queries, retrieval
 from wordprior.llm.packing import TermStatistics, assemble_sequences, pack_by_retrieval
 from wordprior.llm.retrieval import CorpusIndex
 
@@ -84,6 +84,24 @@ def test_rankings_stay_long_with_many_shards(spark, vocabulary, encode, monkeypa
     assert 500 < n_candidates[0] and max(n_candidates) < 2000
 
 
+def test_late_passes_do_not_read_the_used_documents(spark, vocabulary, encode, monkeypatch):
+    map_partitions, n_read = retrieval.map_partitions, []
+
+    def noting(rows, *arguments):
+        if "cells" in rows.columns:
+            n_read.append(rows.selectExpr("sum(length(cells))").first()[0])
+        return map_partitions(rows, *arguments)
+
+    monkeypatch.setattr(retrieval, "map_partitions", noting)
+    monkeypatch.setattr(packing, "SEEDS_PER_PASS", 4)
+    texts = {n: corpora.prose(n, 10 + n % 17, 150) for n in range(120)}
+    docs = corpora.table(spark, [*texts.items()])
+    pieces = pack_by_retrieval(docs, vocabulary, window=200, shard_bytes=4_000).collect()
+    check_order(pieces, texts)
+    assert sum(n < 200 for n in check_pieces(pieces, texts, encode, 200).values()) <= 1
+    assert max(n_read[-3:]) < max(n_read) / 2
+
+
 @pytest.mark.parametrize("budget", [1 << 26, 0])
 def test_the_words_of_a_large_vocabulary_stay_apart(spark, vocabulary, broadcast_limit, budget):
     broadcast_limit(budget)

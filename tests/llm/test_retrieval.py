@@ -1,6 +1,7 @@
 import tracemalloc
 
 import numpy as np
+import pytest
 
 from tests.llm import corpora
 from wordprior.llm import retrieval
@@ -37,3 +38,36 @@ def test_rankings_behind_pilots_have_no_gaps(spark, vocabulary, monkeypatch):
     assert deep == whole and {*map(len, whole)} == {unused.sum()}
     assert heads == [ranking[: len(head)] for ranking, head in zip(whole, heads, strict=True)]
     assert min(map(len, heads)) >= 2 and 40 < np.mean([*map(len, heads)]) < 90
+
+
+@pytest.mark.parametrize("n_seeds", [1, 240, 256])
+def test_bounds_spare_most_scores_and_lose_none(spark, vocabulary, monkeypatch, n_seeds):
+    lengths = [400 if n % 10 == 0 else n % 40 for n in range(500)]
+    rows = [(n, corpora.prose(n % 500, lengths[n % 500], 3000)) for n in range(600)]
+    texts = texts_of(corpora.table(spark, rows))
+    index = CorpusIndex(texts, TermStatistics.gather(texts), vocabulary, shard_bytes=1 << 22)
+    [(_, shard)] = retrieval._unpack(index._shards.toArrow(), retrieval._FIELDS)
+    docs, seeds = np.arange(600), np.arange(n_seeds) * 10 % 600
+
+    terms, weights = index.weigh(docs)
+    shared = (np.isin(terms.values, terms[seed]) for seed in seeds)
+    exact = np.array([np.bincount(terms.rows, weights * marks, len(docs)) for marks in shared])
+    best = np.argsort(-exact, kind="stable")[:, :5]
+    best_scores = np.take_along_axis(exact, best, axis=1)
+
+    scores, n_scored = retrieval._Queries._scores, []
+
+    def counting(*arguments):
+        for block in scores(*arguments):
+            n_scored.append(block[-1].size)
+            yield block
+
+    queries = index._queries(seeds)
+    monkeypatch.setattr(retrieval._Queries, "_scores", counting)
+    monkeypatch.setattr(retrieval, "_SCORES_AT_ONCE", 100 * n_seeds)
+    assert np.array_equal(queries.best(shard, docs, 5), [best, best_scores])
+    bars = np.column_stack([best[:, -1], best_scores[:, -1]]).astype(np.int64)
+    assert sorted(zip(*queries.reaching(shard, docs, bars))) == [
+        (query, doc, exact[query, doc]) for query in range(n_seeds) for doc in sorted(best[query])
+    ]
+    assert sum(n_scored) < 2 * exact.size / 3
