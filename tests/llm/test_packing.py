@@ -102,6 +102,25 @@ def test_late_passes_do_not_read_the_used_documents(spark, vocabulary, encode, m
     assert max(n_read[-3:]) < max(n_read) / 2
 
 
+def test_pieces_are_stored_as_they_are_settled(spark, vocabulary, encode, monkeypatch):
+    monkeypatch.setattr(packing, "SEEDS_PER_PASS", 4)
+    texts = {n: corpora.prose(n, 10 + n % 17, 150) for n in range(120)}
+    docs = corpora.table(spark, [*texts.items()])
+    at_once = pack_by_retrieval(docs, vocabulary, window=200, shard_bytes=4_000).collect()
+    create, n_held = spark.createDataFrame, []
+
+    def noting(rows, *arguments):
+        n_held.append(len(rows))
+        return create(rows, *arguments)
+
+    monkeypatch.setattr(spark, "createDataFrame", noting)
+    monkeypatch.setattr(packing, "PIECES_PER_WRITE", 10, raising=False)
+    pieces = pack_by_retrieval(docs, vocabulary, window=200, shard_bytes=4_000).collect()
+    check_pieces(pieces, texts, encode, 200)
+    assert sorted(pieces) == sorted(at_once)
+    assert sum(n_held) == len(pieces) and max(n_held) < len(pieces) / 3
+
+
 @pytest.mark.parametrize("budget", [1 << 26, 0])
 def test_the_words_of_a_large_vocabulary_stay_apart(spark, vocabulary, broadcast_limit, budget):
     broadcast_limit(budget)
